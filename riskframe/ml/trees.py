@@ -1,0 +1,271 @@
+"""Gini trees over one block of rows, which is what a single task of the forest grows.
+
+All nodes of a level, in several trees at once, are split by one sort and a few running sums.
+Random choices depend only on a tree's seed and a node's path, so cutting a deep tree back gives
+exactly the tree that tighter limits would have grown.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+
+_LEAF = -1
+
+# A row's sort key holds, from the top: its node, its value's rank, its class and its draw count.
+_DRAW_BITS, _CLASS_BITS, _RANK_BITS = 6, 10, 23
+_RANK_SHIFT = _DRAW_BITS + _CLASS_BITS
+_NODE_SHIFT = _RANK_SHIFT + _RANK_BITS
+
+
+@dataclass(frozen=True)
+class TreeLimits:
+    """Where a tree stops: at a depth, or at a node with too few distinct rows."""
+
+    max_depth: float = math.inf
+    min_split: int = 2
+
+    @classmethod
+    def loosest(cls, limits: Sequence[TreeLimits]) -> TreeLimits:
+        return cls(max(one.max_depth for one in limits), min(one.min_split for one in limits))
+
+    def allow_split(self, depth: np.ndarray | int, size: np.ndarray) -> np.ndarray:
+        return (depth < self.max_depth) & (size >= self.min_split)
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Several trees as arrays over all their nodes.
+
+    Rows with ``row[feature] <= threshold`` go to ``left`` and the others to ``left + 1``. ``size``
+    counts a node's distinct training rows, and ``counts`` its drawn rows of each class.
+    """
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    depth: np.ndarray
+    size: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def single_leaf(cls, counts: Sequence[int]) -> Trees:
+        """A tree without a split, over the given number of rows of each class."""
+        return cls(*(np.array([value]) for value in (0, 0, 0.0, _LEAF, 0, sum(counts), counts)))
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Trees:
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        np.savez(content := io.BytesIO(), **vars(self))
+        return content.getvalue()
+
+    @classmethod
+    def concatenate(cls, parts: Sequence[Trees]) -> Trees:
+        shifted, offset = [], 0
+        for part in parts:
+            left = np.where(part.is_leaf, _LEAF, part.left + offset)
+            shifted.append(vars(replace(part, roots=part.roots + offset, left=left)))
+            offset += len(left)
+        return cls(**{name: np.concatenate([p[name] for p in shifted]) for name in shifted[0]})
+
+    @property
+    def is_leaf(self) -> np.ndarray:
+        return self.left == _LEAF
+
+    def cut_back(self, limits: TreeLimits) -> Trees:
+        """The trees without the splits that ``limits`` forbid."""
+        is_kept = limits.allow_split(self.depth, self.size)
+        return replace(self, left=np.where(is_kept, self.left, _LEAF))
+
+    def descend(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches from each of ``roots``, as a matrix of roots by rows."""
+        leaves = np.repeat(roots, len(rows)).astype(np.int64)
+        values, starts = rows.ravel(), np.tile(np.arange(len(rows)) * rows.shape[1], len(roots))
+        moving = np.flatnonzero(self.left[leaves] != _LEAF)
+        while len(moving):
+            at = leaves[moving]
+            at = self.left[at] + (values[starts[moving] + self.feature[at]] > self.threshold[at])
+            leaves[moving] = at
+            moving = moving[self.left[at] != _LEAF]
+        return leaves.reshape(len(roots), len(rows))
+
+    def class_shares(self, class_weights: np.ndarray) -> np.ndarray:
+        """Per node, each class's share of the weighted rows."""
+        weighted = self.counts * class_weights
+        return weighted / weighted.sum(axis=1, keepdims=True)
+
+    def impurity_decrease(self, class_weights: np.ndarray, width: int) -> np.ndarray:
+        """Per feature, how much its splits lower the Gini impurity summed over weighted rows."""
+        weighted = self.counts * class_weights
+        purity = (weighted**2).sum(axis=1) / weighted.sum(axis=1)
+        splits = np.flatnonzero(~self.is_leaf)
+        gains = purity[self.left[splits]] + purity[self.left[splits] + 1] - purity[splits]
+        return np.bincount(self.feature[splits], np.maximum(gains, 0.0), width).astype(float)
+
+
+class _Members(NamedTuple):
+    """The drawn rows of one level: each one's node, its row number, and its class and draws."""
+
+    node: np.ndarray
+    row: np.ndarray
+    tag: np.ndarray
+
+    def moved_to(self, node: np.ndarray) -> _Members:
+        """The members under new node numbers, without those whose number is negative."""
+        staying = np.flatnonzero(node >= 0)
+        return _Members(node[staying], self.row[staying], self.tag[staying])
+
+
+class TreeGrower:
+    """Grows trees on bootstrap draws of one block, trying sqrt(width) features for a split."""
+
+    def __init__(
+        self, rows: np.ndarray, classes: np.ndarray, class_weights: np.ndarray, min_leaf: int = 1
+    ):
+        if not np.isfinite(rows).all():
+            raise ValueError("features must be finite; impute gaps before fitting a forest")
+        self._n_rows, self._width = rows.shape
+        self._classes, self._weights = classes.astype(np.int64), class_weights
+        self._n_tried, self._min_leaf = math.isqrt(self._width), min_leaf
+        values, ranks = zip(*(np.unique(c, return_inverse=True) for c in rows.T), strict=True)
+        self._values, self._ranks = np.concatenate(values), np.concatenate(ranks, dtype=np.int32)
+        self._first_value = np.cumsum([0, *map(len, values)])
+
+    def grow(self, seeds: Sequence[Sequence[int]], limits: TreeLimits, depth: int = 0) -> Trees:
+        """One tree per seed, with its root at ``depth``."""
+        members, salts = self._bootstrap(seeds)
+        levels, n_nodes = [], 0
+        while len(salts):
+            n_nodes += len(salts)
+            size, counts = self._count(members, len(salts))
+            is_mixed = np.count_nonzero(counts, axis=1) > 1
+            is_open = is_mixed & limits.allow_split(depth, size) & (size >= 2 * self._min_leaf)
+            feature, below, above = self._choose_splits(members, salts, is_open, size, counts)
+            is_split = above > below
+            first_child = np.where(is_split, 2 * np.cumsum(is_split), 0) - 2
+
+            left = np.where(is_split, n_nodes + first_child, _LEAF)
+            threshold = self._midpoints(feature, below, above)
+            levels.append((threshold, feature, left, np.full(len(salts), depth), size, counts))
+
+            rank = self._ranks[(feature * self._n_rows)[members.node] + members.row]
+            members = members.moved_to(first_child[members.node] + (rank > below[members.node]))
+            salts = _scramble(~salts[is_split, None] + np.arange(2, dtype=np.uint64)).ravel()
+            depth += 1
+
+        threshold, *whole_numbers = map(np.concatenate, zip(*levels, strict=True))
+        feature, *others = (array.astype(np.int32) for array in whole_numbers)
+        return Trees(np.arange(len(seeds)), feature, threshold, *others)
+
+    def _bootstrap(self, seeds: Sequence[Sequence[int]]) -> tuple[_Members, np.ndarray]:
+        """Each tree's draw of rows, and the random bits of its root."""
+        generators, n = [np.random.default_rng(seed) for seed in seeds], self._n_rows
+        draws = np.stack([np.bincount(g.integers(n, size=n), minlength=n) for g in generators])
+        tree, row = np.nonzero(draws)
+        tag = self._classes[row] << _DRAW_BITS | np.minimum(draws[tree, row], (1 << _DRAW_BITS) - 1)
+        salts = np.array([generator.integers(1 << 63) for generator in generators], np.uint64)
+        return _Members(tree, row, tag), salts
+
+    def _count(self, members: _Members, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        n_classes = len(self._weights)
+        cell = members.node * n_classes + (members.tag >> _DRAW_BITS)
+        counts = np.bincount(cell, _low_bits(members.tag, _DRAW_BITS), n_nodes * n_classes)
+        return np.bincount(members.node, minlength=n_nodes), counts.reshape(n_nodes, n_classes)
+
+    def _midpoints(self, feature: np.ndarray, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        low, high = (self._values[self._first_value[feature] + rank] for rank in (below, above))
+        middle = low / 2 + high / 2
+        return np.where((low <= middle) & (middle < high), middle, low)
+
+    def _choose_splits(
+        self,
+        members: _Members,
+        salts: np.ndarray,
+        is_open: np.ndarray,
+        size: np.ndarray,
+        counts: np.ndarray,
+    ) -> np.ndarray:
+        """Per node: a feature and the ranks on either side of its cut, which are equal in a leaf.
+
+        A node tries its features in random order, and goes past the first few only if those allow
+        no split.
+        """
+        splits = np.zeros((3, len(salts)), np.int64)
+        nodes = np.flatnonzero(is_open)
+        lots = _scramble(salts[nodes, None] + np.arange(self._width, dtype=np.uint64))
+        untried = np.argsort(lots, axis=1)
+        while untried.size:
+            place = np.full(len(salts), -1)
+            place[nodes] = np.arange(len(nodes))
+            inside, tried = members.moved_to(place[members.node]), untried[:, : self._n_tried]
+            splits[:, nodes] = self._best_splits(inside, size[nodes], counts[nodes], tried)
+            is_stuck = splits[2, nodes] == 0
+            nodes, untried = nodes[is_stuck], untried[is_stuck, self._n_tried :]
+        return splits
+
+    def _best_splits(
+        self, members: _Members, size: np.ndarray, counts: np.ndarray, tried: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owner = np.repeat(np.arange(len(size)), size)
+        n_left = np.arange(1, len(owner) + 1) - (np.cumsum(size) - size)[owner]
+        may_cut = (np.minimum(n_left, size[owner] - n_left) >= self._min_leaf)[:-1]
+        totals = (counts * self._weights).T.copy()
+        before = (np.cumsum(counts, axis=0) - counts).T.copy()
+        unranked = members.node << _NODE_SHIFT | members.tag
+
+        best = np.zeros(len(size))
+        feature, below, above = np.zeros((3, len(size)), np.int64)
+        for features in tried.T:
+            ranks = self._ranks[(features * self._n_rows)[members.node] + members.row]
+            keys = ranks.astype(np.int64)
+            keys <<= _RANK_SHIFT
+            keys |= unranked
+            keys.sort()
+            tags = keys.astype(np.uint16)
+            keys >>= _RANK_SHIFT
+            cuts = np.flatnonzero(may_cut & (keys[1:] != keys[:-1]))
+            at = owner[cuts]
+            purity = self._purity(tags, cuts, at, before, totals)
+            np.maximum.at(best, at, purity)
+            cuts = cuts[purity == best[at]]
+            at = owner[cuts]
+            feature[at], below[at], above[at] = features[at], keys[cuts], keys[cuts + 1]
+        return feature, _low_bits(below, _RANK_BITS), _low_bits(above, _RANK_BITS)
+
+    def _purity(
+        self,
+        tags: np.ndarray,
+        cuts: np.ndarray,
+        at: np.ndarray,
+        before: np.ndarray,
+        totals: np.ndarray,
+    ) -> np.ndarray:
+        """Per cut, the sum over both sides of squared class weights divided by total weight."""
+        classes, draws = tags >> _DRAW_BITS, _low_bits(tags, _DRAW_BITS)
+        left_sum = right_sum = left_squares = right_squares = 0.0
+        for number, weight in enumerate(self._weights):
+            running = np.cumsum(draws * (classes == number), dtype=np.int32)
+            left = (running[cuts] - before[number][at]) * weight
+            right = totals[number][at] - left
+            left_sum, left_squares = left_sum + left, left_squares + left * left
+            right_sum, right_squares = right_sum + right, right_squares + right * right
+        return left_squares / left_sum + right_squares / right_sum
+
+
+def _low_bits(values: np.ndarray, count: int) -> np.ndarray:
+    return values & ((1 << count) - 1)
+
+
+def _scramble(bits: np.ndarray) -> np.ndarray:
+    """The output function of the SplitMix64 generator (Steele et al., 2014)."""
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return bits ^ (bits >> 31)
