@@ -172,3 +172,8 @@ LENIENT_TIERS = {
         "target",
     ),
 }
+
+# The ten features that every model uses.
+CORE_FEATURES = (*STUDY_TIERS["critical"], *STUDY_TIERS["important"])
+CORE_NUMBERS = tuple(name for name in CORE_FEATURES if name not in CATEGORY_COLUMNS)
+CORE_CATEGORIES = tuple(name for name in CORE_FEATURES if name in CATEGORY_COLUMNS)

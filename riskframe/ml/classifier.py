@@ -78,7 +78,9 @@ class ForestClassifier(Stage):
     def _examples(self, design: Design) -> DataFrame:
         if self.oversampler is None:
             return design.training
-        return self.oversampler.oversample(design.training, design.width).balanced
+        balanced = self.oversampler.oversample(design.training, design.width).balanced
+        # The forest deals rows out by their key, so synthetic rows need one too.
+        return balanced.withColumn(self.forest.key, F.xxhash64(self.forest.key, "synthetic_no"))
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         return self.fit_design(self.design(dataset.where(F.isnotnull(self.forest.label))))

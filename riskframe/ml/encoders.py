@@ -113,7 +113,7 @@ class OrdinalEncoderModel(FittedStage):
             codes = self.codes.where(F.col("column_name") == name)
             codes = codes.select(F.col("category").alias(name), F.col("code").alias("_code"))
             code = F.when(F.col(name).isNotNull(), F.coalesce("_code", F.lit(-1)))
-            joined = lookup_join(rows, codes, [name], [self.key], "left")
+            joined = lookup_join(rows, codes, [name], self.key, "left")
             rows = joined.withColumn(name, code).select(dataset.columns)
         return rows
 

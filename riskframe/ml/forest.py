@@ -83,7 +83,7 @@ class RandomForest(Stage):
         examples, sizes = self._examples(dataset)
         layout = self._lay_out(examples, sizes, [self.settings])
         settings = self.settings
-        subtrees = by_block(layout.route(examples)).applyInArrow(
+        subtrees = by_block(layout.route(examples), layout.n_blocks).applyInArrow(
             lambda block: layout.store(block, settings),
             "block bigint, tree_nos array<bigint>, trees binary, decrease array<double>",
         )
@@ -169,19 +169,20 @@ class RandomForest(Stage):
 
         draws = examples.withColumn("block", _every_grove(n_groves))
         draws = draws.where(random_fraction(seed, "crown", "bits", "block") < rate)
-        grown = by_block(draws).applyInArrow(grow, "grove bigint, crown binary").collect()
-        return [Trees.from_bytes(crown) for _, crown in sorted(grown)]
+        grown = by_block(draws, n_groves).applyInArrow(grow, "grove bigint, crown binary")
+        return [Trees.from_bytes(crown) for _, crown in sorted(grown.collect())]
 
 
 @dataclass(frozen=True)
 class ForestLayout:
     """Which block a row belongs to in each grove, and what a task does with a block.
 
-    Regions are the crowns' leaves in order. Region ``r`` of ``n`` has ``region_blocks[r]`` blocks,
-    which are numbered ``r``, ``r + n``, ``r + 2 * n`` and so on.
+    ``regions`` lists the crowns' leaves from the largest down, so that long tasks start first.
+    Region ``r`` of ``n`` has ``region_blocks[r]`` blocks, numbered ``r``, ``r + n`` and so on.
     """
 
     crowns: Trees
+    regions: np.ndarray
     region_blocks: np.ndarray
     crown_decrease: np.ndarray
     class_weights: np.ndarray
@@ -196,23 +197,30 @@ class ForestLayout:
             crown.impurity_decrease(weights, width) * (n_rows / crown.counts[0].sum())
             for crown in crowns
         )
-        region_blocks = np.ceil(shares * n_rows / BLOCK_ROWS).astype(np.int64)
-        return cls(Trees.concatenate(crowns), region_blocks, decrease / len(crowns), weights, seed)
+        joined, by_size = Trees.concatenate(crowns), np.argsort(-shares, kind="stable")
+        regions = np.flatnonzero(joined.is_leaf)[by_size]
+        region_blocks = np.ceil(shares[by_size] * n_rows / BLOCK_ROWS).astype(np.int64)
+        return cls(joined, regions, region_blocks, decrease / len(crowns), weights, seed)
 
     @property
     def width(self) -> int:
         return len(self.crown_decrease)
 
+    @property
+    def n_blocks(self) -> int:
+        return int(self.region_blocks.sum())
+
     def route(self, rows: DataFrame) -> DataFrame:
         """Repeat each ``row`` once per grove, with its ``block``; ``bits`` pick among a region's."""
         crowns, region_blocks, width = self.crowns, self.region_blocks, self.width
-        if region_blocks.sum() == len(crowns.roots):
-            return rows.withColumn("block", _every_grove(len(crowns.roots)))
+        if self.n_blocks == len(crowns.roots):
+            return rows.withColumn("block", _every_grove(self.n_blocks))
+        region_of = np.zeros(len(crowns.left), np.int64)
+        region_of[self.regions] = np.arange(len(self.regions))
 
         @F.arrow_udf("array<bigint>")
         def blocks_of(values: pa.Array, bits: pa.Array) -> pa.Array:
-            leaves = crowns.descend(to_matrix(values, width), crowns.roots)
-            regions = np.searchsorted(np.flatnonzero(crowns.is_leaf), leaves)
+            regions = region_of[crowns.descend(to_matrix(values, width), crowns.roots)]
             blocks = regions + len(region_blocks) * (bits.to_numpy() % region_blocks[regions])
             return to_lists(blocks.T.ravel(), np.full(len(values), len(crowns.roots)))
 
@@ -248,7 +256,7 @@ class ForestLayout:
         return self._vote(forest, rows, variants)
 
     def _region_node(self, block: int) -> int:
-        return np.flatnonzero(self.crowns.is_leaf)[block % len(self.region_blocks)]
+        return self.regions[block % len(self.regions)]
 
     def _grow(self, examples: pa.Table, family: Sequence[ForestSettings]) -> Iterator[_NumberedTrees]:
         block, roots = _block_of(examples), self.crowns.roots
@@ -350,7 +358,7 @@ def _poll(
     voters = rows.select(F.col(key).alias("key"), _single_precision().alias("row"))
     visitors = layout.route(voters.withColumn("bits", F.xxhash64("row"))).drop("bits")
     schema = f"key {dict(rows.dtypes)[key]}, variant_no int, votes array<bigint>"
-    return visit_blocks(visitors, blocks, ["key"], 2 * BLOCK_ROWS, work, schema)
+    return visit_blocks(visitors, blocks, layout.n_blocks, 2 * BLOCK_ROWS, work, schema)
 
 
 def _count_votes(votes: DataFrame, classes: Sequence[Any]) -> DataFrame:

@@ -144,7 +144,7 @@ class GroupImputerModel(FittedStage):
         # Only rows with a gap take part in the join; the others are not shuffled.
         is_fillable = F.col(self.group).isNotNull() & reduce(or_, map(F.isnull, offered))
         fills = self.fills.withColumnsRenamed(offered)
-        joined = lookup_join(dataset.where(is_fillable), fills, [self.group], [self.key], "left")
+        joined = lookup_join(dataset.where(is_fillable), fills, [self.group], self.key, "left")
         filled = joined.withColumns({name: F.coalesce(name, fill) for name, fill in offered.items()})
         return dataset.where(~is_fillable).unionByName(filled.select(dataset.columns))
 
@@ -189,8 +189,10 @@ class NeighbourImputerModel(FittedStage):
         """One row per gap, in all columns or ``only`` some: ``key``, ``column_name``,
         ``filled_value`` and the keys of its ``donors``, nearest first."""
         slots = [self.columns.index(name) for name in only or self.columns]
-        gaps = F.filter(F.lit(slots), lambda slot: F.isnan(F.get("point", slot)))
-        requests = _points(rows, key, self.columns).withColumn("slot", F.explode(gaps))
+        cells = _points(rows, key, self.columns).select(
+            "*", F.posexplode_outer("point").alias("slot", "value")
+        )
+        requests = cells.where(F.isnan("value") & F.col("slot").isin(slots))
         column_mean = F.get(F.lit(self.means).cast("array<double>"), F.col("slot"))
         return self.index.search(requests, self.reach).select(
             F.col("key").alias(key),

@@ -57,14 +57,12 @@ class ClassNeighbours:
 
 @dataclass(frozen=True)
 class Oversampled:
-    """The outcome of oversampling.
+    """The ``balanced`` rows, and the classes that were ``too_small`` to grow.
 
-    ``synthetic`` has the label, ``synthetic_no``, ``base_id``, ``neighbour_id``, ``gap`` and the
-    features of each new row. ``balanced`` has the key, label, features and ``is_synthetic`` of real
-    and new rows together, where a new row carries the key of its base.
+    All rows have a label, features and ``is_synthetic``. Real ones have their key, and synthetic
+    ones have ``synthetic_no``, ``base_id``, ``neighbour_id`` and ``gap`` instead.
     """
 
-    synthetic: DataFrame
     balanced: DataFrame
     too_small: list[Any]
 
@@ -98,12 +96,9 @@ class Smote:
             lambda: ClassNeighbours(rows, self.label, self.key, growing, width, self.k),
             lambda: materialize(self._draw(rows, growing, largest), "oversampling-draws"),
         )
-        synthetic = self._interpolate(draws, neighbours, rows)
-        new_rows = synthetic.select(F.col("base_id").alias(self.key), self.label, FEATURES)
-        balanced = rows.withColumn("is_synthetic", F.lit(False)).unionByName(
-            new_rows.withColumn("is_synthetic", F.lit(True))
-        )
-        return Oversampled(synthetic, balanced, too_small)
+        real = rows.withColumn("is_synthetic", F.lit(False))
+        new = self._interpolate(draws, neighbours, rows).withColumn("is_synthetic", F.lit(True))
+        return Oversampled(real.unionByName(new, allowMissingColumns=True), too_small)
 
     def _draw(self, rows: DataFrame, growing: Mapping[Any, int], largest: int) -> DataFrame:
         """One row per synthetic row, with its base row, ``neighbour_no`` and ``gap``."""
@@ -125,17 +120,17 @@ class Smote:
         )
         members = rows.where(F.col(self.label).isin(list(growing)))
         numbered = stratified_sample(members, self.label, self.key, 1, self.seed)
-        return lookup_join(draws, numbered, [self.label, "draw_no"], ["synthetic_no"])
+        return lookup_join(draws, numbered, [self.label, "draw_no"], "synthetic_no")
 
     def _interpolate(
         self, draws: DataFrame, neighbours: ClassNeighbours, rows: DataFrame
     ) -> DataFrame:
         near_bases = neighbours.of(draws.dropDuplicates([self.key]), self.reach)
-        paired = lookup_join(draws, near_bases, [self.key, "neighbour_no"], ["synthetic_no"])
+        paired = lookup_join(draws, near_bases, [self.key, "neighbour_no"], "synthetic_no")
         paired = materialize(paired, "oversampling-pairs")
         ends = rows.select(F.col(self.key).alias("neighbour_id"), F.col(FEATURES).alias("_end"))
         between = F.zip_with(FEATURES, "_end", lambda base, end: base + F.col("gap") * (end - base))
-        return lookup_join(paired, ends, ["neighbour_id"], ["synthetic_no"]).select(
+        return lookup_join(paired, ends, ["neighbour_id"], "synthetic_no").select(
             self.label,
             "synthetic_no",
             F.col(self.key).alias("base_id"),

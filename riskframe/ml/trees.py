@@ -17,10 +17,11 @@ import numpy as np
 
 _LEAF = -1
 
-# A row's sort key holds, from the top: its node, its value's rank, its class and its draw count.
+# A row's sort key holds, from the top: the trial, its value's rank, its class and its draw count.
 _DRAW_BITS, _CLASS_BITS, _RANK_BITS = 6, 10, 23
 _RANK_SHIFT = _DRAW_BITS + _CLASS_BITS
-_NODE_SHIFT = _RANK_SHIFT + _RANK_BITS
+_TRIAL_SHIFT = _RANK_SHIFT + _RANK_BITS
+_TRIAL_AND_CLASS = -1 << _TRIAL_SHIFT | ((1 << _CLASS_BITS) - 1) << _DRAW_BITS
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ class _Members(NamedTuple):
     def moved_to(self, node: np.ndarray) -> _Members:
         """The members under new node numbers, without those whose number is negative."""
         staying = np.flatnonzero(node >= 0)
-        return _Members(node[staying], self.row[staying], self.tag[staying])
+        return _Members(node.take(staying), self.row.take(staying), self.tag.take(staying))
 
 
 class TreeGrower:
@@ -136,7 +137,8 @@ class TreeGrower:
         self._classes, self._weights = classes.astype(np.int64), class_weights
         self._n_tried, self._min_leaf = math.isqrt(self._width), min_leaf
         values, ranks = zip(*(np.unique(c, return_inverse=True) for c in rows.T), strict=True)
-        self._values, self._ranks = np.concatenate(values), np.concatenate(ranks, dtype=np.int32)
+        self._values = np.concatenate(values)
+        self._ranks = np.stack(ranks, axis=1).astype(np.min_scalar_type(len(rows))).ravel()
         self._first_value = np.cumsum([0, *map(len, values)])
 
     def grow(self, seeds: Sequence[Sequence[int]], limits: TreeLimits, depth: int = 0) -> Trees:
@@ -156,8 +158,9 @@ class TreeGrower:
             threshold = self._midpoints(feature, below, above)
             levels.append((threshold, feature, left, np.full(len(salts), depth), size, counts))
 
-            rank = self._ranks[(feature * self._n_rows)[members.node] + members.row]
-            members = members.moved_to(first_child[members.node] + (rank > below[members.node]))
+            node = members.node
+            rank = self._ranks.take(feature.take(node) + members.row * self._width)
+            members = members.moved_to(first_child.take(node) + (rank > below.take(node)))
             salts = _scramble(~salts[is_split, None] + np.arange(2, dtype=np.uint64)).ravel()
             depth += 1
 
@@ -205,7 +208,8 @@ class TreeGrower:
         while untried.size:
             place = np.full(len(salts), -1)
             place[nodes] = np.arange(len(nodes))
-            inside, tried = members.moved_to(place[members.node]), untried[:, : self._n_tried]
+            inside = members.moved_to(place.take(members.node))
+            tried = untried[:, : self._n_tried].T.copy()
             splits[:, nodes] = self._best_splits(inside, size[nodes], counts[nodes], tried)
             is_stuck = splits[2, nodes] == 0
             nodes, untried = nodes[is_stuck], untried[is_stuck, self._n_tried :]
@@ -213,48 +217,76 @@ class TreeGrower:
 
     def _best_splits(
         self, members: _Members, size: np.ndarray, counts: np.ndarray, tried: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owner = np.repeat(np.arange(len(size)), size)
-        n_left = np.arange(1, len(owner) + 1) - (np.cumsum(size) - size)[owner]
-        may_cut = (np.minimum(n_left, size[owner] - n_left) >= self._min_leaf)[:-1]
-        totals = (counts * self._weights).T.copy()
-        before = (np.cumsum(counts, axis=0) - counts).T.copy()
-        unranked = members.node << _NODE_SHIFT | members.tag
-
-        best = np.zeros(len(size))
-        feature, below, above = np.zeros((3, len(size)), np.int64)
-        for features in tried.T:
-            ranks = self._ranks[(features * self._n_rows)[members.node] + members.row]
-            keys = ranks.astype(np.int64)
-            keys <<= _RANK_SHIFT
-            keys |= unranked
+    ) -> np.ndarray:
+        """Per node: the best of its ``tried`` features, and the ranks below and above the cut.
+
+        ``tried`` has a column per node. Each of its entries is a *trial*, numbered row by row.
+        """
+        keys = self._sorted_keys(members, tried)
+        ends = np.cumsum(np.bincount(keys >> _TRIAL_SHIFT, minlength=tried.size))
+        cuts, trial = self._possible_cuts(keys, ends, np.tile(size, len(tried)))
+        totals = np.tile((counts * self._weights).T, len(tried))
+        purity = self._purity(keys, cuts, ends.take(trial), totals.take(trial, axis=1))
+
+        node, best = np.tile(np.arange(len(size)), len(tried)).take(trial), np.zeros(len(size))
+        np.maximum.at(best, node, purity)
+        winners = np.flatnonzero(purity == best.take(node))
+        cuts, trial = cuts[winners], trial[winners]
+        previous = np.where(cuts > np.append(0, ends)[trial], keys[cuts - 1], 0)
+        ranks = (_low_bits(side >> _RANK_SHIFT, _RANK_BITS) for side in (previous, keys[cuts]))
+        splits = np.zeros((3, len(size)), np.int64)
+        splits[:, node[winners]] = tried.take(trial), *ranks
+        return splits
+
+    def _sorted_keys(self, members: _Members, tried: np.ndarray) -> np.ndarray:
+        """One key per trial and row, except for rows at the feature's lowest value.
+
+        Those lie left of every cut and need no sorting. For an indicator, that is nearly all rows.
+        """
+        unranked, row_starts = members.node << _TRIAL_SHIFT | members.tag, members.row * self._width
+        parts = []
+        for number, features in enumerate(tried):
+            ranks = self._ranks.take(features.take(members.node) + row_starts)
+            raised = np.flatnonzero(ranks != 0)
+            keys = unranked.take(raised) + (number * len(features) << _TRIAL_SHIFT)
+            keys |= ranks.take(raised).astype(np.int64) << _RANK_SHIFT
             keys.sort()
-            tags = keys.astype(np.uint16)
-            keys >>= _RANK_SHIFT
-            cuts = np.flatnonzero(may_cut & (keys[1:] != keys[:-1]))
-            at = owner[cuts]
-            purity = self._purity(tags, cuts, at, before, totals)
-            np.maximum.at(best, at, purity)
-            cuts = cuts[purity == best[at]]
-            at = owner[cuts]
-            feature[at], below[at], above[at] = features[at], keys[cuts], keys[cuts + 1]
-        return feature, _low_bits(below, _RANK_BITS), _low_bits(above, _RANK_BITS)
+            parts.append(keys)
+        return np.concatenate(parts)
+
+    def _possible_cuts(
+        self, keys: np.ndarray, ends: np.ndarray, size: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in the sorted keys before which a trial may best be cut, and those trials.
+
+        The best cut never lies between two single rows of one class (Fayyad and Irani, 1992),
+        unless the leaf size holds it there.
+        """
+        changes = keys[1:] ^ keys[:-1]
+        is_new_value, is_useful = np.ones((2, len(keys) + 1), bool)
+        is_new_value[1:-1] = changes >= 1 << _RANK_SHIFT
+        are_singles = is_new_value[:-2] & is_new_value[2:]
+        is_useful[1:-1] = (changes & _TRIAL_AND_CLASS != 0) | ~are_singles
+
+        first, last = ends - size + self._min_leaf, ends - self._min_leaf
+        is_useful[np.maximum([first, last], 0)] = True
+        cuts = np.flatnonzero((is_new_value & is_useful)[:-1])
+        trial = keys.take(cuts) >> _TRIAL_SHIFT
+        allowed = np.flatnonzero((cuts >= first.take(trial)) & (cuts <= last.take(trial)))
+        return cuts.take(allowed), trial.take(allowed)
 
     def _purity(
-        self,
-        tags: np.ndarray,
-        cuts: np.ndarray,
-        at: np.ndarray,
-        before: np.ndarray,
-        totals: np.ndarray,
+        self, keys: np.ndarray, cuts: np.ndarray, ends: np.ndarray, totals: np.ndarray
     ) -> np.ndarray:
         """Per cut, the sum over both sides of squared class weights divided by total weight."""
+        tags = keys.astype(np.uint16)
         classes, draws = tags >> _DRAW_BITS, _low_bits(tags, _DRAW_BITS)
+        running = np.zeros(len(keys) + 1, np.int32)
         left_sum = right_sum = left_squares = right_squares = 0.0
         for number, weight in enumerate(self._weights):
-            running = np.cumsum(draws * (classes == number), dtype=np.int32)
-            left = (running[cuts] - before[number][at]) * weight
-            right = totals[number][at] - left
+            np.cumsum((draws * (classes == number)).astype(np.int32), out=running[1:])
+            right = (running.take(ends) - running.take(cuts)) * weight
+            left = totals[number] - right
             left_sum, left_squares = left_sum + left, left_squares + left * left
             right_sum, right_squares = right_sum + right, right_squares + right * right
         return left_squares / left_sum + right_squares / right_sum

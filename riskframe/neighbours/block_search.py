@@ -10,6 +10,7 @@ from riskframe.neighbours.box_tree import ROUNDING_MARGIN, BoxTree
 
 _LEAF_DONORS = 384
 _POINTS_AT_ONCE = 512
+_LARGEST_SQUARABLE = 1e150
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,8 @@ def _squared_lower_bounds(points: np.ndarray, donors: np.ndarray) -> tuple[np.nd
     origin = np.nan_to_num(donors[0])
     has_a, has_b = ~np.isnan(points), ~np.isnan(donors)
     a, b = np.where(has_a, points - origin, 0.0), np.where(has_b, donors - origin, 0.0)
+    # A bound that would overflow is made NaN, which rules nothing out.
+    a[abs(a) > _LARGEST_SQUARABLE] = b[abs(b) > _LARGEST_SQUARABLE] = np.nan
     shrink = 1 - ROUNDING_MARGIN
     if has_a.all() and has_b.all():
         bounds = (-2 * a) @ b.T

@@ -28,7 +28,6 @@ from riskframe.neighbours.block_search import BlockSearch, Requests
 from riskframe.neighbours.box_tree import BoxTree
 from riskframe.operators.joins import visit_blocks
 from riskframe.operators.rows import first_per_key
-from riskframe.session import task_slots
 from riskframe.workspace import materialize
 
 # The share of its radius within which a request looks for nearer donors. Below 1 the search is
@@ -100,7 +99,9 @@ class NeighbourIndex:
         nearby = materialize(nearby, "nearby-donors")
         visits = nearby.select("key", "slot", "point", "radius", F.explode("blocks").alias("block"))
         further = self._visit(visits, task.elsewhere, found)
-        return _merge(nearby.select(further.columns).unionByName(further), self.k)
+        is_settled = F.size("blocks") == 0
+        settled, unsettled = (nearby.where(c).select(further.columns) for c in (is_settled, ~is_settled))
+        return settled.unionByName(_merge(unsettled.unionByName(further), self.k))
 
     def _home_visits(self, requests: DataFrame) -> DataFrame:
         tree, cell_blocks, wanted = self.tree, self.cell_blocks, self.k + 1
@@ -117,7 +118,8 @@ class NeighbourIndex:
         return materialize(visits, "requests").withColumn("radius", F.lit(math.inf))
 
     def _visit(self, visits: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return visit_blocks(visits, self.donors, ["key"], REQUESTS_PER_TASK, work, schema)
+        n_blocks = int(self.cell_blocks.sum())
+        return visit_blocks(visits, self.donors, n_blocks, REQUESTS_PER_TASK, work, schema)
 
 
 def _plan_cells(donors: DataFrame, n_donors: int, width: int, n_groups: int) -> BoxTree:
@@ -125,7 +127,7 @@ def _plan_cells(donors: DataFrame, n_donors: int, width: int, n_groups: int) ->
 
     The borders decide only how the work is shared out, never what an exact search finds.
     """
-    per_task = 2 * n_donors / task_slots(donors.sparkSession)
+    per_task = 2 * n_donors / donors.sparkSession.sparkContext.defaultParallelism
     cell_donors = min(CELL_DONORS, max(_SMALLEST_CELL, per_task))
     max_points = _MAX_SAMPLE_VALUES // width
     rate = min(_SAMPLE_PER_CELL / cell_donors, max_points / max(n_donors, 1))
@@ -172,13 +174,9 @@ def _deal_into_blocks(located: DataFrame, cell_blocks: np.ndarray) -> DataFrame:
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
-    """Keep each request's ``k`` nearest among what its blocks returned."""
-    request = ["key", "slot"]
-    singly = found.select(*request, F.explode_outer("neighbours").alias("neighbour"))
-    nearest = first_per_key(singly, request, ["neighbour"], k)
-    return nearest.groupBy(*request).agg(
-        F.sort_array(F.collect_list("neighbour")).alias("neighbours")
-    )
+    """Keep each request's ``k`` nearest of the at most ``k`` from every block it visited."""
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
+    return found.groupBy("key", "slot").agg(nearest.alias("neighbours"))
 
 
 @dataclass(frozen=True)

@@ -33,4 +33,4 @@ def replace_placeholders(
 
 def with_ratios(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named financial ratios, with null for results that are not finite."""
-    return rows.withColumns({name: finite(RATIOS[name]()) for name in names})
+    return null_non_finite(rows.withColumns({name: RATIOS[name]() for name in names}), names)

@@ -17,6 +17,8 @@ from riskframe.workspace import side_table
 
 HOT_KEY_ROWS = 500_000
 
+_MAX_WAVES = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
@@ -24,28 +26,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _copies_needed(rows: DataFrame, key: Sequence[str], rows_per_copy: int) -> DataFrame:
-    return rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_copy).alias("_copies"))
-
-
-def _copies() -> Column:
-    return F.coalesce("_copies", F.lit(1))
-
-
-def _pick_copy(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_copy", F.pmod(F.xxhash64(*spread_by), _copies())).drop("_copies")
-
-
-def _make_copies(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), _copies() - 1))).drop("_copies")
-
-
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which any ``key`` of ``rows`` may be hot.
 
@@ -53,35 +35,68 @@ def lookup_join(
     ``rows`` are counted, and every hot key is salted in proportion to its size: its rows are dealt
     out by a hash of ``spread_by``, and only its own rows of ``table`` are copied.
     """
-    key = list(key)
     if fits_broadcast(table):
-        return rows.join(table, key, how)
+        return rows.join(table, list(key), how)
+    dealt, copied = _salt_hot_keys(rows, table, key, spread_by, "_salt")
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def match_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, salted as in ``lookup_join``."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(key))
+    salts = ["_left_salt", "_right_salt"]
+    left, right = _salt_hot_keys(left, right, key, left_id, salts[0])
+    right, left = _salt_hot_keys(right, left, [*key, salts[0]], right_id, salts[1])
+    return left.join(right, [*key, *salts]).drop(*salts)
+
+
+def _salt_hot_keys(
+    rows: DataFrame, partners: DataFrame, key: Sequence[str], spread_by: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
     hot = side_table(_copies_needed(rows, key, HOT_KEY_ROWS).where(F.col("_copies") > 1))
     # Rows with a null key match nothing, so they may be dealt out without copies to meet them.
-    null_key = reduce(or_, map(F.isnull, key))
-    counted = rows.join(hot, key, "left").withColumn(
-        "_copies", F.when(null_key, sys.maxsize).otherwise(F.col("_copies"))
-    )
-    copies = _make_copies(table.join(hot, key, "left"))
-    return _pick_copy(counted, spread_by).join(copies, [*key, "_copy"], how).drop("_copy")
+    copies = F.when(reduce(or_, map(F.isnull, key)), sys.maxsize).otherwise(F.col("_copies"))
+    counted = rows.join(hot, list(key), "left").withColumn("_copies", copies)
+    copied = _make_copies(partners.join(hot, list(key), "left"), salt)
+    return _pick_copy(counted, spread_by, salt), copied
+
+
+def _copies_needed(rows: DataFrame, key: Sequence[str], rows_per_copy: int) -> DataFrame:
+    return rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_copy).alias("_copies"))
+
+
+def _copies() -> Column:
+    return F.coalesce("_copies", F.lit(1))
+
+
+def _pick_copy(rows: DataFrame, spread_by: str, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), _copies())).drop("_copies")
+
+
+def _make_copies(rows: DataFrame, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _copies() - 1))).drop("_copies")
 
 
-def by_block(rows: DataFrame, *subkeys: str) -> GroupedData:
+def by_block(rows: DataFrame, n_blocks: int, *subkeys: str) -> GroupedData:
     """Group by the ``block`` number, dealing consecutive blocks to different tasks.
 
     Blocks take much computing for their size, so they are spread evenly over a fixed number of
     partitions instead of being hashed and then merged by adaptive execution.
     """
     slots = task_slots(rows.sparkSession)
-    lane = F.pmod(sum(map(F.col, subkeys), F.col("block")), F.lit(slots)).cast("int")
-    dealt = rows.withColumn("_lane", lane).repartitionById(slots, "_lane")
+    n_lanes = min(max(n_blocks, slots), _MAX_WAVES * slots)
+    lane = F.pmod(sum(map(F.col, subkeys), F.col("block")), F.lit(n_lanes)).cast("int")
+    dealt = rows.withColumn("_lane", lane).repartitionById(n_lanes, "_lane")
     return dealt.groupBy("_lane", "block", *subkeys)
 
 
 def visit_blocks(
     visitors: DataFrame,
     residents: DataFrame,
-    spread_by: Sequence[str],
+    n_blocks: int,
     visitors_per_task: int,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
@@ -89,12 +104,12 @@ def visit_blocks(
     """Call ``work(visitors, residents)`` for every ``block`` that has visitors.
 
     The caller bounds the residents of a block. Its visitors may be any number: a crowded block is
-    copied, and each copy takes about ``visitors_per_task``. Blocks that nobody visits are dropped
-    before the shuffle.
+    copied, and each copy takes about ``visitors_per_task``, dealt out by their ``key``. Blocks that
+    nobody visits are dropped before the shuffle.
     """
     copies = side_table(_copies_needed(visitors, ["block"], visitors_per_task))
-    guests = _pick_copy(visitors.join(copies, "block"), spread_by)
-    hosts = _make_copies(residents.join(copies, "block"))
-    meetings = by_block(guests, "_copy").cogroup(by_block(hosts, "_copy"))
+    guests = _pick_copy(visitors.join(copies, "block"), "key", "_copy")
+    hosts = _make_copies(residents.join(copies, "block"), "_copy")
+    meetings = by_block(guests, n_blocks, "_copy").cogroup(by_block(hosts, n_blocks, "_copy"))
     # Spark counts the function's parameters, which goes wrong for methods and partial functions.
     return meetings.applyInArrow(lambda left, right: work(left, right), schema)

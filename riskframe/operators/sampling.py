@@ -14,13 +14,12 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate
-from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from riskframe.functions.draws import random_bits
 from riskframe.operators.running import total_before
@@ -46,7 +45,7 @@ def _collect_sizes(counts: DataFrame) -> dict[Any, int]:
     return dict(sorted(zip(*table.to_pydict().values(), strict=True)))
 
 
-def per_class(label: str, values: Mapping[Any, Any], data_type: str) -> Column:
+def per_class(label: str, values: Mapping[Any, Any], data_type: DataType | str) -> Column:
     """Each row's entry of ``values``, or null if its class has none."""
     if not values:
         return F.lit(None).cast(data_type)
@@ -102,20 +101,27 @@ class _RandomOrder:
         return kept.select(*self._columns, "draw_no", "class_size")
 
     def cut(self, ends: Mapping[Any, Sequence[int]], n_parts: int, column: str) -> DataFrame:
-        """Cut every class after the ranks in its ``ends`` and number the parts from 0."""
-        class_ends = per_class(self._label, ends, "array<bigint>")
-        cuts = [F.get(class_ends, position) + 1 for position in range(n_parts - 1)]
-        holds_cut = [(cut - F.col("_before")).between(1, F.col("_size")) for cut in cuts]
-        near_cuts = self._ranked_in(self._buckets.where(reduce(or_, holds_cut)))
-
-        first_places = [F.min(F.when(F.col("draw_no") == cut, F.col("_place"))) for cut in cuts]
-        borders = near_cuts.groupBy(self._label).agg(F.array(*first_places).alias("_borders"))
-        part = sum(
-            F.when(F.col("_place") >= F.get("_borders", position), 1).otherwise(0)
-            for position in range(n_parts - 1)
-        )
-        located = self._rows.join(side_table(borders), self._label, "left")
-        return located.select(*self._columns, part.alias(column))
+        """Cut every class after the ranks in its ``ends``, and number the parts from 0."""
+        starts = [{name: ranks[n] + 1 for name, ranks in ends.items()} for n in range(n_parts - 1)]
+        places, part = self._places_at(starts), F.lit(0)
+        for start in starts:
+            found = {name: places[name, no] for name, no in start.items() if (name, no) in places}
+            bits, key = (
+                per_class(self._label, {name: p[field.name] for name, p in found.items()}, field.dataType)
+                for field in self._rows.schema["_place"].dataType
+            )
+            is_past = bits.isNotNull() & (F.col("_place") >= F.struct(bits, key))
+            part = part + is_past.cast("int")
+        return self._rows.select(*self._columns, part.alias(column))
+
+    def _places_at(self, ranks: Sequence[Mapping[Any, int]]) -> dict[tuple[Any, int], Row]:
+        """Where the rows of some ranks per class stand, found by sorting only their buckets."""
+        wanted = F.array(*[per_class(self._label, rank, "bigint") for rank in ranks])
+        before, size = F.col("_before"), F.col("_size")
+        buckets = self._buckets.where(F.exists(wanted, lambda no: (no - before).between(1, size)))
+        found = self._ranked_in(buckets).where(F.array_contains(wanted, F.col("draw_no")))
+        rows = found.select(self._label, "draw_no", "_place").collect()
+        return {(name, rank): place for name, rank, place in rows}
 
     def _ranked_in(self, buckets: DataFrame) -> DataFrame:
         bucket = [self._label, "_bucket"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe import credit
 from riskframe.credit import CUSTOMER, ID, TARGET
-from riskframe.functions.cleaning import duration_months, finite
+from riskframe.functions.cleaning import duration_months
 from riskframe.ml.imputers import (
     MEAN,
     MEDIAN,
@@ -26,7 +26,7 @@ from riskframe.ml.imputers import (
 from riskframe.ml.stages import FittedStage, Stage
 from riskframe.operators.cleaning import null_non_finite, replace_placeholders, with_ratios
 from riskframe.operators.columns import FeatureCatalog, require_columns
-from riskframe.session import side_by_side
+from riskframe.session import side_by_side, spread
 
 PROCESSED_RATIOS = tuple(
     name for name in credit.STRICT_TIERS["engineered"] if name != "delayed_payment_freq"
@@ -48,7 +48,8 @@ _MODEL_INPUTS = (*credit.NUMERIC_COLUMNS, "credit_history_age", "credit_mix", "p
 
 def with_history_months(raw: DataFrame) -> DataFrame:
     """Add ``total_month``, the length of the credit history in months."""
-    return raw.withColumn("total_month", finite(duration_months(F.col("credit_history_age"))))
+    months = duration_months(F.col("credit_history_age"))
+    return null_non_finite(raw.withColumn("total_month", months), ["total_month"])
 
 
 def without_placeholders(raw: DataFrame) -> DataFrame:
@@ -110,9 +111,9 @@ class CreditPreparationModel(FittedStage):
         return with_ratios(rows, PROCESSED_RATIOS)
 
 
-def processed_table(raw: DataFrame) -> DataFrame:
+def processed_table(raw: DataFrame, preparation: CreditPreparation | None = None) -> DataFrame:
     """``raw`` cleaned, filled from itself and enriched with six ratios."""
-    return CreditPreparation().fit(raw).transform(raw)
+    return (preparation or CreditPreparation()).fit(raw).transform(spread(raw))
 
 
 def processed_features(processed: DataFrame) -> FeatureCatalog:

@@ -18,7 +18,7 @@ from riskframe.ml.forest import ForestSettings, RandomForest
 from riskframe.ml.imputers import NeighbourImputer, TableImputer
 from riskframe.ml.oversampling import Smote
 from riskframe.neighbours import EXACT_REACH
-from riskframe.operators.columns import FeatureCatalog, finite_numbers
+from riskframe.operators.columns import FeatureCatalog, finite_numbers, require_columns
 from riskframe.operators.distributions import density_curve, histogram
 from riskframe.operators.metrics import binary_metrics, roc_auc
 from riskframe.operators.profile import missing_ranking, table_shape
@@ -26,7 +26,7 @@ from riskframe.operators.rows import union_all
 from riskframe.operators.sampling import TEST, TRAIN, stratified_split
 from riskframe.operators.summaries import centre_and_range
 from riskframe.plans.preparation import scorecard_features, scorecard_table
-from riskframe.session import concurrently, side_by_side
+from riskframe.session import concurrently, side_by_side, spread
 from riskframe.workspace import materialize
 
 # The forest settings that the search draws from.
@@ -40,6 +40,12 @@ SEARCH_GRID = {
 N_CANDIDATES = 20
 
 
+def training_table(raw: DataFrame) -> DataFrame:
+    """The labelled rows of the scorecard table, stored for the many passes of a fit."""
+    require_columns(raw, [TARGET], "the raw table")
+    return materialize(scorecard_table(spread(raw.where(F.isnotnull(TARGET)))), "scorecard-table")
+
+
 def scorecard_preprocessing(table: DataFrame, reach: float = EXACT_REACH) -> list[Estimator]:
     """Numbers filled from five neighbours and then scaled, followed by mode-filled indicators."""
     features = FeatureCatalog.resolve(table, STRICT_TIERS)
@@ -62,7 +68,7 @@ def scorecard_classifier(table: DataFrame, reach: float = EXACT_REACH) -> Forest
 
 def train_scorecard(raw: DataFrame) -> PipelineModel:
     """Fit the scorecard with its default settings on all labelled records."""
-    table = scorecard_table(raw)
+    table = training_table(raw)
     return scorecard_classifier(table).fit(table)
 
 
@@ -80,7 +86,7 @@ def score_deliveries(model: PipelineModel, deliveries: DataFrame) -> DataFrame:
 
 def split_scorecard_table(raw: DataFrame) -> DataFrame:
     """The labelled rows of the scorecard table with their ``split``."""
-    return stratified_split(scorecard_table(raw), TARGET, ID, SEED)
+    return stratified_split(training_table(raw), TARGET, ID, SEED)
 
 
 def tune_scorecard(
@@ -150,7 +156,7 @@ def compare_rebalancing(raw: DataFrame) -> DataFrame:
 
     def judge(method: str) -> DataFrame:
         judged = methods[method].fit_predict(design, design.held_out, RISKY_GRADE)
-        return judged.withColumn("method", F.lit(method))
+        return materialize(judged.withColumn("method", F.lit(method)), "predictions")
 
     return _measure(union_all(concurrently(raw.sparkSession, judge, methods)), "method")
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.credit import ID, NUMERIC_COLUMNS, STRICT_TIERS, STUDY_TIERS, TARGET
+from riskframe.credit import CORE_NUMBERS, ID, NUMERIC_COLUMNS, STRICT_TIERS, TARGET
 from riskframe.operators import summaries
-from riskframe.operators.columns import FeatureCatalog, finite_numbers, stack_numbers
+from riskframe.operators.columns import finite_numbers, stack_numbers
 from riskframe.operators.distributions import CHART_TERMS, density_curve, histogram
 from riskframe.operators.quantiles import QUARTILES
 from riskframe.plans.preparation import scorecard_table, study_numbers
@@ -68,17 +69,9 @@ def _fenced(cells: str) -> str:
 
 def box_stats_by_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Box-plot figures per label for the importance study's eight numeric features."""
-    table = study_numbers(RECORDS.read(spark, sf_dir))
-    return summaries.box_stats(table, FeatureCatalog.resolve(table, STUDY_TIERS).numerical, TARGET)
+    return summaries.box_stats(study_numbers(RECORDS.read(spark, sf_dir)), CORE_NUMBERS, TARGET)
 
 
-_STUDY_NUMBERS = [
-    name
-    for names in STUDY_TIERS.values()
-    for name in names
-    if name not in ("payment_behaviour", "credit_mix")
-]
-
 BOX_STATS_SQL = f"""
     WITH study AS ({STUDY_TABLE_SQL})
     SELECT column_name, target, count(*) AS n_values, avg(value) AS mean_value, q1,
@@ -86,7 +79,7 @@ BOX_STATS_SQL = f"""
            least(q1, min(value) FILTER (value >= low_fence)) AS whisker_low,
            greatest(q3, max(value) FILTER (value <= high_fence)) AS whisker_high,
            count(*) FILTER (value < low_fence OR value > high_fence) AS n_outliers
-    FROM {_fenced(sql.number_cells("study", _STUDY_NUMBERS, "target"))}
+    FROM {_fenced(sql.number_cells("study", CORE_NUMBERS, "target"))}
     GROUP BY column_name, target, q1, q3"""
 
 

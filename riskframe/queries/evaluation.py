@@ -28,7 +28,7 @@ _SCORES = """(
 
 def _with_truth(predictions: DataFrame, sf_dir: str, how: str = "inner") -> DataFrame:
     truth = RECORDS.read(predictions.sparkSession, sf_dir).select(ID, TARGET)
-    return lookup_join(predictions, truth.where(F.isnotnull(TARGET)), [ID], ["prediction_id"], how)
+    return lookup_join(predictions, truth.where(F.isnotnull(TARGET)), [ID], "prediction_id", how)
 
 
 def _graded(spark: SparkSession, sf_dir: str) -> DataFrame:

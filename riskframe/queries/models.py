@@ -13,7 +13,7 @@ from riskframe.ml.classifier import ranked_importances
 from riskframe.ml.encoders import Standardiser
 from riskframe.ml.logistic import logistic_coefficients
 from riskframe.plans import holdout, scorecard
-from riskframe.plans.preparation import processed_table, scorecard_table
+from riskframe.plans.preparation import processed_table
 from riskframe.plans.retraining import retrain
 from riskframe.plans.stages import CreditStore
 from riskframe.plans.study import run_study
@@ -56,13 +56,13 @@ def randomized_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cross_validate_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five metrics of the scorecard model on the training and validation rows of five folds."""
-    table = scorecard_table(RECORDS.read(spark, sf_dir))
+    table = scorecard.training_table(RECORDS.read(spark, sf_dir))
     return tuning.cross_validate(scorecard.scorecard_classifier(table), table, RISKY_GRADE)
 
 
 def out_of_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every labelled record's credit score, from a scorecard that never saw it."""
-    table = scorecard_table(RECORDS.read(spark, sf_dir))
+    table = scorecard.training_table(RECORDS.read(spark, sf_dir))
     judged = tuning.cross_predict(scorecard.scorecard_classifier(table), table, RISKY_GRADE)
     score = credit_score(F.col("probability")).alias("score")
     return judged.select(ID, TARGET, "fold", "probability", score)

@@ -11,6 +11,7 @@ from riskframe.operators.rows import union_all
 from riskframe.plans import stages
 from riskframe.plans.collection import merge_feeds
 from riskframe.plans.preparation import (
+    CreditPreparation,
     processed_features,
     processed_table,
     scorecard_table,
@@ -37,6 +38,16 @@ def prepare_credit_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 PROCESSED_TABLE_SQL = f"SELECT * FROM {sql.processed('credit_records', 'credit_records')}"
 
 
+def prepare_with_table_wide_behaviour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table with every unknown payment behaviour set to the table's commonest."""
+    preparation = CreditPreparation(behaviour_by_customer=False)
+    return processed_table(RECORDS.read_as_stored(spark, sf_dir), preparation)
+
+
+TABLE_WIDE_BEHAVIOUR_SQL = f"""
+    SELECT * FROM {sql.processed("credit_records", "credit_records", lent_behaviour="NULL")}"""
+
+
 def collect_then_prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed table of the two-stage job, which is stopped, resumed and started once more."""
     store = _new_store(spark)

@@ -16,6 +16,7 @@ from riskframe.operators.rows import top_rows
 from riskframe.plans import exploration
 from riskframe.plans.preparation import PROCESSED_RATIOS, processed_table, without_placeholders
 from riskframe.plans.stages import CreditStore
+from riskframe.plans.study import feature_gaps
 from riskframe.queries import sql_parts as sql
 from riskframe.queries.preparation import PROCESSED_TABLE_SQL
 from riskframe.sources.stored import write_reports
@@ -61,6 +62,22 @@ MISSING_RANKING_SQL = f"""
     FROM ({_COLUMN_FACTS}) WHERE n_present < n_rows"""
 
 
+def feature_missing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each of the ten core features is missing once the dirt is removed."""
+    return feature_gaps(RECORDS.read(spark, sf_dir))
+
+
+FEATURE_MISSING_RATES_SQL = f"""
+    WITH observed AS (
+        SELECT * REPLACE (habit AS payment_behaviour)
+        FROM {sql.cleaned("(SELECT *, payment_behaviour AS habit FROM credit_records)")}),
+    counted AS (
+        SELECT count(*) AS n_rows, count(COLUMNS({list(credit.CORE_FEATURES)})) FROM observed)
+    SELECT name AS column_name, n_rows, n_rows - value AS n_missing,
+           n_missing / nullif(n_rows, 0) AS missing_rate
+    FROM (UNPIVOT counted ON COLUMNS(* EXCLUDE (n_rows)))"""
+
+
 def dirty_value_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records and customers with placeholders, unreadable durations, infinities or zero divisors."""
     records = RECORDS.read(spark, sf_dir)

@@ -107,14 +107,14 @@ def customer_values(table: str, order: str = "id") -> str:
         LEFT JOIN {commonest_of("payment_behaviour")} USING (customer_id))"""
 
 
-def processed(rows: str, training: str) -> str:
+def processed(rows: str, training: str, lent_behaviour: str = "common_payment_behaviour") -> str:
     """``rows`` cleaned, filled with values learned from ``training``, and given six ratios."""
 
     def lent(table: str) -> str:
         return f"""
             SELECT r.* REPLACE (
                 coalesce(occupation, first_occupation) AS occupation,
-                coalesce(payment_behaviour, common_payment_behaviour) AS payment_behaviour)
+                coalesce(payment_behaviour, {lent_behaviour}) AS payment_behaviour)
             FROM {cleaned(table)} r LEFT JOIN lenders USING (customer_id)"""
 
     numbers = [*credit.NUMERIC_COLUMNS, "total_month"]

@@ -1,4 +1,4 @@
-"""Spark sessions, and running independent jobs side by side in one."""
+"""Spark sessions, and keeping all of a session's cores busy."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +23,8 @@ _SETTINGS = {
 }
 
 _CONCURRENT_JOBS = 6
+_SMALLEST_SHARE_BYTES = 256 << 10
+_SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
 
 def build_session(
@@ -42,6 +44,19 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out an input too small to give every core a file split, ahead of costly row work.
+
+    Large inputs, which have splits enough, are not shuffled.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
+    is_small = size < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(shares) if is_small and len(rows.inputFiles()) < shares else rows
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -40,6 +40,10 @@ class Version:
     size: int
     notes: dict[str, Any]
 
+    @property
+    def newest_folder(self) -> str:
+        return self.folders[-1]
+
 
 @dataclass(frozen=True)
 class StoredOutput:
@@ -70,7 +74,7 @@ class StoredOutput:
         return (
             version is not None
             and version.notes.get("source") == source
-            and files.total_bytes(self.spark, version.folders[-1]) == version.size
+            and files.total_bytes(self.spark, version.newest_folder) == version.size
         )
 
     @contextmanager
@@ -158,7 +162,7 @@ class FeatureManifest(StoredOutput):
             files.write_bytes(self.spark, files.join(folder, "features.txt"), content)
 
     def read(self) -> list[str]:
-        path = files.join(self.require().folders[-1], "features.txt")
+        path = files.join(self.require().newest_folder, "features.txt")
         return files.read_bytes(self.spark, path).decode().splitlines()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from riskframe import credit
 from riskframe.operators.columns import require_columns
 from riskframe.sources import files
+from riskframe.sources.csv_files import read_csv
 
 
 def read_stream(
@@ -67,10 +68,10 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_labelled(
-    spark: SparkSession, path: str, label: str, file_format: str = "parquet", **options: str
+    spark: SparkSession, path: str, label: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Any Spark source, with its ``label`` column moved to the end and named ``target``."""
-    rows = spark.read.format(file_format).options(**options).load(path)
+    rows = read_csv(spark, path) if file_format == "csv" else spark.read.load(path, file_format)
     require_columns(rows, [label], path)
     if label != credit.TARGET and credit.TARGET in rows.columns:
         raise ValueError(f"{path} has a column named {credit.TARGET} besides its label {label}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.credit import CUSTOMER, DELIVERY, ID, RECORD_SCHEMA, STATEMENT_COLUMNS, TARGET
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import match_join
 from riskframe.operators.rows import union_all
 from riskframe.plans.collection import DELIVERY_ORDER, latest_deliveries
 from riskframe.session import concurrently
@@ -119,5 +119,5 @@ def _pairs(with_deliveries: DataFrame, with_grades: DataFrame, window: timedelta
         "label_id", ID, F.col("credit_grade").alias(TARGET), F.col("time").alias("labeled_at")
     )
     is_timely = F.col("labeled_at").between(F.col("time"), F.col("time") + window)
-    paired = lookup_join(deliveries, grades, [ID], [DELIVERY]).where(is_timely)
+    paired = match_join(deliveries, grades, [ID], DELIVERY, "label_id").where(is_timely)
     return paired.select(DELIVERY, "label_id", ID, CUSTOMER, TARGET)

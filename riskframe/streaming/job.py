@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.sources import files
 from riskframe.sources.stored import StoredTable
-from riskframe.workspace import materialize, scratch_scope
+from riskframe.workspace import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,9 +63,13 @@ class StreamJob:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch must run through in full to commit the stream's state, also when its output was
-        # written before a restart, and only once however often ``write_batch`` reads it.
-        with scratch_scope(batch.sparkSession, "batch"):
-            self.write_batch(materialize(batch, "batch"), batch_id)
+        # written before a restart. Reading it back in the job's own session, unlike the stream's,
+        # gives it a known size and adaptive execution.
+        spark = self.stream.sparkSession
+        with scratch_scope(spark, "batch") as folder:
+            path = files.join(folder, "rows")
+            batch.write.parquet(path)
+            self.write_batch(spark.read.schema(batch.schema).parquet(path), batch_id)
 
 
 def job_table(stream: DataFrame, folder: str, name: str) -> BatchTable:

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.credit import CUSTOMER, DELIVERY, ID, TARGET
+from riskframe.credit import CORE_FEATURES, CUSTOMER, DELIVERY, ID, TARGET
 from riskframe.functions.cleaning import finite
 from riskframe.operators.cleaning import null_non_finite
 from riskframe.operators.columns import for_every_column, stack_numbers
@@ -24,6 +24,9 @@ from riskframe.plans.preparation import without_placeholders
 from riskframe.sources.tables import distinct_deliveries
 from riskframe.streaming.job import StreamJob, aggregating_job, job_table
 
+# The raw columns behind the core features.
+WATCHED_COLUMNS = [name.replace("total_month", "credit_history_age") for name in CORE_FEATURES]
+
 
 def customer_fill_values(feed: DataFrame, folder: str) -> StreamJob:
     """Keep one row per customer in ``customers``: first occupation and commonest habits.
@@ -90,7 +93,7 @@ def model_confusion_counts(predictions: DataFrame, records: DataFrame, folder: s
     table = job_table(predictions, folder, "confusion_counts")
 
     def new_totals(batch: DataFrame) -> DataFrame:
-        counts = confusion_counts(lookup_join(batch, truth, [ID], ["prediction_id"]), ["model_name"])
+        counts = confusion_counts(lookup_join(batch, truth, [ID], "prediction_id"), ["model_name"])
         if table.current() is None:
             return counts
         return counts.unionByName(table.read()).groupBy(key).agg(F.sum("n_rows").alias("n_rows"))

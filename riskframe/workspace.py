@@ -42,12 +42,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
-    """Remove the scratch folders that are made inside the block when it ends."""
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Yield a scratch folder that is removed, with all made inside the block, when that ends."""
     with closing(_new_folder(spark, purpose)) as folder:
         token = _scope.set(folder.path)
         try:
-            yield
+            yield folder.path
         finally:
             _scope.reset(token)
 
