@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
 
 from riskframe.credit import NUMERIC_COLUMNS, SEED, TARGET
-from riskframe.ml.forest import ForestSettings
+from riskframe.ml.trees import ForestSettings
 from riskframe.ml.tuning import draw_candidates
 from riskframe.plans import exploration, holdout, scorecard, stages
 from riskframe.plans.collection import merge_feeds

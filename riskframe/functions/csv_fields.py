@@ -20,7 +20,8 @@ _DECIMAL = r"\A(?:[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|
 
 def _unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
 def present(field: Column) -> Column:

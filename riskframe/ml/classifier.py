@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.ml.encoders import FEATURES
-from riskframe.ml.forest import ForestSettings, RandomForest
+from riskframe.ml.forest import RandomForest
 from riskframe.ml.oversampling import Smote
 from riskframe.ml.stages import Stage, fit_and_apply
+from riskframe.ml.trees import ForestSettings
 from riskframe.workspace import local_table, materialize
 
 
@@ -71,7 +72,7 @@ class ForestClassifier(Stage):
         positive: Any,
         variants: Sequence[ForestSettings] | None = None,
     ) -> DataFrame:
-        """Judge some ``rows`` of the design as ``RandomForest.fit_predict`` does, keeping labels."""
+        """Some ``rows`` of the design with the verdicts of ``RandomForest.fit_predict``."""
         judged = self.forest.fit_predict(self._examples(design), rows, positive, variants)
         return rows.drop(FEATURES).join(judged, self.forest.key)
 
@@ -80,14 +81,15 @@ class ForestClassifier(Stage):
             return design.training
         balanced = self.oversampler.oversample(design.training, design.width).balanced
         # The forest deals rows out by their key, so synthetic rows need one too.
-        return balanced.withColumn(self.forest.key, F.xxhash64(self.forest.key, "synthetic_no"))
+        key = F.xxhash64("is_synthetic", self.forest.key, self.forest.label, "synthetic_no")
+        return balanced.withColumn(self.forest.key, key)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         return self.fit_design(self.design(dataset.where(F.isnotnull(self.forest.label))))
 
 
 def predict_probability(model: PipelineModel, rows: DataFrame, positive: Any) -> DataFrame:
-    """``rows`` with the model's ``prediction`` and its ``probability`` of the ``positive`` class."""
+    """``rows`` with the ``prediction`` and the ``probability`` of the ``positive`` class."""
     probability = model.stages[-1].probability_of(positive)
     return model.transform(rows).withColumn("probability", probability)
 

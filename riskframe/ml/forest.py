@@ -16,61 +16,35 @@ votes. With one grove per tree, or rows that fit one block, no tree shares anyth
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.arrays import to_lists, to_matrix
-from riskframe.functions.draws import random_bits, random_fraction
+from riskframe.functions.draws import random_bits
 from riskframe.ml.encoders import FEATURES
+from riskframe.ml.forest_layout import Examples, ForestLayout
 from riskframe.ml.stages import FittedStage, Stage
-from riskframe.ml.trees import TreeGrower, TreeLimits, Trees
+from riskframe.ml.trees import ForestSettings
 from riskframe.operators.joins import by_block, visit_blocks
 from riskframe.operators.rows import union_all
 from riskframe.operators.sampling import balanced_weights, class_number, class_sizes
 from riskframe.workspace import materialize
 
-BLOCK_ROWS = 65_536
-CROWN_ROWS = 262_144
-
-# A crown's leaf rests on at least this many drawn rows, so that its size is estimated well.
-_CROWN_MIN_LEAF = 16
-_ROWS_GROWN_AT_ONCE = 100_000
-# Votes are whole numbers, so their sum does not depend on the order in which tasks finish.
-_WHOLE_VOTE = 1 << 36
-_DISTINCT_SHARE_OF_BOOTSTRAP = 1 - 1 / math.e
-
-_NumberedTrees = tuple[np.ndarray, Trees]
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The tunable settings. Row limits count distinct rows; ``balanced`` weights classes equally."""
-
-    n_trees: int = 100
-    max_depth: int | None = None
-    min_split: int = 2
-    min_leaf: int = 1
-    balanced: bool = False
-
-    @property
-    def limits(self) -> TreeLimits:
-        return TreeLimits(math.inf if self.max_depth is None else self.max_depth, self.min_split)
+JUDGED_ROWS_PER_TASK = 131_072
 
 
 @dataclass(eq=False)
 class RandomForest(Stage):
     """Gini trees on bootstrap draws of the ``features`` array (Breiman, 2001).
 
-    The same rows and seed give the same forest, however they are partitioned.
+    Rows must be unique by ``key``. The same rows and seed give the same forest, however they are
+    partitioned.
     """
 
     label: str
@@ -80,15 +54,15 @@ class RandomForest(Stage):
     n_groves: int = 8
 
     def _fit(self, dataset: DataFrame) -> RandomForestModel:
-        examples, sizes = self._examples(dataset)
-        layout = self._lay_out(examples, sizes, [self.settings])
-        settings = self.settings
-        subtrees = by_block(layout.route(examples), layout.n_blocks).applyInArrow(
-            lambda block: layout.store(block, settings),
+        examples, classes = self._examples(dataset)
+        settings, weights = self.settings, np.array(_class_weights(examples, self.settings))
+        layout = ForestLayout.plan(examples, weights, [settings], self.n_groves, self.seed)
+        subtrees = by_block(layout.route(examples.rows), layout.n_blocks).applyInArrow(
+            lambda block: layout.grow_and_store(settings, block),
             "block bigint, tree_nos array<bigint>, trees binary, decrease array<double>",
         )
         subtrees = materialize(subtrees, "forest")
-        return RandomForestModel(self.key, list(sizes), settings, layout, subtrees)
+        return RandomForestModel(self.key, classes, settings, layout, subtrees)
 
     def fit_predict(
         self,
@@ -103,196 +77,35 @@ class RandomForest(Stage):
         Variants that differ only in their number of trees, depth or split limit share one growing,
         because the smaller forests are parts of the larger.
         """
-        examples, sizes = self._examples(training)
-        families = defaultdict(dict)
+        examples, classes = self._examples(training)
+        by_weights = defaultdict(dict)
         for number, variant in enumerate(variants or [self.settings]):
-            families[variant.min_leaf, *_class_weights(sizes, variant)][number] = variant
+            by_weights[_class_weights(examples, variant)][number] = variant
 
         votes = []
-        for family in families.values():
-            layout = self._lay_out(examples, sizes, list(family.values()))
-            work = partial(layout.grow_and_vote, family)
-            votes.append(_poll(rows, self.key, layout, layout.route(examples), work))
-        return _count_votes(union_all(votes), list(sizes)).select(
+        for weights, numbered in by_weights.items():
+            alike = list(numbered.values())
+            layout = ForestLayout.plan(examples, np.array(weights), alike, self.n_groves, self.seed)
+            work = partial(layout.grow_and_vote, numbered)
+            votes.append(_poll(rows, self.key, layout, layout.route(examples.rows), work))
+        return _count_votes(union_all(votes), classes).select(
             F.col("key").alias(self.key),
             "variant_no",
             "prediction",
-            _probability_of(positive, list(sizes)).alias("probability"),
+            _probability_of(positive, classes).alias("probability"),
         )
 
-    def _examples(self, rows: DataFrame) -> tuple[DataFrame, dict[Any, int]]:
-        """The labelled rows as ``row``, ``class_no`` and random ``bits``, and the class sizes."""
-        bits = random_bits(self.seed, "forest", self.key, _single_precision(), self.label)
-        labelled = rows.where(F.isnotnull(self.label))
-        stored = materialize(
-            labelled.select(_single_precision().alias("row"), self.label, bits.alias("bits")),
-            "examples",
-        )
+    def _examples(self, rows: DataFrame) -> tuple[Examples, list[Any]]:
+        """The labelled rows, stored for the passes to come, and their sorted classes."""
+        bits = random_bits(self.seed, "forest", self.key, self.label).alias("bits")
+        labelled = rows.where(F.isnotnull(self.label)).select(_single_precision(), self.label, bits)
+        stored = materialize(labelled, "examples")
         sizes = class_sizes(stored, self.label)
         if not sizes:
             raise ValueError(f"no row has a {self.label} to learn from")
-        class_no = class_number(self.label, sizes).alias("class_no")
-        return stored.select("row", class_no, "bits"), sizes
-
-    def _lay_out(
-        self, examples: DataFrame, sizes: Mapping[Any, int], family: Sequence[ForestSettings]
-    ) -> ForestLayout:
-        n_rows, weights = sum(sizes.values()), _class_weights(sizes, family[0])
-        n_groves = min(self.n_groves, max(variant.n_trees for variant in family))
-        width = examples.select(F.size("row")).first()[0]
-        if n_rows <= BLOCK_ROWS:
-            crowns = [Trees.single_leaf(list(sizes.values()))] * n_groves
-        else:
-            crowns = self._grow_crowns(examples, n_rows, n_groves, width, weights, family)
-        return ForestLayout.under(crowns, n_rows, width, weights, self.seed)
-
-    def _grow_crowns(
-        self,
-        examples: DataFrame,
-        n_rows: int,
-        n_groves: int,
-        width: int,
-        weights: np.ndarray,
-        family: Sequence[ForestSettings],
-    ) -> list[Trees]:
-        """Split each grove's draw until its leaves stand for at most one block of rows."""
-        rate, seed = min(1.0, CROWN_ROWS / n_rows), self.seed
-        loosest = TreeLimits.loosest([variant.limits for variant in family])
-        drawn_per_block = math.ceil(BLOCK_ROWS * rate * _DISTINCT_SHARE_OF_BOOTSTRAP)
-        limits = TreeLimits(loosest.max_depth, max(drawn_per_block, loosest.min_split))
-        min_leaf = max(_CROWN_MIN_LEAF, family[0].min_leaf)
-
-        def grow(draw: pa.Table) -> pa.Table:
-            grove = draw["block"][0].as_py()
-            crown = _grower(draw, width, weights, min_leaf).grow([(seed, grove)], limits)
-            return pa.table({"grove": [grove], "crown": [crown.to_bytes()]})
-
-        draws = examples.withColumn("block", _every_grove(n_groves))
-        draws = draws.where(random_fraction(seed, "crown", "bits", "block") < rate)
-        grown = by_block(draws, n_groves).applyInArrow(grow, "grove bigint, crown binary")
-        return [Trees.from_bytes(crown) for _, crown in sorted(grown.collect())]
-
-
-@dataclass(frozen=True)
-class ForestLayout:
-    """Which block a row belongs to in each grove, and what a task does with a block.
-
-    ``regions`` lists the crowns' leaves from the largest down, so that long tasks start first.
-    Region ``r`` of ``n`` has ``region_blocks[r]`` blocks, numbered ``r``, ``r + n`` and so on.
-    """
-
-    crowns: Trees
-    regions: np.ndarray
-    region_blocks: np.ndarray
-    crown_decrease: np.ndarray
-    class_weights: np.ndarray
-    seed: int
-
-    @classmethod
-    def under(
-        cls, crowns: Sequence[Trees], n_rows: int, width: int, weights: np.ndarray, seed: int
-    ) -> ForestLayout:
-        shares = np.concatenate([crown.size[crown.is_leaf] / crown.size[0] for crown in crowns])
-        decrease = sum(
-            crown.impurity_decrease(weights, width) * (n_rows / crown.counts[0].sum())
-            for crown in crowns
-        )
-        joined, by_size = Trees.concatenate(crowns), np.argsort(-shares, kind="stable")
-        regions = np.flatnonzero(joined.is_leaf)[by_size]
-        region_blocks = np.ceil(shares[by_size] * n_rows / BLOCK_ROWS).astype(np.int64)
-        return cls(joined, regions, region_blocks, decrease / len(crowns), weights, seed)
-
-    @property
-    def width(self) -> int:
-        return len(self.crown_decrease)
-
-    @property
-    def n_blocks(self) -> int:
-        return int(self.region_blocks.sum())
-
-    def route(self, rows: DataFrame) -> DataFrame:
-        """Repeat each ``row`` once per grove, with its ``block``; ``bits`` pick among a region's."""
-        crowns, region_blocks, width = self.crowns, self.region_blocks, self.width
-        if self.n_blocks == len(crowns.roots):
-            return rows.withColumn("block", _every_grove(self.n_blocks))
-        region_of = np.zeros(len(crowns.left), np.int64)
-        region_of[self.regions] = np.arange(len(self.regions))
-
-        @F.arrow_udf("array<bigint>")
-        def blocks_of(values: pa.Array, bits: pa.Array) -> pa.Array:
-            regions = region_of[crowns.descend(to_matrix(values, width), crowns.roots)]
-            blocks = regions + len(region_blocks) * (bits.to_numpy() % region_blocks[regions])
-            return to_lists(blocks.T.ravel(), np.full(len(values), len(crowns.roots)))
-
-        return rows.withColumn("block", F.explode_outer(blocks_of("row", "bits")))
-
-    def store(self, examples: pa.Table, settings: ForestSettings) -> pa.Table:
-        """Grow a block's trees, and return them as rows of the forest's table."""
-        return pa.Table.from_pylist(
-            [
-                {
-                    "block": _block_of(examples),
-                    "tree_nos": tree_nos,
-                    "trees": trees.to_bytes(),
-                    "decrease": trees.impurity_decrease(self.class_weights, self.width),
-                }
-                for tree_nos, trees in self._grow(examples, [settings])
-            ]
-        )
-
-    def load_and_vote(self, settings: ForestSettings, rows: pa.Table, stored: pa.Table) -> pa.Table:
-        """The votes of a block's stored trees on the rows that visit it."""
-        forest = (
-            (np.array(tree_nos.as_py()), Trees.from_bytes(trees.as_py()))
-            for tree_nos, trees in zip(stored["tree_nos"], stored["trees"], strict=True)
-        )
-        return self._vote(forest, rows, {0: settings})
-
-    def grow_and_vote(
-        self, variants: Mapping[int, ForestSettings], rows: pa.Table, examples: pa.Table
-    ) -> pa.Table:
-        """The votes of each variant on the rows that visit a block, from trees grown on the spot."""
-        forest = self._grow(examples, list(variants.values())) if len(examples) else []
-        return self._vote(forest, rows, variants)
-
-    def _region_node(self, block: int) -> int:
-        return self.regions[block % len(self.regions)]
-
-    def _grow(self, examples: pa.Table, family: Sequence[ForestSettings]) -> Iterator[_NumberedTrees]:
-        block, roots = _block_of(examples), self.crowns.roots
-        node = self._region_node(block)
-        grove = np.searchsorted(roots, node, side="right") - 1
-        tree_nos = np.arange(grove, max(variant.n_trees for variant in family), len(roots))
-        grower = _grower(examples, self.width, self.class_weights, family[0].min_leaf)
-        at_once = math.ceil(_ROWS_GROWN_AT_ONCE / len(examples))
-        for start in range(0, len(tree_nos), at_once):
-            numbers = tree_nos[start : start + at_once]
-            limits = TreeLimits.loosest([v.limits for v in family if v.n_trees > numbers[0]])
-            seeds = [(self.seed, number, block) for number in numbers]
-            yield numbers, grower.grow(seeds, limits, self.crowns.depth[node])
-
-    def _vote(
-        self, forest: Iterable[_NumberedTrees], rows: pa.Table, variants: Mapping[int, ForestSettings]
-    ) -> pa.Table:
-        matrix, region = to_matrix(rows["row"], self.width), self._region_node(_block_of(rows))
-        grove_root = self.crowns.roots[self.crowns.roots <= region][-1]
-        votes = np.zeros((len(variants), len(rows), len(self.class_weights)), np.int64)
-        for tree_nos, trees in forest:
-            for tally, variant in zip(votes, variants.values(), strict=True):
-                voters, roots = trees.cut_back(variant.limits), trees.roots[tree_nos < variant.n_trees]
-                if variant.limits.max_depth < self.crowns.depth[region]:
-                    voters = self.crowns.cut_back(TreeLimits(variant.limits.max_depth))
-                    roots = np.full(len(roots), grove_root)
-                ballots = np.rint(voters.class_shares(self.class_weights) * _WHOLE_VOTE)
-                tally += ballots.astype(np.int64)[voters.descend(matrix, roots)].sum(axis=0)
-        n_results, n_classes = votes.size // votes.shape[2], votes.shape[2]
-        return pa.table(
-            {
-                "key": pa.chunked_array(rows["key"].chunks * len(variants)),
-                "variant_no": np.repeat(np.array(list(variants), np.int32), len(rows)),
-                "votes": to_lists(votes.ravel(), np.full(n_results, n_classes)),
-            }
-        )
+        numbered = stored.select("row", class_number(self.label, sizes).alias("class_no"), "bits")
+        (width,) = stored.select(F.size("row")).first()
+        return Examples(numbered, list(sizes.values()), width), list(sizes)
 
 
 @dataclass(eq=False)
@@ -324,52 +137,38 @@ class RandomForestModel(FittedStage):
         work = partial(self.layout.load_and_vote, self.settings)
         votes = _poll(dataset, self.key, self.layout, self.subtrees.drop("decrease"), work)
         verdicts = _count_votes(votes, self.classes).withColumnRenamed("key", self.key)
-        return dataset.join(verdicts, self.key).select(*dataset.columns, "probabilities", "prediction")
+        judged = dataset.join(verdicts, self.key)
+        return judged.select(*dataset.columns, "probabilities", "prediction")
 
 
 def _single_precision() -> Column:
-    return F.col(FEATURES).cast("array<float>")
-
-
-def _every_grove(n_groves: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_groves - 1)))
-
-
-def _class_weights(sizes: Mapping[Any, int], settings: ForestSettings) -> np.ndarray:
-    if settings.balanced:
-        return np.array(list(balanced_weights(sizes).values()))
-    return np.ones(len(sizes))
-
-
-def _block_of(rows: pa.Table) -> int:
-    return rows["block"][0].as_py()
+    return F.col(FEATURES).cast("array<float>").alias("row")
 
 
-def _grower(examples: pa.Table, width: int, weights: np.ndarray, min_leaf: int) -> TreeGrower:
-    ordered = examples.sort_by("bits")
-    rows, classes = to_matrix(ordered["row"], width), ordered["class_no"].to_numpy()
-    return TreeGrower(rows, classes, weights, min_leaf)
+def _class_weights(examples: Examples, settings: ForestSettings) -> tuple[float, ...]:
+    weights = balanced_weights(dict(enumerate(examples.class_sizes))).values()
+    return tuple(weight if settings.balanced else 1.0 for weight in weights)
 
 
 def _poll(
-    rows: DataFrame, key: str, layout: ForestLayout, blocks: DataFrame, work: partial
+    rows: DataFrame, key: str, layout: ForestLayout, blocks: DataFrame, work: Callable
 ) -> DataFrame:
     """Send each row to its block in every grove. Equal rows go to the same blocks."""
-    voters = rows.select(F.col(key).alias("key"), _single_precision().alias("row"))
-    visitors = layout.route(voters.withColumn("bits", F.xxhash64("row"))).drop("bits")
+    keyed = rows.select(F.col(key).alias("key"), _single_precision())
+    visitors = layout.route(keyed.withColumn("bits", F.xxhash64("row"))).drop("bits")
     schema = f"key {dict(rows.dtypes)[key]}, variant_no int, votes array<bigint>"
-    return visit_blocks(visitors, blocks, layout.n_blocks, 2 * BLOCK_ROWS, work, schema)
+    return visit_blocks(visitors, blocks, layout.n_blocks, JUDGED_ROWS_PER_TASK, work, schema)
 
 
 def _count_votes(votes: DataFrame, classes: Sequence[Any]) -> DataFrame:
     sums = [F.sum(F.get("votes", number)) for number in range(len(classes))]
     totals = votes.groupBy("key", "variant_no").agg(F.array(*sums).alias("votes"))
-    cast = F.aggregate("votes", F.lit(0.0), lambda total, one: total + one)
+    turnout = F.aggregate("votes", F.lit(0.0), lambda total, one: total + one)
     winner = F.array_position("votes", F.array_max("votes")).cast("int")
     return totals.select(
         "key",
         "variant_no",
-        F.transform("votes", lambda count: count / cast).alias("probabilities"),
+        F.transform("votes", lambda count: count / turnout).alias("probabilities"),
         F.element_at(F.lit(list(classes)), winner).alias("prediction"),
     )
 

@@ -1,0 +1,235 @@
+"""How a forest's rows are cut into blocks, and what a task does with one block."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.arrays import to_lists, to_matrix
+from riskframe.functions.draws import random_fraction
+from riskframe.ml.trees import ForestSettings, TreeGrower, TreeLimits, Trees
+from riskframe.operators.joins import by_block
+
+BLOCK_ROWS = 65_536
+
+# A crown is chosen on this share of the rows, up to this many.
+CROWN_SHARE = 0.125
+CROWN_ROWS = 262_144
+
+# A crown's leaf rests on at least this many drawn rows, so that its size is estimated well.
+_CROWN_MIN_LEAF = 16
+_DISTINCT_SHARE_OF_BOOTSTRAP = 1 - 1 / math.e
+_ROWS_GROWN_AT_ONCE = 100_000
+# Votes are whole numbers, so their sum does not depend on the order in which tasks finish.
+_WHOLE_VOTE = 1 << 36
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Training ``rows`` with a ``row`` of ``width`` floats, a ``class_no`` and random ``bits``."""
+
+    rows: DataFrame
+    class_sizes: list[int]
+    width: int
+
+
+@dataclass(frozen=True)
+class ForestLayout:
+    """One crown per grove, and the blocks under the crowns' leaves.
+
+    ``regions`` lists those leaves from the largest down, so that long tasks start first. Region
+    ``r`` of ``n`` has ``region_blocks[r]`` blocks, which are numbered ``r``, ``r + n`` and so on.
+    ``crown_decrease`` is the impurity that the average crown removes, per feature.
+    """
+
+    crowns: Trees
+    regions: np.ndarray
+    region_blocks: np.ndarray
+    crown_decrease: np.ndarray
+    class_weights: np.ndarray
+    seed: int
+
+    @classmethod
+    def plan(
+        cls,
+        examples: Examples,
+        weights: np.ndarray,
+        variants: Sequence[ForestSettings],
+        n_groves: int,
+        seed: int,
+    ) -> ForestLayout:
+        """A layout that suits all of the ``variants``."""
+        n_rows = sum(examples.class_sizes)
+        n_groves = min(n_groves, max(variant.n_trees for variant in variants))
+        if n_rows <= BLOCK_ROWS:
+            crowns = [Trees.single_leaf(examples.class_sizes)] * n_groves
+        else:
+            crowns = _grow_crowns(examples, weights, variants, n_groves, seed)
+
+        decrease = sum(
+            crown.impurity_decrease(weights, examples.width) * (n_rows / crown.counts[0].sum())
+            for crown in crowns
+        )
+        shares = np.concatenate([crown.size[crown.is_leaf] / crown.size[0] for crown in crowns])
+        joined, by_size = Trees.concatenate(crowns), np.argsort(-shares, kind="stable")
+        regions = np.flatnonzero(joined.is_leaf)[by_size]
+        region_blocks = np.ceil(shares[by_size] * n_rows / BLOCK_ROWS).astype(np.int64)
+        return cls(joined, regions, region_blocks, decrease / n_groves, weights, seed)
+
+    @property
+    def width(self) -> int:
+        return len(self.crown_decrease)
+
+    @property
+    def n_blocks(self) -> int:
+        return int(self.region_blocks.sum())
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Repeat each ``row`` once per grove with its ``block``, picked by ``bits`` in a region."""
+        crowns, region_blocks, width = self.crowns, self.region_blocks, self.width
+        if self.n_blocks == len(crowns.roots):
+            return rows.withColumn("block", _every_grove(self.n_blocks))
+        region_of = np.zeros(len(crowns.left), np.int64)
+        region_of[self.regions] = np.arange(len(self.regions))
+
+        @F.arrow_udf("array<bigint>")
+        def blocks_of(values: pa.Array, bits: pa.Array) -> pa.Array:
+            regions = region_of[crowns.descend(to_matrix(values, width), crowns.roots)]
+            blocks = regions + len(region_blocks) * (bits.to_numpy() % region_blocks[regions])
+            return to_lists(blocks.T.ravel(), np.full(len(values), len(crowns.roots)))
+
+        return rows.withColumn("block", F.explode_outer(blocks_of("row", "bits")))
+
+    def grow_and_store(self, settings: ForestSettings, examples: pa.Table) -> pa.Table:
+        """A block's trees, as rows of the forest's table."""
+        return pa.Table.from_pylist(
+            [
+                {
+                    "block": _block_of(examples),
+                    "tree_nos": tree_nos,
+                    "trees": trees.to_bytes(),
+                    "decrease": trees.impurity_decrease(self.class_weights, self.width),
+                }
+                for tree_nos, trees in self._grow(examples, [settings])
+            ]
+        )
+
+    def load_and_vote(self, settings: ForestSettings, rows: pa.Table, stored: pa.Table) -> pa.Table:
+        """The votes of a block's stored trees on the rows that visit it."""
+        tally = _Tally(self, rows, settings)
+        for tree_nos, trees in zip(stored["tree_nos"], stored["trees"], strict=True):
+            tally.add(np.array(tree_nos.as_py()), Trees.from_bytes(trees.as_py()))
+        return tally.to_table(variant_no=0)
+
+    def grow_and_vote(
+        self, variants: Mapping[int, ForestSettings], rows: pa.Table, examples: pa.Table
+    ) -> pa.Table:
+        """Each numbered variant's votes on the rows that visit a block, from fresh trees."""
+        rows = rows.combine_chunks()
+        tallies = {number: _Tally(self, rows, variant) for number, variant in variants.items()}
+        for min_leaf in {variant.min_leaf for variant in variants.values()}:
+            family = [tally for tally in tallies.values() if tally.settings.min_leaf == min_leaf]
+            for tree_nos, trees in self._grow(examples, [tally.settings for tally in family]):
+                for tally in family:
+                    tally.add(tree_nos, trees)
+        return pa.concat_tables(tally.to_table(number) for number, tally in tallies.items())
+
+    def place_of(self, block: int) -> tuple[int, int]:
+        """The grove of a block, and the crown's leaf that it lies under."""
+        leaf = self.regions[block % len(self.regions)]
+        return np.searchsorted(self.crowns.roots, leaf, side="right") - 1, leaf
+
+    def _grow(
+        self, examples: pa.Table, family: Sequence[ForestSettings]
+    ) -> Iterator[tuple[np.ndarray, Trees]]:
+        """Numbered trees, a few at a time, that contain those of variants with one leaf size."""
+        if not len(examples):
+            return
+        block = _block_of(examples)
+        grove, leaf = self.place_of(block)
+        tree_nos = np.arange(grove, max(one.n_trees for one in family), len(self.crowns.roots))
+        grower = _grower(examples, self.width, self.class_weights, family[0].min_leaf)
+        at_once = math.ceil(_ROWS_GROWN_AT_ONCE / len(examples))
+        for start in range(0, len(tree_nos), at_once):
+            numbers = tree_nos[start : start + at_once]
+            limits = TreeLimits.loosest([one.limits for one in family if one.n_trees > numbers[0]])
+            seeds = [(self.seed, number, block) for number in numbers]
+            yield numbers, grower.grow(seeds, limits, self.crowns.depth[leaf])
+
+
+class _Tally:
+    """The votes per class that one forest gives the rows visiting one block."""
+
+    def __init__(self, layout: ForestLayout, rows: pa.Table, settings: ForestSettings):
+        self.settings = settings
+        self._layout, self._keys = layout, rows["key"]
+        self._grove, self._leaf = layout.place_of(_block_of(rows))
+        self._rows = to_matrix(rows["row"], layout.width)
+        self._votes = np.zeros((len(rows), len(layout.class_weights)), np.int64)
+
+    def add(self, tree_nos: np.ndarray, trees: Trees) -> None:
+        """Count the trees that belong to this forest, cut back to its limits."""
+        crowns, limits = self._layout.crowns, self.settings.limits
+        roots = trees.roots[tree_nos < self.settings.n_trees]
+        if limits.max_depth < crowns.depth[self._leaf]:
+            voters = crowns.cut_back(TreeLimits(limits.max_depth))
+            roots = np.full(len(roots), crowns.roots[self._grove])
+        else:
+            voters = trees.cut_back(limits)
+        shares = voters.class_shares(voters.descend(self._rows, roots), self._layout.class_weights)
+        self._votes += np.rint(shares * _WHOLE_VOTE).astype(np.int64).sum(axis=0)
+
+    def to_table(self, variant_no: int) -> pa.Table:
+        n_rows, n_classes = self._votes.shape
+        return pa.table(
+            {
+                "key": self._keys,
+                "variant_no": np.full(n_rows, variant_no, np.int32),
+                "votes": to_lists(self._votes.ravel(), np.full(n_rows, n_classes)),
+            }
+        )
+
+
+def _grow_crowns(
+    examples: Examples,
+    weights: np.ndarray,
+    variants: Sequence[ForestSettings],
+    n_groves: int,
+    seed: int,
+) -> list[Trees]:
+    """Split each grove's own draw until its leaves stand for at most one block of rows."""
+    rate, width = min(CROWN_SHARE, CROWN_ROWS / sum(examples.class_sizes)), examples.width
+    loosest = TreeLimits.loosest([variant.limits for variant in variants])
+    drawn_per_block = math.ceil(BLOCK_ROWS * rate * _DISTINCT_SHARE_OF_BOOTSTRAP)
+    limits = TreeLimits(loosest.max_depth, max(drawn_per_block, loosest.min_split))
+    min_leaf = max(_CROWN_MIN_LEAF, *(variant.min_leaf for variant in variants))
+
+    def grow(draw: pa.Table) -> pa.Table:
+        grove = _block_of(draw)
+        crown = _grower(draw, width, weights, min_leaf).grow([(seed, grove)], limits)
+        return pa.table({"grove": [grove], "crown": [crown.to_bytes()]})
+
+    draws = examples.rows.withColumn("block", _every_grove(n_groves))
+    draws = draws.where(random_fraction(seed, "crown", "bits", "block") < rate)
+    grown = by_block(draws, n_groves).applyInArrow(grow, "grove bigint, crown binary")
+    return [Trees.from_bytes(crown) for _, crown in sorted(grown.collect())]
+
+
+def _every_grove(n_groves: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_groves - 1)))
+
+
+def _block_of(rows: pa.Table) -> int:
+    return rows["block"][0].as_py()
+
+
+def _grower(examples: pa.Table, width: int, weights: np.ndarray, min_leaf: int) -> TreeGrower:
+    ordered = examples.sort_by("bits")
+    rows, classes = to_matrix(ordered["row"], width), ordered["class_no"].to_numpy()
+    return TreeGrower(rows, classes, weights, min_leaf)

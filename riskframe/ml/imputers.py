@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -102,17 +102,16 @@ class TableImputerModel(FittedStage):
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {name: F.coalesce(self._present(name), F.lit(fill)) for name, fill in self.fills.items()}
-        )
+        return dataset.withColumns({name: self._filled(name) for name in self.fills})
 
-    def _present(self, name: str) -> Column:
-        return F.col(name) if self.strategies[name] == MOST_FREQUENT else _number(name)
+    def _filled(self, name: str) -> Column:
+        present = name if self.strategies[name] == MOST_FREQUENT else _number(name)
+        return F.coalesce(present, F.lit(self.fills[name]))
 
 
 @dataclass(eq=False)
 class GroupImputer(Stage):
-    """Learns, per non-null ``group``, the first value of some text columns and the commonest of others.
+    """Learns each non-null ``group``'s first value of some columns and commonest of others.
 
     ``key`` tells rows apart and puts them in order.
     """
@@ -145,8 +144,9 @@ class GroupImputerModel(FittedStage):
         is_fillable = F.col(self.group).isNotNull() & reduce(or_, map(F.isnull, offered))
         fills = self.fills.withColumnsRenamed(offered)
         joined = lookup_join(dataset.where(is_fillable), fills, [self.group], self.key, "left")
-        filled = joined.withColumns({name: F.coalesce(name, fill) for name, fill in offered.items()})
-        return dataset.where(~is_fillable).unionByName(filled.select(dataset.columns))
+        values = {name: F.coalesce(name, fill) for name, fill in offered.items()}
+        filled = joined.withColumns(values).select(dataset.columns)
+        return dataset.where(~is_fillable).unionByName(filled)
 
 
 @dataclass(eq=False)
@@ -186,8 +186,10 @@ class NeighbourImputerModel(FittedStage):
     index: NeighbourIndex
 
     def fill_cells(self, rows: DataFrame, key: str, only: Sequence[str] | None = None) -> DataFrame:
-        """One row per gap, in all columns or ``only`` some: ``key``, ``column_name``,
-        ``filled_value`` and the keys of its ``donors``, nearest first."""
+        """One row per gap of ``rows``, in all columns or ``only`` some.
+
+        Returns ``key``, ``column_name``, ``filled_value`` and the ``donors``' keys, nearest first.
+        """
         slots = [self.columns.index(name) for name in only or self.columns]
         cells = _points(rows, key, self.columns).select(
             "*", F.posexplode_outer("point").alias("slot", "value")
@@ -208,9 +210,10 @@ class NeighbourImputerModel(FittedStage):
             has_twin, distance = F.get(neighbours, 0)["distance"] == 0, neighbour["distance"]
             return F.when(has_twin, (distance == 0).cast("double")).otherwise(1.0 / distance)
 
-        total = F.aggregate(neighbours, F.lit(0.0), lambda so_far, n: so_far + weight(n) * n["value"])
-        weights = F.aggregate(neighbours, F.lit(0.0), lambda so_far, n: so_far + weight(n))
-        return F.try_divide(total, weights)
+        def total(term: Callable[[Column], Column]) -> Column:
+            return F.aggregate(neighbours, F.lit(0.0), lambda so_far, one: so_far + term(one))
+
+        return F.try_divide(total(lambda one: weight(one) * one["value"]), total(weight))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         cells = self.fill_cells(dataset, self.key)

@@ -32,7 +32,7 @@ class Stage(Estimator):
 
 
 class FittedStage(Model, MLReadable, MLWritable):
-    """A model whose dataclass fields are saved: tables as Parquet, arrays as .npy, the rest as JSON."""
+    """A model that is saved by its dataclass fields, be they tables, arrays or plain values."""
 
     def __post_init__(self) -> None:
         super().__init__()

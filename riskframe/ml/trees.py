@@ -39,6 +39,25 @@ class TreeLimits:
         return (depth < self.max_depth) & (size >= self.min_split)
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """A forest's tunable settings.
+
+    ``min_split`` and ``min_leaf`` count distinct rows, and ``balanced`` gives every class the same
+    total weight.
+    """
+
+    n_trees: int = 100
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+    balanced: bool = False
+
+    @property
+    def limits(self) -> TreeLimits:
+        return TreeLimits(math.inf if self.max_depth is None else self.max_depth, self.min_split)
+
+
 @dataclass(frozen=True)
 class Trees:
     """Several trees as arrays over all their nodes.
@@ -98,10 +117,10 @@ class Trees:
             moving = moving[self.left[at] != _LEAF]
         return leaves.reshape(len(roots), len(rows))
 
-    def class_shares(self, class_weights: np.ndarray) -> np.ndarray:
-        """Per node, each class's share of the weighted rows."""
-        weighted = self.counts * class_weights
-        return weighted / weighted.sum(axis=1, keepdims=True)
+    def class_shares(self, nodes: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
+        """Each class's share of the weighted rows in ``nodes``, along one more axis."""
+        weighted = self.counts.take(nodes, axis=0) * class_weights
+        return weighted / np.einsum("...k->...", weighted)[..., None]
 
     def impurity_decrease(self, class_weights: np.ndarray, width: int) -> np.ndarray:
         """Per feature, how much its splits lower the Gini impurity summed over weighted rows."""

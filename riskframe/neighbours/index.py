@@ -100,8 +100,9 @@ class NeighbourIndex:
         visits = nearby.select("key", "slot", "point", "radius", F.explode("blocks").alias("block"))
         further = self._visit(visits, task.elsewhere, found)
         is_settled = F.size("blocks") == 0
-        settled, unsettled = (nearby.where(c).select(further.columns) for c in (is_settled, ~is_settled))
-        return settled.unionByName(_merge(unsettled.unionByName(further), self.k))
+        settled = nearby.where(is_settled).select(further.columns)
+        contested = nearby.where(~is_settled).select(further.columns).unionByName(further)
+        return settled.unionByName(_merge(contested, self.k))
 
     def _home_visits(self, requests: DataFrame) -> DataFrame:
         tree, cell_blocks, wanted = self.tree, self.cell_blocks, self.k + 1
@@ -132,7 +133,7 @@ def _plan_cells(donors: DataFrame, n_donors: int, width: int, n_groups: int) ->
     max_points = _MAX_SAMPLE_VALUES // width
     rate = min(_SAMPLE_PER_CELL / cell_donors, max_points / max(n_donors, 1))
     drawn = donors.where(random_fraction(0, "cell borders", "key") < rate)
-    sample = drawn.select("key", "group", "point").toArrow().sort_by("key")
+    sample = drawn.select("key", "group", "point").limit(2 * max_points).toArrow().sort_by("key")
     groups = sample["group"].to_numpy()
     members = [np.flatnonzero(groups == group) for group in range(n_groups)]
     return BoxTree.grow(to_matrix(sample["point"], width), members, _SAMPLE_PER_CELL)[0]

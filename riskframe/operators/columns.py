@@ -89,7 +89,7 @@ class FeatureCatalog:
 
 
 def stack(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``keep``, ``column_name`` and ``value`` per cell, so one job covers all columns."""
+    """A row of ``keep``, ``column_name`` and ``value`` per cell, so one job covers all columns."""
     return rows.unpivot(list(keep), list(columns), "column_name", "value")
 
 
@@ -104,7 +104,9 @@ def finite_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return stack_numbers(rows, columns, keep).where(is_finite(F.col("value")))
 
 
-def for_every_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def for_every_column(
+    figures: DataFrame, columns: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """Give columns without ``figures`` a row too, with 0 for ``counts`` and null for the rest."""
     names = local_table(figures.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(figures, "column_name", "left").fillna(0, list(counts))

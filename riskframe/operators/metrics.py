@@ -58,8 +58,11 @@ def binary_metrics(judged: DataFrame, keys: Sequence[str], positive: Any) -> Dat
 
 def one_against_rest(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts, precision, recall and F1 of every class that is a target or a prediction."""
-    pairs = confusion_counts(judged, keys).withColumn("_hit", F.col("target") == F.col("prediction"))
-    roles = pairs.unpivot([*keys, "n_rows", "_hit"], ["target", "prediction"], "_role", "class_label")
+    roles = (
+        confusion_counts(judged, keys)
+        .withColumn("_hit", F.col("target") == F.col("prediction"))
+        .unpivot([*keys, "n_rows", "_hit"], ["target", "prediction"], "_role", "class_label")
+    )
     is_target = F.col("_role") == "target"
     conditions = {
         "n_actual": is_target,
@@ -79,7 +82,10 @@ def one_against_rest(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _outcome_counts(positive: Any) -> list[Column]:
     is_positive = F.col("target") == positive
-    return [F.count_if(is_positive).alias("n_positive"), F.count_if(~is_positive).alias("n_negative")]
+    return [
+        F.count_if(is_positive).alias("n_positive"),
+        F.count_if(~is_positive).alias("n_negative"),
+    ]
 
 
 def _pairs(positives: Column, negatives: Column) -> Column:
@@ -91,7 +97,9 @@ def _own_pairs() -> Column:
     return _pairs(F.col("n_positive"), F.col("n_negative"))
 
 
-def _merge_ranges(ranges: DataFrame, partition: Sequence[str], order: str, *more: Column):
+def _merge_ranges(
+    ranges: DataFrame, partition: Sequence[str], order: str, *more: Column
+) -> DataFrame:
     """Merge disjoint probability ranges, counting as ``_won`` the pairs that are ranked rightly."""
     across = _pairs(F.col("n_positive"), total_before("n_negative", partition, order))
     ranked = ranges.withColumn("_won", F.col("_won") + across)
@@ -160,9 +168,8 @@ def roc_curve(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFram
 def all_metrics(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
     """One row of ``metric`` and ``metric_value`` per group for each of ``METRICS``."""
     both = binary_metrics(judged, keys, positive).join(roc_auc(judged, keys, positive), list(keys))
-    named = both.withColumnsRenamed(
-        {"precision_value": "precision", "recall_value": "recall", "f1_value": "f1", "auc": "roc_auc"}
-    )
+    columns = ("accuracy", "precision_value", "recall_value", "f1_value", "auc")
+    named = both.withColumnsRenamed(dict(zip(columns, METRICS, strict=True)))
     return named.unpivot(list(keys), list(METRICS), "metric", "metric_value")
 
 

@@ -105,15 +105,18 @@ class _RandomOrder:
         starts = [{name: ranks[n] + 1 for name, ranks in ends.items()} for n in range(n_parts - 1)]
         places, part = self._places_at(starts), F.lit(0)
         for start in starts:
-            found = {name: places[name, no] for name, no in start.items() if (name, no) in places}
-            bits, key = (
-                per_class(self._label, {name: p[field.name] for name, p in found.items()}, field.dataType)
-                for field in self._rows.schema["_place"].dataType
-            )
-            is_past = bits.isNotNull() & (F.col("_place") >= F.struct(bits, key))
-            part = part + is_past.cast("int")
+            borders = {name: places[name, no] for name, no in start.items() if (name, no) in places}
+            part += self._has_reached(borders).cast("int")
         return self._rows.select(*self._columns, part.alias(column))
 
+    def _has_reached(self, borders: Mapping[Any, Row]) -> Column:
+        """Whether a row stands at or after its class's border, if that class has one."""
+        bits, key = (
+            per_class(self._label, {c: at[f.name] for c, at in borders.items()}, f.dataType)
+            for f in self._rows.schema["_place"].dataType
+        )
+        return bits.isNotNull() & (F.col("_place") >= F.struct(bits, key))
+
     def _places_at(self, ranks: Sequence[Mapping[Any, int]]) -> dict[tuple[Any, int], Row]:
         """Where the rows of some ranks per class stand, found by sorting only their buckets."""
         wanted = F.array(*[per_class(self._label, rank, "bigint") for rank in ranks])

@@ -67,9 +67,8 @@ def as_figures(sections: Mapping[str, DataFrame]) -> DataFrame:
     Its columns are ``section``, ``column_name``, ``item``, ``target`` and ``figure``, with empty
     text where one does not apply.
     """
-    return union_all(
-        _labelled(name, _FIGURES[name](table)) for name, table in sections.items() if name in _FIGURES
-    )
+    chosen = [name for name in sections if name in _FIGURES]
+    return union_all(_labelled(name, _FIGURES[name](sections[name])) for name in chosen)
 
 
 def _one_figure(table: DataFrame, figure: Column, item: str | None = None) -> DataFrame:

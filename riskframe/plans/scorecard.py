@@ -14,9 +14,10 @@ from riskframe.functions.scoring import credit_score
 from riskframe.ml import tuning
 from riskframe.ml.classifier import ForestClassifier, predict_probability, ranked_importances
 from riskframe.ml.encoders import DesignMatrix, Standardiser
-from riskframe.ml.forest import ForestSettings, RandomForest
+from riskframe.ml.forest import RandomForest
 from riskframe.ml.imputers import NeighbourImputer, TableImputer
 from riskframe.ml.oversampling import Smote
+from riskframe.ml.trees import ForestSettings
 from riskframe.neighbours import EXACT_REACH
 from riskframe.operators.columns import FeatureCatalog, finite_numbers, require_columns
 from riskframe.operators.distributions import density_curve, histogram
@@ -58,7 +59,7 @@ def scorecard_preprocessing(table: DataFrame, reach: float = EXACT_REACH) -> lis
 
 
 def scorecard_classifier(table: DataFrame, reach: float = EXACT_REACH) -> ForestClassifier:
-    """The unfitted scorecard model. A ``reach`` below 1 makes its neighbour searches approximate."""
+    """The unfitted scorecard. A ``reach`` below 1 makes its neighbour searches approximate."""
     return ForestClassifier(
         scorecard_preprocessing(table, reach),
         RandomForest(TARGET, ID, SEED),

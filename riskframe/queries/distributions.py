@@ -42,7 +42,8 @@ def describe_numeric_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upper_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each numeric column's exact 0.95 quantile, a chart limit, and how many values exceed it."""
-    limits = summaries.upper_quantile(RECORDS.read(spark, sf_dir), NUMERIC_COLUMNS, CHART_LIMIT_LEVEL)
+    records = RECORDS.read(spark, sf_dir)
+    limits = summaries.upper_quantile(records, NUMERIC_COLUMNS, CHART_LIMIT_LEVEL)
     return limits.withColumnRenamed("quantile", "q95")
 
 
@@ -61,7 +62,8 @@ UPPER_QUANTILES_SQL = f"""
 
 def _fenced(cells: str) -> str:
     return f"""(
-        SELECT *, quantile_cont(value, 0.25) OVER box AS q1, quantile_cont(value, 0.75) OVER box AS q3,
+        SELECT *, quantile_cont(value, 0.25) OVER box AS q1,
+               quantile_cont(value, 0.75) OVER box AS q3,
                q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
         FROM {cells} WHERE value IS NOT NULL AND target IS NOT NULL
         WINDOW box AS (PARTITION BY column_name, target))"""
@@ -156,7 +158,8 @@ QUARTILE_SHIFT_SQL = f"""
             (q[1] < value)::INTEGER + (q[2] < value)::INTEGER + (q[3] < value)::INTEGER, -1) AS band
         FROM cuts JOIN (
             {sql.number_cells("credit_records", keep="false AS is_new")}
-            UNION ALL {sql.number_cells(sql.DELIVERIES, keep="true AS is_new")}) USING (column_name)),
+            UNION ALL {sql.number_cells(sql.DELIVERIES, keep="true AS is_new")})
+        USING (column_name)),
     counted AS (
         SELECT column_name, band, count(*) FILTER (NOT is_new) AS n_records,
                count(*) FILTER (is_new) AS n_feed

@@ -83,10 +83,12 @@ def impute_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return TableImputer.by_type(records, columns).fit(records).transform(deliveries)
 
 
+_MODE_FILLED = f"coalesce({{c}}, {sql.commonest('records')}) AS {{c}}"
+
 IMPUTED_FEED_SQL = f"""{_CLEANED}
     SELECT delivery_id,
         {sql.listed("coalesce({c}, (SELECT median({c}) FROM records)) AS {c}", NUMERIC_COLUMNS)},
-        {sql.listed(f"coalesce({{c}}, {sql.commonest('records')}) AS {{c}}", credit.CATEGORY_COLUMNS)}
+        {sql.listed(_MODE_FILLED, credit.CATEGORY_COLUMNS)}
     FROM feed"""
 
 
@@ -127,7 +129,7 @@ WEIGHTED_NEIGHBOUR_FILLS_SQL = f"""{_CLEANED}
 
 
 def knn_impute_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every numeric gap with five near donors and their mean, from a search that skips far cells."""
+    """Every numeric gap with five near donors and their mean, from an approximate search."""
     imputer = NeighbourImputer(NUMERIC_COLUMNS, ID, reach=APPROXIMATE_REACH)
     donors = [F.get("donors", place).alias(f"donor_{place + 1}") for place in range(imputer.k)]
     return _filled_cells(spark, sf_dir, imputer).select(ID, "column_name", *donors, "filled_value")
@@ -154,13 +156,16 @@ def salary_imputer_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SALARY_IMPUTER_ERRORS_SQL = f"""{_CLEANED},
     hidden AS (
-        SELECT * REPLACE (NULL::DOUBLE AS monthly_inhand_salary), feed.monthly_inhand_salary AS truth
+        SELECT * REPLACE (NULL::DOUBLE AS monthly_inhand_salary),
+               feed.monthly_inhand_salary AS truth
         FROM feed WHERE feed.monthly_inhand_salary IS NOT NULL),
     errors AS (
         SELECT unnest(['median', 'mean', 'knn']) AS method,
                unnest([(SELECT median(monthly_inhand_salary) FROM records),
-                       (SELECT avg(monthly_inhand_salary) FROM records), filled_value]) - truth AS miss
-        FROM hidden JOIN {sql.neighbour_fills("hidden", "delivery_id", "records")} USING (delivery_id)
+                       (SELECT avg(monthly_inhand_salary) FROM records),
+                       filled_value]) - truth AS miss
+        FROM hidden JOIN {sql.neighbour_fills("hidden", "delivery_id", "records")}
+        USING (delivery_id)
         WHERE column_name = 'monthly_inhand_salary')
     SELECT method, (SELECT count(*) FROM hidden) AS n_rows, avg(abs(miss)) AS mean_abs_error,
            sqrt(avg(miss * miss)) AS root_mean_sq_error

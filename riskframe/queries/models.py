@@ -28,7 +28,7 @@ _NEWEST_MONTH = "2026-03"
 
 
 def holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A 500-tree forest's predictions on a held-out fifth of the processed table, and its accuracy."""
+    """A 500-tree forest's predictions and accuracy on a held-out fifth of the processed table."""
     processed = CreditStore(spark, scratch_folder(spark, "store")).processed
     processed.overwrite(processed_table(RECORDS.read_as_stored(spark, sf_dir)))
     result = holdout.evaluate_holdout(processed.read())
@@ -69,7 +69,7 @@ def out_of_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rebalancing_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scorecard's test results without rebalancing, with class weights and with oversampling."""
+    """The scorecard's test results when left unbalanced, weighted by class, or oversampled."""
     measured = scorecard.compare_rebalancing(RECORDS.read(spark, sf_dir))
     n_test = F.col("n_rows").alias("n_test")
     return measured.select("method", n_test, "tp", "fp", "fn", "tn", "accuracy", "roc_auc")
@@ -96,7 +96,7 @@ def score_feed_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def importance_study(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten lightly cleaned features ranked by importance, stored beside profiles of the raw table."""
+    """The ten core features ranked by importance, stored beside profiles of the raw table."""
     reports = run_study(RECORDS.read(spark, sf_dir))
     ranking = write_reports(reports, scratch_folder(spark, "study"))["importances"]
     return ranking.select(F.col("slot_name").alias("feature"), "importance", "importance_rank")

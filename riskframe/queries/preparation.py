@@ -63,7 +63,7 @@ PROCESSED_COLLECTION_SQL = f"""
 
 
 def refresh_prepared_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A stored processed table, brought up to date after the feeds were merged into its raw table."""
+    """A stored processed table, refreshed after the feeds were merged into its raw table."""
     store = _new_store(spark)
     store.raw.overwrite(RECORDS.read(spark, sf_dir))
     stages.run_processing(store)

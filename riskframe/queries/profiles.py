@@ -29,7 +29,8 @@ _COLUMN_FACTS = sql.listed(
     f"""SELECT list_position({credit.RECORD_SCHEMA.names}, '{{c}}') AS column_no,
                '{{c}}' AS column_name,
                replace(lower(typeof(min({{c}}))), 'varchar', 'string') AS data_type,
-               count({{c}}) FILTER (typeof({{c}}) <> 'DOUBLE' OR NOT isnan(try_cast({{c}} AS DOUBLE)))
+               count({{c}}) FILTER (
+                   typeof({{c}}) <> 'DOUBLE' OR NOT isnan(try_cast({{c}} AS DOUBLE)))
                    AS n_present,
                count(*) AS n_rows
         FROM credit_records""",
@@ -79,7 +80,7 @@ FEATURE_MISSING_RATES_SQL = f"""
 
 
 def dirty_value_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Records and customers with placeholders, unreadable durations, infinities or zero divisors."""
+    """The records and customers affected by each kind of dirt that cleaning will meet."""
     records = RECORDS.read(spark, sf_dir)
     checks = [
         *(Check("placeholder", c, F.col(c) == token) for c, token in credit.PLACEHOLDERS.items()),
@@ -154,7 +155,8 @@ def credit_mix_by_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 CREDIT_MIX_BY_TARGET_SQL = f"""
     WITH observed AS (SELECT nullif(credit_mix, '_') AS mix, target FROM credit_records),
     filled AS (
-        SELECT coalesce(mix, {sql.commonest("observed", "mix")}) AS credit_mix, target FROM observed)
+        SELECT coalesce(mix, {sql.commonest("observed", "mix")}) AS credit_mix, target
+        FROM observed)
     SELECT credit_mix, target, count(*) AS n_rows FROM filled
     WHERE credit_mix IS NOT NULL AND target IS NOT NULL GROUP BY ALL"""
 

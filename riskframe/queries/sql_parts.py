@@ -47,7 +47,9 @@ def column_list(columns: Sequence[str]) -> str:
     return f"(SELECT unnest({list(columns)}) AS column_name)"
 
 
-def number_cells(table: str, columns: Sequence[str] = credit.NUMERIC_COLUMNS, keep: str = "") -> str:
+def number_cells(
+    table: str, columns: Sequence[str] = credit.NUMERIC_COLUMNS, keep: str = ""
+) -> str:
     """A table of ``column_name``, the finite or null ``value``, and the ``keep`` columns."""
     select = f"SELECT '{{c}}' AS column_name, {finite('{c}')} AS value, {keep} FROM {table}"
     return f"({listed(select, columns, ' UNION ALL ')})"

@@ -53,21 +53,22 @@ def ingest_csv_lines(lines: DataFrame, folder: str) -> StreamJob:
 
 
 def upsert_records(feed: DataFrame, records: DataFrame, folder: str) -> StreamJob:
-    """Keep the table ``records``, which starts as the given rows, at each statement's newest version.
+    """Keep a table that starts as ``records`` at the newest version of each statement.
 
     The table remembers which delivery a row came from, so an older or repeated one that arrives
     later changes nothing. Grades stay as they are.
     """
     table = job_table(feed, folder, "records")
     if table.current() is None:
-        undelivered = {name: F.lit(None).cast(feed.schema[name].dataType) for name in DELIVERY_ORDER}
-        table.overwrite(records.withColumns(undelivered))
+        nulls = {name: F.lit(None).cast(feed.schema[name].dataType) for name in DELIVERY_ORDER}
+        table.overwrite(records.withColumns(nulls))
 
     def newer_versions(batch: DataFrame) -> DataFrame:
         kept = [name for name in records.columns if name not in STATEMENT_COLUMNS]
         version = F.struct(*DELIVERY_ORDER)
-        stored = table.read().join(batch, ID, "left_semi").select(ID, *kept, version.alias("_stored"))
-        compared = latest_deliveries(batch).join(stored, ID, "left")
+        latest = latest_deliveries(batch)
+        stored = table.read().select(ID, *kept, version.alias("_stored"))
+        compared = latest.join(stored.join(latest, ID, "left_semi"), ID, "left")
         newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored")))
         return newer.select(*records.columns, *DELIVERY_ORDER)
 

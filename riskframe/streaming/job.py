@@ -31,7 +31,9 @@ class BatchTable(StoredTable):
         if not self.has_batch(batch_id):
             self.append(rows(), batch_id=batch_id)
 
-    def upsert_batch(self, batch_id: int, rows: Callable[[], DataFrame], key: Sequence[str]) -> None:
+    def upsert_batch(
+        self, batch_id: int, rows: Callable[[], DataFrame], key: Sequence[str]
+    ) -> None:
         if not self.has_batch(batch_id):
             self.upsert(rows(), key, batch_id=batch_id)
 

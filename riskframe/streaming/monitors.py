@@ -36,7 +36,8 @@ def customer_fill_values(feed: DataFrame, folder: str) -> StreamJob:
     """
     columns = ["occupation", "credit_mix", "payment_behaviour"]
     deliveries = distinct_deliveries(feed.select(DELIVERY, ID, CUSTOMER, *columns))
-    tally = tally_values(without_placeholders(deliveries), CUSTOMER, columns, F.struct(ID, DELIVERY))
+    order = F.struct(ID, DELIVERY)
+    tally = tally_values(without_placeholders(deliveries), CUSTOMER, columns, order)
     tallies, customers = (job_table(feed, folder, name) for name in ("tallies", "customers"))
 
     def touched_customers(changed: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder. It lasts as long as the enclosing ``scratch_scope`` or the application."""
+    """A new shared folder, kept until the enclosing ``scratch_scope`` or the application ends."""
     return _new_folder(spark, purpose).path
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from riskframe import workspace
-from riskframe.ml import forest
+from riskframe.ml import forest, forest_layout
 from riskframe.neighbours import index
 from riskframe.operators import joins, quantiles
 from riskframe.session import build_session
@@ -65,8 +65,10 @@ def as_if_huge(spark, monkeypatch):
         (index, "CELL_DONORS", 24),
         (index, "BLOCK_DONORS", 20),
         (index, "REQUESTS_PER_TASK", 40),
-        (forest, "BLOCK_ROWS", 150),
-        (forest, "CROWN_ROWS", 600),
+        (forest, "JUDGED_ROWS_PER_TASK", 100),
+        (forest_layout, "BLOCK_ROWS", 150),
+        (forest_layout, "CROWN_ROWS", 600),
+        (forest_layout, "CROWN_SHARE", 1.0),
     ]:
         monkeypatch.setattr(module, limit, value)
     settings = {

@@ -36,19 +36,19 @@ AWKWARD_TEXTS = [
     "bare\rreturn",
     "#hash",
     "tab\tbed",
-    "é",
-    "é",
-    "～",
+    "e\u0301",
+    "\u00e9",
+    "\uff5e",
     "\U0001f600",
 ]
 
 _DURATIONS = [
     "3Yearsand4Months",
     "about 1 Years and 2 Months ago (was 9 Years and 9 Months)",
-    "7 Years and\t0\nMonths",
+    "7\u00a0Years\u2003and\t0\nMonths",
     "1 Year and 2 Months",
     "5 years and 2 months",
-    "٣ Years and ٤ Months",
+    "\u0663 Years and \u0664 Months",
     "",
     None,
 ]
@@ -58,11 +58,13 @@ _GRADES = ("Good", "Standard", "Poor")
 
 def _statement(rng: random.Random, record_id: int) -> dict:
     def category(*usual: str) -> str | None:
-        return rng.choice([*usual * 4, None, "", "__", "～", "\U0001f600"])
+        return rng.choice([*usual * 4, None, "", "__", "\uff5e", "\U0001f600"])
 
     row = {
         "id": record_id,
-        "customer_id": rng.choice(["pooled", f"c{rng.randrange(30)}", rng.choice([None, "", "C1"])]),
+        "customer_id": rng.choice(
+            ["pooled", f"c{rng.randrange(30)}", rng.choice([None, "", "C1"])]
+        ),
         "month": rng.choice(["2026-02", "2026-03", None]),
         "name": rng.choice([*AWKWARD_TEXTS, None]),
         "ssn": f"made-up-{record_id}",
@@ -109,8 +111,8 @@ def _records(rng: random.Random) -> list[dict]:
 
 
 def _time(rng: random.Random) -> datetime | None:
-    moment = _START + timedelta(days=rng.choice([0, 1, 30, 31]), microseconds=rng.choice([-1, 0, 1]))
-    return None if rng.random() < 0.1 else moment
+    delay = timedelta(days=rng.choice([0, 1, 30, 31]), microseconds=rng.choice([-1, 0, 1]))
+    return None if rng.random() < 0.1 else _START + delay
 
 
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
@@ -133,11 +135,11 @@ def _csv_lines(rng: random.Random, records: list[dict]) -> list[dict]:
         return ",".join((dict.fromkeys(names, "1") | fields).values())
 
     # Deliberately damaged or unusual lines.
-    numbers = [" 1", "1.", ".5", "+1e3", "1e", "1e999", "-inf", "+inf", "nan", "1d", "0x1", "١"]
+    amounts = [" 1", "1.", ".5", "+1e3", "1e", "1e999", "-inf", "+inf", "nan", "1d", "\u0661"]
     integers = ["+7", "007", "1.0", str(2**63 - 1), str(2**63), str(-(2**63)), '"5"', '"NA"', ""]
     quoting = ['"open', 'in"side', '"a"b', '"a" ', '""""', '"a,""b"""']
     unusual = [
-        *(line_with(annual_income=text) for text in numbers),
+        *(line_with(annual_income=text) for text in [*amounts, "0x1"]),
         *(line_with(id=text, outstanding_debt=debt) for text in integers for debt in ("2", "x")),
         *(line_with(name=text) for text in quoting),
         *["", " ", ",".join(names), line_with() + ",", line_with()[:-2], "," * 20],

@@ -24,9 +24,10 @@ def column(rows, name):
 
 
 def test_table_imputer_uses_the_middle_pair_and_the_smallest_of_tied_texts(table):
+    pairs = [(1, "b"), (2, "a"), (3, "c"), (10, None), (None, None)]
     rows = table(
         "id int, number bigint, text string, blank string, void double",
-        [(n, *pair, None, None) for n, pair in enumerate(zip([1, 2, 3, 10, None], [*"bac", None, None]))],
+        [(n, *pair, None, None) for n, pair in enumerate(pairs)],
     )
     imputer = TableImputer.by_type(rows, rows.columns[1:], fallback_text="Unknown")
     assert max(imputer.fit(rows).transform(rows).collect()) == (4, 2.5, "a", "Unknown", None)
@@ -35,7 +36,8 @@ def test_table_imputer_uses_the_middle_pair_and_the_smallest_of_tied_texts(table
 
 
 def test_group_imputer_fills_earlier_rows_too_and_never_across_null_groups(table):
-    values = [("a", None), ("a", "B"), ("a", None), ("a", "A"), ("b", None), (None, "C"), (None, None)]
+    groups = {"a": [None, "B", None, "A"], "b": [None], None: ["C", None]}
+    values = [(who, value) for who in groups for value in groups[who]]
     rows = table(
         "id int, who string, job string, mix string",
         [(n, who, value, value) for n, (who, value) in enumerate(values)][::-1],
@@ -73,7 +75,8 @@ def test_unseen_categories_get_zeros_or_minus_one(table):
     rows = table("id int, text string", enumerate(["a", "b", "z", None]))
     indicators = DesignMatrix(["id"], ["text"]).fit(training)
     assert indicators.slot_names == ["numerical__id", "categorical__text_a", "categorical__text_b"]
-    assert column(indicators.transform(rows), "features") == [[0, 1, 0], [1, 0, 1], [2, 0, 0], [3, 0, 0]]
+    features = column(indicators.transform(rows), "features")
+    assert features == [[0, 1, 0], [1, 0, 1], [2, 0, 0], [3, 0, 0]]
     codes = OrdinalEncoder(["text"], "id").fit(training).transform(rows)
     assert column(codes, "text") == [0, 1, -1, None]
 
@@ -93,10 +96,8 @@ def test_held_out_rows_do_not_shape_the_stages(table):
 
 
 def test_stages_work_in_a_saved_spark_model(table, tmp_path):
-    rows = table(
-        f"{XY}, who string, kind string",
-        [(*donor, "a", "k") for donor in DONORS] + [(8, 2, None, "a", None), (9, None, 7, "b", None)],
-    )
+    gappy = [(8, 2, None, "a", None), (9, None, 7, "b", None)]
+    rows = table(f"{XY}, who string, kind string", [(*donor, "a", "k") for donor in DONORS] + gappy)
     stages = [
         GroupImputer("who", "id", first=["kind"]),
         TableImputer.by_type(rows, ["kind"]),

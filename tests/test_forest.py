@@ -8,9 +8,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from riskframe.ml import forest
-from riskframe.ml.forest import ForestSettings, RandomForest, RandomForestModel
-from riskframe.ml.trees import TreeGrower, TreeLimits, Trees
+from riskframe.ml import forest_layout
+from riskframe.ml.forest import RandomForest, RandomForestModel
+from riskframe.ml.trees import ForestSettings, TreeGrower, TreeLimits, Trees
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -19,7 +19,7 @@ SMALL_FOREST = RandomForest("label", "id", 42, ForestSettings(n_trees=24))
 
 
 def examples(count, seed):
-    """Three classes set by two features, beside a noisy and a constant one, with 5% wrong labels."""
+    """Three classes set by two features, with a noisy one, a constant one and 5% wrong labels."""
     rng = np.random.default_rng(seed)
     rows = np.column_stack([rng.random((count, 3)), np.ones(count)])
     classes = (rows[:, 0] > 0.4).astype(int) + (rows[:, 1] > 0.6)
@@ -86,7 +86,8 @@ def test_gaps_in_features_are_refused():
 def test_forest_is_as_accurate_as_sparks_own(frame):
     training, test = frame(1500, 1), frame(1000, 2)
     model = SMALL_FOREST.fit(training)
-    as_vectors = [rows.withColumn("features", array_to_vector("features")) for rows in (training, test)]
+    vector = array_to_vector("features")
+    as_vectors = [rows.withColumn("features", vector) for rows in (training, test)]
     builtin = RandomForestClassifier(numTrees=24, maxDepth=12, seed=42).fit(as_vectors[0])
     assert accuracy(model.transform(test)) > accuracy(builtin.transform(as_vectors[1])) - 0.01
 
@@ -103,7 +104,7 @@ def test_forest_over_many_blocks_learns_from_every_row(frame, tmp_path):
 
     stored = [Trees.from_bytes(row.trees) for row in model.subtrees.collect()]
     draws = np.concatenate([trees.counts[trees.roots].sum(axis=1) for trees in stored])
-    assert draws.sum() == 24 * 1500 and draws.max() < 2 * forest.BLOCK_ROWS
+    assert draws.sum() == 24 * 1500 and draws.max() < 2 * forest_layout.BLOCK_ROWS
 
     judged = model.transform(test)
     assert accuracy(judged) > 0.9
@@ -134,21 +135,23 @@ def test_shared_growing_equals_fitting_each_variant_alone(frame):
 def test_a_depth_limit_can_end_inside_the_crown(frame):
     variants = [ForestSettings(n_trees=8, max_depth=0), ForestSettings(n_trees=8)]
     judged = SMALL_FOREST.fit_predict(frame(900, 1), frame(100, 2), 1, variants)
-    stumps, deep = sorted(judged.groupBy("variant_no").agg(F.count_distinct("probability")).collect())
+    levels = judged.groupBy("variant_no").agg(F.count_distinct("probability"))
+    stumps, deep = sorted(levels.collect())
     assert stumps == (0, 1) and deep[1] > 1
 
 
 def test_balanced_weights_even_out_rows_that_cannot_be_told_apart(table):
     rows = table(EXAMPLES, [(n, int(n < 40), [1.0]) for n in range(400)])
     variants = [ForestSettings(), ForestSettings(balanced=True)]
-    plain, balanced = sorted(SMALL_FOREST.fit_predict(rows, rows.where("id = 0"), 1, variants).collect())
+    judged = SMALL_FOREST.fit_predict(rows, rows.where("id = 0"), 1, variants)
+    plain, balanced = sorted(judged.collect())
     assert (plain.probability, balanced.probability) == pytest.approx((0.1, 0.5), abs=0.02)
 
 
 def test_one_row_is_enough_but_none_is_not(table):
     one = table(EXAMPLES, [(0, 7, [1.0]), (1, None, [2.0])])
     model = SMALL_FOREST.fit(one)
-    judged = model.transform(one).select("prediction", model.probability_of(7), model.probability_of(8))
+    judged = model.transform(one).select("prediction", *map(model.probability_of, (7, 8)))
     assert judged.collect() == [(7, 1.0, 0.0)] * 2
     with pytest.raises(ValueError, match="no row has a label"):
         SMALL_FOREST.fit(one.where("id = 1"))

@@ -45,7 +45,7 @@ def test_a_crowded_block_is_copied_whole(spark):
     def count(guests, hosts):
         return pa.table({"guests": [len(guests)], "hosts": [len(hosts)]})
 
-    calls = visit_blocks(visitors, residents, 3, 100, count, "guests bigint, hosts bigint").collect()
+    calls = visit_blocks(visitors, residents, 3, 100, count, "guests long, hosts long").collect()
     assert sum(call.guests for call in calls) == 600
     assert all(0 < call.guests < 150 and call.hosts == 10 for call in calls)
 
@@ -55,6 +55,8 @@ def test_running_totals_cross_segments(spark):
     totals = running_totals(rows, ["is_rare"], F.desc("id"), {"sum": F.col("id")})
     groups = {rare: [n for n in range(300) if (n % 10 == 0) == rare] for rare in (True, False)}
     expected = [
-        (n, rare, sum(m for m in ids if m >= n), sum(ids)) for rare, ids in groups.items() for n in ids
+        (n, rare, sum(m for m in ids if m >= n), sum(ids))
+        for rare, ids in groups.items()
+        for n in ids
     ]
     assert_same_rows(totals.collect(), expected)

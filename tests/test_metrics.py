@@ -21,7 +21,8 @@ def test_five_metrics_of_four_rows(table):
 
 
 def test_folds_are_summarised_by_population_deviation(table):
-    folds = table("model int, metric string, metric_value double", [(0, "f1", v) for v in (0.6, 0.8, None)])
+    rows = [(0, "f1", value) for value in (0.6, 0.8, None)]
+    folds = table("model int, metric string, metric_value double", rows)
     assert_same_rows(metrics.summarise_folds(folds, ["model"]).collect(), [(0, "f1", 2, 0.7, 0.1)])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.credit import CORE_FEATURES
 from riskframe.ml import tuning
-from riskframe.ml.forest import ForestSettings
+from riskframe.ml.trees import ForestSettings
 from riskframe.plans import holdout, scorecard
 from riskframe.plans.preparation import processed_table
 from riskframe.queries import models, sampling, streams
@@ -78,7 +78,8 @@ def test_every_delivery_gets_one_predicted_grade(spark, small_dir, grades, later
 def test_tuned_scorecard_and_its_reports(spark, small_dir, records):
     result = scorecard.build_scorecard(records)
     rows = result.scores.collect()
-    assert sorted(row[:3] for row in rows) == sorted(sampling.stratified_split(spark, small_dir).collect())
+    split = sampling.stratified_split(spark, small_dir).collect()
+    assert sorted(row[:3] for row in rows) == sorted(split)
     assert {row[3:] for row in rows if row.split == "train"} == {(None, None)}
     tested = [row for row in rows if row.split == "test"]
     assert_scored(tested)
@@ -86,7 +87,8 @@ def test_tuned_scorecard_and_its_reports(spark, small_dir, records):
 
     reports = {name: report.collect() for name, report in result.reports.items()}
     assert reports["test_metrics"][0].roc_auc == pytest.approx(area) and area > 0.7
-    assert reports["score_summary"][0].median_value == pytest.approx(np.median([r.score for r in tested]))
+    median = np.median([row.score for row in tested])
+    assert reports["score_summary"][0].median_value == pytest.approx(median)
     assert sum(row.n_rows for row in reports["score_histogram"]) == len(tested)
     assert sum(row.importance for row in reports["importances"]) == pytest.approx(1)
     assert (len(reports["cross_validation"]), len(reports["score_density"])) == (50, 200)
@@ -117,7 +119,8 @@ def test_held_out_rows_do_not_influence_the_model_that_judges_them(spark, odd_di
 
     def judge(rows):
         design = classifier.design(rows, is_training)
-        return sorted(classifier.fit_predict(design, design.held_out, "Poor").where(~is_spoiled).collect())
+        verdicts = classifier.fit_predict(design, design.held_out, "Poor")
+        return sorted(verdicts.where(~is_spoiled).collect())
 
     judged = judge(table)
     assert len(judged) == table.where(~is_training & ~is_spoiled).count()
@@ -126,12 +129,16 @@ def test_held_out_rows_do_not_influence_the_model_that_judges_them(spark, odd_di
 
 def test_cross_validation_measures_the_out_of_fold_scores(spark, small_dir):
     scores = models.out_of_fold_scores(spark, small_dir).collect()
-    assert sorted(row[:3] for row in scores) == sorted(sampling.stratified_kfold(spark, small_dir).collect())
+    folds = sampling.stratified_kfold(spark, small_dir).collect()
+    assert sorted(row[:3] for row in scores) == sorted(folds)
     assert_scored(scores)
 
     measured = {row[:3]: row for row in models.cross_validate_forest(spark, small_dir).collect()}
     assert len(measured) == 50
-    areas = [auc((r.target == "Poor", r.probability) for r in scores if r.fold == f) for f in range(5)]
+    areas = [
+        auc((row.target == "Poor", row.probability) for row in scores if row.fold == fold)
+        for fold in range(5)
+    ]
     for fold, area in enumerate(areas):
         summary = (area, np.mean(areas), np.std(areas))
         assert measured[fold, "validation", "roc_auc"][3:] == pytest.approx(summary)

@@ -40,7 +40,8 @@ def test_search_in_one_block_equals_brute_force(points, exclude_self):
         if exclude_self:
             del donors[key]
         places = search.is_found[row]
-        found = zip(search.distance[row, places], search.keys[search.donor[row, places]], strict=True)
+        donor_keys = search.keys[search.donor[row, places]]
+        found = zip(search.distance[row, places], donor_keys, strict=True)
         assert list(found) == brute_force.nearest(point, donors, needs[row], 3)
 
 
@@ -70,7 +71,8 @@ def test_search_across_cells_equals_brute_force(table, monkeypatch, key_of):
 
 def test_requests_visit_few_of_the_cells(spark, monkeypatch):
     monkeypatch.setattr(index, "CELL_DONORS", 500)
-    donors = spark.range(30_000).selectExpr("id AS key", "0 AS group", "array(rand(1), rand(2)) AS point")
+    columns = ["id AS key", "0 AS group", "array(rand(1), rand(2)) AS point"]
+    donors = spark.range(30_000).selectExpr(*columns)
     tree = NeighbourIndex.build(donors, 30_000, width=2, k=5).tree
     points, needs = np.random.default_rng(0).random((1000, 2)), np.zeros(1000, int)
     visits = sum(len(rows) for _, rows in tree.within(points, 0, needs, np.full(1000, 0.01), 1.0))
@@ -101,7 +103,7 @@ def test_approximate_donors_are_nearly_all_among_the_nearest(spark, small_dir, r
     [(sampling.smote_oversample, 1.0), (sampling.smote_oversample_approx, 0.9)],
     ids=["exact", "approximate"],
 )
-def test_synthetic_rows_lie_between_near_rows_of_a_class(spark, odd_dir, odd_tables, query, near_share):
+def test_synthetic_rows_lie_between_near_classmates(spark, odd_dir, odd_tables, query, near_share):
     rows = [row for row in odd_tables["credit_records"] if row["target"] is not None]
     classes = {row["target"]: {} for row in rows}
     for row, point in zip(rows, brute_force.standardised(rows, NUMERIC_COLUMNS), strict=True):

@@ -86,7 +86,8 @@ def test_draws_depend_on_the_seed_only(classes, monkeypatch, name, key_type):
 
 
 def test_split_favours_no_part_of_the_id_range_and_needs_no_shuffle(spark):
-    split = sampling.stratified_split(spark.range(40_000).withColumn("label", F.lit(1)), "label", "id", 42)
+    rows = spark.range(40_000).withColumn("label", F.lit(1))
+    split = sampling.stratified_split(rows, "label", "id", 42)
     per_tenth = split.where("split = 'test'").groupBy(F.floor(F.col("id") / 4000)).count()
     assert all(700 < count < 900 for _, count in per_tenth.collect())
     assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()

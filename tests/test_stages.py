@@ -60,7 +60,7 @@ def test_half_written_output_is_not_taken_as_finished(store, odd_dir, monkeypatc
     assert stages.run_collection(store, odd_dir)
 
 
-def test_stopped_merge_and_refresh_keep_the_old_rows_and_can_be_repeated(spark, store, odd_dir, monkeypatch):
+def test_stopped_merge_and_refresh_keep_the_old_rows(spark, store, odd_dir, monkeypatch):
     feeds = FEED.read(spark, odd_dir), LABELS.read(spark, odd_dir)
     store.raw.overwrite(RECORDS.read(spark, odd_dir))
     stages.run_processing(store)

@@ -106,7 +106,9 @@ def test_preparing_the_feed(run_roughly, odd_records, odd_dir, tmp_path):
     assert_matches_sql(rows, streams.PROCESSED_FEED_SQL, odd_dir)
 
 
-def test_streamed_scores_equal_those_of_the_unsaved_model(spark, run_roughly, odd_records, odd_dir, tmp_path):
+def test_streamed_scores_equal_those_of_the_unsaved_model(
+    spark, run_roughly, odd_records, odd_dir, tmp_path
+):
     model, path = train_scorecard(odd_records), str(tmp_path / "model")
     model.save(path)
     deliveries = read_deliveries(spark, odd_dir)
