@@ -196,7 +196,7 @@ class NeighbourImputerModel(FittedStage):
         )
         requests = cells.where(F.isnan("value") & F.col("slot").isin(slots))
         column_mean = F.get(F.lit(self.means).cast("array<double>"), F.col("slot"))
-        return self.index.search(requests, self.reach).select(
+        return self.index.search_distinct(requests, self.reach).select(
             F.col("key").alias(key),
             F.get(F.lit(self.columns), F.col("slot")).alias("column_name"),
             F.coalesce(self._average(F.col("neighbours")), column_mean).alias("filled_value"),

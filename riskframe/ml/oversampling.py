@@ -34,20 +34,23 @@ class ClassNeighbours:
     def __init__(
         self, rows: DataFrame, label: str, key: str, sizes: Mapping[Any, int], width: int, k: int
     ):
-        self._key = key
+        self._key, self._k = key, k
         self._point = [
             F.col(key).alias("key"),
             class_number(label, sizes).alias("group"),
             F.col(FEATURES).alias("point"),
         ]
         donors, n_groups = rows.select(self._point).where(F.isnotnull("group")), max(1, len(sizes))
-        self._index = NeighbourIndex.build(donors, sum(sizes.values()), width, k, n_groups)
+        # One more is sought, because a row usually finds itself.
+        self._index = NeighbourIndex.build(donors, sum(sizes.values()), width, k + 1, n_groups)
 
     def of(self, rows: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
         """The key of each of ``rows`` with ``neighbour_no``, ``neighbour_id`` and ``distance``."""
         requests = rows.select(*self._point, F.lit(0).alias("slot"))
-        found = self._index.search(requests, reach, exclude_self=True)
-        return found.select("key", F.posexplode("neighbours").alias("place", "neighbour")).select(
+        others = F.filter("neighbours", lambda neighbour: neighbour["donor"] != F.col("key"))
+        nearest = F.posexplode(F.slice(others, 1, self._k)).alias("place", "neighbour")
+        found = self._index.search(requests, reach).select("key", nearest)
+        return found.select(
             F.col("key").alias(self._key),
             (F.col("place") + 1).alias("neighbour_no"),
             F.col("neighbour.donor").alias("neighbour_id"),

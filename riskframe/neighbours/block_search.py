@@ -8,7 +8,7 @@ import numpy as np
 
 from riskframe.neighbours.box_tree import ROUNDING_MARGIN, BoxTree
 
-_LEAF_DONORS = 384
+_LEAF_DONORS = 256
 _POINTS_AT_ONCE = 512
 _LARGEST_SQUARABLE = 1e150
 
@@ -20,7 +20,6 @@ class Requests:
     points: np.ndarray
     needs: np.ndarray
     radii: np.ndarray
-    own_keys: np.ndarray | None
 
 
 class BlockSearch:
@@ -49,7 +48,7 @@ class BlockSearch:
         points, needs = self.requests.points, self.requests.needs
         with np.errstate(all="ignore"):
             tree, leaves = self._index_donors()
-            home = tree.promising_leaf(points, np.zeros(len(points)), needs, self._k + 1)
+            home = tree.promising_leaf(points, np.zeros(len(points)), needs, self._k)
             for leaf in np.unique(home):
                 self._compare(np.flatnonzero(home == leaf), leaves[leaf])
             for leaf, rows in tree.within(points, 0, needs, self.radii, reach):
@@ -57,7 +56,9 @@ class BlockSearch:
         return self
 
     def _index_donors(self) -> tuple[BoxTree, dict[int, np.ndarray]]:
-        tree, leaves = BoxTree.grow(self.points, [np.arange(len(self.keys))], _LEAF_DONORS)
+        """Split the donors along the coordinates that at least one request has."""
+        useful = np.where(np.isnan(self.requests.points).all(axis=0), np.nan, self.points)
+        tree, leaves = BoxTree.grow(useful, [np.arange(len(self.keys))], _LEAF_DONORS)
         parts = (self.points[rows] for rows in leaves.values())
         boxes = [(p.min(0), p.max(0), np.nansum(p, 0), (~np.isnan(p)).sum(0)) for p in parts]
         tree.measure(list(leaves), *zip(*boxes, strict=True))
@@ -75,8 +76,6 @@ class BlockSearch:
         requests, candidates = self.requests, self.points[donors]
         bounds, is_comparable = _squared_lower_bounds(requests.points[rows], candidates)
         is_eligible = is_comparable & ~np.isnan(candidates).T[requests.needs[rows]]
-        if requests.own_keys is not None:
-            is_eligible &= requests.own_keys[rows, None] != self.keys[donors]
 
         radii = self.radii[rows]
         if len(fresh := np.flatnonzero(np.isinf(radii))) and len(donors) > self._k:

@@ -46,7 +46,7 @@ class BoxTree:
         """
         members, splits, leaves = list(groups), [], {}
         for node, rows in enumerate(members):
-            split = _widest_split(points[rows]) if len(rows) > leaf_size else None
+            split = widest_split(points[rows]) if len(rows) > leaf_size else None
             if split is None:
                 splits.append((_LEAF, np.nan, _LEAF))
                 leaves[node] = rows
@@ -134,7 +134,7 @@ class BoxTree:
             return np.nansum((points - self.total[nodes] / self.present[nodes]) ** 2, axis=1)
 
 
-def _widest_split(points: np.ndarray) -> tuple[int, float] | None:
+def widest_split(points: np.ndarray) -> tuple[int, float] | None:
     """The coordinate with the largest variance and its mean; ``None`` if no coordinate varies."""
     known = ~np.isnan(points)
     counts = np.count_nonzero(known, axis=0)

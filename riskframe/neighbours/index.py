@@ -8,6 +8,10 @@ touches, which for most requests are few or none.
 No task grows with the data or with skew. A cell with too many donors is dealt into several blocks,
 a block with too many requests is copied, and of a group of identical donors only those few are
 kept that can win a tie.
+
+When one coordinate dwarfs the others, most borders run across it, and a request that lacks it would
+touch most cells. A large index therefore holds the donors a second time for such requests, in cells
+that ignore this coordinate.
 """
 
 from __future__ import annotations
@@ -25,8 +29,8 @@ from pyspark.sql import functions as F
 from riskframe.arrays import to_lists, to_matrix
 from riskframe.functions.draws import random_below, random_bits, random_fraction
 from riskframe.neighbours.block_search import BlockSearch, Requests
-from riskframe.neighbours.box_tree import BoxTree
-from riskframe.operators.joins import visit_blocks
+from riskframe.neighbours.box_tree import BoxTree, widest_split
+from riskframe.operators.joins import lookup_join, visit_blocks
 from riskframe.operators.rows import first_per_key
 from riskframe.workspace import materialize
 
@@ -51,10 +55,13 @@ class NeighbourIndex:
 
     Donors and requests have a ``key``, a ``point`` (doubles, with NaN for missing ones) and a
     ``group`` number from 0; neighbours are only sought within a group. Cell ``c`` of ``n`` has
-    ``cell_blocks[c]`` blocks, which are numbered ``c``, ``c + n``, ``c + 2 * n`` and so on.
+    ``cell_blocks[c]`` blocks, which are numbered ``c``, ``c + n``, ``c + 2 * n`` and so on. The
+    cells that ignore ``blind_slot`` count as groups of their own, from ``n_groups`` upwards.
     """
 
     k: int
+    n_groups: int
+    blind_slot: int | None
     donors: DataFrame
     tree: BoxTree
     cell_blocks: np.ndarray
@@ -64,11 +71,13 @@ class NeighbourIndex:
         cls, donors: DataFrame, n_donors: int, width: int, k: int, n_groups: int = 1
     ) -> NeighbourIndex:
         """Index about ``n_donors`` donors with unique keys and points of the given ``width``."""
-        tree = _plan_cells(donors, n_donors, width, n_groups)
-        # Ties go to the smaller key, so later copies of a point never make it into a result. One
-        # more is kept for the request that may not be its own neighbour.
+        tree, blind_slot = _plan_cells(donors, n_donors, width, n_groups)
+        # Ties go to the smaller key, so later copies of a point never make it into a result.
         same_point = [F.xxhash64("point"), "group", "point"]
-        distinct = first_per_key(donors.select("key", "group", "point"), same_point, ["key"], k + 1)
+        distinct = first_per_key(donors.select("key", "group", "point"), same_point, ["key"], k)
+        if blind_slot is not None:
+            both = F.array("group", F.col("group") + n_groups)
+            distinct = distinct.withColumn("group", F.explode(both))
 
         @F.arrow_udf("bigint")
         def cell_of(points: pa.Array, groups: pa.Array) -> pa.Array:
@@ -77,11 +86,10 @@ class NeighbourIndex:
 
         located = materialize(distinct.withColumn("cell", cell_of("point", "group")), "donors")
         cell_blocks = np.maximum(1, -(-_measure_cells(located, tree) // BLOCK_DONORS))
-        return cls(k, _deal_into_blocks(located, cell_blocks), tree, cell_blocks)
+        dealt = _deal_into_blocks(located, cell_blocks)
+        return cls(k, n_groups, blind_slot, dealt, tree, cell_blocks)
 
-    def search(
-        self, requests: DataFrame, reach: float = EXACT_REACH, exclude_self: bool = False
-    ) -> DataFrame:
+    def search(self, requests: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
         """For every request, the nearest donors that have the coordinate numbered ``slot``.
 
         Requests are unique by ``key`` and ``slot``. Returns these two and ``neighbours``, up to
@@ -92,7 +100,7 @@ class NeighbourIndex:
         neighbours = f"array<struct<distance: double, donor: {donor_type}, value: double>>"
         found = f"key {key_type}, slot int, neighbours {neighbours}"
         onward = "point array<double>, radius double, blocks array<bigint>"
-        task = _SearchTask(self.k, self.tree.width, reach, exclude_self)
+        task = _SearchTask(self.k, self.tree.width, reach)
 
         at_home = partial(task.at_home, self.tree, self.cell_blocks)
         nearby = self._visit(self._home_visits(requests), at_home, f"{found}, {onward}")
@@ -104,8 +112,22 @@ class NeighbourIndex:
         contested = nearby.where(~is_settled).select(further.columns).unionByName(further)
         return settled.unionByName(_merge(contested, self.k))
 
+    def search_distinct(self, requests: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
+        """``search`` that answers identical requests once, for when there may be many.
+
+        A point with hardly any coordinates touches every cell, but such points are mostly alike.
+        """
+        halves = (random_bits(0, half, "group", "point").alias(half) for half in ("high", "low"))
+        named = requests.withColumns({"asker": F.col("key"), "key": F.struct(*halves)})
+        found = self.search(named.select("key", "slot", "group", "point").distinct(), reach)
+        answers = lookup_join(named.select("asker", "key", "slot"), found, ["key", "slot"], "asker")
+        return answers.select(F.col("asker").alias("key"), "slot", "neighbours")
+
     def _home_visits(self, requests: DataFrame) -> DataFrame:
-        tree, cell_blocks, wanted = self.tree, self.cell_blocks, self.k + 1
+        tree, cell_blocks, wanted = self.tree, self.cell_blocks, self.k
+        if self.blind_slot is not None:
+            is_blind = F.isnan(F.get("point", self.blind_slot)).cast("int")
+            requests = requests.withColumn("group", F.col("group") + is_blind * self.n_groups)
 
         @F.arrow_udf("bigint")
         def home(points: pa.Array, groups: pa.Array, slots: pa.Array, bits: pa.Array) -> pa.Array:
@@ -123,20 +145,40 @@ class NeighbourIndex:
         return visit_blocks(visits, self.donors, n_blocks, REQUESTS_PER_TASK, work, schema)
 
 
-def _plan_cells(donors: DataFrame, n_donors: int, width: int, n_groups: int) -> BoxTree:
-    """Place the cell borders by a bounded sample, as Spark does for a range partitioning.
+def _plan_cells(
+    donors: DataFrame, n_donors: int, width: int, n_groups: int
+) -> tuple[BoxTree, int | None]:
+    """The tree of cells, and the coordinate that a second set of them ignores, if any does.
 
-    The borders decide only how the work is shared out, never what an exact search finds.
+    The borders are placed by a bounded sample, as Spark does for a range partitioning. They decide
+    only how the work is shared out, never what an exact search finds.
     """
     per_task = 2 * n_donors / donors.sparkSession.sparkContext.defaultParallelism
     cell_donors = min(CELL_DONORS, max(_SMALLEST_CELL, per_task))
     max_points = _MAX_SAMPLE_VALUES // width
     rate = min(_SAMPLE_PER_CELL / cell_donors, max_points / max(n_donors, 1))
     drawn = donors.where(random_fraction(0, "cell borders", "key") < rate)
-    sample = drawn.select("key", "group", "point").limit(2 * max_points).toArrow().sort_by("key")
-    groups = sample["group"].to_numpy()
+    sample = drawn.select("group", "point").distinct().limit(2 * max_points).toArrow()
+    points, groups = to_matrix(sample["point"], width), sample["group"].to_numpy()
+    in_order = np.lexsort(points.T)
+    points, groups = points[in_order], groups[in_order]
+
+    blind_slot = _blind_slot(points)
+    if blind_slot is not None:
+        blinded = np.where(np.arange(width) == blind_slot, np.nan, points)
+        points, groups = np.vstack([points, blinded]), np.concatenate([groups, groups + n_groups])
+        n_groups *= 2
     members = [np.flatnonzero(groups == group) for group in range(n_groups)]
-    return BoxTree.grow(to_matrix(sample["point"], width), members, _SAMPLE_PER_CELL)[0]
+    return BoxTree.grow(points, members, _SAMPLE_PER_CELL)[0], blind_slot
+
+
+def _blind_slot(sample: np.ndarray) -> int | None:
+    """The widest coordinate, if the points without it would cost over one visit per donor."""
+    slot, _ = widest_split(sample) or (None, None)
+    if slot is None:
+        return None
+    visits_per_donor = np.isnan(sample[:, slot]).mean() * len(sample) / _SAMPLE_PER_CELL
+    return int(slot) if visits_per_donor > 1 else None
 
 
 def _measure_cells(located: DataFrame, tree: BoxTree) -> np.ndarray:
@@ -187,7 +229,6 @@ class _SearchTask:
     k: int
     width: int
     reach: float
-    exclude_self: bool
 
     def at_home(
         self, tree: BoxTree, cell_blocks: np.ndarray, visits: pa.Table, donors: pa.Table
@@ -217,7 +258,6 @@ class _SearchTask:
             points=to_matrix(visits["point"], self.width),
             needs=visits["slot"].to_numpy(),
             radii=visits["radius"].to_numpy(),
-            own_keys=visits["key"].to_numpy() if self.exclude_self else None,
         )
         keys, points = donors["key"].to_numpy(), to_matrix(donors["point"], self.width)
         return BlockSearch(requests, keys, points, self.k).run(self.reach)

@@ -25,20 +25,15 @@ any_coordinate = st.one_of(
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(
-    points=arrays(float, st.tuples(st.integers(1, 60), st.just(3)), elements=any_coordinate),
-    exclude_self=st.booleans(),
-)
-def test_search_in_one_block_equals_brute_force(points, exclude_self):
+@given(arrays(float, st.tuples(st.integers(1, 60), st.just(3)), elements=any_coordinate))
+def test_search_in_one_block_equals_brute_force(points):
     keys, needs = np.arange(len(points))[::-1], np.arange(len(points)) % 3
-    requests = Requests(points, needs, np.full(len(points), np.inf), keys if exclude_self else None)
+    requests = Requests(points, needs, np.full(len(points), np.inf))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(block_search, "_LEAF_DONORS", 6)
         search = BlockSearch(requests, keys, points, k=3).run(EXACT_REACH)
-    for row, (key, point) in enumerate(zip(keys, points.tolist(), strict=True)):
-        donors = dict(zip(keys, points.tolist(), strict=True))
-        if exclude_self:
-            del donors[key]
+    donors = dict(zip(keys, points.tolist(), strict=True))
+    for row, point in enumerate(points.tolist()):
         places = search.is_found[row]
         donor_keys = search.keys[search.donor[row, places]]
         found = zip(search.distance[row, places], donor_keys, strict=True)
@@ -58,15 +53,17 @@ def test_search_across_cells_equals_brute_force(table, monkeypatch, key_of):
 
     built = NeighbourIndex.build(donors, len(rows), width=4, k=5, n_groups=3)
     assert len(built.cell_blocks) > 8 and built.cell_blocks.max() > 1
-    assert built.donors.count() < 300, "copies beyond the first few need no place in the index"
+    assert built.blind_slot == 0
+    assert built.donors.count() < 2 * 300, "copies beyond the first few need no place in the index"
 
-    found = built.search(donors.selectExpr("*", "1 AS slot"), exclude_self=True).collect()
     expected = {
-        key: brute_force.nearest(point, {k: p for k, g, p in rows if g == group and k != key}, 1, 5)
+        key: brute_force.nearest(point, {k: p for k, g, p in rows if g == group}, 1, 5)
         for key, group, point in rows
     }
-    assert len(found) == len(rows)
-    assert {row.key: [near[:2] for near in row.neighbours] for row in found} == expected
+    for search in (built.search, built.search_distinct):
+        found = search(donors.selectExpr("*", "1 AS slot")).collect()
+        assert len(found) == len(rows)
+        assert {row.key: [near[:2] for near in row.neighbours] for row in found} == expected
 
 
 def test_requests_visit_few_of_the_cells(spark, monkeypatch):
