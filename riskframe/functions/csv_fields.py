@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 MISSING_TOKENS = ("", "NA", "NaN")
 
@@ -35,10 +35,8 @@ def split_fields(line: Column) -> Column:
     return F.when(line.rlike(_LINE), F.transform(F.transform(fields, _unquote), present))
 
 
-def parse_field(field: Column, data_type: DataType) -> Column:
-    """The field as ``data_type``, or null if it is not written exactly as one."""
-    if isinstance(data_type, IntegralType):
-        return F.when(field.rlike(_INTEGER), field.try_cast(data_type))
-    if isinstance(data_type, FractionalType):
-        return F.when(field.rlike(_DECIMAL), field.try_cast(data_type))
-    return field.try_cast(data_type)
+def is_written_as(field: Column, number_type: NumericType) -> Column:
+    """Whether the field is exactly a number of this type, which a cast alone does not ensure."""
+    if isinstance(number_type, IntegralType):
+        return field.rlike(_INTEGER) & (field.isNull() | field.try_cast(number_type).isNotNull())
+    return field.rlike(_DECIMAL)

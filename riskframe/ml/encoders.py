@@ -133,14 +133,15 @@ class DesignMatrix(Stage):
     category_prefix: str = "categorical__"
 
     def _fit(self, dataset: DataFrame) -> DesignMatrixModel:
-        numbers = [(name, None, self.number_prefix + name) for name in self.numerical]
+        categories = self._categories(dataset)
+        numbers = [self.number_prefix + name for name in self.numerical]
         indicators = [
-            (name, category, f"{self.category_prefix}{name}_{category}")
-            for name, categories in self._categories(dataset).items()
-            for category in categories
+            f"{self.category_prefix}{name}_{category}"
+            for name in categories
+            for category in categories[name]
         ]
-        slots = numbers + indicators if self.numbers_first else indicators + numbers
-        return DesignMatrixModel(*([slot[part] for slot in slots] for part in range(3)))
+        slot_names = numbers + indicators if self.numbers_first else indicators + numbers
+        return DesignMatrixModel(list(self.numerical), categories, self.numbers_first, slot_names)
 
     def _categories(self, rows: DataFrame) -> dict[str, list[str]]:
         if not self.categorical:
@@ -157,32 +158,34 @@ class DesignMatrix(Stage):
 
 @dataclass(eq=False)
 class DesignMatrixModel(FittedStage):
-    """Per slot: its column, its category (``None`` for a number) and its name."""
+    """Adds ``features``, whose slots are described by ``slot_names``."""
 
-    slot_columns: list[str]
-    slot_categories: list[str | None]
+    numerical: list[str]
+    categories: dict[str, list[str]]
+    numbers_first: bool
     slot_names: list[str]
 
-    def slots_of(self, column: str) -> Column:
-        """The array of one column's slots. A null or unseen category gives all zeros."""
-        slots = zip(self.slot_columns, self.slot_categories, strict=True)
-        value = F.col(column)
-        values = [
-            value if category is None else value.eqNullSafe(category)
-            for name, category in slots
-            if name == column
-        ]
-        return F.array(*values).cast("array<double>")
+    def indicators(self, column: str) -> Column:
+        """The array of one column's indicators. A null or unseen category gives all zeros."""
+        count, zero = len(self.categories[column]), F.lit(0.0)
+        known = F.lit(self.categories[column]).cast("array<string>")
+        place = F.coalesce(F.array_position(known, F.col(column)).cast("int"), F.lit(0))
+        # A window slides over a single 1 among zeros, so the code does not grow with the count.
+        strip = F.array_insert(F.array_repeat(zero, 2 * count), count + 1, 1.0)
+        return F.slice(strip, count + 2 - place, count)
 
     def entries(self, rows: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
         """Assembled ``rows`` in long form: every number, and the indicators that are set."""
         # With a plain explode, Spark would assemble every array again to test that it has slots.
         cells = rows.select(key, *keep, F.posexplode_outer(FEATURES).alias("slot_no", "slot_value"))
-        numbers = [slot for slot, category in enumerate(self.slot_categories) if category is None]
+        first = 0 if self.numbers_first else len(self.slot_names) - len(self.numerical)
+        is_number = F.col("slot_no").between(first, first + len(self.numerical) - 1)
         name = F.get(F.lit(self.slot_names), F.col("slot_no")).alias("slot_name")
-        listed = cells.where(F.col("slot_no").isin(numbers) | (F.col("slot_value") != 0))
+        listed = cells.where(is_number | (F.col("slot_value") != 0))
         return listed.select(key, "slot_no", name, "slot_value", *keep)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        parts = map(self.slots_of, dict.fromkeys(self.slot_columns))
+        numbers = [F.array(*self.numerical).cast("array<double>")]
+        indicators = [self.indicators(name) for name in self.categories]
+        parts = numbers + indicators if self.numbers_first else indicators + numbers
         return dataset.withColumn(FEATURES, F.concat(*parts))

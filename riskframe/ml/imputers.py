@@ -217,11 +217,17 @@ class NeighbourImputerModel(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         cells = self.fill_cells(dataset, self.key)
-        by_name = F.map_from_entries(F.collect_list(F.struct("column_name", "filled_value")))
-        # Stored, so that the stages after this one do not repeat the search.
-        fills = materialize(cells.groupBy(self.key).agg(by_name.alias("_fills")), "neighbour-fills")
-        filled = {name: F.coalesce(_number(name), F.col("_fills")[name]) for name in self.columns}
-        return dataset.join(fills, self.key, "left").withColumns(filled).select(dataset.columns)
+        fill_of = {name: f"_fill_{slot}" for slot, name in enumerate(self.columns)}
+        fills = cells.groupBy(self.key).agg(
+            *[
+                F.max(F.when(F.col("column_name") == name, F.col("filled_value"))).alias(fill)
+                for name, fill in fill_of.items()
+            ]
+        )
+        values = {name: F.coalesce(_number(name), fill) for name, fill in fill_of.items()}
+        filled = dataset.join(fills, self.key, "left").withColumns(values)
+        # Stored, so that the stages after this one repeat neither the search nor the join.
+        return materialize(filled.select(dataset.columns), "neighbour-filled")
 
 
 def _points(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -76,9 +76,11 @@ def train_scorecard(raw: DataFrame) -> PipelineModel:
 def score_deliveries(model: PipelineModel, deliveries: DataFrame) -> DataFrame:
     """The risk and credit score of each distinct delivery, from a fitted scorecard."""
     # A statement can be delivered in several versions, so the model tells rows apart by delivery.
-    rows = scorecard_features(deliveries).withColumns({"record_id": F.col(ID), ID: F.col(DELIVERY)})
-    return predict_probability(model, rows, RISKY_GRADE).select(
-        DELIVERY,
+    keys = [F.col(DELIVERY).alias(ID), F.col(ID).alias("record_id")]
+    derived = scorecard_features(deliveries)
+    rows = derived.select(*keys, *FeatureCatalog.resolve(derived, STRICT_TIERS).names)
+    return predict_probability(model, materialize(rows, "deliveries"), RISKY_GRADE).select(
+        F.col(ID).alias(DELIVERY),
         F.col("record_id").alias(ID),
         "probability",
         credit_score(F.col("probability")).alias("score"),

@@ -184,12 +184,15 @@ def neighbour_fills(
         offers AS (
             SELECT * FROM {number_cells(donors, columns, f"id, {', '.join(columns)}")}
             WHERE value IS NOT NULL),
+        pairs AS NOT MATERIALIZED (
+            SELECT g.{key}, column_name, d.id AS donor, d.value,
+                   sqrt({len(columns)} / nullif({shared}, 0) * ({squares})) AS distance
+            FROM gaps g JOIN offers d USING (column_name)),
         nearest AS (
-            SELECT g.{key}, column_name, d.value,
-                   sqrt({len(columns)} / ({shared}) * ({squares})) AS distance
-            FROM gaps g JOIN offers d USING (column_name) WHERE {shared} > 0
-            QUALIFY row_number() OVER (
-                PARTITION BY g.{key}, column_name ORDER BY distance, d.id) <= {k})
+            SELECT {key}, column_name, unnest(
+                min(struct_pack(distance, donor, value), {k}) FILTER (distance IS NOT NULL),
+                recursive := true)
+            FROM pairs GROUP BY {key}, column_name)
         SELECT {key}, column_name, coalesce(near, overall) AS filled_value
         FROM gaps
         LEFT JOIN (SELECT {key}, column_name, {average} AS near FROM nearest GROUP BY ALL)

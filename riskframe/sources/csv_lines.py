@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NumericType, StructType
 
-from riskframe.functions.csv_fields import parse_field, split_fields
+from riskframe.functions.csv_fields import is_written_as, split_fields
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -36,33 +36,28 @@ def judge_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
     ``missing_<key>``. Empty lines and header lines are skipped wherever they stand.
     """
     text = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
-    values = [parse_field(text[field.name], field.dataType).alias(field.name) for field in schema]
-    parsed = _evaluated_once(_with_fields(lines), "record", F.struct(*values))
-
-    record = F.col("record")
-    unreadable = [
-        F.when(text[field.name].isNotNull() & record[field.name].isNull(), field.name)
-        for field in schema
-        if isinstance(field.dataType, NumericType)
-    ]
-    bad_column = F.coalesce(*unreadable, F.lit(None).cast("string"))
+    numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
+    unreadable = [F.when(~is_written_as(text[f.name], f.dataType), f.name) for f in numbers]
+    checked = _with_fields(lines).withColumn("bad_column", F.coalesce(*unreadable, F.lit(None)))
+
     reason = (
         F.when(_holds_no_data(schema), None)
         .when(F.col("fields").isNull(), "quoting")
         .when(F.size("fields") != len(schema), "field_count")
-        .when(bad_column.isNotNull(), "bad_number")
-        .when(record[key].isNull(), f"missing_{key}")
+        .when(F.col("bad_column").isNotNull(), "bad_number")
+        .when(text[key].isNull(), f"missing_{key}")
     )
     verdict = (
         F.when(_holds_no_data(schema), SKIPPED)
         .when(F.col("reason").isNull(), ACCEPTED)
         .otherwise(REJECTED)
     )
-    return parsed.withColumn("reason", reason).select(
+    values = [text[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
+    return _evaluated_once(checked, "reason", reason).select(
         *lines.columns,
-        "record",
+        F.struct(*values).alias("record"),
         "reason",
-        F.when(F.col("reason") == "bad_number", bad_column).alias("bad_column"),
+        F.when(F.col("reason") == "bad_number", F.col("bad_column")).alias("bad_column"),
         verdict.alias("verdict"),
     )
 
@@ -90,8 +85,8 @@ def infer_types(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     value = F.col("value")
     width = (
-        F.when(parse_field(value, LongType()).isNotNull(), 1)
-        .when(value.isNull() | parse_field(value, DoubleType()).isNotNull(), 2)
+        F.when(is_written_as(value, LongType()), 1)
+        .when(value.isNull() | is_written_as(value, DoubleType()), 2)
         .otherwise(3)
     )
     return texts.groupBy(*keys).agg(

@@ -55,7 +55,8 @@ def test_holdout_forest_beats_the_largest_class(spark, small_dir, grades):
 def test_holdout_skips_absent_features_and_can_use_a_sample(records, grades):
     processed = processed_table(records).drop("occupation", "debt_to_income")
     result = holdout.evaluate_holdout(processed, ForestSettings(n_trees=8), fraction=0.5)
-    assert len(set(result.model.stages[-2].slot_columns)) == 16
+    design = result.model.stages[-2]
+    assert (len(design.numerical), len(design.categories)) == (13, 3)
     assert result.outcomes.count() == pytest.approx(len(grades) / 2, abs=2)
 
 
