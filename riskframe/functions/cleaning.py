@@ -16,9 +16,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is NaN or infinite."""
-    return F.when(is_finite(number), number)
+def finite(name: str) -> Column:
+    """The named column as a double, with null in place of NaN and infinities."""
+    # Wide plans use this hundreds of times, and as SQL it takes a single call to the JVM.
+    number = f"CAST(`{name.replace('`', '``')}` AS DOUBLE)"
+    return F.expr(f"CASE WHEN abs({number}) < CAST('inf' AS DOUBLE) THEN {number} END")
 
 
 def without_placeholder(text: Column, placeholder: str, label: str | None = None) -> Column:

@@ -61,7 +61,7 @@ class StandardiserModel(FittedStage):
         return dataset.withColumns({name: self._scaled(name) for name in self.means})
 
     def _scaled(self, name: str) -> Column:
-        centred = finite(F.col(name).cast("double")) - self.means[name]
+        centred = finite(name) - self.means[name]
         return F.coalesce(centred / self.deviations[name], F.lit(self.missing))
 
 

@@ -157,7 +157,7 @@ def _poll(
     keyed = rows.select(F.col(key).alias("key"), _single_precision())
     visitors = layout.route(keyed.withColumn("bits", F.xxhash64("row"))).drop("bits")
     schema = f"key {dict(rows.dtypes)[key]}, variant_no int, votes array<bigint>"
-    return visit_blocks(visitors, blocks, layout.n_blocks, JUDGED_ROWS_PER_TASK, work, schema)
+    return visit_blocks(visitors, blocks, work, schema, layout.n_blocks, JUDGED_ROWS_PER_TASK)
 
 
 def _count_votes(votes: DataFrame, classes: Sequence[Any]) -> DataFrame:

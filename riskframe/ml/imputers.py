@@ -28,10 +28,6 @@ MEAN = "mean"
 MOST_FREQUENT = "most_frequent"
 
 
-def _number(name: str) -> Column:
-    return finite(F.col(name).cast("double"))
-
-
 @dataclass(eq=False)
 class TableImputer(Stage):
     """Learns one fill value per column: its median, its mean or its most frequent text.
@@ -105,7 +101,7 @@ class TableImputerModel(FittedStage):
         return dataset.withColumns({name: self._filled(name) for name in self.fills})
 
     def _filled(self, name: str) -> Column:
-        present = name if self.strategies[name] == MOST_FREQUENT else _number(name)
+        present = name if self.strategies[name] == MOST_FREQUENT else finite(name)
         return F.coalesce(present, F.lit(self.fills[name]))
 
 
@@ -166,7 +162,7 @@ class NeighbourImputer(Stage):
     reach: float = EXACT_REACH
 
     def _fit(self, dataset: DataFrame) -> NeighbourImputerModel:
-        n_rows, *means = dataset.agg(F.count("*"), *map(F.avg, map(_number, self.columns))).first()
+        n_rows, *means = dataset.agg(F.count("*"), *map(F.avg, map(finite, self.columns))).first()
         donors = _points(dataset, self.key, self.columns)
         index = NeighbourIndex.build(donors, n_rows, len(self.columns), self.k)
         return NeighbourImputerModel(
@@ -224,12 +220,12 @@ class NeighbourImputerModel(FittedStage):
                 for name, fill in fill_of.items()
             ]
         )
-        values = {name: F.coalesce(_number(name), fill) for name, fill in fill_of.items()}
+        values = {name: F.coalesce(finite(name), fill) for name, fill in fill_of.items()}
         filled = dataset.join(fills, self.key, "left").withColumns(values)
         # Stored, so that the stages after this one repeat neither the search nor the join.
         return materialize(filled.select(dataset.columns), "neighbour-filled")
 
 
 def _points(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    point = F.array(*[F.coalesce(_number(name), F.lit(math.nan)) for name in columns])
+    point = F.array(*[F.coalesce(finite(name), F.lit(math.nan)) for name in columns])
     return rows.select(F.col(key).alias("key"), F.lit(0).alias("group"), point.alias("point"))

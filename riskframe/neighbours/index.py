@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.arrays import to_lists, to_matrix
@@ -39,11 +39,14 @@ from riskframe.workspace import materialize
 EXACT_REACH = 1.0
 APPROXIMATE_REACH = 0.5
 
+# Up to this many donors, a group is a single cell and a search takes one shuffle.
+UNDIVIDED_DONORS = 16_384
 CELL_DONORS = 65_536
 BLOCK_DONORS = 262_144
 REQUESTS_PER_TASK = 32_768
 
-_SMALLEST_CELL = 1_024
+_SMALLEST_CELL = 4_096
+_UNDIVIDED_COPIES = 4
 _SAMPLE_PER_CELL = 48
 # Bounds the sample that places the cell borders, and so the size of the tree.
 _MAX_SAMPLE_VALUES = 1 << 24
@@ -71,10 +74,15 @@ class NeighbourIndex:
         cls, donors: DataFrame, n_donors: int, width: int, k: int, n_groups: int = 1
     ) -> NeighbourIndex:
         """Index about ``n_donors`` donors with unique keys and points of the given ``width``."""
-        tree, blind_slot = _plan_cells(donors, n_donors, width, n_groups)
         # Ties go to the smaller key, so later copies of a point never make it into a result.
         same_point = [F.xxhash64("point"), "group", "point"]
         distinct = first_per_key(donors.select("key", "group", "point"), same_point, ["key"], k)
+        if n_donors <= UNDIVIDED_DONORS:
+            tree, _ = BoxTree.grow(np.empty((0, width)), [[]] * n_groups, leaf_size=1)
+            stored = materialize(distinct.select("key", "point", _block_of_group()), "donors")
+            return cls(k, n_groups, None, stored, tree, np.ones(n_groups, np.int64))
+
+        tree, blind_slot = _plan_cells(donors, n_donors, width, n_groups)
         if blind_slot is not None:
             both = F.array("group", F.col("group") + n_groups)
             distinct = distinct.withColumn("group", F.explode(both))
@@ -101,6 +109,9 @@ class NeighbourIndex:
         found = f"key {key_type}, slot int, neighbours {neighbours}"
         onward = "point array<double>, radius double, blocks array<bigint>"
         task = _SearchTask(self.k, self.tree.width, reach)
+        if self.cell_blocks.sum() == self.n_groups:
+            visits = requests.select("key", "slot", "point", _block_of_group(), _any_radius())
+            return self._visit(visits, task.answer_all, found, _UNDIVIDED_COPIES)
 
         at_home = partial(task.at_home, self.tree, self.cell_blocks)
         nearby = self._visit(self._home_visits(requests), at_home, f"{found}, {onward}")
@@ -116,9 +127,10 @@ class NeighbourIndex:
         """``search`` that answers identical requests once, for when there may be many.
 
         A point with hardly any coordinates touches every cell, but such points are mostly alike.
+        Points are told apart by a digest of 128 bits.
         """
-        halves = (random_bits(0, half, "group", "point").alias(half) for half in ("high", "low"))
-        named = requests.withColumns({"asker": F.col("key"), "key": F.struct(*halves)})
+        halves = (F.hex(random_bits(0, half, "group", "point")) for half in ("high", "low"))
+        named = requests.withColumns({"asker": F.col("key"), "key": F.concat_ws(":", *halves)})
         found = self.search(named.select("key", "slot", "group", "point").distinct(), reach)
         answers = lookup_join(named.select("asker", "key", "slot"), found, ["key", "slot"], "asker")
         return answers.select(F.col("asker").alias("key"), "slot", "neighbours")
@@ -138,11 +150,19 @@ class NeighbourIndex:
 
         block = home("point", "group", "slot", random_bits(0, "home block", "key"))
         visits = requests.select("key", "slot", "group", "point", block.alias("block"))
-        return materialize(visits, "requests").withColumn("radius", F.lit(math.inf))
+        return materialize(visits, "requests").select("*", _any_radius())
 
-    def _visit(self, visits: DataFrame, work: Callable, schema: str) -> DataFrame:
+    def _visit(self, visits: DataFrame, work: Callable, schema: str, copies: int = 1) -> DataFrame:
         n_blocks = int(self.cell_blocks.sum())
-        return visit_blocks(visits, self.donors, n_blocks, REQUESTS_PER_TASK, work, schema)
+        return visit_blocks(visits, self.donors, work, schema, n_blocks, REQUESTS_PER_TASK, copies)
+
+
+def _block_of_group() -> Column:
+    return F.col("group").cast("bigint").alias("block")
+
+
+def _any_radius() -> Column:
+    return F.lit(math.inf).alias("radius")
 
 
 def _plan_cells(
@@ -248,6 +268,10 @@ class _SearchTask:
         onward = {"point": visits["point"], "radius": search.radii, "blocks": lists}
         return pa.table({**_found(visits, search), **onward})
 
+    def answer_all(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
+        """Search a block that holds all donors of its group."""
+        return pa.table(_found(visits, self._search(visits, donors)))
+
     def elsewhere(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
         """Search the block, and answer only the requests for which it held something."""
         search = self._search(visits, donors)

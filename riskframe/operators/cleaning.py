@@ -15,7 +15,7 @@ from riskframe.operators.columns import floating_columns
 def null_non_finite(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Turn NaN and infinities into null, in ``columns`` or else everywhere."""
     chosen = [name for name in floating_columns(rows) if columns is None or name in columns]
-    return rows.withColumns({name: finite(F.col(name)) for name in chosen})
+    return rows.withColumns({name: finite(name) for name in chosen})
 
 
 def replace_placeholders(

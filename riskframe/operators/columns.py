@@ -95,8 +95,9 @@ def stack(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``stack`` with every value as a double."""
-    numbers = [F.col(name).cast("double") for name in columns]
-    return stack(rows.select(*keep, *numbers), columns, keep)
+    others = [name for name, data_type in rows.dtypes if name in columns and data_type != "double"]
+    doubles = rows.withColumns({name: F.col(name).cast("double") for name in others})
+    return stack(doubles, columns, keep)
 
 
 def finite_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

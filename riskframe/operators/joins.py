@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskframe.session import task_slots
 from riskframe.workspace import side_table
@@ -80,36 +82,46 @@ def _make_copies(rows: DataFrame, salt: str) -> DataFrame:
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _copies() - 1))).drop("_copies")
 
 
-def by_block(rows: DataFrame, n_blocks: int, *subkeys: str) -> GroupedData:
-    """Group by the ``block`` number, dealing consecutive blocks to different tasks.
+def by_block(rows: DataFrame, n_blocks: int, copy: str | None = None) -> GroupedData:
+    """Group by ``block`` and ``copy`` number, dealing consecutive groups to different tasks.
 
     Blocks take much computing for their size, so they are spread evenly over a fixed number of
     partitions instead of being hashed and then merged by adaptive execution.
     """
     slots = task_slots(rows.sparkSession)
     n_lanes = min(max(n_blocks, slots), _MAX_WAVES * slots)
-    lane = F.pmod(sum(map(F.col, subkeys), F.col("block")), F.lit(n_lanes)).cast("int")
-    dealt = rows.withColumn("_lane", lane).repartitionById(n_lanes, "_lane")
-    return dealt.groupBy("_lane", "block", *subkeys)
+    group = ["block", copy] if copy else ["block"]
+    lane = F.pmod(sum(map(F.col, group)), F.lit(n_lanes)).cast("int")
+    return rows.withColumn("_lane", lane).repartitionById(n_lanes, "_lane").groupBy("_lane", *group)
 
 
 def visit_blocks(
     visitors: DataFrame,
     residents: DataFrame,
-    n_blocks: int,
-    visitors_per_task: int,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    n_blocks: int,
+    visitors_per_task: int,
+    min_copies: int = 1,
 ) -> DataFrame:
     """Call ``work(visitors, residents)`` for every ``block`` that has visitors.
 
     The caller bounds the residents of a block. Its visitors may be any number: a crowded block is
     copied, and each copy takes about ``visitors_per_task``, dealt out by their ``key``. Blocks that
-    nobody visits are dropped before the shuffle.
+    nobody visits are dropped before the shuffle. If both sides are within the broadcast limit, the
+    visitors are not counted and every block gets ``min_copies``.
     """
-    copies = side_table(_copies_needed(visitors, ["block"], visitors_per_task))
-    guests = _pick_copy(visitors.join(copies, "block"), "key", "_copy")
-    hosts = _make_copies(residents.join(copies, "block"), "_copy")
-    meetings = by_block(guests, n_blocks, "_copy").cogroup(by_block(hosts, n_blocks, "_copy"))
-    # Spark counts the function's parameters, which goes wrong for methods and partial functions.
-    return meetings.applyInArrow(lambda left, right: work(left, right), schema)
+    sides, fewest = [visitors, residents], F.lit(min_copies).cast("bigint")
+    if all(map(fits_broadcast, sides)):
+        guests, hosts = (side.withColumn("_copies", fewest) for side in sides)
+    else:
+        needed = _copies_needed(visitors, ["block"], visitors_per_task)
+        copies = side_table(needed.withColumn("_copies", F.greatest("_copies", fewest)))
+        guests, hosts = (side.join(copies, "block") for side in sides)
+
+    guests = by_block(_pick_copy(guests, "key", "_copy"), n_blocks, "_copy")
+    hosts = by_block(_make_copies(hosts, "_copy"), n_blocks, "_copy")
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    return guests.cogroup(hosts).applyInArrow(
+        lambda left, right: work(left, right) if len(left) else nothing, schema
+    )

@@ -19,7 +19,7 @@ from riskframe.ml.imputers import NeighbourImputer, TableImputer
 from riskframe.ml.oversampling import Smote
 from riskframe.ml.trees import ForestSettings
 from riskframe.neighbours import EXACT_REACH
-from riskframe.operators.columns import FeatureCatalog, finite_numbers, require_columns
+from riskframe.operators.columns import FeatureCatalog, finite_numbers
 from riskframe.operators.distributions import density_curve, histogram
 from riskframe.operators.metrics import binary_metrics, roc_auc
 from riskframe.operators.profile import missing_ranking, table_shape
@@ -43,8 +43,7 @@ N_CANDIDATES = 20
 
 def training_table(raw: DataFrame) -> DataFrame:
     """The labelled rows of the scorecard table, stored for the many passes of a fit."""
-    require_columns(raw, [TARGET], "the raw table")
-    return materialize(scorecard_table(spread(raw.where(F.isnotnull(TARGET)))), "scorecard-table")
+    return materialize(spread(scorecard_table(raw).where(F.isnotnull(TARGET))), "scorecard-table")
 
 
 def scorecard_preprocessing(table: DataFrame, reach: float = EXACT_REACH) -> list[Estimator]:
@@ -89,16 +88,25 @@ def score_deliveries(model: PipelineModel, deliveries: DataFrame) -> DataFrame:
 
 def split_scorecard_table(raw: DataFrame) -> DataFrame:
     """The labelled rows of the scorecard table with their ``split``."""
-    return stratified_split(training_table(raw), TARGET, ID, SEED)
+    split = stratified_split(scorecard_table(raw), TARGET, ID, SEED)
+    return materialize(spread(split), "scorecard-table")
 
 
-def tune_scorecard(
-    split: DataFrame, candidates: Sequence[ForestSettings] | None = None
-) -> tuning.SearchResult:
-    """Search the candidates, by default twenty random ones, on the train rows of ``split``."""
+def _search(train: DataFrame, candidates: Sequence[ForestSettings] | None) -> tuning.SearchResult:
     candidates = candidates or tuning.draw_candidates(SEARCH_GRID, N_CANDIDATES, SEED)
-    train = split.where(F.col("split") == TRAIN)
-    return tuning.search(scorecard_classifier(split), train, RISKY_GRADE, candidates)
+    return tuning.search(scorecard_classifier(train), train, RISKY_GRADE, candidates)
+
+
+def tune_scorecard(
+    raw: DataFrame, candidates: Sequence[ForestSettings] | None = None
+) -> tuple[PipelineModel, DataFrame]:
+    """The best of the candidates, refitted on all train rows, and the table of trials.
+
+    The candidates default to twenty random ones from ``SEARCH_GRID``.
+    """
+    train = split_scorecard_table(raw).where(F.col("split") == TRAIN)
+    search = _search(train, candidates)
+    return search.best.fit(train), search.trials
 
 
 @dataclass(frozen=True)
@@ -115,34 +123,36 @@ def build_scorecard(
 ) -> ScorecardResult:
     """Tune the scorecard on 80% of the labelled records; evaluate, explain and score the rest."""
     split = split_scorecard_table(raw)
-    search = tune_scorecard(split, candidates)
-    test = split.where(F.col("split") == TEST)
+    train, test = (split.where(F.col("split") == side) for side in (TRAIN, TEST))
+    search = _search(train, candidates)
 
-    def score_test_rows() -> DataFrame:
-        judged = predict_probability(search.model, test, RISKY_GRADE)
+    def refit_and_score() -> tuple[PipelineModel, DataFrame]:
+        model = search.best.fit(train)
+        judged = predict_probability(model, test, RISKY_GRADE)
         score = credit_score(F.col("probability")).alias("score")
         columns = [ID, TARGET, "split", "probability", score, "prediction"]
-        return materialize(judged.select(columns), "scores")
+        return model, materialize(judged.select(columns), "scores")
 
-    tuned = scorecard_classifier(split).with_settings(search.best)
-    scored, refitted_metrics = side_by_side(
-        raw.sparkSession, score_test_rows, lambda: tuning.cross_validate(tuned, test, RISKY_GRADE)
+    (model, scored), cross_validation = side_by_side(
+        raw.sparkSession,
+        refit_and_score,
+        lambda: tuning.cross_validate(search.best, test, RISKY_GRADE),
     )
     scores, keys = finite_numbers(scored, ["score"]), ["column_name"]
     reports = {
         "shape": table_shape(raw),
         "missing": missing_ranking(raw),
         "search": search.trials,
-        "cross_validation": refitted_metrics,
+        "cross_validation": cross_validation,
         "test_metrics": _measure(scored, "split"),
-        "importances": ranked_importances(search.model),
+        "importances": ranked_importances(model),
         "score_summary": centre_and_range(scores, keys),
         "score_histogram": histogram(scores, keys),
         "score_density": density_curve(scores, keys),
     }
-    unscored = split.where(F.col("split") == TRAIN).select(ID, TARGET, "split")
+    unscored = train.select(ID, TARGET, "split")
     everyone = unscored.unionByName(scored.drop("prediction"), allowMissingColumns=True)
-    return ScorecardResult(search.model, everyone, reports)
+    return ScorecardResult(model, everyone, reports)
 
 
 def compare_rebalancing(raw: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def median_impute_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every numeric gap with its column's sketched median."""
     records = RECORDS.read(spark, sf_dir)
     model = TableImputer.by_type(records, NUMERIC_COLUMNS, rank_error=RANK_ERROR).fit(records)
-    gaps = stack_numbers(records, NUMERIC_COLUMNS, keep=[ID]).where(finite(F.col("value")).isNull())
+    gaps = stack_numbers(records, NUMERIC_COLUMNS, keep=[ID]).where(finite("value").isNull())
     medians = F.lit(list(model.fills.values())).cast("array<double>")
     median = F.map_from_arrays(F.lit(list(model.fills)), medians)[F.col("column_name")]
     return gaps.select(ID, "column_name", median.alias("filled_value"))

@@ -50,8 +50,8 @@ def tuned_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def randomized_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five-fold ROC AUC of twenty random forest settings, with the best one marked."""
-    split = scorecard.split_scorecard_table(RECORDS.read(spark, sf_dir))
-    return scorecard.tune_scorecard(split).trials
+    _, trials = scorecard.tune_scorecard(RECORDS.read(spark, sf_dir))
+    return trials
 
 
 def cross_validate_forest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,14 +6,12 @@ and ``NaN`` all mean "missing" and come back as null.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from riskframe.functions.csv_fields import present
-from riskframe.operators.columns import stack
+from riskframe.operators.columns import floating_columns, stack
 from riskframe.sources.csv_lines import infer_types
 
 _DIALECT = {
@@ -27,17 +25,11 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def _as_written(field: StructField) -> Column:
-    value = F.col(field.name)
-    if not isinstance(field.dataType, (DoubleType, FloatType)):
-        return value
-    infinity = F.when(value == math.inf, "inf").when(value == -math.inf, "-inf")
-    return infinity.otherwise(value.cast("string")).alias(field.name)
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as a new folder of CSV files."""
-    writer = rows.select([_as_written(field) for field in rows.schema]).write
+    spelling = F.lit("Infinity"), F.lit("inf")
+    floating = {n: F.replace(F.col(n).cast("string"), *spelling) for n in floating_columns(rows)}
+    writer = rows.withColumns(floating).write
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 

@@ -75,7 +75,7 @@ def daily_missing_rates(feed: DataFrame, columns: Sequence[str], folder: str) ->
 def scaler_statistics(feed: DataFrame, columns: Sequence[str], folder: str) -> StreamJob:
     """Keep each column's count, mean, population deviation and range of finite values."""
     deliveries = distinct_deliveries(feed.select(DELIVERY, *columns))
-    cells = stack_numbers(deliveries, columns).withColumn("value", finite(F.col("value")))
+    cells = stack_numbers(deliveries, columns).withColumn("value", finite("value"))
     figures = cells.groupBy("column_name").agg(
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),

@@ -62,6 +62,7 @@ def as_if_huge(spark, monkeypatch):
         (workspace, "SMALL_TABLE_ROWS", 12),
         (joins, "HOT_KEY_ROWS", 4),
         (quantiles, "FINAL_BAND_VALUES", 2),
+        (index, "UNDIVIDED_DONORS", 0),
         (index, "CELL_DONORS", 24),
         (index, "BLOCK_DONORS", 20),
         (index, "REQUESTS_PER_TASK", 40),

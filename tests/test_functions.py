@@ -49,7 +49,8 @@ def test_only_whole_values_are_placeholders(apply):
 
 
 def test_finite_drops_nan_and_infinities(apply):
-    assert apply(finite, "double", [math.inf, -math.inf, math.nan, 1.5]) == [None, None, None, 1.5]
+    values = [math.inf, -math.inf, math.nan, 1.5]
+    assert apply(lambda _: finite("x"), "double", values) == [None, None, None, 1.5]
 
 
 def test_scores_fall_with_risk_and_are_not_clamped(apply):

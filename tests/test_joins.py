@@ -45,7 +45,7 @@ def test_a_crowded_block_is_copied_whole(spark):
     def count(guests, hosts):
         return pa.table({"guests": [len(guests)], "hosts": [len(hosts)]})
 
-    calls = visit_blocks(visitors, residents, 3, 100, count, "guests long, hosts long").collect()
+    calls = visit_blocks(visitors, residents, count, "guests long, hosts long", 3, 100).collect()
     assert sum(call.guests for call in calls) == 600
     assert all(0 < call.guests < 150 and call.hosts == 10 for call in calls)
 
