@@ -37,7 +37,7 @@ from riskframe.workspace import materialize
 # The share of its radius within which a request looks for nearer donors. Below 1 the search is
 # approximate: each donor found is at most 1 / reach times as far away as the true one of its rank.
 EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.5
+APPROXIMATE_REACH = 0.6
 
 # Up to this many donors, a group is a single cell and a search takes one shuffle.
 UNDIVIDED_DONORS = 16_384

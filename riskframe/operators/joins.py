@@ -33,12 +33,14 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join in which any ``key`` of ``rows`` may be hot.
 
-    If either side is within the broadcast limit, this is a plain join. Otherwise the keys of
+    If either side is within the broadcast limit, the other is not shuffled. Otherwise the keys of
     ``rows`` are counted, and every hot key is salted in proportion to its size: its rows are dealt
     out by a hash of ``spread_by``, and only its own rows of ``table`` are copied.
     """
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(table):
         return rows.join(table, list(key), how)
+    if fits_broadcast(rows):
+        return rows.join(table.join(rows, list(key), "left_semi"), list(key), how)
     dealt, copied = _salt_hot_keys(rows, table, key, spread_by, "_salt")
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 

@@ -7,7 +7,7 @@ shuffled, and no group is sorted in a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -80,36 +80,45 @@ def one_against_rest(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _outcome_counts(positive: Any) -> list[Column]:
-    is_positive = F.col("target") == positive
-    return [
-        F.count_if(is_positive).alias("n_positive"),
-        F.count_if(~is_positive).alias("n_negative"),
-    ]
+def _count(conditions: Mapping[str, Column]) -> list[Column]:
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
 
+def _outcomes(positive: Any) -> dict[str, Column]:
+    is_positive = F.col("target") == positive
+    return {"n_positive": is_positive, "n_negative": ~is_positive}
 
-def _pairs(positives: Column, negatives: Column) -> Column:
-    """A count of pairs as a double, since it outgrows 64 bits long before the table does."""
-    return positives.cast("double") * negatives
 
+def _pairs(negatives: Column | None = None) -> Column:
+    """A row's positives times some negatives, by default its own.
 
-def _own_pairs() -> Column:
-    return _pairs(F.col("n_positive"), F.col("n_negative"))
+    It is a double, since the number of pairs outgrows 64 bits long before the table does.
+    """
+    negatives = F.col("n_negative") if negatives is None else negatives
+    return F.col("n_positive").cast("double") * negatives
 
 
 def _merge_ranges(
-    ranges: DataFrame, partition: Sequence[str], order: str, *more: Column
+    ranges: DataFrame, partition: Sequence[str], order: str, sums: Iterable[str]
 ) -> DataFrame:
     """Merge disjoint probability ranges, counting as ``_won`` the pairs that are ranked rightly."""
-    across = _pairs(F.col("n_positive"), total_before("n_negative", partition, order))
+    across = _pairs(total_before("n_negative", partition, order))
     ranked = ranges.withColumn("_won", F.col("_won") + across)
-    sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "_won")]
-    return ranked.groupBy(*partition).agg(*sums, *more)
+    return ranked.groupBy(*partition).agg(*[F.sum(name).alias(name) for name in ("_won", *sums)])
+
 
+def _auc() -> Column:
+    return F.try_divide(F.col("_won"), _pairs()).alias("auc")
 
-def _area(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    auc = F.try_divide(F.col("_won"), _own_pairs()).alias("auc")
-    return merged.select(*keys, "n_positive", "n_negative", auc)
+
+def _rank_and_count(
+    judged: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column]
+) -> DataFrame:
+    """Per group: the pairs ``_won``, and a count of each condition, the outcomes among them."""
+    levels = judged.groupBy(*keys, "probability").agg(*_count(conditions))
+    levels = with_segments(levels, keys, "probability").withColumn("_won", _pairs() / 2)
+    segments = _merge_ranges(levels, [*keys, SEGMENT], "probability", conditions)
+    return _merge_ranges(segments, keys, SEGMENT, conditions)
 
 
 def roc_auc(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
@@ -117,10 +126,8 @@ def roc_auc(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
 
     The area is the share of positive-negative pairs that are ranked rightly, ties counting half.
     """
-    levels = judged.groupBy(*keys, "probability").agg(*_outcome_counts(positive))
-    levels = with_segments(levels, keys, "probability").withColumn("_won", _own_pairs() / 2)
-    segments = _merge_ranges(levels, [*keys, SEGMENT], "probability")
-    return _area(_merge_ranges(segments, keys, SEGMENT), keys)
+    outcomes = _outcomes(positive)
+    return _rank_and_count(judged, keys, outcomes).select(*keys, *outcomes, _auc())
 
 
 def binned_roc_auc(
@@ -131,19 +138,22 @@ def binned_roc_auc(
     Pairs within a bin count as ties, which bounds the error. A group whose probabilities crowd
     into so few bins that the bound exceeds the tolerance is computed exactly instead.
     """
-    is_mixed = (F.min("probability") < F.max("probability")).alias("_is_mixed")
-    bins = judged.groupBy(*keys, F.floor(F.col("probability") * _PROBABILITY_BINS).alias("_bin"))
-    bins = bins.agg(*_outcome_counts(positive), is_mixed).withColumn("_won", _own_pairs() / 2)
-    doubt = F.sum(F.when(F.col("_is_mixed"), _own_pairs() / 2).otherwise(0.0)).alias("_doubt")
-    merged = side_table(_merge_ranges(bins, keys, "_bin", doubt))
-
-    is_close = F.col("_doubt") <= tolerance * _own_pairs()
-    estimates, crowded = _area(merged.where(is_close), keys), merged.where(~is_close)
+    outcomes = _outcomes(positive)
+    is_mixed = (F.min("probability") < F.max("probability")).cast("int").alias("_is_mixed")
+    bins = (
+        judged.groupBy(*keys, F.floor(F.col("probability") * _PROBABILITY_BINS).alias("_bin"))
+        .agg(*_count(outcomes), is_mixed)
+        .withColumns({"_won": _pairs() / 2, "_doubt": F.col("_is_mixed") * _pairs() / 2})
+    )
+    merged = side_table(_merge_ranges(bins, keys, "_bin", [*outcomes, "_doubt"]))
+
+    is_close = F.col("_doubt") <= tolerance * _pairs()
+    estimates = merged.where(is_close).select(*keys, *outcomes, _auc())
+    crowded = merged.where(~is_close)
     if crowded.isEmpty():
         return estimates
-    return estimates.unionByName(
-        roc_auc(judged.join(crowded, list(keys), "left_semi"), keys, positive)
-    )
+    exact = roc_auc(judged.join(crowded, list(keys), "left_semi"), keys, positive)
+    return estimates.unionByName(exact)
 
 
 def roc_curve(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
@@ -151,7 +161,7 @@ def roc_curve(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFram
     levels = judged.groupBy(*keys, F.col("probability").alias("threshold"))
     amounts = {"threshold_no": F.lit(1), "tp": F.col("n_positive"), "fp": F.col("n_negative")}
     points = running_totals(
-        levels.agg(*_outcome_counts(positive)), keys, F.desc("threshold"), amounts
+        levels.agg(*_count(_outcomes(positive))), keys, F.desc("threshold"), amounts
     )
     return points.select(
         *keys,
@@ -167,10 +177,16 @@ def roc_curve(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFram
 
 def all_metrics(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
     """One row of ``metric`` and ``metric_value`` per group for each of ``METRICS``."""
-    both = binary_metrics(judged, keys, positive).join(roc_auc(judged, keys, positive), list(keys))
-    columns = ("accuracy", "precision_value", "recall_value", "f1_value", "auc")
-    named = both.withColumnsRenamed(dict(zip(columns, METRICS, strict=True)))
-    return named.unpivot(list(keys), list(METRICS), "metric", "metric_value")
+    is_correct, is_flagged = F.col("target") == F.col("prediction"), F.col("prediction") == positive
+    verdicts = {"n_correct": is_correct, "n_flagged": is_flagged, "tp": is_correct & is_flagged}
+    counts = _rank_and_count(judged, keys, {**_outcomes(positive), **verdicts})
+    values = (
+        F.col("n_correct") / (F.col("n_positive") + F.col("n_negative")),
+        *_precision_recall_f1(F.col("tp"), F.col("n_flagged"), F.col("n_positive")).values(),
+        _auc(),
+    )
+    measured = counts.withColumns(dict(zip(METRICS, values, strict=True)))
+    return measured.unpivot(list(keys), list(METRICS), "metric", "metric_value")
 
 
 def summarise_folds(fold_metrics: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from riskframe.sources.tables import RECORDS, read_deliveries
 
 RANK_ERROR = 0.001
 
-_NUMBERS = sql.number_cells("credit_records")
+_NUMBERS = sql.numbers_of_every_column("credit_records")
 
 
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:

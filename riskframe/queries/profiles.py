@@ -179,7 +179,7 @@ _PROCESSED_NUMBERS = [*credit.NUMERIC_COLUMNS, "total_month", *PROCESSED_RATIOS]
 
 EXPLORATION_FIGURES_SQL = f"""
     WITH prepared AS ({PROCESSED_TABLE_SQL}),
-    numbers AS {sql.number_cells("prepared", _PROCESSED_NUMBERS)},
+    numbers AS {sql.numbers_of_every_column("prepared", _PROCESSED_NUMBERS)},
     texts AS {sql.text_cells("prepared", [*CATEGORY_COLUMNS, TARGET], "target")},
     present AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM prepared) ON COLUMNS(*))
     SELECT 'shape' AS section, '' AS column_name, 'rows' AS item, '' AS target,

@@ -42,11 +42,6 @@ def ratios(names: Iterable[str]) -> str:
     return ", ".join(f"{finite(RATIO_FORMULAS[name])} AS {name}" for name in names)
 
 
-def column_list(columns: Sequence[str]) -> str:
-    """A table of one ``column_name`` per row."""
-    return f"(SELECT unnest({list(columns)}) AS column_name)"
-
-
 def number_cells(
     table: str, columns: Sequence[str] = credit.NUMERIC_COLUMNS, keep: str = ""
 ) -> str:
@@ -55,6 +50,12 @@ def number_cells(
     return f"({listed(select, columns, ' UNION ALL ')})"
 
 
+def numbers_of_every_column(table: str, columns: Sequence[str] = credit.NUMERIC_COLUMNS) -> str:
+    """``number_cells`` with one null for each column if the table is empty."""
+    names = f"(SELECT unnest({list(columns)}) AS column_name)"
+    return f"(SELECT * FROM {names} LEFT JOIN {number_cells(table, columns)} USING (column_name))"
+
+
 def text_cells(table: str, columns: Sequence[str], keep: str = "") -> str:
     """A table of ``column_name``, the text as ``category``, and the ``keep`` columns."""
     select = f"SELECT '{{c}}' AS column_name, {{c}} AS category, {keep} FROM {table}"

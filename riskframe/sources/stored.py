@@ -24,7 +24,7 @@ from riskframe.session import concurrently
 from riskframe.sources import files
 from riskframe.sources.csv_files import read_csv, write_csv
 
-# After this many upserts the table is written out whole, which keeps reading it cheap.
+# After this many upserts their changes are merged, which keeps reading the table cheap.
 MAX_CHANGE_SETS = 16
 
 _ENTRY = re.compile(r"v([0-9]+)(\.json)?")
@@ -32,10 +32,14 @@ _ENTRY = re.compile(r"v([0-9]+)(\.json)?")
 
 @dataclass(frozen=True)
 class Version:
-    """A published state of an output: its data folders, oldest first, and the writer's notes."""
+    """A published state of an output, with the writer's ``notes``.
+
+    Its ``folders`` are the one numbered ``base`` and all published ones from ``first_addition`` on.
+    """
 
     folders: list[str]
-    first_number: int
+    base: int
+    first_addition: int
     token: str
     size: int
     notes: dict[str, Any]
@@ -58,8 +62,8 @@ class StoredOutput:
         if not published:
             return None
         marker = json.loads(files.read_bytes(self.spark, self._marker(published[-1])))
-        live = [self._folder(number) for number in published if number >= marker["first_number"]]
-        return Version(live, **marker)
+        additions = [number for number in published if number >= marker["first_addition"]]
+        return Version([self._folder(number) for number in (marker["base"], *additions)], **marker)
 
     def require(self) -> Version:
         """The newest finished version, or a clear error."""
@@ -78,18 +82,26 @@ class StoredOutput:
         )
 
     @contextmanager
-    def publish(self, extends: Version | None = None, **notes: Any) -> Iterator[str]:
+    def publish(
+        self, extends: Version | None = None, replaces_additions: bool = False, **notes: Any
+    ) -> Iterator[str]:
         """Yield a new folder to write to, and publish it if the block ends without an error.
 
-        The folder replaces the output's content, or is added to the version it ``extends``.
+        The folder replaces the output's content, or is added to the version that it ``extends``:
+        after that version's earlier additions, or in their place.
         """
         number = 1 + max((number for number, _ in self._entries()), default=0)
         yield self._folder(number)
+        base, first_addition = number, number + 1
+        if extends is not None:
+            base, notes = extends.base, {**extends.notes, **notes}
+            first_addition = number if replaces_additions else extends.first_addition
         marker = {
-            "first_number": extends.first_number if extends else number,
+            "base": base,
+            "first_addition": first_addition,
             "token": uuid.uuid4().hex,
             "size": files.total_bytes(self.spark, self._folder(number)),
-            "notes": {**extends.notes, **notes} if extends else notes,
+            "notes": notes,
         }
         files.write_bytes(self.spark, self._marker(number), json.dumps(marker).encode())
 
@@ -110,16 +122,10 @@ class StoredTable(StoredOutput):
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, which defaults to the newest."""
         version = version or self.require()
-        base, *later = version.folders
         key = version.notes.get("key")
-        if not (key and later):
+        if key is None or len(version.folders) == 1:
             return self._load(version, version.folders)
-        changes = union_all(
-            self._load(version, [folder]).withColumn("_change_no", F.lit(change_no))
-            for change_no, folder in enumerate(later)
-        )
-        newest = latest_per_key(changes, key, ["_change_no"]).drop("_change_no")
-        return _replace_rows(self._load(version, [base]), newest, key)
+        return _replace_rows(self._load(version, version.folders[:1]), self._changes(version), key)
 
     def overwrite(self, rows: DataFrame, file_format: str = "parquet", **notes: Any) -> None:
         """Make ``rows`` the table's whole content, creating its folder if that is absent."""
@@ -138,14 +144,28 @@ class StoredTable(StoredOutput):
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
         """Insert ``rows``, which must be unique by ``key``, replacing stored rows with that key.
 
-        Only the changes are written, until ``MAX_CHANGE_SETS`` of them have piled up.
+        Only the changes are written. Once ``MAX_CHANGE_SETS`` of them have piled up they are merged
+        into one, or into a new base if they have outgrown the old.
         """
-        version = self.current()
+        version, notes = self.current(), {**notes, "key": list(key)}
         if version is None or len(version.folders) <= MAX_CHANGE_SETS:
-            self.append(rows, key=list(key), **notes)
+            self.append(rows, **notes)
+            return
+        file_format = version.notes["format"]
+        base_size, *change_sizes = (files.total_bytes(self.spark, f) for f in version.folders)
+        if sum(change_sizes) > base_size:
+            self.overwrite(_replace_rows(self.read(version), rows, key), file_format, **notes)
         else:
-            merged = _replace_rows(self.read(version), rows, key)
-            self.overwrite(merged, version.notes["format"], key=list(key), **notes)
+            with self.publish(version, replaces_additions=True, **notes) as folder:
+                _write(_replace_rows(self._changes(version), rows, key), folder, file_format)
+
+    def _changes(self, version: Version) -> DataFrame:
+        """The newest upserted row of every key."""
+        numbered = union_all(
+            self._load(version, [folder]).withColumn("_change_no", F.lit(change_no))
+            for change_no, folder in enumerate(version.folders[1:])
+        )
+        return latest_per_key(numbered, version.notes["key"], ["_change_no"]).drop("_change_no")
 
     def _load(self, version: Version, folders: list[str]) -> DataFrame:
         if version.notes["format"] == "csv":

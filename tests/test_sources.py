@@ -104,15 +104,19 @@ def test_overwrite_replaces_and_append_adds(output, table, file_format):
     assert_same_rows(output.read().collect(), [(3, "new"), (3, "more")])
 
 
-def test_upserts_keep_the_newest_row_across_compactions(output, table, monkeypatch):
+@pytest.mark.parametrize("n_stored", [0, 5000], ids=["small base", "large base"])
+def test_upserts_keep_the_newest_row_across_compactions(output, table, monkeypatch, n_stored):
     monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
-    expected = {}
-    for step, keys in enumerate([[1, 2, None], [2, 3], [None, 2], [4], [1]]):
+    expected = dict.fromkeys(range(n_stored), "stored")
+    output.overwrite(table(PAIRS, expected.items()))
+    for step, keys in enumerate([[1, 2, None], [2, -3], [None, 2], [4], [1]]):
         changes = dict.fromkeys(keys, f"step {step}")
         output.upsert(table(PAIRS, changes.items()), ["id"])
         expected |= changes
         assert_same_rows(output.read().collect(), expected.items())
         assert len(output.require().folders) <= 3
+    was_rewritten = output.require().base > 1
+    assert was_rewritten == (n_stored == 0)
 
 
 def test_failed_write_leaves_the_previous_rows(output, table):
