@@ -33,16 +33,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with ``schema``, or with types inferred from all their rows.
 
     A header or a value that contradicts the schema fails the job. Use ``csv_lines`` for exports
     whose damaged lines should be set aside instead.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end)
-    reader = reader.options(mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
     if schema is not None:
         reader = reader.schema(", ".join(f"`{name}` string" for name in schema.names))
     text = reader.csv(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +13,8 @@ from riskframe.operators.columns import require_columns
 from riskframe.sources import files
 from riskframe.sources.csv_files import read_csv
 
-
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet folder as files are added to it, or a single Parquet file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
+# A backlog is worked off in batches of this size, which bounds what one task can get of a hot key.
+MAX_BATCH_BYTES = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -44,10 +35,11 @@ class InputTable:
         """The columns the files really have, so that absent and extra ones show."""
         return spark.read.parquet(self.path(data_dir))
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        return read_stream(spark, self.path(data_dir), self.schema, files_per_batch)
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The declared columns as a stream, which picks up files as they are added."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        # The file source refuses the path of a single file, but takes a pattern that matches one.
+        return reader.parquet(files.join(data_dir, f"{{{self.name}}}.parquet"))
 
 
 RECORDS = InputTable("credit_records", credit.RECORD_SCHEMA)

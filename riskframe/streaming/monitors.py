@@ -1,7 +1,7 @@
 """Streams that keep figures current: fill values, missing rates, moments and confusion counts.
 
-All are streaming aggregations, which combine rows before the shuffle, so a hot key costs no more
-than any other.
+All combine their rows before the shuffle, so a hot customer, day or model costs no more than any
+other.
 """
 
 from __future__ import annotations

@@ -22,6 +22,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
     }
     session = build_session("riskframe-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

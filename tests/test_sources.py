@@ -45,8 +45,10 @@ def test_written_csv_is_readable_by_other_tools(table, tmp_path):
     assert [text for _, text in lines] == AWKWARD_TEXTS
 
 
-def test_csv_types_are_inferred_from_all_rows(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("whole,gappy,real,dirty\n1,2,3,4\n" + "5,NA,-inf,many\n")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_types_are_inferred_from_all_rows(spark, tmp_path, line_end):
+    content = "whole,gappy,real,dirty\n1,2,3,4\n5,NA,-inf,many\n"
+    (tmp_path / "a.csv").write_text(content, newline=line_end)
     rows = read_csv(spark, str(tmp_path))
     assert [data_type for _, data_type in rows.dtypes] == ["bigint", "double", "double", "string"]
     assert_same_rows(rows.collect(), [(1, 2.0, 3.0, "4"), (5, None, -math.inf, "many")])
