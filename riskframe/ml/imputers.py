@@ -45,6 +45,9 @@ class TableImputer(Stage):
         """The median for the numeric ones among ``columns``, and the most frequent for text."""
         kinds = dict.fromkeys(numeric_columns(rows), MEDIAN)
         kinds |= dict.fromkeys(text_columns(rows), MOST_FREQUENT)
+        unfit = [name for name in columns if name not in kinds]
+        if unfit:
+            raise ValueError(f"no numeric or text column is called {', '.join(unfit)}")
         return cls({name: kinds[name] for name in columns}, **settings)
 
     def _fit(self, dataset: DataFrame) -> TableImputerModel:

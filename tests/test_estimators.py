@@ -33,6 +33,8 @@ def test_table_imputer_uses_the_middle_pair_and_the_smallest_of_tied_texts(table
     assert max(imputer.fit(rows).transform(rows).collect()) == (4, 2.5, "a", "Unknown", None)
     with pytest.raises(ValueError, match="strategy"):
         TableImputer({"number": "guess"}).fit(rows)
+    with pytest.raises(ValueError, match="absent"):
+        TableImputer.by_type(rows, ["absent"])
 
 
 def test_group_imputer_fills_earlier_rows_too_and_never_across_null_groups(table):
