@@ -15,19 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.session import task_slots
-from riskframe.workspace import side_table
+from riskframe.workspace import fits_broadcast, side_table
 
 HOT_KEY_ROWS = 500_000
 
 _MAX_WAVES = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

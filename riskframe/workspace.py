@@ -84,12 +84,20 @@ def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table |
     return head if head.num_rows <= bound else None
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def side_table(rows: DataFrame) -> DataFrame:
     """Compute per-group figures once for joining back: broadcast if few, stored otherwise."""
     small = collect_if_small(rows)
     if small is None:
         return materialize(rows, "side-table")
-    return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
+    local = rows.sparkSession.createDataFrame(small, rows.schema)
+    # A hint logs a warning wherever the table is used outside a join, so it is a last resort.
+    return local if fits_broadcast(local) else F.broadcast(local)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
