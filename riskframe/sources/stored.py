@@ -75,11 +75,10 @@ class StoredOutput:
     def is_built_from(self, source: str) -> bool:
         """Whether the newest version was noted as made from ``source`` and is still complete."""
         version = self.current()
-        return (
-            version is not None
-            and version.notes.get("source") == source
-            and files.total_bytes(self.spark, version.newest_folder) == version.size
-        )
+        if version is None or version.notes.get("source") != source:
+            return False
+        sizes = [files.total_bytes(self.spark, folder) for folder in version.folders]
+        return None not in sizes and sizes[-1] == version.size
 
     @contextmanager
     def publish(

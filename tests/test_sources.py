@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -132,6 +133,14 @@ def test_failed_write_leaves_the_previous_rows(output, table):
     assert_same_rows(output.read().collect(), [(1, "kept"), (2, "later")])
 
 
+def test_an_output_that_lost_a_folder_is_out_of_date(output, table):
+    output.overwrite(table(PAIRS, [(1, "base")]), source="feed")
+    output.upsert(table(PAIRS, [(2, "change")]), ["id"])
+    assert output.is_built_from("feed") and not output.is_built_from("another feed")
+    shutil.rmtree(output.require().folders[0])
+    assert not output.is_built_from("feed")
+
+
 def test_manifest_has_one_name_per_line(spark, tmp_path):
     manifest = FeatureManifest(spark, str(tmp_path))
     manifest.overwrite(["stale"])
