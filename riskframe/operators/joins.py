@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.session import task_slots
-from riskframe.workspace import fits_broadcast, side_table
+from riskframe.workspace import fits_broadcast, materialize, side_table
 
 HOT_KEY_ROWS = 500_000
 
@@ -54,7 +54,7 @@ def match_join(
 def _salt_hot_keys(
     rows: DataFrame, partners: DataFrame, key: Sequence[str], spread_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    hot = side_table(_copies_needed(rows, key, HOT_KEY_ROWS).where(F.col("_copies") > 1))
+    hot = materialize(_copies_needed(rows, key, HOT_KEY_ROWS).where("_copies > 1"), "hot-keys")
     # Rows with a null key match nothing, so they may be dealt out without copies to meet them.
     copies = F.when(reduce(or_, map(F.isnull, key)), sys.maxsize).otherwise(F.col("_copies"))
     counted = rows.join(hot, list(key), "left").withColumn("_copies", copies)
