@@ -34,6 +34,7 @@ _START = _N_STATES
 # Speaker names are known by a hash, which bounds the model.
 _NAME_BUCKETS = 1 << 16
 _SMOOTHING = 1e-4
+_BACK_OFF = 0.01
 # Such as 'User:', '### Response:', '**Bot:**', '[system]', '<Anna>' and '<|assistant|>'.
 _MARKER = re.compile(
     r" {0,3}(<\||#{1,4} ?|\*\*|\[|<)?([^\W\d_][\w.-]{0,19}(?: [\w.-]{1,19})?)"
@@ -205,11 +206,13 @@ def _observations(turns: list[dict | None]) -> Iterator[tuple[str, int]]:
 
 
 def _log_transitions(moves: np.ndarray) -> np.ndarray:
-    """Smoothed, except that only a line of the same role can be continued."""
+    """Smoothed towards whoever usually speaks next. Only a line of the same role is continued."""
     role, kind = np.divmod(np.arange(_N_STATES + 1), len(_KINDS))
-    is_possible = (kind[:-1] != _CONTINUES) | (role[:-1] == role[:, None])
-    chances = moves / np.maximum(1, moves.sum(axis=1, keepdims=True)) + _SMOOTHING
-    return np.where(is_possible, np.log(chances), -np.inf)
+    opens, same_role = kind[:-1] != _CONTINUES, role[:-1] == role[:, None]
+    chances = moves / np.maximum(1, moves.sum(axis=1, keepdims=True))
+    speaks_next = (chances * opens) @ same_role[:-1]
+    smoothed = chances + _BACK_OFF * speaks_next * opens + _SMOOTHING
+    return np.where(opens | same_role, np.log(smoothed), -np.inf)
 
 
 def _turns(lines: list[_Line], states: np.ndarray) -> list[dict[str, str]]:
