@@ -83,11 +83,12 @@ class LanguageIdentifier(Stage):
 class LanguageModel(FittedStage):
     """Gives every row ``doc_id``, ``lang_pred``, ``score`` and ``proportions``, from its text alone.
 
-    ``proportions`` maps the selected languages to their shares of the letters, and ``lang_pred`` has
-    the largest, ties going to the smallest name. ``score`` is that share, lowered if a language that
-    was left out explains the text nearly as well. A text that is null or has no letter, and any
-    text if nothing was learned, gets 'und', score 0 and no proportions. Texts are read whole, and
-    repeated rows and null ids pass through. Nothing is shuffled.
+    ``proportions`` maps the selected languages to their shares of the letters, and ``lang_pred``
+    has the largest, ties going to the smallest name. ``score`` is that share, lowered if a language
+    that was left out explains the text nearly as well, and by the part of it that is in a script
+    that training never saw. A text that is null or has no letter, and any text if nothing was
+    learned, gets 'und', score 0 and no proportions. Texts are read whole, and repeated rows and
+    null ids pass through. Nothing is shuffled.
     """
 
     languages: list[str]
@@ -164,21 +165,25 @@ def _count_grams(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
         )
 
 
-def _word_likelihoods(spellings: pa.Array, log_chances: np.ndarray) -> np.ndarray:
-    """Languages by words, relative to each word's likeliest language."""
+def _word_likelihoods(
+    spellings: pa.Array, log_chances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Languages by words, relative to each word's likeliest; and its share of known byte pairs."""
     buckets, offsets = _grams(spellings, log_chances.shape[1].bit_length() - 1)
     logs = np.empty((len(log_chances), len(spellings)), np.float32)
     for number, table in enumerate(log_chances):
         table = np.append(table, np.float32(0))
         logs[number] = np.add.reduceat(sum(table.take(order) for order in buckets), offsets[:-1])
     # The n-grams of all lengths tell the same letters over again, so their evidence is averaged.
-    return np.maximum(np.exp((logs - logs.max(axis=0)) / _LONGEST_GRAM), _LIKELIHOOD_FLOOR)
+    relative = np.maximum(np.exp((logs - logs.max(axis=0)) / _LONGEST_GRAM), _LIKELIHOOD_FLOOR)
+    is_known = np.append(log_chances.max(axis=0) > log_chances.min(), True).astype(np.float32)
+    return relative, np.add.reduceat(is_known.take(buckets[1]), offsets[:-1]) / np.diff(offsets)
 
 
 def _infer(
     texts: pa.Array, log_chances: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's letter shares by language, and how sure it is that none was wrongly left out."""
+    """Each text's letter shares by language, and how sure it is that no language is missing."""
     shares, certainty = np.zeros((len(texts), len(log_chances))), np.zeros(len(texts))
     words = split_words(texts)
     spellings, n_letters = _spellings(words.distinct)
@@ -188,11 +193,13 @@ def _infer(
 
     codes, n_words = words.codes[has_letter], np.bincount(words.rows[has_letter])
     rows, n_words = np.flatnonzero(n_words), n_words[n_words > 0]
-    likelihoods = _word_likelihoods(spellings, log_chances).take(codes, axis=1)
+    likelihoods, familiarity = _word_likelihoods(spellings, log_chances)
+    likelihoods, lengths = likelihoods.take(codes, axis=1), n_letters[codes]
     proportions, certainty[rows] = select_languages(likelihoods, n_words, penalty)
     joint = np.repeat(proportions, n_words, axis=1) * likelihoods
-    letters = _per_text(joint * (n_letters[codes] / joint.sum(axis=0)), n_words)
+    letters = _per_text(joint * (lengths / joint.sum(axis=0)), n_words)
     shares[rows] = (letters / letters.sum(axis=0)).T
+    certainty[rows] *= _per_text(familiarity[codes] * lengths, n_words) / _per_text(lengths, n_words)
     return shares, certainty
 
 
