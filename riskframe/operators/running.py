@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.workspace import materialize, side_table
+from riskframe.workspace import fits_broadcast, materialize, side_table
 
 SEGMENT = "_segment"
 
@@ -36,8 +36,18 @@ def running_totals(
 ) -> DataFrame:
     """Add each amount's sum up to and including the row, and its group's sum as ``<name>_total``.
 
-    ``order`` must tell all rows of a group apart, and ``keys`` must not be null.
+    ``order`` must tell all rows of a group apart, and ``keys`` must not be null. Rows that are
+    few enough to broadcast are one segment.
     """
+    if fits_broadcast(rows):
+        group = Window.partitionBy(*keys, SEGMENT)
+        so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return (rows.coalesce(1).withColumn(SEGMENT, F.spark_partition_id())).select(
+            *rows.columns,
+            *[F.sum(amount).over(so_far).alias(name) for name, amount in amounts.items()],
+            *[F.sum(amount).over(group).alias(f"{name}_total") for name, amount in amounts.items()],
+        )
+
     segment = [*keys, SEGMENT]
     so_far = Window.partitionBy(*segment).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     within = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}

@@ -46,14 +46,18 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input too small to give every core a file split, ahead of costly row work.
 
     Large inputs, which have splits enough, are not shuffled.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     shares = min(cores, size // _SMALLEST_SHARE_BYTES)
     is_small = size < cores * _SMALL_INPUT_BYTES_PER_CORE
     return rows.repartition(shares) if is_small and len(rows.inputFiles()) < shares else rows

@@ -13,13 +13,14 @@ from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.session import input_bytes
 from riskframe.sources import files
 
 SMALL_TABLE_ROWS = 100_000
+SMALL_INPUT_BYTES = 32 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -84,20 +85,27 @@ def collect_if_small(rows: DataFrame, max_rows: int | None = None) -> pa.Table |
     return head if head.num_rows <= bound else None
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def side_table(rows: DataFrame) -> DataFrame:
-    """Compute per-group figures once for joining back: broadcast if few, stored otherwise."""
-    small = collect_if_small(rows)
+    """Compute per-group figures once for joining back, so that Spark knows their true size.
+
+    They are stored, unless they are few and come from a small input. Whether they are then
+    broadcast is left to the session's limit.
+    """
+    small = collect_if_small(rows) if input_bytes(rows) <= SMALL_INPUT_BYTES else None
     if small is None:
         return materialize(rows, "side-table")
-    local = rows.sparkSession.createDataFrame(small, rows.schema)
-    # A hint logs a warning wherever the table is used outside a join, so it is a last resort.
-    return local if fits_broadcast(local) else F.broadcast(local)
+    return rows.sparkSession.createDataFrame(small, rows.schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from riskframe.session import side_by_side, spread
 
 
 def is_broadcast(spark, side):
-    plan = spark.range(100).join(side, "id")._jdf.queryExecution().executedPlan().toString()
+    plan = spark.range(10**9).join(side, "id")._jdf.queryExecution().executedPlan().toString()
     return "BroadcastHashJoin" in plan
 
 
@@ -39,12 +39,20 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert outside.exists() and not any(folder.exists() for folder in inside)
 
 
+@pytest.mark.parametrize("size", [10, 3_000_000])
+def test_a_side_table_is_broadcast_only_within_the_limit(spark, size):
+    side = workspace.side_table(spark.range(size).selectExpr("xxhash64(id) AS id"))
+    assert side.count() == size and is_broadcast(spark, side) == (size == 10)
+
+
 @pytest.mark.usefixtures("as_if_huge")
-def test_a_side_table_is_broadcast_only_within_the_limit(spark):
-    limit = workspace.SMALL_TABLE_ROWS
-    small, large = (workspace.side_table(spark.range(size)) for size in (limit, limit + 1))
-    assert (small.count(), large.count()) == (limit, limit + 1)
-    assert is_broadcast(spark, small) and not is_broadcast(spark, large)
+def test_a_session_that_never_broadcasts_is_obeyed(spark):
+    assert not is_broadcast(spark, workspace.side_table(spark.range(3)))
+
+
+def test_figures_of_a_large_input_are_stored_without_a_trial_run(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "collect_if_small", None)
+    assert workspace.side_table(spark.range(10**7).groupBy().count()).collect() == [(10**7,)]
 
 
 def test_only_inputs_of_middling_size_are_spread(spark):
