@@ -22,7 +22,7 @@ def logistic_coefficients(
     There are no rows unless ``outcome`` is both true and false somewhere.
     """
     examples = rows.select(*columns, outcome.cast("double").alias("label"))
-    sizes = class_sizes(examples, "label")
+    sizes = dict(class_sizes(examples, "label").collect())
     if len(sizes) < 2:
         return local_table(rows.sparkSession, [], _SCHEMA)
     # Spark averages the loss over the rows, so the penalty is divided by their number too.

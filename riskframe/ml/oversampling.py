@@ -6,10 +6,7 @@ The method is SMOTE (Chawla et al., 2002). Rows have a unique ``key``, a non-nul
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,31 +15,25 @@ from riskframe.functions.draws import random_below, random_fraction
 from riskframe.ml.encoders import FEATURES
 from riskframe.neighbours import EXACT_REACH, NeighbourIndex
 from riskframe.operators.joins import lookup_join
-from riskframe.operators.sampling import class_number, class_sizes, per_class, stratified_sample
-from riskframe.session import side_by_side
-from riskframe.workspace import materialize
+from riskframe.operators.sampling import class_sizes, stratified_sample
+from riskframe.session import side_by_side, task_slots
+from riskframe.workspace import materialize, side_table
 
-log = logging.getLogger(__name__)
+_NEW_ROWS_PER_RUN = 8_192
 
 
 class ClassNeighbours:
-    """Finds the ``k`` nearest other rows of a row's own class, by Euclidean distance.
+    """Finds the ``k`` nearest other rows of a row's own class, by Euclidean distance."""
 
-    Only the classes in ``sizes`` are indexed.
-    """
-
-    def __init__(
-        self, rows: DataFrame, label: str, key: str, sizes: Mapping[Any, int], width: int, k: int
-    ):
+    def __init__(self, rows: DataFrame, label: str, key: str, n_rows: int, width: int, k: int):
         self._key, self._k = key, k
         self._point = [
             F.col(key).alias("key"),
-            class_number(label, sizes).alias("group"),
+            F.col(label).alias("group"),
             F.col(FEATURES).alias("point"),
         ]
-        donors, n_groups = rows.select(self._point).where(F.isnotnull("group")), max(1, len(sizes))
         # One more is sought, because a row usually finds itself.
-        self._index = NeighbourIndex.build(donors, sum(sizes.values()), width, k + 1, n_groups)
+        self._index = NeighbourIndex.build(rows.select(self._point), n_rows, width, k + 1)
 
     def of(self, rows: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
         """The key of each of ``rows`` with ``neighbour_no``, ``neighbour_id`` and ``distance``."""
@@ -60,14 +51,14 @@ class ClassNeighbours:
 
 @dataclass(frozen=True)
 class Oversampled:
-    """The ``balanced`` rows, and the classes that were ``too_small`` to grow.
+    """The ``balanced`` rows, and the sizes of the classes that were ``too_small`` to grow.
 
     All rows have a label, features and ``is_synthetic``. Real ones have their key, and synthetic
     ones have ``synthetic_no``, ``base_id``, ``neighbour_id`` and ``gap`` instead.
     """
 
     balanced: DataFrame
-    too_small: list[Any]
+    too_small: DataFrame
 
 
 @dataclass(frozen=True)
@@ -87,31 +78,33 @@ class Smote:
     def oversample(self, rows: DataFrame, width: int) -> Oversampled:
         """Balance ``rows``, whose feature arrays have ``width`` slots."""
         rows = rows.select(self.key, self.label, FEATURES)
-        sizes = class_sizes(rows, self.label)
-        largest = max(sizes.values(), default=0)
-        too_small = [name for name, size in sizes.items() if size < min(largest, self.k + 1)]
-        if too_small:
-            log.warning("classes with too few rows to grow: %s", too_small)
+        sizes, size = side_table(class_sizes(rows, self.label)), F.col("class_size")
+        largest = sizes.agg(F.max(size)).first()[0] or 0
+        growing = sizes.where((size > self.k) & (size < largest))
+        members = lookup_join(rows, growing.select(self.label), [self.label], self.key)
+
+        def index_members() -> ClassNeighbours:
+            n_members = growing.agg(F.sum(size)).first()[0] or 0
+            return ClassNeighbours(members, self.label, self.key, n_members, width, self.k)
 
-        growing = {name: size for name, size in sizes.items() if self.k < size < largest}
         neighbours, draws = side_by_side(
             rows.sparkSession,
-            lambda: ClassNeighbours(rows, self.label, self.key, growing, width, self.k),
-            lambda: materialize(self._draw(rows, growing, largest), "oversampling-draws"),
+            index_members,
+            lambda: materialize(self._draw(members, growing, largest), "oversampling-draws"),
         )
         real = rows.withColumn("is_synthetic", F.lit(False))
         new = self._interpolate(draws, neighbours, rows).withColumn("is_synthetic", F.lit(True))
+        too_small = sizes.where(size < min(largest, self.k + 1))
         return Oversampled(real.unionByName(new, allowMissingColumns=True), too_small)
 
-    def _draw(self, rows: DataFrame, growing: Mapping[Any, int], largest: int) -> DataFrame:
+    def _draw(self, members: DataFrame, growing: DataFrame, largest: int) -> DataFrame:
         """One row per synthetic row, with its base row, ``neighbour_no`` and ``gap``."""
-        label_type = rows.schema[self.label].dataType.simpleString()
-        size = per_class(self.label, growing, "bigint")
-        numbers = rows.sparkSession.range(1, largest - min(growing.values(), default=largest) + 1)
-        wanted = numbers.select(
-            F.explode(F.lit(list(growing)).cast(f"array<{label_type}>")).alias(self.label),
-            F.col("id").alias("synthetic_no"),
-        ).where(F.col("synthetic_no") <= largest - size)
+        size, step = F.col("class_size"), F.lit(_NEW_ROWS_PER_RUN)
+        runs = growing.withColumn("_first", F.explode(F.sequence(F.lit(1), largest - size, step)))
+        numbers = F.sequence("_first", F.least(F.col("_first") + step - 1, largest - size))
+        wanted = runs.repartition(task_slots(members.sparkSession)).select(
+            self.label, size, F.explode(numbers).alias("synthetic_no")
+        )
 
         new_row = (self.label, "synthetic_no")
         draws = wanted.withColumns(
@@ -120,8 +113,7 @@ class Smote:
                 "neighbour_no": random_below(self.k, self.seed, "neighbour", *new_row) + 1,
                 "gap": random_fraction(self.seed, "gap", *new_row),
             }
-        )
-        members = rows.where(F.col(self.label).isin(list(growing)))
+        ).drop("class_size")
         numbered = stratified_sample(members, self.label, self.key, 1, self.seed)
         return lookup_join(draws, numbered, [self.label, "draw_no"], "synthetic_no")
 

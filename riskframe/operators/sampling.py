@@ -3,78 +3,61 @@
 Each class is put in the order of a seeded hash of a unique ``key``, so a draw depends neither on
 stored order nor on partitioning. No class is ever sorted in one task: the leading bits of the hash
 cut it into even buckets, and a row's rank is its bucket's offset plus its rank in the bucket.
-Splits and folds only need the rows at a few ranks, so they do not shuffle the table at all.
+Splits and folds only need the rows at a few ranks, which become each class's borders.
 
-Rows without a label are left out.
+Sizes, quotas, borders and weights are tables that are joined to the rows, so there may be any
+number of classes. Rows without a label are left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
-from itertools import accumulate
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from riskframe.functions.draws import random_bits
-from riskframe.operators.running import total_before
+from riskframe.operators.joins import lookup_join
+from riskframe.operators.running import running_totals, total_before
 from riskframe.session import task_slots
-from riskframe.workspace import collect_if_small, side_table
+from riskframe.workspace import side_table
 
 TRAIN = "train"
 TEST = "test"
-MAX_CLASSES = 1_000
 
 _BUCKETS_PER_TASK = 4
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[Any, int]:
-    """The number of rows of every class, in sorted order of the classes."""
-    return _collect_sizes(rows.where(F.isnotnull(label)).groupBy(label).count())
+def class_sizes(rows: DataFrame, label: str) -> DataFrame:
+    """Every class with its ``class_size``."""
+    return rows.where(F.isnotnull(label)).groupBy(label).agg(F.count("*").alias("class_size"))
 
 
-def _collect_sizes(counts: DataFrame) -> dict[Any, int]:
-    table = collect_if_small(counts, MAX_CLASSES)
-    if table is None:
-        raise ValueError(f"{counts.columns[0]} has over {MAX_CLASSES} values: not a class label")
-    return dict(sorted(zip(*table.to_pydict().values(), strict=True)))
-
-
-def per_class(label: str, values: Mapping[Any, Any], data_type: DataType | str) -> Column:
-    """Each row's entry of ``values``, or null if its class has none."""
-    if not values:
-        return F.lit(None).cast(data_type)
-    position = F.array_position(F.lit(list(values)), F.col(label)) - 1
-    return F.get(F.lit(list(values.values())), position.cast("int")).cast(data_type)
-
+def with_balanced_weights(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Add a ``weight`` so that every class counts equally."""
+    sizes = side_table(class_sizes(rows, label))
+    n_classes, total = sizes.agg(F.count("*"), F.sum("class_size")).first()
+    weights = sizes.select(label, (total / (n_classes * F.col("class_size"))).alias("weight"))
+    return lookup_join(rows, weights, [label], key).select(*rows.columns, "weight")
 
-def class_number(label: str, classes: Iterable[Any]) -> Column:
-    """The position of each row's class among ``classes``, counted from 0."""
-    return per_class(label, {name: number for number, name in enumerate(classes)}, "int")
 
+def _total(sizes: DataFrame) -> int:
+    return sizes.agg(F.sum("class_size")).first()[0] or 0
 
-def balanced_weights(sizes: Mapping[Any, int]) -> dict[Any, float]:
-    """The weight per class that gives all classes the same total."""
-    total = sum(sizes.values())
-    return {label: total / (len(sizes) * size) for label, size in sizes.items()}
 
-
-def with_balanced_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add a ``weight`` so that every class counts equally."""
-    weight = per_class(label, balanced_weights(class_sizes(rows, label)), "double")
-    return rows.where(F.isnotnull(label)).withColumn("weight", weight)
+def _share_of(count: int, total: int) -> tuple[Column, Column]:
+    """Quotient and remainder of ``count * class_size / total``, whose product may pass 64 bits."""
+    product, divisor = F.col("class_size").cast("decimal(19)") * count, F.lit(max(1, total))
+    return F.call_function("div", product, divisor), product % divisor
 
 
 class _RandomOrder:
     """The rows of every class in one seeded random order."""
 
     def __init__(self, rows: DataFrame, label: str, key: str, seed: int, purpose: str):
-        self._columns, self._label = rows.columns, label
+        self._columns, self._label, self._key = rows.columns, label, key
         bits = random_bits(seed, purpose, key)
         bucket_bits = (task_slots(rows.sparkSession) * _BUCKETS_PER_TASK).bit_length()
         self._rows = rows.where(F.isnotnull(label)).withColumns(
@@ -90,9 +73,8 @@ class _RandomOrder:
         }
         self._buckets = side_table(counts.withColumns(offsets))
 
-    def sizes(self) -> dict[Any, int]:
-        first_buckets = self._buckets.where(F.col("_before") == 0)
-        return _collect_sizes(first_buckets.select(self._label, "class_size"))
+    def sizes(self) -> DataFrame:
+        return self._buckets.where(F.col("_before") == 0).select(self._label, "class_size")
 
     def ranked(self, up_to: Column) -> DataFrame:
         """The rows with their ``draw_no`` and ``class_size``, for ranks ``up_to`` a limit."""
@@ -100,35 +82,21 @@ class _RandomOrder:
         kept = ranked.where(F.col("draw_no") <= up_to)
         return kept.select(*self._columns, "draw_no", "class_size")
 
-    def cut(self, ends: Mapping[Any, Sequence[int]], n_parts: int, column: str) -> DataFrame:
-        """Cut every class after the ranks in its ``ends``, and number the parts from 0."""
-        starts = [{name: ranks[n] + 1 for name, ranks in ends.items()} for n in range(n_parts - 1)]
-        places, part = self._places_at(starts), F.lit(0)
-        for start in starts:
-            borders = {name: places[name, no] for name, no in start.items() if (name, no) in places}
-            part += self._has_reached(borders).cast("int")
-        return self._rows.select(*self._columns, part.alias(column))
-
-    def _has_reached(self, borders: Mapping[Any, Row]) -> Column:
-        """Whether a row stands at or after its class's border, if that class has one."""
-        bits, key = (
-            per_class(self._label, {c: at[f.name] for c, at in borders.items()}, f.dataType)
-            for f in self._rows.schema["_place"].dataType
-        )
-        return bits.isNotNull() & (F.col("_place") >= F.struct(bits, key))
-
-    def _places_at(self, ranks: Sequence[Mapping[Any, int]]) -> dict[tuple[Any, int], Row]:
-        """Where the rows of some ranks per class stand, found by sorting only their buckets."""
-        wanted = F.array(*[per_class(self._label, rank, "bigint") for rank in ranks])
-        before, size = F.col("_before"), F.col("_size")
-        buckets = self._buckets.where(F.exists(wanted, lambda no: (no - before).between(1, size)))
-        found = self._ranked_in(buckets).where(F.array_contains(wanted, F.col("draw_no")))
-        rows = found.select(self._label, "draw_no", "_place").collect()
-        return {(name, rank): place for name, rank, place in rows}
-
-    def _ranked_in(self, buckets: DataFrame) -> DataFrame:
+    def cut(self, ends: DataFrame, column: str) -> DataFrame:
+        """Cut each class after every rank that ``ends`` lists for it; number the parts from 0."""
+        label, start = self._label, F.col("end") + 1
+        buckets = self._buckets.join(ends.select(label, "end"), label)
+        buckets = buckets.where((start - F.col("_before")).between(1, F.col("_size")))
+        firsts = self._ranked_in(buckets, "end").where(F.col("draw_no") == start)
+        borders = side_table(firsts.groupBy(label).agg(F.collect_list("_place").alias("_borders")))
+        passed = F.array_size(F.filter("_borders", lambda border: border <= F.col("_place")))
+        bordered = lookup_join(self._rows, borders, [label], self._key, "left")
+        return bordered.select(*self._columns, F.zeroifnull(passed).alias(column))
+
+    def _ranked_in(self, buckets: DataFrame, *copy: str) -> DataFrame:
+        """Rank the rows of some buckets. ``copy`` tells apart a bucket that is listed again."""
         bucket = [self._label, "_bucket"]
-        within = F.row_number().over(Window.partitionBy(*bucket).orderBy("_place"))
+        within = F.row_number().over(Window.partitionBy(*bucket, *copy).orderBy("_place"))
         return self._rows.join(buckets, bucket).withColumn("draw_no", F.col("_before") + within)
 
 
@@ -146,15 +114,24 @@ def stratified_sample(
     return _RandomOrder(rows, label, key, seed, "sample").ranked(up_to=quota)
 
 
-def holdout_quotas(sizes: Mapping[Any, int], test_fraction: float) -> dict[Any, int]:
-    """Share the test rows, rounded up, among the classes by largest remainder."""
-    total = sum(sizes.values())
+def stratified_draw(rows: DataFrame, label: str, key: str, count: int, seed: int) -> DataFrame:
+    """Draw each class's share of ``count`` rows, rounded up, or all rows if there are no more."""
+    if count < 1:
+        raise ValueError(f"at least one row must be drawn, got {count}")
+    order = _RandomOrder(rows, label, key, seed, "draw")
+    whole, rest = _share_of(count, _total(order.sizes()))
+    return order.ranked(up_to=whole + (rest > 0).cast("int")).select(rows.columns)
+
+
+def holdout_quotas(sizes: DataFrame, label: str, test_fraction: float) -> DataFrame:
+    """Add each class's ``quota`` of the test rows, which are rounded up, by largest remainder."""
+    total = _total(sizes)
     n_test = math.ceil(total * Fraction(str(test_fraction)))
-    quotas = {label: n_test * size // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(n_test * sizes[label] % total), label))
-    for label in by_remainder[: n_test - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+    whole, rest = _share_of(n_test, total)
+    claims = sizes.withColumns({"_whole": whole, "_claim": F.struct((-rest).alias("rest"), label)})
+    ranked = running_totals(claims, [], "_claim", {"_rank": F.lit(1), "_given": F.col("_whole")})
+    has_spare = F.col("_rank") <= n_test - F.col("_given_total")
+    return ranked.select(*sizes.columns, (F.col("_whole") + has_spare.cast("int")).alias("quota"))
 
 
 def stratified_split(
@@ -164,19 +141,19 @@ def stratified_split(
     if not 0 < test_fraction < 1:
         raise ValueError(f"the test fraction must lie between 0 and 1, got {test_fraction}")
     order = _RandomOrder(rows, label, key, seed, "split")
-    ends = {name: [quota] for name, quota in holdout_quotas(order.sizes(), test_fraction).items()}
-    parts = order.cut(ends, n_parts=2, column="split")
+    ends = holdout_quotas(order.sizes(), label, test_fraction).withColumnRenamed("quota", "end")
+    parts = order.cut(ends, column="split")
     return parts.withColumn("split", F.when(F.col("split") == 0, TEST).otherwise(TRAIN))
 
 
-def fold_sizes(sizes: Mapping[Any, int], n_folds: int) -> dict[Any, list[int]]:
-    """Each class's rows per fold, as if one class after the other were dealt out in turn."""
-    dealt, result = 0, {}
-    for label, size in sizes.items():
-        even, extra = divmod(size, n_folds)
-        result[label] = [even + ((fold - dealt) % n_folds < extra) for fold in range(n_folds)]
-        dealt += size
-    return result
+def fold_sizes(sizes: DataFrame, label: str, n_folds: int) -> DataFrame:
+    """Each class's ``fold_size`` in every ``fold``, as if one class after the other were dealt."""
+    size = F.col("class_size")
+    dealt = running_totals(sizes, [], label, {"_dealt": size})
+    folds = dealt.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
+    even, extra = _share_of(1, n_folds)
+    has_extra = F.pmod(F.col("fold") - (F.col("_dealt") - size), F.lit(n_folds)) < extra
+    return folds.select(label, "fold", (even + has_extra.cast("int")).alias("fold_size"))
 
 
 def stratified_folds(
@@ -186,6 +163,5 @@ def stratified_folds(
     if n_folds < 2:
         raise ValueError(f"at least two folds are needed, got {n_folds}")
     order = _RandomOrder(rows, label, key, seed, "folds")
-    sizes = fold_sizes(order.sizes(), n_folds)
-    ends = {name: list(accumulate(parts)) for name, parts in sizes.items()}
-    return order.cut(ends, n_folds, column="fold")
+    end = F.sum("fold_size").over(Window.partitionBy(label).orderBy("fold"))
+    return order.cut(fold_sizes(order.sizes(), label, n_folds).withColumn("end", end), "fold")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import sampling
 from riskframe.queries import sampling as queries
+from riskframe.workspace import local_table
+
+SIZES = "label string, class_size bigint"
 
 any_sizes = st.dictionaries(st.text(max_size=2), st.integers(1, 10**13), min_size=1, max_size=6)
 
@@ -56,19 +59,22 @@ def test_folds_are_even_even_for_tiny_classes(classes):
     assert all(abs(counts[name, fold] - sizes[name] / 5) < 1 for name in sizes for fold in range(5))
 
 
-@settings(database=None)
-@given(any_sizes)
-def test_quotas_are_proportional_at_any_size(sizes):
-    total, quotas = sum(sizes.values()), sampling.holdout_quotas(sizes, 0.2)
+@settings(database=None, deadline=None, max_examples=30)
+@given(sizes=any_sizes)
+def test_quotas_are_proportional_at_any_size(spark, sizes):
+    shared = sampling.holdout_quotas(local_table(spark, sizes.items(), SIZES), "label", 0.2)
+    total, quotas = sum(sizes.values()), dict(shared.select("label", "quota").collect())
     n_test = sum(quotas.values())
     assert n_test == -(-total // 5)
     assert all(abs(quotas[name] * total - n_test * sizes[name]) < total for name in sizes)
 
 
-@settings(database=None)
-@given(any_sizes, st.integers(2, 10))
-def test_fold_sizes_differ_by_at_most_one(sizes, n_folds):
-    per_class = sampling.fold_sizes(sizes, n_folds)
+@settings(database=None, deadline=None, max_examples=30)
+@given(sizes=any_sizes, n_folds=st.integers(2, 10))
+def test_fold_sizes_differ_by_at_most_one(spark, sizes, n_folds):
+    listed = local_table(spark, sizes.items(), SIZES)
+    dealt = sampling.fold_sizes(listed, "label", n_folds).collect()
+    per_class = {name: [row[2] for row in sorted(dealt) if row.label == name] for name in sizes}
     assert {name: sum(folds) for name, folds in per_class.items()} == sizes
     totals = [sum(fold) for fold in zip(*per_class.values(), strict=True)]
     assert all(max(folds) - min(folds) <= 1 for folds in [totals, *per_class.values()])
@@ -90,16 +96,33 @@ def test_split_favours_no_part_of_the_id_range_and_needs_no_shuffle(spark):
     split = sampling.stratified_split(rows, "label", "id", 42)
     per_tenth = split.where("split = 'test'").groupBy(F.floor(F.col("id") / 4000)).count()
     assert all(700 < count < 900 for _, count in per_tenth.collect())
-    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
+@pytest.mark.parametrize("limits", [None, "as_if_huge"])
+def test_fifteen_hundred_classes_are_split_folded_and_weighted(classes, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    sizes = {f"class {n}": 5 * (1 + n % 3) for n in range(1500)}
+    rows = classes(**sizes)
+    split = sampling.stratified_split(rows, "label", "id", 42).where("split = 'test'").collect()
+    assert Counter(row.label for row in split) == {name: size // 5 for name, size in sizes.items()}
+    folds = Counter(row[1:] for row in sampling.stratified_folds(rows, "label", "id", 42).collect())
+    assert folds == {(name, fold): size // 5 for name, size in sizes.items() for fold in range(5)}
+    weighted = sampling.with_balanced_weights(rows, "label", "id").collect()
+    assert len(weighted) == 15_000 and all(row.weight == 10 / sizes[row.label] for row in weighted)
 
 
-def test_an_identifier_is_refused_as_a_label(spark):
-    with pytest.raises(ValueError, match="not a class label"):
-        sampling.class_sizes(spark.range(5000), "id")
+def test_a_draw_keeps_proportions_and_every_class(classes):
+    rows = classes(a=600, b=399, c=1)
+    for count, expected in [(100, Counter(a=60, b=40, c=1)), (5000, Counter(a=600, b=399, c=1))]:
+        drawn = sampling.stratified_draw(rows, "label", "id", count, 42).collect()
+        assert Counter(row.label for row in drawn) == expected
 
 
 def test_weights_give_each_class_the_same_total(classes):
-    weighted = sampling.with_balanced_weights(classes(a=6, b=2), "label").collect()
+    weighted = sampling.with_balanced_weights(classes(a=6, b=2), "label", "id").collect()
     assert Counter((row.label, row.weight) for row in weighted) == {("a", 2 / 3): 6, ("b", 2.0): 2}
 
 
