@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +16,12 @@ from riskframe.operators.categories import category_counts
 from riskframe.operators.columns import finite_numbers
 from riskframe.operators.joins import lookup_join
 from riskframe.operators.running import running_totals
-from riskframe.workspace import collect_if_small, local_table
+from riskframe.workspace import collect_if_small, local_table, materialize
 
 FEATURES = "features"
-MAX_INDICATORS = 10_000
+
+_CODES = "column_name string, category string, code int"
+_ENTRY = "struct<slot_no: int, slot_name: string, slot_value: double>"
 
 
 @dataclass(eq=False)
@@ -65,9 +68,9 @@ class StandardiserModel(FittedStage):
         return F.coalesce(centred / self.deviations[name], F.lit(self.missing))
 
 
-def _sorted_categories(distinct: DataFrame, max_rows: int | None) -> dict[str, list[str]] | None:
+def _sorted_categories(distinct: DataFrame) -> dict[str, list[str]] | None:
     """Each column's categories in code point order, or ``None`` if there are too many."""
-    table = collect_if_small(distinct, max_rows)
+    table = collect_if_small(distinct)
     if table is None:
         return None
     pairs = sorted(zip(*table.to_pydict().values(), strict=True))
@@ -86,44 +89,57 @@ class OrdinalEncoder(Stage):
 
     def _fit(self, dataset: DataFrame) -> OrdinalEncoderModel:
         distinct = category_counts(dataset, self.columns).drop("n_rows")
-        few = _sorted_categories(distinct, max_rows=None)
+        few = _sorted_categories(distinct)
         if few is None:
             ranked = running_totals(distinct, ["column_name"], "category", {"code": F.lit(1)})
-            codes = ranked.select(*distinct.columns, (F.col("code") - 1).cast("int").alias("code"))
+            code = (F.col("code") - 1).cast("int").alias("code")
+            codes = materialize(ranked.select(*distinct.columns, code), "codes")
+            counts = dict(codes.groupBy("column_name").count().collect())
         else:
             codes = local_table(
                 dataset.sparkSession,
                 [(name, value, code) for name in few for code, value in enumerate(few[name])],
-                "column_name string, category string, code int",
+                _CODES,
             )
-        return OrdinalEncoderModel(list(self.columns), self.key, codes)
+            counts = {name: len(few[name]) for name in few}
+        return OrdinalEncoderModel({n: counts.get(n, 0) for n in self.columns}, self.key, codes)
 
 
 @dataclass(eq=False)
 class OrdinalEncoderModel(FittedStage):
     """Replaces categories with their codes. An unseen one gives -1, and null stays null."""
 
-    columns: list[str]
+    n_categories: dict[str, int]
     key: str
     codes: DataFrame
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = dataset
-        for name in self.columns:
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a ``_code_<name>`` for each column, which is null unless it was seen."""
+        for name in self.n_categories:
             codes = self.codes.where(F.col("column_name") == name)
-            codes = codes.select(F.col("category").alias(name), F.col("code").alias("_code"))
-            code = F.when(F.col(name).isNotNull(), F.coalesce("_code", F.lit(-1)))
-            joined = lookup_join(rows, codes, [name], self.key, "left")
-            rows = joined.withColumn(name, code).select(dataset.columns)
+            codes = codes.select(F.col("category").alias(name), F.col("code").alias(_code(name)))
+            rows = lookup_join(rows, codes, [name], self.key, "left")
         return rows
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        codes = {
+            name: F.when(F.isnotnull(name), F.coalesce(_code(name), F.lit(-1)))
+            for name in self.n_categories
+        }
+        return self.with_codes(dataset).withColumns(codes).select(dataset.columns)
+
+
+def _code(column: str) -> str:
+    return f"_code_{column}"
+
 
 @dataclass(eq=False)
 class DesignMatrix(Stage):
-    """Assembles numbers and one-hot indicators into ``features``, an array with named slots.
+    """Assembles numbers and one-hot indicators into ``features``, a vector with named slots.
 
-    Every training category gets an indicator, in code point order and with none dropped.
-    ``pyspark.ml.functions.array_to_vector`` makes the array an input for Spark's own learners.
+    Every training category gets an indicator, in code point order and with none dropped. The
+    vector is sparse wherever that is smaller, so a row costs the same however many there are.
+    ``key`` is as in ``OrdinalEncoder``.
     """
 
     numerical: Sequence[str] = ()
@@ -131,61 +147,70 @@ class DesignMatrix(Stage):
     numbers_first: bool = True
     number_prefix: str = "numerical__"
     category_prefix: str = "categorical__"
+    key: str = "id"
 
     def _fit(self, dataset: DataFrame) -> DesignMatrixModel:
-        categories = self._categories(dataset)
-        numbers = [self.number_prefix + name for name in self.numerical]
-        indicators = [
-            f"{self.category_prefix}{name}_{category}"
-            for name in categories
-            for category in categories[name]
-        ]
-        slot_names = numbers + indicators if self.numbers_first else indicators + numbers
-        return DesignMatrixModel(list(self.numerical), categories, self.numbers_first, slot_names)
-
-    def _categories(self, rows: DataFrame) -> dict[str, list[str]]:
-        if not self.categorical:
-            return {}
-        distinct = category_counts(rows, self.categorical).drop("n_rows")
-        found = _sorted_categories(distinct, MAX_INDICATORS)
-        if found is None:
-            raise ValueError(
-                f"{', '.join(self.categorical)} would need over {MAX_INDICATORS} indicators; "
-                "code such columns with OrdinalEncoder"
-            )
-        return {name: found.get(name, []) for name in self.categorical}
+        if self.categorical:
+            coder = OrdinalEncoder(self.categorical, self.key).fit(dataset)
+        else:
+            coder = OrdinalEncoderModel({}, self.key, local_table(dataset.sparkSession, [], _CODES))
+        prefixes = self.number_prefix, self.category_prefix
+        return DesignMatrixModel(list(self.numerical), coder, self.numbers_first, *prefixes)
 
 
 @dataclass(eq=False)
 class DesignMatrixModel(FittedStage):
-    """Adds ``features``, whose slots are described by ``slot_names``."""
+    """Adds ``features``. A null or unseen category sets none of its column's indicators."""
 
     numerical: list[str]
-    categories: dict[str, list[str]]
+    coder: OrdinalEncoderModel
     numbers_first: bool
-    slot_names: list[str]
-
-    def indicators(self, column: str) -> Column:
-        """The array of one column's indicators. A null or unseen category gives all zeros."""
-        count, zero = len(self.categories[column]), F.lit(0.0)
-        known = F.lit(self.categories[column]).cast("array<string>")
-        place = F.coalesce(F.array_position(known, F.col(column)).cast("int"), F.lit(0))
-        # A window slides over a single 1 among zeros, so the code does not grow with the count.
-        strip = F.array_insert(F.array_repeat(zero, 2 * count), count + 1, 1.0)
-        return F.slice(strip, count + 2 - place, count)
+    number_prefix: str
+    category_prefix: str
+
+    @property
+    def width(self) -> int:
+        return len(self.numerical) + sum(self.coder.n_categories.values())
+
+    @property
+    def slot_names(self) -> list[str]:
+        """The name of every slot, in order."""
+        columns = list(self.coder.n_categories)
+        codes = sorted(self.coder.codes.collect(), key=lambda row: (columns.index(row[0]), row[2]))
+        numbers = [self.number_prefix + name for name in self.numerical]
+        indicators = [f"{self.category_prefix}{name}_{category}" for name, category, _ in codes]
+        return self._in_order(numbers, indicators)
 
     def entries(self, rows: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
-        """Assembled ``rows`` in long form: every number, and the indicators that are set."""
-        # With a plain explode, Spark would assemble every array again to test that it has slots.
-        cells = rows.select(key, *keep, F.posexplode_outer(FEATURES).alias("slot_no", "slot_value"))
-        first = 0 if self.numbers_first else len(self.slot_names) - len(self.numerical)
-        is_number = F.col("slot_no").between(first, first + len(self.numerical) - 1)
-        name = F.get(F.lit(self.slot_names), F.col("slot_no")).alias("slot_name")
-        listed = cells.where(is_number | (F.col("slot_value") != 0))
-        return listed.select(key, "slot_no", name, "slot_value", *keep)
+        """The vectors of ``rows`` in long form: every number, and the indicators that are set."""
+        numbers = [(1, F.lit(0), F.lit(self.number_prefix + n), F.col(n)) for n in self.numerical]
+        indicators = [
+            (count, F.col(_code(n)), F.concat(F.lit(f"{self.category_prefix}{n}_"), n), F.lit(1))
+            for n, count in self.coder.n_categories.items()
+        ]
+        widths, places, names, values = zip(*self._in_order(numbers, indicators), strict=True)
+        firsts = [0, *accumulate(widths[:-1])]
+        cells = [
+            F.struct(first + place, name, value).cast(_ENTRY)
+            for first, place, name, value in zip(firsts, places, names, values, strict=True)
+        ]
+        listed = self.coder.with_codes(rows).select(key, F.inline(F.array(*cells)), *keep)
+        return listed.where(F.isnotnull("slot_no"))
+
+    def _in_order(self, numbers: list, indicators: list) -> list:
+        return numbers + indicators if self.numbers_first else indicators + numbers
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = [F.array(*self.numerical).cast("array<double>")]
-        indicators = [self.indicators(name) for name in self.categories]
-        parts = numbers + indicators if self.numbers_first else indicators + numbers
-        return dataset.withColumn(FEATURES, F.concat(*parts))
+        counts = {_code(name): n for name, n in self.coder.n_categories.items() if n}
+        rows, indicators = self.coder.with_codes(dataset), [f"{code}_set" for code in counts]
+        for code, count in counts.items():
+            # Null and unseen values take one more code, whose indicator is the one that is dropped.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+            rows = rows.fillna({code: count}).withMetadata(code, nominal)
+        if counts:
+            encoder = OneHotEncoder(inputCols=list(counts), outputCols=indicators, dropLast=True)
+            rows = encoder.fit(rows).transform(rows)
+        parts = self._in_order(self.numerical, indicators)
+        assembler = VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep")
+        assembled = assembler.transform(rows).withColumn(FEATURES, F.col("_vector"))
+        return assembled.select(*dataset.drop(FEATURES).columns, FEATURES)

@@ -6,7 +6,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.credit import NUMERIC_COLUMNS
-from riskframe.ml import encoders
 from riskframe.ml.encoders import DesignMatrix, OrdinalEncoder, Standardiser
 from riskframe.ml.imputers import GroupImputer, NeighbourImputer, TableImputer
 from riskframe.ml.logistic import logistic_coefficients
@@ -77,16 +76,23 @@ def test_unseen_categories_get_zeros_or_minus_one(table):
     rows = table("id int, text string", enumerate(["a", "b", "z", None]))
     indicators = DesignMatrix(["id"], ["text"]).fit(training)
     assert indicators.slot_names == ["numerical__id", "categorical__text_a", "categorical__text_b"]
-    features = column(indicators.transform(rows), "features")
+    features = [list(vector.toArray()) for vector in column(indicators.transform(rows), "features")]
     assert features == [[0, 1, 0], [1, 0, 1], [2, 0, 0], [3, 0, 0]]
     codes = OrdinalEncoder(["text"], "id").fit(training).transform(rows)
     assert column(codes, "text") == [0, 1, -1, None]
 
 
-def test_a_column_with_too_many_categories_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoders, "MAX_INDICATORS", 5)
-    with pytest.raises(ValueError, match="OrdinalEncoder"):
-        DesignMatrix(categorical=["id"]).fit(spark.range(6).selectExpr("string(id) AS id"))
+@pytest.mark.parametrize("limits", [None, "as_if_huge"])
+def test_twelve_thousand_categories_give_sparse_vectors(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    rows = spark.range(12_000).selectExpr("id", "1.5d AS x", "lpad(id, 5, '0') AS kind")
+    model = DesignMatrix(["x"], ["kind"]).fit(rows)
+    some = rows.where("id % 1000 = 999")
+    for row in model.transform(some).collect():
+        assert row.features.size == 12_001 and row.features.indices.tolist() == [0, row.id + 1]
+    last = max(model.entries(some, "id").collect())
+    assert last == (11_999, 12_000, "categorical__kind_11999", 1)
 
 
 def test_held_out_rows_do_not_shape_the_stages(table):
