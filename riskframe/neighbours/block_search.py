@@ -48,19 +48,19 @@ class BlockSearch:
         points, needs = self.requests.points, self.requests.needs
         with np.errstate(all="ignore"):
             tree, leaves = self._index_donors()
-            home = tree.promising_leaf(points, np.zeros(len(points)), needs, self._k)
+            home = tree.promising_leaf(points, needs, self._k)
             for leaf in np.unique(home):
                 self._compare(np.flatnonzero(home == leaf), leaves[leaf])
-            for leaf, rows in tree.within(points, 0, needs, self.radii, reach):
+            for leaf, rows in tree.within(points, needs, self.radii, reach):
                 self._compare(rows[home[rows] != leaf], leaves[leaf])
         return self
 
     def _index_donors(self) -> tuple[BoxTree, dict[int, np.ndarray]]:
         """Split the donors along the coordinates that at least one request has."""
         useful = np.where(np.isnan(self.requests.points).all(axis=0), np.nan, self.points)
-        tree, leaves = BoxTree.grow(useful, [np.arange(len(self.keys))], _LEAF_DONORS)
+        tree, leaves = BoxTree.grow(useful, _LEAF_DONORS)
         parts = (self.points[rows] for rows in leaves.values())
-        boxes = [(p.min(0), p.max(0), np.nansum(p, 0), (~np.isnan(p)).sum(0)) for p in parts]
+        boxes = [(p.min(0), p.max(0), (~np.isnan(p)).sum(0)) for p in parts]
         tree.measure(list(leaves), *zip(*boxes, strict=True))
         return tree, leaves
 

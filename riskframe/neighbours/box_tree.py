@@ -7,8 +7,9 @@ points have, so it never rules out a true neighbour.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, fields
 from functools import cached_property
 
 import numpy as np
@@ -21,42 +22,54 @@ ROUNDING_MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class BoxTree:
-    """One tree per group of points, as arrays over all nodes. Node ``g`` is the root of group g.
+    """A tree as arrays over its nodes, of which node 0 is the root.
 
     Points with ``point[column] <= cut`` lie under ``left``, and all others under ``left + 1``.
-    ``low`` and ``high`` are NaN for coordinates with gaps. ``total`` and ``present`` hold each
-    coordinate's sum and count.
+    ``centre`` is the mean of the points that the tree was grown from. ``low`` and ``high`` are NaN
+    for coordinates with gaps, and ``present`` counts the points that have each coordinate.
     """
 
     column: np.ndarray
     cut: np.ndarray
     left: np.ndarray
+    centre: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    total: np.ndarray
     present: np.ndarray
 
     @classmethod
     def grow(
-        cls, points: np.ndarray, groups: Sequence[np.ndarray], leaf_size: int
+        cls, points: np.ndarray, leaf_size: int, avoid: Sequence[int] = ()
     ) -> tuple[BoxTree, dict[int, np.ndarray]]:
-        """Split each group's rows down to ``leaf_size``. Returns the tree and each leaf's rows.
+        """Split the points down to ``leaf_size``. Returns the tree and each leaf's rows.
 
-        The boxes stay empty until ``measure`` is called.
+        The coordinates to ``avoid`` are cut last. The boxes stay empty until ``measure`` is called.
         """
-        members, splits, leaves = list(groups), [], {}
+        members, nodes, leaves = [np.arange(len(points))], [], {}
+        is_avoided = np.isin(np.arange(points.shape[1]), avoid)
         for node, rows in enumerate(members):
-            split = widest_split(points[rows]) if len(rows) > leaf_size else None
-            if split is None:
-                splits.append((_LEAF, np.nan, _LEAF))
+            centre, split = _centre_and_split(points[rows], is_avoided)
+            if split is None or len(rows) <= leaf_size:
+                nodes.append((_LEAF, np.nan, _LEAF, centre))
                 leaves[node] = rows
             else:
-                splits.append((*split, len(members)))
+                nodes.append((*split, len(members), centre))
                 goes_left = points[rows, split[0]] <= split[1]
                 members += [rows[goes_left], rows[~goes_left]]
         shape = (len(members), points.shape[1])
-        boxes = (np.full(shape, start) for start in (np.inf, -np.inf, 0.0, 0.0))
-        return cls(*map(np.array, zip(*splits, strict=True)), *boxes), leaves
+        boxes = (np.full(shape, start) for start in (np.inf, -np.inf, 0.0))
+        return cls(*map(np.array, zip(*nodes, strict=True)), *boxes), leaves
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> BoxTree:
+        stream = io.BytesIO(packed)
+        return cls(*[np.load(stream) for _ in fields(cls)])
+
+    def to_bytes(self) -> bytes:
+        stream = io.BytesIO()
+        for array in astuple(self):
+            np.save(stream, array)
+        return stream.getvalue()
 
     @property
     def width(self) -> int:
@@ -67,12 +80,11 @@ class BoxTree:
         """The nodes without children, in rising order."""
         return np.flatnonzero(self.left == _LEAF)
 
-    def measure(self, leaves: Sequence[int], low, high, total, present) -> None:
-        """Record what the ``leaves`` hold, one row each, and sum it up towards the roots."""
+    def measure(self, leaves: Sequence[int], low, high, present) -> None:
+        """Record what the ``leaves`` hold, one row each, and sum it up towards the root."""
         figures = [
             (self.low, low, np.minimum),
             (self.high, high, np.maximum),
-            (self.total, total, np.add),
             (self.present, present, np.add),
         ]
         parents = np.flatnonzero(self.left != _LEAF)[::-1]
@@ -81,19 +93,17 @@ class BoxTree:
             for node, child in zip(parents.tolist(), self.left[parents].tolist(), strict=True):
                 combine(array[child], array[child + 1], out=array[node])
 
-    def locate(self, points: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    def locate(self, points: np.ndarray) -> np.ndarray:
         """The leaf in which each point belongs."""
-        nodes = roots.astype(np.int64)
+        nodes = np.zeros(len(points), np.int64)
         while len(rows := np.flatnonzero(self.left[nodes] != _LEAF)):
             at = nodes[rows]
             nodes[rows] = self.left[at] + ~(points[rows, self.column[at]] <= self.cut[at])
         return nodes
 
-    def promising_leaf(
-        self, points: np.ndarray, roots: np.ndarray, needs: np.ndarray, count: int
-    ) -> np.ndarray:
+    def promising_leaf(self, points: np.ndarray, needs: np.ndarray, count: int) -> np.ndarray:
         """For each point, a nearby leaf where ``count`` points have the coordinate it ``needs``."""
-        nodes = roots.astype(np.int64)
+        nodes = np.zeros(len(points), np.int64)
         while len(rows := np.flatnonzero(self.left[nodes] != _LEAF)):
             at = nodes[rows]
             left, value = self.left[at], points[rows, self.column[at]]
@@ -108,7 +118,7 @@ class BoxTree:
         return nodes
 
     def within(
-        self, points: np.ndarray, root: int, needs: np.ndarray, radii: np.ndarray, reach: float
+        self, points: np.ndarray, needs: np.ndarray, radii: np.ndarray, reach: float
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each leaf with the points for which it may hold a neighbour within the radius.
 
@@ -117,7 +127,7 @@ class BoxTree:
         """
         n_known = np.count_nonzero(~np.isnan(points), axis=1)
         allowance = n_known / points.shape[1] * reach**2 * (1 + ROUNDING_MARGIN)
-        pending = [(root, np.flatnonzero(n_known))]
+        pending = [(0, np.flatnonzero(n_known))]
         while pending:
             node, rows = pending.pop()
             chosen = points[rows]
@@ -131,19 +141,21 @@ class BoxTree:
 
     def _to_centre(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         with np.errstate(all="ignore"):
-            return np.nansum((points - self.total[nodes] / self.present[nodes]) ** 2, axis=1)
+            return np.nansum((points - self.centre[nodes]) ** 2, axis=1)
 
 
-def widest_split(points: np.ndarray) -> tuple[int, float] | None:
-    """The coordinate with the largest variance and its mean; ``None`` if no coordinate varies."""
+def _centre_and_split(
+    points: np.ndarray, is_avoided: np.ndarray
+) -> tuple[np.ndarray, tuple[int, float] | None]:
+    """The mean, and a cut there across the widest coordinate; no cut if no coordinate varies."""
     known = ~np.isnan(points)
     counts = np.count_nonzero(known, axis=0)
     with np.errstate(all="ignore"):
         means = np.where(known, points, 0.0).sum(axis=0) / counts
         deviations = np.where(known, points - means, 0.0)
         variances = np.nan_to_num(np.einsum("ij,ij->j", deviations, deviations) / counts)
-    for column in np.argsort(-variances):
+    for column in np.lexsort((-variances, is_avoided)):
         values = points[known[:, column], column]
         if len(values) and (low := values.min()) < (high := values.max()):
-            return column, means[column] if low <= means[column] < high else low
-    return None
+            return means, (column, means[column] if low <= means[column] < high else low)
+    return means, None

@@ -1,17 +1,13 @@
 """A nearest-neighbour join that never pairs everything with everything.
 
-A k-d tree of bounded size cuts the space into cells, and the donors are stored by cell. A search
-takes two shuffles. In the first, each request meets the donors of one nearby cell, and its k-th
-nearest there gives a radius. In the second, it meets only the other cells that this radius
-touches, which for most requests are few or none.
-
-No task grows with the data or with skew. A cell with too many donors is dealt into several blocks,
-a block with too many requests is copied, and of a group of identical donors only those few are
-kept that can win a tie.
-
-When one coordinate dwarfs the others, most borders run across it, and a request that lacks it would
-touch most cells. A large index therefore holds the donors a second time for such requests, in cells
-that ignore this coordinate.
+Levels of k-d trees cut the donors into cells of bounded size. A search takes two shuffles. In the
+first, each request meets the donors of one nearby cell, and its k-th nearest there gives a radius.
+In the second, it meets only the other cells that this radius touches, which for most requests are
+few or none.
+
+No task grows with the data or with skew. A cell with too many donors is split again, a cell with
+too many requests is copied, and of a group of identical donors only those few are kept that can win
+a tie.
 """
 
 from __future__ import annotations
@@ -19,20 +15,22 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.arrays import to_lists, to_matrix
-from riskframe.functions.draws import random_below, random_bits, random_fraction
+from riskframe.functions.draws import random_bits
 from riskframe.neighbours.block_search import BlockSearch, Requests
-from riskframe.neighbours.box_tree import BoxTree, widest_split
+from riskframe.neighbours.box_tree import BoxTree
+from riskframe.neighbours.cells import Level, Step, root_cell, split_cells
+from riskframe.neighbours.layouts import layout_for_point, plan_layouts
 from riskframe.operators.joins import lookup_join, visit_blocks
 from riskframe.operators.rows import first_per_key
-from riskframe.workspace import materialize
+from riskframe.workspace import local_table, materialize
 
 # The share of its radius within which a request looks for nearer donors. Below 1 the search is
 # approximate: each donor found is at most 1 / reach times as far away as the true one of its rank.
@@ -42,14 +40,12 @@ APPROXIMATE_REACH = 0.6
 # Up to this many donors, a group is a single cell and a search takes one shuffle.
 UNDIVIDED_DONORS = 16_384
 CELL_DONORS = 65_536
-BLOCK_DONORS = 262_144
 REQUESTS_PER_TASK = 32_768
 
 _SMALLEST_CELL = 4_096
+_FEWEST_CELLS = 4
 _UNDIVIDED_COPIES = 4
-_SAMPLE_PER_CELL = 48
-# Bounds the sample that places the cell borders, and so the size of the tree.
-_MAX_SAMPLE_VALUES = 1 << 24
+_TREES = "block bigint, tree binary, level int"
 
 
 @dataclass(frozen=True)
@@ -57,45 +53,36 @@ class NeighbourIndex:
     """Donors arranged for finding the ``k`` nearest to any point.
 
     Donors and requests have a ``key``, a ``point`` (doubles, with NaN for missing ones) and a
-    ``group`` number from 0; neighbours are only sought within a group. Cell ``c`` of ``n`` has
-    ``cell_blocks[c]`` blocks, which are numbered ``c``, ``c + n``, ``c + 2 * n`` and so on. The
-    cells that ignore ``blind_slot`` count as groups of their own, from ``n_groups`` upwards.
+    ``group``; neighbours are only sought within a group. A cell is known by its ``block`` number.
     """
 
     k: int
-    n_groups: int
-    blind_slot: int | None
+    width: int
+    layouts: list[list[int]]
+    n_cells: int
+    n_levels: int
+    trees: DataFrame
     donors: DataFrame
-    tree: BoxTree
-    cell_blocks: np.ndarray
 
     @classmethod
-    def build(
-        cls, donors: DataFrame, n_donors: int, width: int, k: int, n_groups: int = 1
-    ) -> NeighbourIndex:
+    def build(cls, donors: DataFrame, n_donors: int, width: int, k: int) -> NeighbourIndex:
         """Index about ``n_donors`` donors with unique keys and points of the given ``width``."""
+        cell_donors = min(CELL_DONORS, max(_SMALLEST_CELL, n_donors // _FEWEST_CELLS))
+        layouts = plan_layouts(donors, n_donors, n_donors / cell_donors, width)
+
         # Ties go to the smaller key, so later copies of a point never make it into a result.
         same_point = [F.xxhash64("point"), "group", "point"]
         distinct = first_per_key(donors.select("key", "group", "point"), same_point, ["key"], k)
-        if n_donors <= UNDIVIDED_DONORS:
-            tree, _ = BoxTree.grow(np.empty((0, width)), [[]] * n_groups, leaf_size=1)
-            stored = materialize(distinct.select("key", "point", _block_of_group()), "donors")
-            return cls(k, n_groups, None, stored, tree, np.ones(n_groups, np.int64))
-
-        tree, blind_slot = _plan_cells(donors, n_donors, width, n_groups)
-        if blind_slot is not None:
-            both = F.array("group", F.col("group") + n_groups)
-            distinct = distinct.withColumn("group", F.explode(both))
-
-        @F.arrow_udf("bigint")
-        def cell_of(points: pa.Array, groups: pa.Array) -> pa.Array:
-            leaves = tree.locate(to_matrix(points, width), groups.to_numpy())
-            return pa.array(np.searchsorted(tree.leaves, leaves))
-
-        located = materialize(distinct.withColumn("cell", cell_of("point", "group")), "donors")
-        cell_blocks = np.maximum(1, -(-_measure_cells(located, tree) // BLOCK_DONORS))
-        dealt = _deal_into_blocks(located, cell_blocks)
-        return cls(k, n_groups, blind_slot, dealt, tree, cell_blocks)
+        copies = distinct.withColumn("layout", F.explode(F.lit(list(range(len(layouts))))))
+        placed = materialize(copies.select("key", "point", "layout", root_cell()), "donors")
+
+        trees, levels = local_table(donors.sparkSession, [], _TREES), []
+        if n_donors > UNDIVIDED_DONORS:
+            placed, levels = split_cells(placed, n_donors, cell_donors, width, layouts)
+        for number, level in enumerate(levels):
+            trees = trees.union(level.trees.withColumn("level", F.lit(number)))
+        n_cells = len(layouts) * math.ceil(n_donors / cell_donors)
+        return cls(k, width, layouts, n_cells, len(levels), trees, placed.drop("layout"))
 
     def search(self, requests: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
         """For every request, the nearest donors that have the coordinate numbered ``slot``.
@@ -107,21 +94,19 @@ class NeighbourIndex:
         key_type, donor_type = (dict(rows.dtypes)["key"] for rows in (requests, self.donors))
         neighbours = f"array<struct<distance: double, donor: {donor_type}, value: double>>"
         found = f"key {key_type}, slot int, neighbours {neighbours}"
-        onward = "point array<double>, radius double, blocks array<bigint>"
-        task = _SearchTask(self.k, self.tree.width, reach)
-        if self.cell_blocks.sum() == self.n_groups:
-            visits = requests.select("key", "slot", "point", _block_of_group(), _any_radius())
-            return self._visit(visits, task.answer_all, found, _UNDIVIDED_COPIES)
-
-        at_home = partial(task.at_home, self.tree, self.cell_blocks)
-        nearby = self._visit(self._home_visits(requests), at_home, f"{found}, {onward}")
-        nearby = materialize(nearby, "nearby-donors")
-        visits = nearby.select("key", "slot", "point", "radius", F.explode("blocks").alias("block"))
+        task = _SearchTask(self.k, self.width, reach)
+        rooted = requests.withColumn("layout", layout_for_point(self.layouts)).select(
+            "key", "slot", "point", root_cell(), F.lit(math.inf).alias("radius")
+        )
+        if not self.n_levels:
+            return self._visit(rooted, task.answer_all, found, _UNDIVIDED_COPIES)
+
+        homes = self._route(rooted.withColumn("root", F.col("block")), task.to_home)
+        onward = "point array<double>, radius double, block bigint, home bigint"
+        nearby = materialize(self._visit(homes, task.at_home, f"{found}, {onward}"), "nearby")
+        visits = self._route(nearby.drop("neighbours"), task.within_radius).where("block != home")
         further = self._visit(visits, task.elsewhere, found)
-        is_settled = F.size("blocks") == 0
-        settled = nearby.where(is_settled).select(further.columns)
-        contested = nearby.where(~is_settled).select(further.columns).unionByName(further)
-        return settled.unionByName(_merge(contested, self.k))
+        return _merge(nearby.select(further.columns).union(further), self.k)
 
     def search_distinct(self, requests: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
         """``search`` that answers identical requests once, for when there may be many.
@@ -135,156 +120,73 @@ class NeighbourIndex:
         answers = lookup_join(named.select("asker", "key", "slot"), found, ["key", "slot"], "asker")
         return answers.select(F.col("asker").alias("key"), "slot", "neighbours")
 
-    def _home_visits(self, requests: DataFrame) -> DataFrame:
-        tree, cell_blocks, wanted = self.tree, self.cell_blocks, self.k
-        if self.blind_slot is not None:
-            is_blind = F.isnan(F.get("point", self.blind_slot)).cast("int")
-            requests = requests.withColumn("group", F.col("group") + is_blind * self.n_groups)
+    @cached_property
+    def _levels(self) -> list[Level]:
+        return [Level(self.trees.where(F.col("level") == n)) for n in range(self.n_levels)]
 
-        @F.arrow_udf("bigint")
-        def home(points: pa.Array, groups: pa.Array, slots: pa.Array, bits: pa.Array) -> pa.Array:
-            matrix = to_matrix(points, tree.width)
-            leaves = tree.promising_leaf(matrix, groups.to_numpy(), slots.to_numpy(), wanted)
-            cells = np.searchsorted(tree.leaves, leaves)
-            return pa.array(cells + len(cell_blocks) * (bits.to_numpy() % cell_blocks[cells]))
-
-        block = home("point", "group", "slot", random_bits(0, "home block", "key"))
-        visits = requests.select("key", "slot", "group", "point", block.alias("block"))
-        return materialize(visits, "requests").select("*", _any_radius())
+    def _route(self, requests: DataFrame, step: Step) -> DataFrame:
+        for level in self._levels:
+            requests = materialize(level.route(requests, step), "visits")
+        return requests
 
     def _visit(self, visits: DataFrame, work: Callable, schema: str, copies: int = 1) -> DataFrame:
-        n_blocks = int(self.cell_blocks.sum())
-        return visit_blocks(visits, self.donors, work, schema, n_blocks, REQUESTS_PER_TASK, copies)
-
-
-def _block_of_group() -> Column:
-    return F.col("group").cast("bigint").alias("block")
-
-
-def _any_radius() -> Column:
-    return F.lit(math.inf).alias("radius")
-
-
-def _plan_cells(
-    donors: DataFrame, n_donors: int, width: int, n_groups: int
-) -> tuple[BoxTree, int | None]:
-    """The tree of cells, and the coordinate that a second set of them ignores, if any does.
-
-    The borders are placed by a bounded sample, as Spark does for a range partitioning. They decide
-    only how the work is shared out, never what an exact search finds.
-    """
-    per_task = 2 * n_donors / donors.sparkSession.sparkContext.defaultParallelism
-    cell_donors = min(CELL_DONORS, max(_SMALLEST_CELL, per_task))
-    max_points = _MAX_SAMPLE_VALUES // width
-    rate = min(_SAMPLE_PER_CELL / cell_donors, max_points / max(n_donors, 1))
-    drawn = donors.where(random_fraction(0, "cell borders", "key") < rate)
-    sample = drawn.select("group", "point").distinct().limit(2 * max_points).toArrow()
-    points, groups = to_matrix(sample["point"], width), sample["group"].to_numpy()
-    in_order = np.lexsort(points.T)
-    points, groups = points[in_order], groups[in_order]
-
-    blind_slot = _blind_slot(points)
-    if blind_slot is not None:
-        blinded = np.where(np.arange(width) == blind_slot, np.nan, points)
-        points, groups = np.vstack([points, blinded]), np.concatenate([groups, groups + n_groups])
-        n_groups *= 2
-    members = [np.flatnonzero(groups == group) for group in range(n_groups)]
-    return BoxTree.grow(points, members, _SAMPLE_PER_CELL)[0], blind_slot
-
-
-def _blind_slot(sample: np.ndarray) -> int | None:
-    """The widest coordinate, if the points without it would cost over one visit per donor."""
-    slot, _ = widest_split(sample) or (None, None)
-    if slot is None:
-        return None
-    visits_per_donor = np.isnan(sample[:, slot]).mean() * len(sample) / _SAMPLE_PER_CELL
-    return int(slot) if visits_per_donor > 1 else None
-
-
-def _measure_cells(located: DataFrame, tree: BoxTree) -> np.ndarray:
-    """Fit the tree's boxes to all donors, and return the number of donors in each cell."""
-    known = F.nanvl("value", F.lit(None))
-    # Spark sorts NaN last, so a gap makes the maximum NaN, which marks the box as open.
-    figures = {
-        "low": (F.min("value"), np.inf),
-        "high": (F.max("value"), -np.inf),
-        "total": (F.sum(F.nanvl("value", F.lit(0.0))), 0.0),
-        "present": (F.count(known), 0),
-        "size": (F.count("*"), 0),
-    }
-    coordinates = located.select("cell", F.posexplode("point").alias("slot", "value"))
-    measured = (
-        coordinates.groupBy("cell", "slot")
-        .agg(*[figure.alias(name) for name, (figure, _) in figures.items()])
-        .toArrow()
-    )
-    boxes = {}
-    for name, (_, if_empty) in figures.items():
-        boxes[name] = np.full((len(tree.leaves), tree.width), if_empty)
-        boxes[name][measured["cell"].to_numpy(), measured["slot"].to_numpy()] = measured[name]
-    sizes = boxes.pop("size")[:, 0]
-    tree.measure(tree.leaves, **boxes)
-    return sizes
-
-
-def _deal_into_blocks(located: DataFrame, cell_blocks: np.ndarray) -> DataFrame:
-    if cell_blocks.max() == 1:
-        return located.select("key", "point", F.col("cell").alias("block"))
-    layout = pa.table({"cell": np.arange(len(cell_blocks)), "n_blocks": cell_blocks})
-    sized = located.join(F.broadcast(located.sparkSession.createDataFrame(layout)), "cell")
-    block = F.col("cell") + len(cell_blocks) * random_below(F.col("n_blocks"), 0, "block", "key")
-    return sized.select("key", "point", block.alias("block"))
+        sizes = self.n_cells, REQUESTS_PER_TASK, copies
+        return visit_blocks(visits, self.donors, work, schema, *sizes)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
-    """Keep each request's ``k`` nearest of the at most ``k`` from every block it visited."""
+    """Each request's ``k`` nearest, which lie in the ``k`` non-empty lists that begin nearest."""
+    leading = first_per_key(found, ["key", "slot"], ["neighbours"], k + 1)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
-    return found.groupBy("key", "slot").agg(nearest.alias("neighbours"))
+    return leading.groupBy("key", "slot").agg(nearest.alias("neighbours"))
 
 
 @dataclass(frozen=True)
 class _SearchTask:
-    """What a task does with the requests that visit one block of donors."""
+    """What a task does with the requests that reach one tree or visit one cell."""
 
     k: int
     width: int
     reach: float
 
-    def at_home(
-        self, tree: BoxTree, cell_blocks: np.ndarray, visits: pa.Table, donors: pa.Table
-    ) -> pa.Table:
-        """Search the block, and list the other blocks that may hold something nearer."""
+    def to_home(self, tree: BoxTree, visits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each request with one nearby leaf."""
+        requests = self._requests(visits)
+        return np.arange(len(visits)), tree.promising_leaf(requests.points, requests.needs, self.k)
+
+    def within_radius(self, tree: BoxTree, visits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each request with every leaf that may hold something nearer than it has found."""
+        requests, rows, leaves = self._requests(visits), [np.empty(0, int)], [np.empty(0, int)]
+        for leaf, near in tree.within(requests.points, requests.needs, requests.radii, self.reach):
+            rows.append(near)
+            leaves.append(np.full(len(near), leaf))
+        return np.concatenate(rows), np.concatenate(leaves)
+
+    def at_home(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
+        """Search the cell, and send each request back to its root with the radius found."""
         search = self._search(visits, donors)
-        home, root = visits["block"][0].as_py(), visits["group"][0].as_py()
-        rows, blocks = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        points, needs = search.requests.points, search.requests.needs
-        for leaf, near in tree.within(points, root, needs, search.radii, self.reach):
-            cell = np.searchsorted(tree.leaves, leaf)
-            others = np.setdiff1d(cell + len(cell_blocks) * np.arange(cell_blocks[cell]), home)
-            rows.append(np.repeat(near, len(others)))
-            blocks.append(np.tile(others, len(near)))
-        rows, blocks = np.concatenate(rows), np.concatenate(blocks)
-        lists = to_lists(blocks[np.argsort(rows)], np.bincount(rows, minlength=len(visits)))
-        onward = {"point": visits["point"], "radius": search.radii, "blocks": lists}
-        return pa.table({**_found(visits, search), **onward})
+        onward = {"point": visits["point"], "radius": search.radii, "block": visits["root"]}
+        return pa.table({**_found(visits, search), **onward, "home": visits["block"]})
 
     def answer_all(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
-        """Search a block that holds all donors of its group."""
+        """Search a cell that holds all donors of its group."""
         return pa.table(_found(visits, self._search(visits, donors)))
 
     def elsewhere(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
-        """Search the block, and answer only the requests for which it held something."""
+        """Search the cell, and answer only the requests for which it held something."""
         search = self._search(visits, donors)
         return pa.table(_found(visits, search)).filter(search.is_found[:, 0])
 
-    def _search(self, visits: pa.Table, donors: pa.Table) -> BlockSearch:
-        requests = Requests(
+    def _requests(self, visits: pa.Table) -> Requests:
+        return Requests(
             points=to_matrix(visits["point"], self.width),
             needs=visits["slot"].to_numpy(),
             radii=visits["radius"].to_numpy(),
         )
+
+    def _search(self, visits: pa.Table, donors: pa.Table) -> BlockSearch:
         keys, points = donors["key"].to_numpy(), to_matrix(donors["point"], self.width)
-        return BlockSearch(requests, keys, points, self.k).run(self.reach)
+        return BlockSearch(self._requests(visits), keys, points, self.k).run(self.reach)
 
 
 def _found(visits: pa.Table, search: BlockSearch) -> dict[str, pa.Array]:

@@ -39,18 +39,6 @@ def lookup_join(
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def match_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], left_id: str, right_id: str
-) -> DataFrame:
-    """An inner join in which a key may be hot on either side, salted as in ``lookup_join``."""
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, list(key))
-    salts = ["_left_salt", "_right_salt"]
-    left, right = _salt_hot_keys(left, right, key, left_id, salts[0])
-    right, left = _salt_hot_keys(right, left, [*key, salts[0]], right_id, salts[1])
-    return left.join(right, [*key, *salts]).drop(*salts)
-
-
 def _salt_hot_keys(
     rows: DataFrame, partners: DataFrame, key: Sequence[str], spread_by: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +83,7 @@ def visit_blocks(
     visitors: DataFrame,
     residents: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType | str,
     n_blocks: int,
     visitors_per_task: int,
     min_copies: int = 1,
@@ -117,7 +105,8 @@ def visit_blocks(
 
     guests = by_block(_pick_copy(guests, "key", "_copy"), n_blocks, "_copy")
     hosts = by_block(_make_copies(hosts, "_copy"), n_blocks, "_copy")
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nothing = to_arrow_schema(schema).empty_table()
     return guests.cogroup(hosts).applyInArrow(
         lambda left, right: work(left, right) if len(left) else nothing, schema
     )

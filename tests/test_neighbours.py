@@ -11,7 +11,7 @@ from hypothesis.extra.numpy import arrays
 
 from riskframe.credit import NUMERIC_COLUMNS
 from riskframe.ml.oversampling import Smote
-from riskframe.neighbours import EXACT_REACH, NeighbourIndex, block_search, index
+from riskframe.neighbours import EXACT_REACH, NeighbourIndex, block_search, cells, index
 from riskframe.neighbours.block_search import BlockSearch, Requests
 from riskframe.queries import imputation, sampling
 from tests import brute_force
@@ -43,7 +43,9 @@ def test_search_in_one_block_equals_brute_force(points):
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("key_of", [int, str], ids=["number keys", "text keys"])
 def test_search_across_cells_equals_brute_force(table, monkeypatch, key_of):
-    monkeypatch.setattr(index, "_SAMPLE_PER_CELL", 4)
+    monkeypatch.setattr(index, "CELL_DONORS", 6)
+    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 6)
+    monkeypatch.setattr(cells, "FAN_OUT", 8)
     rng = np.random.default_rng(1)
     points = np.round(rng.lognormal(size=(400, 4)) * [1000, 10, 1, 1])
     points[rng.random(points.shape) < 0.2] = np.nan
@@ -51,10 +53,11 @@ def test_search_across_cells_equals_brute_force(table, monkeypatch, key_of):
     rows = [(key_of(n), n % 2 if n else 2, point) for n, point in enumerate(points.tolist())]
     donors = table(POINTS.replace("bigint", "bigint" if key_of is int else "string"), rows)
 
-    built = NeighbourIndex.build(donors, len(rows), width=4, k=5, n_groups=3)
-    assert len(built.cell_blocks) > 8 and built.cell_blocks.max() > 1
-    assert built.blind_slot == 0
-    assert built.donors.count() < 2 * 300, "copies beyond the first few need no place in the index"
+    built = NeighbourIndex.build(donors, len(rows), width=4, k=5)
+    sizes = [size for _, size in built.donors.groupBy("block").count().collect()]
+    assert built.n_levels > 1 and len(sizes) > 8 and max(sizes) <= 4 * 6
+    assert [0] in built.layouts
+    assert sum(sizes) < len(built.layouts) * 300, "copies beyond the first few need no place"
 
     expected = {
         key: brute_force.nearest(point, {k: p for k, g, p in rows if g == group}, 1, 5)
@@ -66,14 +69,41 @@ def test_search_across_cells_equals_brute_force(table, monkeypatch, key_of):
         assert {row.key: [near[:2] for near in row.neighbours] for row in found} == expected
 
 
-def test_requests_visit_few_of_the_cells(spark, monkeypatch):
-    monkeypatch.setattr(index, "CELL_DONORS", 500)
-    columns = ["id AS key", "0 AS group", "array(rand(1), rand(2)) AS point"]
-    donors = spark.range(30_000).selectExpr(*columns)
-    tree = NeighbourIndex.build(donors, 30_000, width=2, k=5).tree
-    points, needs = np.random.default_rng(0).random((1000, 2)), np.zeros(1000, int)
-    visits = sum(len(rows) for _, rows in tree.within(points, 0, needs, np.full(1000, 0.01), 1.0))
-    assert len(tree.leaves) > 60 and visits < 2 * 1000
+def gappy_points(spark, count, n_partitions=4):
+    """Points in a cube. A quarter lack the first coordinate, and another quarter the second."""
+    x, y, z = (f"pmod(xxhash64(id, {n}), 1000000) / 1e6" for n in range(3))
+    point = f"array(if(id % 4 = 0, double('nan'), {x}), if(id % 4 = 1, double('nan'), {y}), {z})"
+    rows = spark.range(0, count, 1, n_partitions)
+    return rows.selectExpr("id AS key", "0 AS group", f"{point} AS point", "int(id % 2) AS slot")
+
+
+def test_visits_per_request_stay_few_as_data_with_gaps_grows(spark, monkeypatch):
+    monkeypatch.setattr(index, "UNDIVIDED_DONORS", 0)
+    monkeypatch.setattr(index, "CELL_DONORS", 100)
+    visits, visit = [], NeighbourIndex._visit
+    monkeypatch.setattr(
+        NeighbourIndex, "_visit", lambda *given: visits.append(given[1].count()) or visit(*given)
+    )
+
+    def visits_per_request(count):
+        rows = gappy_points(spark, count)
+        built = NeighbourIndex.build(rows, count, width=3, k=5)
+        visits.clear()
+        built.search(rows.where("key < 1000"))
+        return sum(visits) / 1000, built.donors.select("block").distinct().count()
+
+    (few, few_cells), (many, many_cells) = map(visits_per_request, (10_000, 160_000))
+    assert many_cells > 10 * few_cells and many < 1.5 * few and many < many_cells / 100
+
+
+def test_approximate_results_do_not_depend_on_the_cluster(spark, monkeypatch):
+    def search(n_cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        rows = gappy_points(spark, 20_000, n_cores)
+        built = NeighbourIndex.build(rows, 20_000, width=3, k=5)
+        return sorted(built.search(rows.where("key % 7 = 0"), reach=0.3).collect())
+
+    assert search(2) == search(24)
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -130,7 +160,7 @@ def test_oversampling_is_even_repeatable_and_reports_small_classes(table):
     )
     first, again = (Smote("label", "id", 42).oversample(r, 2) for r in (rows, rows.repartition(3)))
     balanced = first.balanced.collect()
-    assert first.too_small == ["tiny"]
+    assert first.too_small.collect() == [("tiny", 5)]
     assert Counter(row.label for row in balanced) == {"large": 3006, "small": 3006, "tiny": 5}
     pairs = Counter((row.base_id, row.neighbour_id) for row in balanced if row.is_synthetic)
     assert len(pairs) == 30 and all(60 < count < 140 for count in pairs.values())
@@ -140,3 +170,12 @@ def test_oversampling_is_even_repeatable_and_reports_small_classes(table):
 def test_balanced_classes_get_no_synthetic_rows(table):
     rows = table("id int, label int, features array<double>", [(n, n % 2, [n]) for n in range(20)])
     assert Smote("label", "id", 42).oversample(rows, 1).balanced.count() == 20
+
+
+def test_fifteen_hundred_classes_grow_within_themselves(spark):
+    rows = spark.range(1500 * 6 + 2).selectExpr(
+        "id", "least(id div 6, 1499) AS label", "array(double(id)) AS features"
+    )
+    balanced = Smote("label", "id", 42).oversample(rows, 1).balanced.collect()
+    assert Counter(row.label for row in balanced) == dict.fromkeys(range(1500), 8)
+    assert all(row.features[0] // 6 == row.label for row in balanced if row.is_synthetic)
