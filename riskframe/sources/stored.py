@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +22,14 @@ from pyspark.sql.types import StructType
 from riskframe.operators.rows import latest_per_key, union_all
 from riskframe.session import concurrently
 from riskframe.sources import files
+from riskframe.sources.buckets import read_bucketed, write_bucketed
 from riskframe.sources.csv_files import read_csv, write_csv
+from riskframe.workspace import collect_if_small
 
-# After this many upserts their changes are merged, which keeps reading the table cheap.
+# After this many appends or upserts some are merged, which keeps reading the table cheap.
 MAX_CHANGE_SETS = 16
+# Up to this many keys are looked up by a filter, which skips the buckets and pages without them.
+MAX_FILTER_KEYS = 256
 
 _ENTRY = re.compile(r"v([0-9]+)(\.json)?")
 
@@ -34,16 +38,19 @@ _ENTRY = re.compile(r"v([0-9]+)(\.json)?")
 class Version:
     """A published state of an output, with the writer's ``notes``.
 
-    Its ``folders`` are the one numbered ``base`` and all published ones from ``first_addition`` on.
+    Its ``folders`` are the base and then the additions to it, oldest first.
     """
 
     folders: list[str]
-    base: int
-    first_addition: int
+    numbers: list[int]
     token: str
     size: int
     notes: dict[str, Any]
 
+    @property
+    def base(self) -> int:
+        return self.numbers[0]
+
     @property
     def newest_folder(self) -> str:
         return self.folders[-1]
@@ -55,15 +62,15 @@ class StoredOutput:
 
     spark: SparkSession
     path: str
+    _seen: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
-        published = [number for number, is_marker in self._entries() if is_marker]
+        published, _ = self._newest_numbers()
         if not published:
             return None
-        marker = json.loads(files.read_bytes(self.spark, self._marker(published[-1])))
-        additions = [number for number in published if number >= marker["first_addition"]]
-        return Version([self._folder(number) for number in (marker["base"], *additions)], **marker)
+        marker = json.loads(files.read_bytes(self.spark, self._marker(published)))
+        return Version([self._folder(number) for number in marker["numbers"]], **marker)
 
     def require(self) -> Version:
         """The newest finished version, or a clear error."""
@@ -82,31 +89,44 @@ class StoredOutput:
 
     @contextmanager
     def publish(
-        self, extends: Version | None = None, replaces_additions: bool = False, **notes: Any
+        self, extends: Version | None = None, n_kept: int | None = None, **notes: Any
     ) -> Iterator[str]:
         """Yield a new folder to write to, and publish it if the block ends without an error.
 
         The folder replaces the output's content, or is added to the version that it ``extends``:
-        after that version's earlier additions, or in their place.
+        after all of that version's folders, or in place of those beyond the first ``n_kept``.
         """
-        number = 1 + max((number for number, _ in self._entries()), default=0)
+        number = 1 + self._newest_numbers()[1]
         yield self._folder(number)
-        base, first_addition = number, number + 1
+        kept = []
         if extends is not None:
-            base, notes = extends.base, {**extends.notes, **notes}
-            first_addition = number if replaces_additions else extends.first_addition
+            kept, notes = extends.numbers[:n_kept], {**extends.notes, **notes}
         marker = {
-            "base": base,
-            "first_addition": first_addition,
+            "numbers": [*kept, number],
             "token": uuid.uuid4().hex,
             "size": files.total_bytes(self.spark, self._folder(number)),
             "notes": notes,
         }
         files.write_bytes(self.spark, self._marker(number), json.dumps(marker).encode())
 
-    def _entries(self) -> list[tuple[int, bool]]:
-        matches = map(_ENTRY.fullmatch, files.list_names(self.spark, self.path))
-        return sorted((int(match[1]), bool(match[2])) for match in matches if match)
+    def _newest_numbers(self) -> tuple[int, int]:
+        """The highest published number and the highest used one, which are 0 if there is none.
+
+        The folder is listed once. After that only the numbers beyond the last one seen are tried,
+        so a long-running job does not pay for its history.
+        """
+        if self._seen and files.exists(self.spark, self._folder(self._seen[0])):
+            published = used = self._seen[0]
+            while files.exists(self.spark, self._folder(used + 1)):
+                used += 1
+                published = used if files.exists(self.spark, self._marker(used)) else published
+        else:
+            names = files.list_names(self.spark, self.path)
+            entries = [match for match in map(_ENTRY.fullmatch, names) if match]
+            published = max((int(match[1]) for match in entries if match[2]), default=0)
+            used = max((int(match[1]) for match in entries), default=0)
+        self._seen[:] = [published] if published else []
+        return published, used
 
     def _folder(self, number: int) -> str:
         return files.join(self.path, f"v{number:08d}")
@@ -121,50 +141,66 @@ class StoredTable(StoredOutput):
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, which defaults to the newest."""
         version = version or self.require()
-        key = version.notes.get("key")
-        if key is None or len(version.folders) == 1:
-            return self._load(version, version.folders)
-        return _replace_rows(self._load(version, version.folders[:1]), self._changes(version), key)
-
-    def overwrite(self, rows: DataFrame, file_format: str = "parquet", **notes: Any) -> None:
-        """Make ``rows`` the table's whole content, creating its folder if that is absent."""
-        with self.publish(format=file_format, schema=rows.schema.jsonValue(), **notes) as folder:
-            _write(rows, folder, file_format)
+        return self._merged(version, version.folders)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows of a bucketed table whose key is in ``keys``. Only those keys are shuffled."""
+        version = self.require()
+        key = version.notes["bucket_by"]
+        few = collect_if_small(keys.select(key).distinct(), MAX_FILTER_KEYS)
+
+        def matching(folder: str) -> DataFrame:
+            rows = read_bucketed(self.spark, folder, _schema(version), key)
+            if few is None:
+                return rows.join(keys, key, "left_semi").select(rows.columns)
+            return rows.where(F.col(key).isin(few[key].to_pylist()))
+
+        return _newest_rows([*map(matching, version.folders)], version.notes.get("key"))
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        bucket_by: str | None = None,
+        **notes: Any,
+    ) -> None:
+        """Make ``rows`` the table's whole content. Parquet can be bucketed, for ``look_up``."""
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "bucket_by": bucket_by}
+        with self.publish(**layout, **notes) as folder:
+            _write(rows, folder, file_format, bucket_by)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table.
+
+        Once ``MAX_CHANGE_SETS`` folders have piled up on the base, the rows are merged with the
+        newest folders, back to one that is larger than all after it. A row is thus rewritten only a
+        few times while the table grows by orders of magnitude.
+        """
         version = self.current()
         if version is None:
             self.overwrite(rows, **notes)
             return
-        with self.publish(extends=version, **notes) as folder:
-            _write(rows.select(_schema(version).names), folder, version.notes["format"])
+        rows, n_kept, bucket_by = rows.select(_schema(version).names), None, None
+        if len(version.folders) > MAX_CHANGE_SETS:
+            sizes = [files.total_bytes(self.spark, folder) for folder in version.folders]
+            outweighed = (n for n, size in enumerate(sizes) if size < sum(sizes[n + 1 :]))
+            n_kept, bucket_by = next(outweighed, MAX_CHANGE_SETS), version.notes["bucket_by"]
+            key = {**version.notes, **notes}.get("key")
+            rows = _newest_rows([self._merged(version, version.folders[n_kept:]), rows], key)
+        with self.publish(version, n_kept, **notes) as folder:
+            _write(rows, folder, version.notes["format"], bucket_by)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
         """Insert ``rows``, which must be unique by ``key``, replacing stored rows with that key.
 
-        Only the changes are written. Once ``MAX_CHANGE_SETS`` of them have piled up they are merged
-        into one, or into a new base if they have outgrown the old.
+        Only the changes are written, and they are merged as in ``append``.
         """
-        version, notes = self.current(), {**notes, "key": list(key)}
-        if version is None or len(version.folders) <= MAX_CHANGE_SETS:
-            self.append(rows, **notes)
-            return
-        file_format = version.notes["format"]
-        base_size, *change_sizes = (files.total_bytes(self.spark, f) for f in version.folders)
-        if sum(change_sizes) > base_size:
-            self.overwrite(_replace_rows(self.read(version), rows, key), file_format, **notes)
-        else:
-            with self.publish(version, replaces_additions=True, **notes) as folder:
-                _write(_replace_rows(self._changes(version), rows, key), folder, file_format)
+        self.append(rows, key=list(key), **notes)
 
-    def _changes(self, version: Version) -> DataFrame:
-        """The newest upserted row of every key."""
-        numbered = union_all(
-            self._load(version, [folder]).withColumn("_change_no", F.lit(change_no))
-            for change_no, folder in enumerate(version.folders[1:])
-        )
-        return latest_per_key(numbered, version.notes["key"], ["_change_no"]).drop("_change_no")
+    def _merged(self, version: Version, folders: list[str]) -> DataFrame:
+        if "key" not in version.notes:
+            return self._load(version, folders)
+        return _newest_rows([self._load(version, [one]) for one in folders], version.notes["key"])
 
     def _load(self, version: Version, folders: list[str]) -> DataFrame:
         if version.notes["format"] == "csv":
@@ -203,16 +239,24 @@ def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.notes["schema"])
 
 
-def _write(rows: DataFrame, folder: str, file_format: str) -> None:
+def _write(rows: DataFrame, folder: str, file_format: str, bucket_by: str | None) -> None:
     if file_format == "csv":
         write_csv(rows, folder)
+    elif file_format == "parquet" and bucket_by:
+        write_bucketed(rows, folder, bucket_by)
     elif file_format == "parquet":
         rows.write.parquet(folder)
     else:
         raise ValueError(f"a stored table is parquet or csv, not {file_format}")
 
 
-def _replace_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _newest_rows(parts: list[DataFrame], key: Sequence[str] | None) -> DataFrame:
+    """All rows of ``parts``, oldest first, except those whose ``key`` a later part has."""
+    stored, *later = parts
+    if key is None or not later:
+        return union_all(parts)
+    numbered = union_all(part.withColumn("_change_no", F.lit(n)) for n, part in enumerate(later))
+    changes = latest_per_key(numbered, key, ["_change_no"]).drop("_change_no")
     changed = changes.select([F.col(name).alias(f"_changed_{name}") for name in key])
     same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
     return stored.join(changed, same_key, "left_anti").unionByName(changes)

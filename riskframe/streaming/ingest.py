@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.credit import CUSTOMER, DELIVERY, ID, RECORD_SCHEMA, STATEMENT_COLUMNS, TARGET
-from riskframe.operators.joins import match_join
+from riskframe.operators.range_join import range_join
 from riskframe.operators.rows import union_all
 from riskframe.plans.collection import DELIVERY_ORDER, latest_deliveries
 from riskframe.session import concurrently
@@ -56,19 +56,20 @@ def upsert_records(feed: DataFrame, records: DataFrame, folder: str) -> StreamJo
     """Keep a table that starts as ``records`` at the newest version of each statement.
 
     The table remembers which delivery a row came from, so an older or repeated one that arrives
-    later changes nothing. Grades stay as they are.
+    later changes nothing. Grades stay as they are. The table is bucketed by id, so a batch is
+    shuffled to its records and never the other way round.
     """
     table = job_table(feed, folder, "records")
     if table.current() is None:
         nulls = {name: F.lit(None).cast(feed.schema[name].dataType) for name in DELIVERY_ORDER}
-        table.overwrite(records.withColumns(nulls))
+        table.overwrite(records.withColumns(nulls), bucket_by=ID)
 
     def newer_versions(batch: DataFrame) -> DataFrame:
         kept = [name for name in records.columns if name not in STATEMENT_COLUMNS]
         version = F.struct(*DELIVERY_ORDER)
         latest = latest_deliveries(batch)
-        stored = table.read().select(ID, *kept, version.alias("_stored"))
-        compared = latest.join(stored.join(latest, ID, "left_semi"), ID, "left")
+        stored = table.look_up(batch).select(ID, *kept, version.alias("_stored"))
+        compared = latest.join(stored, ID, "left")
         newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored")))
         return newer.select(*records.columns, *DELIVERY_ORDER)
 
@@ -84,9 +85,9 @@ def attach_labels(
     """Append to ``examples`` every delivery with each grade decided within ``window`` after it.
 
     Either side may come arbitrarily late, so a stream-stream join would hold both feeds in state
-    for ever, with all rows of a hot id in one partition. Instead, messages go to a table. A batch
-    is joined with the part of that table that lies within ``window`` of its own times, which
-    Parquet's statistics find without reading the rest.
+    for ever, with all rows of a hot id in one partition. Instead, messages go to a table in order
+    of time. A batch is joined with the periods of that table that lie next to its own, which
+    Parquet's statistics find without reading the rest. A late row adds only the periods around it.
     """
     deliveries = distinct_deliveries(feed.select(DELIVERY, ID, CUSTOMER, "reported_at"))
     grades = labels.where(F.isnotnull("credit_grade")).dropDuplicates(["label_id"])
@@ -94,31 +95,39 @@ def attach_labels(
         deliveries.withColumnRenamed("reported_at", "time")
         .unionByName(grades.withColumnRenamed("labeled_at", "time"), allowMissingColumns=True)
         .where(F.isnotnull("time"))
+        .withColumn("period", _period(F.col("time"), window))
     )
     seen, examples = (job_table(feed, folder, name) for name in ("messages", "examples"))
 
     def new_pairs(batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min("time") - window, F.max("time") + window).first()
-        if first is None or seen.current() is None:
+        if seen.current() is None:
             return _pairs(batch, batch, window)
-        span = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (first, last))
-        earlier = seen.read().where(F.col("time").between(*span))
+        own = batch.select("period").distinct().collect()
+        nearby = {period + step for (period,) in own for step in (-1, 0, 1)}
+        earlier = seen.read().where(F.col("period").isin(nearby))
         with_new_delivery = _pairs(batch, batch.unionByName(earlier), window)
         return with_new_delivery.unionByName(_pairs(earlier, batch, window))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # In this order, a replayed batch never finds itself among the earlier messages.
         examples.append_batch(batch_id, lambda: new_pairs(batch))
-        seen.append_batch(batch_id, lambda: batch)
+        seen.append_batch(batch_id, lambda: batch.sortWithinPartitions("period"))
 
     return StreamJob(messages, folder, write, examples.read)
 
 
+def _period(time: Column, window: timedelta) -> Column:
+    """Numbers stretches of whole days that are longer than ``window``."""
+    return F.floor(F.unix_date(F.to_date(time)) / (window.days + 1))
+
+
 def _pairs(with_deliveries: DataFrame, with_grades: DataFrame, window: timedelta) -> DataFrame:
-    deliveries = with_deliveries.where(F.isnotnull(DELIVERY)).select(DELIVERY, ID, CUSTOMER, "time")
+    time = F.col("time")
+    deliveries = with_deliveries.where(F.isnotnull(DELIVERY)).select(
+        DELIVERY, ID, CUSTOMER, time.alias("low"), (time + window).alias("high")
+    )
     grades = with_grades.where(F.isnotnull("label_id")).select(
-        "label_id", ID, F.col("credit_grade").alias(TARGET), F.col("time").alias("labeled_at")
+        "label_id", ID, F.col("credit_grade").alias(TARGET), time.alias("at")
     )
-    is_timely = F.col("labeled_at").between(F.col("time"), F.col("time") + window)
-    paired = match_join(deliveries, grades, [ID], DELIVERY, "label_id").where(is_timely)
+    paired = range_join(deliveries, grades, ID, DELIVERY, "label_id")
     return paired.select(DELIVERY, "label_id", ID, CUSTOMER, TARGET)

@@ -21,8 +21,10 @@ from riskframe.operators.joins import lookup_join
 from riskframe.operators.metrics import confusion_counts
 from riskframe.operators.profile import missing_rates
 from riskframe.plans.preparation import without_placeholders
+from riskframe.sources.stored import StoredTable
 from riskframe.sources.tables import distinct_deliveries
 from riskframe.streaming.job import StreamJob, aggregating_job, job_table
+from riskframe.workspace import materialize, scratch_folder
 
 # The raw columns behind the core features.
 WATCHED_COLUMNS = [name.replace("total_month", "credit_history_age") for name in CORE_FEATURES]
@@ -88,12 +90,18 @@ def scaler_statistics(feed: DataFrame, columns: Sequence[str], folder: str) -> S
 
 
 def model_confusion_counts(predictions: DataFrame, records: DataFrame, folder: str) -> StreamJob:
-    """Keep each model's counts of predicted against true grade in ``confusion_counts``."""
+    """Keep each model's counts of predicted against true grade in ``confusion_counts``.
+
+    The grades are bucketed by id once after every start, and each batch looks up only its own.
+    """
     key = ["model_name", TARGET, "prediction"]
-    truth = records.select(ID, TARGET).dropna()
+    grades = StoredTable(records.sparkSession, scratch_folder(records.sparkSession, "grades"))
     table = job_table(predictions, folder, "confusion_counts")
 
     def new_totals(batch: DataFrame) -> DataFrame:
+        if grades.current() is None:
+            grades.overwrite(records.select(ID, TARGET).dropna(), bucket_by=ID)
+        truth = materialize(grades.look_up(batch), "truth")
         counts = confusion_counts(lookup_join(batch, truth, [ID], "prediction_id"), ["model_name"])
         if table.current() is None:
             return counts

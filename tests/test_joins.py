@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import lookup_join, match_join, visit_blocks
+from riskframe.operators.joins import lookup_join, visit_blocks
+from riskframe.operators.range_join import range_join
 from riskframe.operators.running import running_totals
 from tests.comparison import assert_same_rows
 
@@ -31,11 +32,14 @@ def test_lookup_join_spreads_hot_and_null_keys(spark, skewed, how):
     assert largest_share(joined) < 0.25
 
 
-def test_match_join_spreads_keys_that_are_hot_on_either_side(spark, skewed):
-    other = spark.range(400).selectExpr("id AS other", "if(id < 6, 0, 1) AS key")
-    joined = match_join(skewed, other, ["key"], "id", "other")
-    assert_same_rows(joined.collect(), skewed.join(other, "key").collect())
-    assert all(largest_share(joined.where(F.col("key") == key)) < 0.3 for key in (0, 1))
+def test_range_join_spreads_keys_that_are_hot_on_either_side(spark, skewed):
+    ranges = skewed.dropna().selectExpr("*", "id % 50 AS low", "id % 50 + id % 7 AS high")
+    key = "CASE WHEN id < 30 THEN 0 WHEN id < 300 THEN 1 ELSE id END AS key"
+    points = spark.range(400).selectExpr("id AS other", key, "id % 25 AS at")
+    joined = range_join(ranges, points, "key", "id", "other")
+    plain = ranges.join(points, "key").where("at BETWEEN low AND high")
+    assert_same_rows(joined.collect(), plain.collect())
+    assert largest_share(joined.where("key = 0")) < 0.3
 
 
 def test_a_crowded_block_is_copied_whole(spark):

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the batch borders, the order, and where they crash."""
 
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from riskframe.credit import NUMERIC_COLUMNS
 from riskframe.plans.preparation import CreditPreparation
-from riskframe.plans.scorecard import score_deliveries, train_scorecard
+from riskframe.plans.scorecard import Scorecard, score_deliveries
 from riskframe.queries import streams
+from riskframe.sources import stored
 from riskframe.sources.tables import CSV_LINES, FEED, LABELS, PREDICTIONS, RECORDS, read_deliveries
 from riskframe.streaming import enrich, ingest, monitors
 from riskframe.streaming.job import BatchTable
@@ -71,6 +73,47 @@ def test_label_pairing(run_roughly, odd_dir):
     assert_matches_sql(pairs, streams.LABELLED_DELIVERIES_SQL, odd_dir)
 
 
+def test_one_id_with_countless_untimely_labels_is_quick(spark, tmp_path):
+    def write(source, *columns):
+        rows = spark.range(40_002).selectExpr("id AS n", "7L AS id").selectExpr("id", *columns)
+        rows.write.parquet(source.path(str(tmp_path)))
+
+    # Delivery 0 has labels after exactly 0 and 720 hours. All others just miss every label.
+    start, second = "timestamp_ntz '2026-01-01 00:00:00'", "INTERVAL 1 SECOND"
+    end = f"{start} + INTERVAL 720 HOURS"
+    reported_at = f"if(n = 0, {start}, {end} + (50000 + n) * {second}) AS reported_at"
+    write(FEED, "n AS delivery_id", reported_at)
+    labeled_at = f"if(n = 0, {start}, {end} + (n - 1) * {second}) AS labeled_at"
+    write(LABELS, "n AS label_id", "'Good' AS credit_grade", labeled_at)
+
+    began = time.monotonic()
+    feeds = (source.stream(spark, str(tmp_path)) for source in (FEED, LABELS))
+    pairs = ingest.attach_labels(*feeds, str(tmp_path / "job")).run_available().collect()
+    assert sorted(row[:2] for row in pairs) == [(0, 0), (0, 1)]
+    assert time.monotonic() - began < 40
+
+
+def test_fifty_batches_leave_few_folders_and_never_shuffle_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 5)
+    monkeypatch.setattr(stored, "MAX_FILTER_KEYS", 5)
+    log, records = (BatchTable(spark, str(tmp_path / name)) for name in ("log", "records"))
+    records.overwrite(spark.range(100_000).selectExpr("id", "-1 AS batch"), bucket_by="id")
+    for number in range(50):
+        batch = spark.range(number, number + 2, 1, 1).selectExpr("id", f"{number} AS batch")
+        log.append_batch(number, lambda rows=batch: rows)
+        records.upsert_batch(number, lambda rows=batch: rows, ["id"])
+        assert all(len(table.require().folders) <= 6 for table in (log, records))
+    assert log.read().distinct().count() == log.read().count() == 100
+    assert records.require().base == 1
+
+    found = records.look_up(spark.range(52).hint("shuffle_hash"))
+    assert sorted(found.collect()) == [*((n, n) for n in range(50)), (50, 49), (51, -1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert all("Bucketed: true" in line for line in plan.splitlines() if "spark_catalog" in line)
+    assert "Bucketed: true" in plan
+    assert sorted(records.look_up(spark.range(50, 52)).collect()) == [(50, 49), (51, -1)]
+
+
 def test_customer_fill_values(run_roughly, odd_dir):
     customers = run_roughly(monitors.customer_fill_values, FEED)
     assert_matches_sql(customers, streams.CUSTOMER_FILL_VALUES_SQL, odd_dir)
@@ -109,7 +152,7 @@ def test_preparing_the_feed(run_roughly, odd_records, odd_dir, tmp_path):
 def test_streamed_scores_equal_those_of_the_unsaved_model(
     spark, run_roughly, odd_records, odd_dir, tmp_path
 ):
-    model, path = train_scorecard(odd_records), str(tmp_path / "model")
+    model, path = Scorecard().train(odd_records), str(tmp_path / "model")
     model.save(path)
     deliveries = read_deliveries(spark, odd_dir)
     expected = sorted(score_deliveries(model, deliveries).collect())
