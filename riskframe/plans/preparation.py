@@ -27,6 +27,7 @@ from riskframe.ml.stages import FittedStage, Stage
 from riskframe.operators.cleaning import null_non_finite, replace_placeholders, with_ratios
 from riskframe.operators.columns import FeatureCatalog, require_columns
 from riskframe.session import side_by_side, spread
+from riskframe.workspace import materialize
 
 PROCESSED_RATIOS = tuple(
     name for name in credit.STRICT_TIERS["engineered"] if name != "delayed_payment_freq"
@@ -43,7 +44,7 @@ STUDY_FILLS = {
     "monthly_inhand_salary": MEAN,
 }
 
-_MODEL_INPUTS = (*credit.NUMERIC_COLUMNS, "credit_history_age", "credit_mix", "payment_behaviour")
+MODEL_INPUTS = (*credit.NUMERIC_COLUMNS, "credit_history_age", "credit_mix", "payment_behaviour")
 
 
 def with_history_months(raw: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def processed_features(processed: DataFrame) -> FeatureCatalog:
 
 def scorecard_features(raw: DataFrame) -> DataFrame:
     """``raw`` with the scorecard's 17 features derived and their gaps left open."""
-    require_columns(raw, _MODEL_INPUTS, "the raw table")
+    require_columns(raw, MODEL_INPUTS, "the raw table")
     rows = with_unknown_behaviour(with_history_months(raw))
     rows = with_ratios(rows, credit.STRICT_TIERS["engineered"])
     return null_non_finite(rows, credit.NUMERIC_COLUMNS)
@@ -138,7 +139,7 @@ def scorecard_table(raw: DataFrame) -> DataFrame:
 
 def study_inputs(raw: DataFrame) -> DataFrame:
     """``raw`` cleaned for the importance study, before any gap is filled."""
-    require_columns(raw, [ID, CUSTOMER, *_MODEL_INPUTS, TARGET], "the raw table")
+    require_columns(raw, [ID, CUSTOMER, *MODEL_INPUTS, TARGET], "the raw table")
     return with_unknown_behaviour(with_history_months(null_non_finite(raw, credit.NUMERIC_COLUMNS)))
 
 
@@ -148,6 +149,12 @@ def study_numbers(raw: DataFrame) -> DataFrame:
     return TableImputer(STUDY_FILLS).fit(rows).transform(rows)
 
 
+def stored_study_numbers(raw: DataFrame) -> DataFrame:
+    """The core numbers and label of ``study_numbers``, parsed once for jobs of many passes."""
+    rows = materialize(spread(study_inputs(raw)).select(*credit.CORE_NUMBERS, TARGET), "numbers")
+    return TableImputer(STUDY_FILLS).fit(rows).transform(rows)
+
+
 def study_table(raw: DataFrame) -> DataFrame:
     """The id, the study's ten features and four ratios, and the label of every record."""
     rows, credit_mixes = side_by_side(

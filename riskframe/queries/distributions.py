@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.credit import CORE_NUMBERS, ID, NUMERIC_COLUMNS, STRICT_TIERS, TARGET
+from riskframe.credit import CORE_NUMBERS, ID, NUMERIC_COLUMNS, RISKY_GRADE, STRICT_TIERS, TARGET
 from riskframe.operators import summaries
 from riskframe.operators.columns import finite_numbers, stack_numbers
+from riskframe.operators.correlations import correlations
 from riskframe.operators.distributions import CHART_TERMS, density_curve, histogram
 from riskframe.operators.quantiles import QUARTILES
-from riskframe.plans.preparation import scorecard_table, study_numbers
+from riskframe.plans.preparation import scorecard_table, stored_study_numbers
 from riskframe.plans.study import CHART_LIMIT_LEVEL
 from riskframe.queries import sql_parts as sql
 from riskframe.queries.preparation import SCORECARD_TABLE_SQL, STUDY_TABLE_SQL
@@ -71,7 +72,8 @@ def _fenced(cells: str) -> str:
 
 def box_stats_by_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Box-plot figures per label for the importance study's eight numeric features."""
-    return summaries.box_stats(study_numbers(RECORDS.read(spark, sf_dir)), CORE_NUMBERS, TARGET)
+    numbers = stored_study_numbers(RECORDS.read(spark, sf_dir))
+    return summaries.box_stats(numbers, CORE_NUMBERS, TARGET)
 
 
 BOX_STATS_SQL = f"""
@@ -168,3 +170,35 @@ QUARTILE_SHIFT_SQL = f"""
     SELECT *, n_records / sum(n_records) OVER whole AS share_records,
            n_feed / nullif(sum(n_feed) OVER whole, 0) AS share_feed
     FROM counted WINDOW whole AS (PARTITION BY column_name)"""
+
+
+_SCREENED = [*CORE_NUMBERS, *STRICT_TIERS["engineered"], "is_poor"]
+
+
+def feature_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Linear and rank correlations among the scorecard's numbers and having the risky grade."""
+    labelled = scorecard_table(RECORDS.read(spark, sf_dir)).where(F.isnotnull(TARGET))
+    is_poor = (F.col(TARGET) == RISKY_GRADE).cast("int")
+    return correlations(labelled.withColumn("is_poor", is_poor), _SCREENED, ID)
+
+
+_MEAN_RANK = """rank() OVER (PARTITION BY variable_a, variable_b ORDER BY {c})
+    + (count(*) OVER (PARTITION BY variable_a, variable_b, {c}) - 1) / 2 AS {c}_rank"""
+
+FEATURE_CORRELATIONS_SQL = f"""
+    WITH labelled AS (
+        SELECT *, (target = 'Poor')::INTEGER AS is_poor
+        FROM ({SCORECARD_TABLE_SQL}) WHERE target IS NOT NULL),
+    cells AS (FROM {sql.number_cells("labelled", _SCREENED, "id")} WHERE value IS NOT NULL),
+    pairs AS (
+        SELECT a.column_name AS variable_a, b.column_name AS variable_b, a.value AS x, b.value AS y
+        FROM cells a JOIN cells b ON a.id = b.id AND a.column_name < b.column_name),
+    measured AS (
+        SELECT variable_a, variable_b, count(*) AS n, min(x) < max(x) AND min(y) < max(y) AS varies,
+               corr(x, y) AS linear, corr(x_rank, y_rank) AS by_rank
+        FROM (SELECT *, {sql.listed(_MEAN_RANK, ["x", "y"])} FROM pairs) GROUP BY ALL),
+    names AS (SELECT unnest({_SCREENED}) AS name)
+    SELECT a.name AS variable_a, b.name AS variable_b, coalesce(n, 0) AS n_rows,
+           if(varies, linear, NULL) AS pearson, if(varies, by_rank, NULL) AS spearman
+    FROM names a JOIN names b ON a.name < b.name
+    LEFT JOIN measured ON a.name = measured.variable_a AND b.name = measured.variable_b"""
