@@ -15,6 +15,6 @@ def is_probability(value: Column) -> Column:
     return value.between(0.0, 1.0)
 
 
-def credit_score(risk: Column) -> Column:
+def score_from_risk(risk: Column) -> Column:
     """850 for no risk down to 300 for certain default; null unless ``risk`` is a probability."""
     return F.when(is_probability(risk), LOWEST_SCORE + (1.0 - risk) * SCORE_RANGE)

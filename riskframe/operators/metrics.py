@@ -156,13 +156,47 @@ def binned_roc_auc(
     return estimates.unionByName(exact)
 
 
-def roc_curve(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
-    """One point per distinct probability, from the highest ``threshold`` down."""
+def cutoffs(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
+    """Per distinct probability as a ``threshold``: its outcomes, and ``tp`` and ``fp`` so far."""
     levels = judged.groupBy(*keys, F.col("probability").alias("threshold"))
     amounts = {"threshold_no": F.lit(1), "tp": F.col("n_positive"), "fp": F.col("n_negative")}
-    points = running_totals(
+    return running_totals(
         levels.agg(*_count(_outcomes(positive))), keys, F.desc("threshold"), amounts
     )
+
+
+def roc_curve(judged: DataFrame, keys: Sequence[str], positive: Any) -> DataFrame:
+    """One point per distinct probability, from the highest ``threshold`` down."""
+    return curve_points(cutoffs(judged, keys, positive), keys)
+
+
+def ranking_quality(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``cutoffs``: average precision, the widest class separation, and the Brier score.
+
+    ``ks`` is the greatest true positive rate less false positive rate, compared as exact fractions,
+    and ``ks_cutoff`` the highest threshold that reaches it. A figure that needs an outcome which
+    does not occur is null.
+    """
+    positives, negatives, threshold = map(F.col, ("n_positive", "n_negative", "threshold"))
+    tp, fp = (F.col(name).cast("decimal(18)") for name in ("tp", "fp"))
+    separation = tp * F.col("fp_total") - fp * F.col("tp_total")
+    widest = F.max(F.struct(separation.alias("separation"), threshold))
+    n_rows = F.sum(positives + negatives)
+    n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    precisions = F.sum(positives * (F.col("tp") / (F.col("tp") + F.col("fp"))))
+    errors = F.sum(positives * (1 - threshold) ** 2 + negatives * threshold**2)
+    return points.groupBy(*keys).agg(
+        n_rows.alias("n_rows"),
+        F.sum(positives).alias("n_positive"),
+        F.try_divide(precisions, F.sum(positives)).alias("average_precision"),
+        F.try_divide(widest["separation"], n_pairs).alias("ks"),
+        F.when(n_pairs > 0, widest["threshold"]).alias("ks_cutoff"),
+        (errors / n_rows).alias("brier"),
+    )
+
+
+def curve_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``cutoffs``: both rates and the precision at every threshold."""
     return points.select(
         *keys,
         "threshold_no",

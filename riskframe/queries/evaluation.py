@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.credit import ID, RISKY_GRADE, TARGET
-from riskframe.functions.scoring import credit_score, is_probability
+from riskframe.functions.scoring import is_probability, score_from_risk
 from riskframe.operators import metrics
 from riskframe.operators.distributions import density_curve, histogram
 from riskframe.operators.joins import lookup_join
 from riskframe.operators.summaries import centre_and_range
 from riskframe.queries import sql_parts as sql
+from riskframe.sources.stored import write_reports
 from riskframe.sources.tables import PREDICTIONS, RECORDS
+from riskframe.workspace import scratch_folder
 
 _MODEL = ["model_name"]
 _AUC_TOLERANCE = 0.002
@@ -43,7 +45,8 @@ def _rated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return PREDICTIONS.read(spark, sf_dir).withColumn("value", credit_score(F.col("probability")))
+    score = score_from_risk(F.col("probability"))
+    return PREDICTIONS.read(spark, sf_dir).withColumn("value", score)
 
 
 def _binary_metrics_sql(judged: str, keys: str) -> str:
@@ -126,6 +129,43 @@ ROC_CURVE_SQL = f"""
     FROM points WINDOW whole AS (PARTITION BY model_name)"""
 
 
+def model_evaluation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's average precision, widest class separation and probability error.
+
+    The figures are stored beside the confusion matrices, class reports and precision-recall curves.
+    """
+    graded = _graded(spark, sf_dir)
+    points = metrics.cutoffs(_rated(spark, sf_dir), _MODEL, RISKY_GRADE)
+    curve = metrics.curve_points(points, _MODEL)
+    curve = curve.withColumnRenamed("true_positive_rate", "recall_value")
+    reports = {
+        "figures": metrics.ranking_quality(points, _MODEL),
+        "confusion_matrix": metrics.confusion_counts(graded, _MODEL),
+        "class_report": metrics.one_against_rest(graded, _MODEL),
+        "precision_recall": curve.select(*_MODEL, "threshold", "precision_value", "recall_value"),
+    }
+    return write_reports(reports, scratch_folder(spark, "evaluation"))["figures"]
+
+
+RANKING_QUALITY_SQL = f"""
+    WITH points AS (
+        SELECT *, true_positive_rate - lag(true_positive_rate, 1, 0) OVER falling AS rise,
+               tp * max(fp) OVER whole - fp * max(tp) OVER whole AS separation
+        FROM ({ROC_CURVE_SQL})
+        WINDOW whole AS (PARTITION BY model_name),
+               falling AS (PARTITION BY model_name ORDER BY threshold DESC)),
+    curves AS (
+        SELECT model_name, sum(precision_value * rise) AS average_precision,
+               max(true_positive_rate - false_positive_rate) AS ks,
+               if(ks IS NULL, NULL, first(threshold ORDER BY separation DESC, threshold DESC))
+                   AS ks_cutoff
+        FROM points GROUP BY model_name)
+    SELECT model_name, count(*) AS n_rows, count(*) FILTER (target = 'Poor') AS n_positive,
+           average_precision, ks, ks_cutoff,
+           avg((probability - (target = 'Poor')::INTEGER) ** 2) AS brier
+    FROM {_RATED} JOIN curves USING (model_name) GROUP BY ALL"""
+
+
 def fold_metric_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean and deviation of five metrics over each model's validation folds."""
     judged = _rated(spark, sf_dir).where(F.isnotnull("fold") & F.isnotnull("prediction"))
@@ -151,7 +191,7 @@ def probability_to_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("prediction_id", ID, "model_name", F.col("value").alias("score"))
 
 
-CREDIT_SCORES_SQL = f"SELECT prediction_id, id, model_name, value AS score FROM {_SCORES}"
+RISK_SCORES_SQL = f"SELECT prediction_id, id, model_name, value AS score FROM {_SCORES}"
 
 
 def score_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

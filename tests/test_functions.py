@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.credit import STRICT_TIERS
 from riskframe.functions.cleaning import duration_months, finite, without_placeholder
 from riskframe.functions.draws import random_below, random_fraction
-from riskframe.functions.scoring import credit_score
+from riskframe.functions.scoring import score_from_risk
 from riskframe.operators.cleaning import with_ratios
 
 RATIO_INPUTS = (
@@ -55,7 +55,7 @@ def test_finite_drops_nan_and_infinities(apply):
 
 def test_scores_fall_with_risk_and_are_not_clamped(apply):
     risks = [0.0, 0.5, 1.0, -0.1, 1.1, math.nan, None]
-    assert apply(credit_score, "double", risks) == [850, 575, 300, None, None, None, None]
+    assert apply(score_from_risk, "double", risks) == [850, 575, 300, None, None, None, None]
 
 
 @pytest.mark.parametrize(
