@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
 
 from riskframe.credit import NUMERIC_COLUMNS, SEED, TARGET
-from riskframe.ml.trees import ForestSettings
+from riskframe.ml.forest import ForestSettings
+from riskframe.ml.learners import MAX_TRAINING_ROWS
 from riskframe.ml.tuning import draw_candidates
 from riskframe.plans import exploration, holdout, scorecard, stages
 from riskframe.plans.collection import merge_feeds
@@ -74,22 +75,43 @@ def _explore(store: CreditStore, args: Namespace) -> None:
 
 def _study(store: CreditStore, args: Namespace) -> None:
     """Profile the raw table and rank the core features by importance."""
-    write_reports(run_study(store.raw.read()), _folder(store, "reports", "study"))
+    reports = run_study(store.raw.read(), args.max_training_rows)
+    write_reports(reports, _folder(store, "reports", "study"))
 
 
 def _holdout(store: CreditStore, args: Namespace) -> None:
     """Train a forest on the processed table and report its accuracy on a held-out fifth."""
-    settings = ForestSettings(n_trees=args.trees)
-    result = holdout.evaluate_holdout(store.processed.read(), settings, args.fraction)
+    processed, settings = store.processed.read(), ForestSettings(n_trees=args.trees)
+    result = holdout.evaluate_holdout(processed, settings, args.fraction, args.max_training_rows)
     _save_model(store, "holdout", result.model)
     write_reports({"outcomes": result.outcomes}, _folder(store, "reports", "holdout"))
     log.info("holdout accuracy: %.4f", result.accuracy)
 
 
+def _compare(store: CreditStore, args: Namespace) -> None:
+    """Test four kinds of classifier on a held-out fifth, and save the most accurate."""
+    comparison = holdout.compare_classifiers(store.processed.read(), args.max_training_rows)
+    _save_model(store, "best_classifier", comparison.best.model)
+    write_reports({"outcomes": comparison.outcomes}, _folder(store, "reports", "comparison"))
+    for name, result in comparison.results.items():
+        log.info("%s accuracy: %.4f", name, result.accuracy)
+
+
+def _scorecard(args: Namespace, **settings: int) -> scorecard.Scorecard:
+    return scorecard.Scorecard(
+        label=args.label,
+        risky_class=args.risky_class,
+        oversample=not args.no_oversampling,
+        max_training_rows=args.max_training_rows,
+        **settings,
+    )
+
+
 def _tune(store: CreditStore, args: Namespace) -> None:
     """Tune, evaluate, explain and save the scorecard."""
     candidates = draw_candidates(scorecard.SEARCH_GRID, args.candidates, SEED)
-    result = scorecard.build_scorecard(store.raw.read(), candidates)
+    card = _scorecard(args, max_trial_rows=args.max_trial_rows)
+    result = card.build(store.raw.read(), candidates)
     _save_model(store, "scorecard", result.model)
     reports = {**result.reports, "scores": result.scores}
     write_reports(reports, _folder(store, "reports", "scorecard"))
@@ -97,7 +119,7 @@ def _tune(store: CreditStore, args: Namespace) -> None:
 
 def _train(store: CreditStore, args: Namespace) -> None:
     """Fit the fill values or the untuned scorecard on the whole raw table, and save that."""
-    fit = scorecard.train_scorecard if args.model == "scorecard" else CreditPreparation().fit
+    fit = _scorecard(args).train if args.model == "scorecard" else CreditPreparation().fit
     _save_model(store, args.model, fit(store.raw.read()))
 
 
@@ -149,6 +171,19 @@ def _parser() -> ArgumentParser:
             added.add_argument("--data", required=True, help="folder of the input feeds")
         return added
 
+    def learning(name: str, job: Callable) -> ArgumentParser:
+        added = command(name, job)
+        bound = "size of the stratified draw that a classifier learns from"
+        added.add_argument("--max-training-rows", type=int, default=MAX_TRAINING_ROWS, help=bound)
+        return added
+
+    def scoring(name: str, job: Callable) -> ArgumentParser:
+        added = learning(name, job)
+        added.add_argument("--label", default=TARGET, help="the column that holds the grade")
+        added.add_argument("--risky-class", help="the grade to predict; by default the second")
+        added.add_argument("--no-oversampling", action="store_true", help="add no synthetic rows")
+        return added
+
     load = command("load", _load)
     load.add_argument("source", help="path of the labelled table")
     load.add_argument("--format", default="parquet")
@@ -162,12 +197,15 @@ def _parser() -> ArgumentParser:
     command("run", _run, reads_feeds=True)
     command("merge", _merge, reads_feeds=True)
     command("explore", _explore).add_argument("--sections", nargs="+", choices=exploration.SECTIONS)
-    command("study", _study)
-    evaluate = command("holdout", _holdout)
+    learning("study", _study)
+    evaluate = learning("holdout", _holdout)
     evaluate.add_argument("--trees", type=int, default=holdout.HOLDOUT_FOREST.n_trees)
     evaluate.add_argument("--fraction", type=float, default=1.0, help="share of each class to use")
-    command("tune", _tune).add_argument("--candidates", type=int, default=scorecard.N_CANDIDATES)
-    command("train", _train).add_argument("model", choices=["preparation", "scorecard"])
+    learning("compare", _compare)
+    tune = scoring("tune", _tune)
+    tune.add_argument("--candidates", type=int, default=scorecard.N_CANDIDATES)
+    tune.add_argument("--max-trial-rows", type=int, default=scorecard.MAX_TRIAL_ROWS)
+    scoring("train", _train).add_argument("model", choices=["preparation", "scorecard"])
     command("score", _score, reads_feeds=True)
     stream = command("stream", _stream, reads_feeds=True)
     stream.add_argument("name", choices=_STREAMS)

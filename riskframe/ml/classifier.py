@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.ml.encoders import FEATURES
-from riskframe.ml.forest import RandomForest
+from riskframe.ml.encoders import FEATURES, DesignMatrixModel
+from riskframe.ml.forest import ForestSettings, RandomForest, RandomForestModel
+from riskframe.ml.learners import Examples
 from riskframe.ml.oversampling import Smote
 from riskframe.ml.stages import Stage, fit_and_apply
-from riskframe.ml.trees import ForestSettings
 from riskframe.workspace import local_table, materialize
 
+Fitted = TypeVar("Fitted")
+
 
 @dataclass(frozen=True)
 class Design:
@@ -33,10 +36,6 @@ class Design:
     def held_out(self) -> DataFrame:
         return self.rows.where("NOT is_training")
 
-    @property
-    def width(self) -> int:
-        return len(self.preprocessing.stages[-1].slot_names)
-
 
 @dataclass(eq=False)
 class ForestClassifier(Stage):
@@ -60,47 +59,49 @@ class ForestClassifier(Stage):
         columns = [self.forest.key, self.forest.label, FEATURES, is_training.alias("is_training")]
         return Design(fitted, materialize(assembled.select(columns), "design"))
 
+    def examples(self, design: Design) -> Examples:
+        """What the forest learns from: a draw of the design's training rows, once oversampled."""
+        if self.oversampler is None:
+            return self.forest.examples(design.training)
+        points = design.training.withColumn(FEATURES, vector_to_array(FEATURES))
+        width = stage_of(design.preprocessing, DesignMatrixModel).width
+        # Rows are drawn by their key, so synthetic rows need one too.
+        key = F.xxhash64("is_synthetic", self.forest.key, self.forest.label, "synthetic_no")
+        balanced = self.oversampler.oversample(points, width).balanced.select(
+            key.alias(self.forest.key), self.forest.label, array_to_vector(FEATURES).alias(FEATURES)
+        )
+        return self.forest.examples(materialize(balanced, "oversampled"))
+
     def fit_design(self, design: Design) -> PipelineModel:
         """The whole model, with a forest fitted on the design's training rows."""
-        forest = self.forest.fit(self._examples(design))
+        forest = self.forest.fit_examples(self.examples(design))
         return PipelineModel([*design.preprocessing.stages, forest])
 
-    def fit_predict(
-        self,
-        design: Design,
-        rows: DataFrame,
-        positive: Any,
-        variants: Sequence[ForestSettings] | None = None,
-    ) -> DataFrame:
-        """Some ``rows`` of the design with the verdicts of ``RandomForest.fit_predict``."""
-        judged = self.forest.fit_predict(self._examples(design), rows, positive, variants)
-        return rows.drop(FEATURES).join(judged, self.forest.key)
-
-    def _examples(self, design: Design) -> DataFrame:
-        if self.oversampler is None:
-            return design.training
-        balanced = self.oversampler.oversample(design.training, design.width).balanced
-        # The forest deals rows out by their key, so synthetic rows need one too.
-        key = F.xxhash64("is_synthetic", self.forest.key, self.forest.label, "synthetic_no")
-        return balanced.withColumn(self.forest.key, key)
-
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         return self.fit_design(self.design(dataset.where(F.isnotnull(self.forest.label))))
 
 
-def predict_probability(model: PipelineModel, rows: DataFrame, positive: Any) -> DataFrame:
+def stage_of(model: PipelineModel, kind: type[Fitted]) -> Fitted:
+    """The model's first stage of the given kind."""
+    return next(stage for stage in model.stages if isinstance(stage, kind))
+
+
+def predict_probability(
+    model: PipelineModel | RandomForestModel, rows: DataFrame, positive: Any
+) -> DataFrame:
     """``rows`` with the ``prediction`` and the ``probability`` of the ``positive`` class."""
-    probability = model.stages[-1].probability_of(positive)
-    return model.transform(rows).withColumn("probability", probability)
+    forest = stage_of(model, RandomForestModel) if isinstance(model, PipelineModel) else model
+    return model.transform(rows).withColumn("probability", forest.probability_of(positive))
 
 
 def ranked_importances(model: PipelineModel) -> DataFrame:
     """``importance_rank``, ``slot_name`` and ``importance`` of every slot, most important first."""
-    *_, design_matrix, forest = model.stages
-    named = zip(design_matrix.slot_names, forest.importances(), strict=True)
+    design_matrix = stage_of(model, DesignMatrixModel)
+    importances = stage_of(model, RandomForestModel).importances()
+    named = zip(design_matrix.slot_names, importances, strict=True)
     ordered = sorted(named, key=lambda slot: (-slot[1], slot[0]))
     return local_table(
-        forest.subtrees.sparkSession,
+        design_matrix.coder.codes.sparkSession,
         [(rank, *slot) for rank, slot in enumerate(ordered, start=1)],
         "importance_rank int, slot_name string, importance double",
     )

@@ -1,177 +1,105 @@
-"""A random forest of fully grown trees, held as a table instead of in one process.
-
-Spark's own forest keeps every node in the application's memory and runs a job for every level, so
-deep trees, whose size grows with the data, are out of its reach. Here Spark shuffles the rows into
-blocks of bounded size, and tasks grow the trees below each block:
-
-* The trees are dealt into a few *groves*. A row is shipped once per grove, not once per tree.
-* If there are more rows than fit a block, each grove gets a *crown*: top splits that its trees
-  share, chosen on a bounded random draw of its own. The leaves of a crown are *regions*, and every
-  training row is routed to one region in each grove.
-* A region that no split can shrink, such as a mass of identical rows, is dealt into several blocks.
-
-Prediction routes rows the same way, meets each block's stored trees in a task, and adds up the
-votes. With one grove per tree, or rows that fit one block, no tree shares anything with another.
-"""
+"""Random forests (Breiman, 2001) on Spark's own tree learner."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+import math
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
-import numpy as np
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.draws import random_bits
-from riskframe.ml.encoders import FEATURES
-from riskframe.ml.forest_layout import Examples, ForestLayout
-from riskframe.ml.stages import FittedStage, Stage
-from riskframe.ml.trees import ForestSettings
-from riskframe.operators.joins import by_block, visit_blocks
-from riskframe.operators.rows import union_all
-from riskframe.operators.sampling import balanced_weights, class_number, class_sizes
-from riskframe.workspace import materialize
+from riskframe.ml.learners import Examples, Learner, VotingModel
 
-JUDGED_ROWS_PER_TASK = 131_072
+DEEPEST = 30
+# Spark steers a fit from one thread, so the trees are shared out among fits of about this many
+# trees times rows. Every tree still has its own bootstrap of all the examples.
+TREE_ROWS_PER_FIT = 200_000
 
 
-@dataclass(eq=False)
-class RandomForest(Stage):
-    """Gini trees on bootstrap draws of the ``features`` array (Breiman, 2001).
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a forest, the limits of its trees, and whether classes are weighted equally."""
 
-    Rows must be unique by ``key``. The same rows and seed give the same forest, however they are
-    partitioned.
-    """
+    n_trees: int = 100
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+    balanced: bool = False
 
-    label: str
-    key: str
-    seed: int
-    settings: ForestSettings = ForestSettings()
-    n_groves: int = 8
-
-    def _fit(self, dataset: DataFrame) -> RandomForestModel:
-        examples, classes = self._examples(dataset)
-        settings, weights = self.settings, np.array(_class_weights(examples, self.settings))
-        layout = ForestLayout.plan(examples, weights, [settings], self.n_groves, self.seed)
-        subtrees = by_block(layout.route(examples.rows), layout.n_blocks).applyInArrow(
-            lambda block: layout.grow_and_store(settings, block),
-            "block bigint, tree_nos array<bigint>, trees binary, decrease array<double>",
-        )
-        subtrees = materialize(subtrees, "forest")
-        return RandomForestModel(self.key, classes, settings, layout, subtrees)
-
-    def fit_predict(
-        self,
-        training: DataFrame,
-        rows: DataFrame,
-        positive: Any,
-        variants: Sequence[ForestSettings] | None = None,
-    ) -> DataFrame:
-        """Judge ``rows`` by one forest per variant, without storing any tree.
-
-        Returns the key, ``variant_no``, ``prediction`` and the ``probability`` of ``positive``.
-        Variants that differ only in their number of trees, depth or split limit share one growing,
-        because the smaller forests are parts of the larger.
+    def in_effect(self, examples: Examples) -> ForestSettings:
+        """The settings as Spark applies them; two that agree here give the very same forest.
+
+        Spark's trees end at depth 30, and they limit a split only by the size of its halves.
+        Weights change nothing if the classes are equally large.
         """
-        examples, classes = self._examples(training)
-        by_weights = defaultdict(dict)
-        for number, variant in enumerate(variants or [self.settings]):
-            by_weights[_class_weights(examples, variant)][number] = variant
-
-        votes = []
-        for weights, numbered in by_weights.items():
-            alike = list(numbered.values())
-            layout = ForestLayout.plan(examples, np.array(weights), alike, self.n_groves, self.seed)
-            work = partial(layout.grow_and_vote, numbered)
-            votes.append(_poll(rows, self.key, layout, layout.route(examples.rows), work))
-        return _count_votes(union_all(votes), classes).select(
-            F.col("key").alias(self.key),
-            "variant_no",
-            "prediction",
-            _probability_of(positive, classes).alias("probability"),
+        return ForestSettings(
+            n_trees=self.n_trees,
+            max_depth=DEEPEST if self.max_depth is None else self.max_depth,
+            min_leaf=max(self.min_leaf, math.ceil(self.min_split / 2)),
+            balanced=self.balanced and len(set(examples.class_sizes)) > 1,
         )
 
-    def _examples(self, rows: DataFrame) -> tuple[Examples, list[Any]]:
-        """The labelled rows, stored for the passes to come, and their sorted classes."""
-        bits = random_bits(self.seed, "forest", self.key, self.label).alias("bits")
-        labelled = rows.where(F.isnotnull(self.label)).select(_single_precision(), self.label, bits)
-        stored = materialize(labelled, "examples")
-        sizes = class_sizes(stored, self.label)
-        if not sizes:
-            raise ValueError(f"no row has a {self.label} to learn from")
-        numbered = stored.select("row", class_number(self.label, sizes).alias("class_no"), "bits")
-        (width,) = stored.select(F.size("row")).first()
-        return Examples(numbered, list(sizes.values()), width), list(sizes)
-
 
 @dataclass(eq=False)
-class RandomForestModel(FittedStage):
-    """Adds ``probabilities``, in the order of ``classes``, and the most probable ``prediction``.
+class RandomForest(Learner):
+    """Gini trees on bootstrap draws, each split choosing among the square root of the slots."""
 
-    Ties go to the smallest class. The rows to judge must be unique by ``key``.
-    """
+    settings: ForestSettings = ForestSettings()
+
+    def _members(self, examples: Examples) -> list[tuple[Estimator, DataFrame]]:
+        settings = self.settings.in_effect(examples)
+        weight = F.get(F.lit(examples.balanced_weights), F.col("label").cast("int"))
+        rows = examples.rows.withColumn("weight", weight if settings.balanced else F.lit(1.0))
+        trees_per_fit = max(1, TREE_ROWS_PER_FIT // sum(examples.class_sizes))
+        n_fits = max(1, round(settings.n_trees / trees_per_fit))
+
+        def share(number: int) -> RandomForestClassifier:
+            return RandomForestClassifier(
+                numTrees=len(range(number, settings.n_trees, n_fits)),
+                maxDepth=settings.max_depth,
+                minInstancesPerNode=settings.min_leaf,
+                impurity="gini",
+                bootstrap=True,
+                featureSubsetStrategy="sqrt",
+                weightCol="weight",
+                seed=self.seed + (number << 32),
+                cacheNodeIds=True,
+                checkpointInterval=3,
+                maxMemoryInMB=1024,
+            )
+
+        return [(share(number), rows) for number in range(n_fits)]
+
+    def _model(self, classes: list, members: PipelineModel) -> RandomForestModel:
+        return RandomForestModel(classes, members, self.settings)
+
+
+@dataclass(eq=False)
+class RandomForestModel(VotingModel):
+    """A forest whose ``votes`` add up the class shares in the leaves that a row reaches."""
 
-    key: str
-    classes: list
     settings: ForestSettings
-    layout: ForestLayout
-    subtrees: DataFrame
 
     def probability_of(self, label: Any) -> Column:
-        """One class's entry of ``probabilities``; 0 for a class that training never saw."""
-        return _probability_of(label, self.classes)
+        """One class's share of ``votes``. A class that training never saw is an error."""
+        return vote_share(self.number_of(label))
+
+    def number_of(self, label: Any) -> int:
+        """The class's place in ``votes``."""
+        if label not in self.classes:
+            raise ValueError(f"no training row has the class {label!r}, only {self.classes}")
+        return self.classes.index(label)
 
     def importances(self) -> list[float]:
-        """Each slot's share of the forest's decrease in Gini impurity."""
-        decrease = self.layout.crown_decrease * self.settings.n_trees
-        per_slot = self.subtrees.select(F.posexplode("decrease")).groupBy("pos").sum("col")
-        for slot, total in per_slot.collect():
-            decrease[slot] += total
-        return (decrease / (decrease.sum() or 1.0)).tolist()
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        work = partial(self.layout.load_and_vote, self.settings)
-        votes = _poll(dataset, self.key, self.layout, self.subtrees.drop("decrease"), work)
-        verdicts = _count_votes(votes, self.classes).withColumnRenamed("key", self.key)
-        judged = dataset.join(verdicts, self.key)
-        return judged.select(*dataset.columns, "probabilities", "prediction")
-
-
-def _single_precision() -> Column:
-    return F.col(FEATURES).cast("array<float>").alias("row")
-
-
-def _class_weights(examples: Examples, settings: ForestSettings) -> tuple[float, ...]:
-    weights = balanced_weights(dict(enumerate(examples.class_sizes))).values()
-    return tuple(weight if settings.balanced else 1.0 for weight in weights)
-
-
-def _poll(
-    rows: DataFrame, key: str, layout: ForestLayout, blocks: DataFrame, work: Callable
-) -> DataFrame:
-    """Send each row to its block in every grove. Equal rows go to the same blocks."""
-    keyed = rows.select(F.col(key).alias("key"), _single_precision())
-    visitors = layout.route(keyed.withColumn("bits", F.xxhash64("row"))).drop("bits")
-    schema = f"key {dict(rows.dtypes)[key]}, variant_no int, votes array<bigint>"
-    return visit_blocks(visitors, blocks, work, schema, layout.n_blocks, JUDGED_ROWS_PER_TASK)
-
-
-def _count_votes(votes: DataFrame, classes: Sequence[Any]) -> DataFrame:
-    sums = [F.sum(F.get("votes", number)) for number in range(len(classes))]
-    totals = votes.groupBy("key", "variant_no").agg(F.array(*sums).alias("votes"))
-    turnout = F.aggregate("votes", F.lit(0.0), lambda total, one: total + one)
-    winner = F.array_position("votes", F.array_max("votes")).cast("int")
-    return totals.select(
-        "key",
-        "variant_no",
-        F.transform("votes", lambda count: count / turnout).alias("probabilities"),
-        F.element_at(F.lit(list(classes)), winner).alias("prediction"),
-    )
-
-
-def _probability_of(label: Any, classes: Sequence[Any]) -> Column:
-    return F.get("probabilities", classes.index(label)) if label in classes else F.lit(0.0)
+        """Each slot's share of the decrease in Gini impurity, averaged over the trees."""
+        fits = self.members.stages
+        total = sum(fit.featureImportances.toArray() * fit.getNumTrees for fit in fits)
+        return (total / (total.sum() or 1.0)).tolist()
+
+
+def vote_share(class_no: int) -> Column:
+    """The share of a forest's ``votes`` that one class has, which is its probability."""
+    return F.get("votes", class_no) / F.aggregate("votes", F.lit(0.0), lambda a, b: a + b)

@@ -32,7 +32,7 @@ class Stage(Estimator):
 
 
 class FittedStage(Model, MLReadable, MLWritable):
-    """A model that is saved by its dataclass fields, be they tables, arrays or plain values."""
+    """A model that is saved by its dataclass fields, be they tables, models or plain values."""
 
     def __post_init__(self) -> None:
         super().__init__()
@@ -82,12 +82,14 @@ class _FieldReader(MLReader):
 
 
 def _save_fields(spark: SparkSession, record: Any, folder: str) -> dict[str, Any]:
-    """Write a dataclass's tables and arrays into ``folder``, and return its other fields."""
+    """Write a dataclass's tables, models and arrays into ``folder``, and return the rest."""
     plain = {}
     for field in dataclasses.fields(record):
         value, path = getattr(record, field.name), files.join(folder, field.name)
         if isinstance(value, DataFrame):
             write_parquet(value, path)
+        elif isinstance(value, PipelineModel):
+            value.write().session(spark).save(path)
         elif isinstance(value, np.ndarray):
             np.save(content := io.BytesIO(), value)
             files.write_bytes(spark, f"{path}.npy", content.getvalue())
@@ -104,6 +106,8 @@ def _load_fields(spark: SparkSession, record_type: type, plain: dict[str, Any],
         path = files.join(folder, name)
         if types[name] is DataFrame:
             values[name] = spark.read.parquet(path)
+        elif types[name] is PipelineModel:
+            values[name] = PipelineModel.read().session(spark).load(path)
         elif types[name] is np.ndarray:
             values[name] = np.load(io.BytesIO(files.read_bytes(spark, f"{path}.npy")))
         elif dataclasses.is_dataclass(types[name]):

@@ -4,29 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.credit import DELIVERY, ID, RISKY_GRADE, SEED, STRICT_TIERS, TARGET
-from riskframe.functions.scoring import credit_score
+from riskframe.credit import DELIVERY, ID, SEED, STRICT_TIERS, TARGET
+from riskframe.functions.scoring import score_from_risk
 from riskframe.ml import tuning
 from riskframe.ml.classifier import ForestClassifier, predict_probability, ranked_importances
 from riskframe.ml.encoders import DesignMatrix, Standardiser
-from riskframe.ml.forest import RandomForest
+from riskframe.ml.forest import ForestSettings, RandomForest, vote_share
 from riskframe.ml.imputers import NeighbourImputer, TableImputer
+from riskframe.ml.learners import MAX_TRAINING_ROWS
 from riskframe.ml.oversampling import Smote
-from riskframe.ml.trees import ForestSettings
+from riskframe.ml.stages import FittedStage
 from riskframe.neighbours import EXACT_REACH
-from riskframe.operators.columns import FeatureCatalog, finite_numbers
+from riskframe.operators.columns import FeatureCatalog, finite_numbers, require_columns
 from riskframe.operators.distributions import density_curve, histogram
 from riskframe.operators.metrics import binary_metrics, roc_auc
 from riskframe.operators.profile import missing_ranking, table_shape
 from riskframe.operators.rows import union_all
 from riskframe.operators.sampling import TEST, TRAIN, stratified_split
 from riskframe.operators.summaries import centre_and_range
-from riskframe.plans.preparation import scorecard_features, scorecard_table
+from riskframe.plans.preparation import MODEL_INPUTS, scorecard_features, scorecard_table
 from riskframe.session import concurrently, side_by_side, spread
 from riskframe.workspace import materialize
 
@@ -39,6 +41,10 @@ SEARCH_GRID = {
     "balanced": (True, False),
 }
 N_CANDIDATES = 20
+MAX_TRIAL_ROWS = 1_500
+UNLABELLED = "unlabelled"
+
+Candidates = Sequence[ForestSettings] | None
 
 
 def training_table(raw: DataFrame) -> DataFrame:
@@ -46,6 +52,12 @@ def training_table(raw: DataFrame) -> DataFrame:
     return materialize(spread(scorecard_table(raw).where(F.isnotnull(TARGET))), "scorecard-table")
 
 
+def split_scorecard_table(raw: DataFrame) -> DataFrame:
+    """The labelled rows of the scorecard table with their ``split``."""
+    split = stratified_split(scorecard_table(raw), TARGET, ID, SEED)
+    return materialize(spread(split), "scorecard-table")
+
+
 def scorecard_preprocessing(table: DataFrame, reach: float = EXACT_REACH) -> list[Estimator]:
     """Numbers filled from five neighbours and then scaled, followed by mode-filled indicators."""
     features = FeatureCatalog.resolve(table, STRICT_TIERS)
@@ -57,123 +69,185 @@ def scorecard_preprocessing(table: DataFrame, reach: float = EXACT_REACH) -> lis
     ]
 
 
-def scorecard_classifier(table: DataFrame, reach: float = EXACT_REACH) -> ForestClassifier:
-    """The unfitted scorecard. A ``reach`` below 1 makes its neighbour searches approximate."""
-    return ForestClassifier(
-        scorecard_preprocessing(table, reach),
-        RandomForest(TARGET, ID, SEED),
-        Smote(TARGET, ID, SEED, reach=reach),
-    )
-
-
-def train_scorecard(raw: DataFrame) -> PipelineModel:
-    """Fit the scorecard with its default settings on all labelled records."""
-    table = training_table(raw)
-    return scorecard_classifier(table).fit(table)
+@dataclass(eq=False)
+class RiskScorer(FittedStage):
+    """Follows a forest, and adds the ``probability`` of the risky class and the ``score``."""
 
+    risky_class: Any
+    class_no: int
 
-def score_deliveries(model: PipelineModel, deliveries: DataFrame) -> DataFrame:
-    """The risk and credit score of each distinct delivery, from a fitted scorecard."""
-    # A statement can be delivered in several versions, so the model tells rows apart by delivery.
-    keys = [F.col(DELIVERY).alias(ID), F.col(ID).alias("record_id")]
-    derived = scorecard_features(deliveries)
-    rows = derived.select(*keys, *FeatureCatalog.resolve(derived, STRICT_TIERS).names)
-    return predict_probability(model, materialize(rows, "deliveries"), RISKY_GRADE).select(
-        F.col(ID).alias(DELIVERY),
-        F.col("record_id").alias(ID),
-        "probability",
-        credit_score(F.col("probability")).alias("score"),
-    )
-
-
-def split_scorecard_table(raw: DataFrame) -> DataFrame:
-    """The labelled rows of the scorecard table with their ``split``."""
-    split = stratified_split(scorecard_table(raw), TARGET, ID, SEED)
-    return materialize(spread(split), "scorecard-table")
-
-
-def _search(train: DataFrame, candidates: Sequence[ForestSettings] | None) -> tuning.SearchResult:
-    candidates = candidates or tuning.draw_candidates(SEARCH_GRID, N_CANDIDATES, SEED)
-    return tuning.search(scorecard_classifier(train), train, RISKY_GRADE, candidates)
-
-
-def tune_scorecard(
-    raw: DataFrame, candidates: Sequence[ForestSettings] | None = None
-) -> tuple[PipelineModel, DataFrame]:
-    """The best of the candidates, refitted on all train rows, and the table of trials.
-
-    The candidates default to twenty random ones from ``SEARCH_GRID``.
-    """
-    train = split_scorecard_table(raw).where(F.col("split") == TRAIN)
-    search = _search(train, candidates)
-    return search.best.fit(train), search.trials
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        risks = dataset.withColumn("probability", vote_share(self.class_no))
+        return risks.withColumn("score", score_from_risk(F.col("probability")))
 
 
 @dataclass(frozen=True)
 class ScorecardResult:
-    """The tuned model, each labelled record's split and held-out score, and the job's reports."""
+    """The tuned model, each record's split and held-out score, and the job's reports."""
 
     model: PipelineModel
     scores: DataFrame
     reports: dict[str, DataFrame]
 
 
-def build_scorecard(
-    raw: DataFrame, candidates: Sequence[ForestSettings] | None = None
-) -> ScorecardResult:
-    """Tune the scorecard on 80% of the labelled records; evaluate, explain and score the rest."""
-    split = split_scorecard_table(raw)
-    train, test = (split.where(F.col("split") == side) for side in (TRAIN, TEST))
-    search = _search(train, candidates)
-
-    def refit_and_score() -> tuple[PipelineModel, DataFrame]:
-        model = search.best.fit(train)
-        judged = predict_probability(model, test, RISKY_GRADE)
-        score = credit_score(F.col("probability")).alias("score")
-        columns = [ID, TARGET, "split", "probability", score, "prediction"]
-        return model, materialize(judged.select(columns), "scores")
-
-    (model, scored), cross_validation = side_by_side(
-        raw.sparkSession,
-        refit_and_score,
-        lambda: tuning.cross_validate(search.best, test, RISKY_GRADE),
+@dataclass(frozen=True)
+class Scorecard:
+    """The scorecard's jobs, for the grades in the raw table's column ``label``.
+
+    A score falls as the probability of ``risky_class`` rises. That defaults to the second of the
+    training rows' classes in sorted order, and it is an error if no training row has it. Smaller
+    classes are grown with synthetic rows if ``oversample`` is set, and a ``reach`` below 1 makes
+    neighbour searches approximate. The forest learns from a draw of ``max_training_rows``, and that
+    bound is ``max_trial_rows`` for the hundred fits of a search.
+    """
+
+    label: str = TARGET
+    risky_class: Any = None
+    oversample: bool = True
+    reach: float = EXACT_REACH
+    max_training_rows: int = MAX_TRAINING_ROWS
+    max_trial_rows: int = MAX_TRIAL_ROWS
+
+    def classifier(self, table: DataFrame) -> ForestClassifier:
+        """The unfitted model for a scorecard table."""
+        return ForestClassifier(
+            scorecard_preprocessing(table, self.reach),
+            RandomForest(TARGET, ID, SEED, max_training_rows=self.max_training_rows),
+            Smote(TARGET, ID, SEED, reach=self.reach) if self.oversample else None,
+        )
+
+    def train(self, raw: DataFrame) -> PipelineModel:
+        """Fit the model with its default settings on all labelled records."""
+        table = training_table(self._labelled(raw))
+        return self._fit(table, ForestSettings(), self._risky_class_in(table))
+
+    def tune(
+        self, raw: DataFrame, candidates: Candidates = None
+    ) -> tuple[PipelineModel, DataFrame]:
+        """The best of the candidates, refitted on the train rows, and the table of trials.
+
+        The candidates default to twenty random ones from ``SEARCH_GRID``.
+        """
+        train, _ = self._split(raw)
+        risky = self._risky_class_in(train)
+        search = self._search(train, risky, candidates)
+        return self._fit(train, search.best, risky), search.trials
+
+    def score_unseen(self, raw: DataFrame, candidates: Candidates = None) -> ScorecardResult:
+        """Tune on 80% of the labelled records, and score the rest and those without a label."""
+        train, test = self._split(raw)
+        risky = self._risky_class_in(train)
+        search = self._search(train, risky, candidates)
+        model = self._fit(train, search.best, risky)
+        unlabelled = scorecard_table(self._labelled(raw)).where(F.isnull(TARGET))
+        scored = _score(model, test.unionByName(unlabelled.withColumn("split", F.lit(UNLABELLED))))
+        return ScorecardResult(model, _with_train_rows(scored, train), {"search": search.trials})
+
+    def build(self, raw: DataFrame, candidates: Candidates = None) -> ScorecardResult:
+        """Tune on 80% of the labelled records; evaluate, explain and score the rest."""
+        train, test = self._split(raw)
+        risky = self._risky_class_in(train)
+        search = self._search(train, risky, candidates)
+        tuned = self.classifier(test).with_settings(search.best)
+        model, cross_validation = side_by_side(
+            raw.sparkSession,
+            lambda: self._fit(train, search.best, risky),
+            lambda: tuning.cross_validate(tuned, test, risky),
+        )
+        scored = _score(model, test)
+        scores, keys = finite_numbers(scored, ["score"]), ["column_name"]
+        reports = {
+            "shape": table_shape(raw),
+            "missing": missing_ranking(raw),
+            "search": search.trials,
+            "cross_validation": cross_validation,
+            "test_metrics": _measure(scored, "split", risky),
+            "importances": ranked_importances(model),
+            "score_summary": centre_and_range(scores, keys),
+            "score_histogram": histogram(scores, keys),
+            "score_density": density_curve(scores, keys),
+        }
+        return ScorecardResult(model, _with_train_rows(scored, train), reports)
+
+    def compare_rebalancing(self, raw: DataFrame) -> DataFrame:
+        """Test metrics per ``method`` of handling class imbalance, on one split and one design."""
+        split = split_scorecard_table(self._labelled(raw))
+        plain = replace(self, oversample=False).classifier(split)
+        methods = {
+            "none": plain,
+            "class_weights": plain.with_settings(ForestSettings(balanced=True)),
+            "smote": replace(self, oversample=True).classifier(split),
+        }
+        design = plain.design(split, F.col("split") == TRAIN)
+        risky = self._risky_class_in(design.training)
+
+        def judge(method: str) -> DataFrame:
+            forest = methods[method].fit_design(design).stages[-1]
+            judged = predict_probability(forest, design.held_out, risky)
+            columns = [F.lit(method).alias("method"), TARGET, "prediction", "probability"]
+            return materialize(judged.select(columns), "predictions")
+
+        return _measure(union_all(concurrently(raw.sparkSession, judge, methods)), "method", risky)
+
+    def _labelled(self, raw: DataFrame) -> DataFrame:
+        require_columns(raw, [self.label], "the raw table")
+        if self.label in MODEL_INPUTS:
+            raise ValueError(f"{self.label} is an input of the scorecard and cannot be its label")
+        return raw.withColumn(TARGET, F.col(self.label))
+
+    def _split(self, raw: DataFrame) -> list[DataFrame]:
+        split = split_scorecard_table(self._labelled(raw))
+        return [split.where(F.col("split") == side) for side in (TRAIN, TEST)]
+
+    def _risky_class_in(self, train: DataFrame) -> Any:
+        classes = train.select(TARGET).distinct()
+        if self.risky_class is None:
+            found, wanted = classes.orderBy(TARGET).take(2)[1:], "a second class"
+        else:
+            named = F.lit(self.risky_class).try_cast(train.schema[TARGET].dataType)
+            found, wanted = classes.where(F.col(TARGET) == named).collect(), repr(self.risky_class)
+        if not found:
+            raise ValueError(f"there is no risky class: no training row has {wanted} as its label")
+        return found[0][TARGET]
+
+    def _search(self, train: DataFrame, risky: Any, candidates: Candidates) -> tuning.SearchResult:
+        candidates = candidates or tuning.draw_candidates(SEARCH_GRID, N_CANDIDATES, SEED)
+        on_trial = replace(self, max_training_rows=self.max_trial_rows).classifier(train)
+        return tuning.search(on_trial, train, risky, candidates)
+
+    def _fit(self, train: DataFrame, settings: ForestSettings, risky: Any) -> PipelineModel:
+        stages = self.classifier(train).with_settings(settings).fit(train).stages
+        return PipelineModel([*stages, RiskScorer(risky, stages[-1].number_of(risky))])
+
+
+def delivery_features(deliveries: DataFrame) -> DataFrame:
+    """The stored scorecard features of distinct deliveries, beside their ``record_id``.
+
+    A statement can be delivered in several versions, so the model's ``id`` is the delivery's.
+    """
+    keys = [F.col(DELIVERY).alias(ID), F.col(ID).alias("record_id")]
+    derived = scorecard_features(deliveries)
+    rows = derived.select(*keys, *FeatureCatalog.resolve(derived, STRICT_TIERS).names)
+    return materialize(rows, "deliveries")
+
+
+def score_deliveries(model: PipelineModel, deliveries: DataFrame) -> DataFrame:
+    """The risk and the score of each distinct delivery, from a fitted scorecard."""
+    return model.transform(delivery_features(deliveries)).select(
+        F.col(ID).alias(DELIVERY), F.col("record_id").alias(ID), "probability", "score"
     )
-    scores, keys = finite_numbers(scored, ["score"]), ["column_name"]
-    reports = {
-        "shape": table_shape(raw),
-        "missing": missing_ranking(raw),
-        "search": search.trials,
-        "cross_validation": cross_validation,
-        "test_metrics": _measure(scored, "split"),
-        "importances": ranked_importances(model),
-        "score_summary": centre_and_range(scores, keys),
-        "score_histogram": histogram(scores, keys),
-        "score_density": density_curve(scores, keys),
-    }
-    unscored = train.select(ID, TARGET, "split")
-    everyone = unscored.unionByName(scored.drop("prediction"), allowMissingColumns=True)
-    return ScorecardResult(model, everyone, reports)
 
 
-def compare_rebalancing(raw: DataFrame) -> DataFrame:
-    """Test metrics per ``method`` of handling class imbalance, on one split and one design."""
-    split = split_scorecard_table(raw)
-    oversampled = scorecard_classifier(split)
-    plain = replace(oversampled, oversampler=None)
-    methods = {
-        "none": plain,
-        "class_weights": plain.with_settings(ForestSettings(balanced=True)),
-        "smote": oversampled,
-    }
-    design = plain.design(split, F.col("split") == TRAIN)
+def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    columns = [ID, TARGET, "split", "probability", "score", "prediction"]
+    return materialize(model.transform(rows).select(columns), "scores")
 
-    def judge(method: str) -> DataFrame:
-        judged = methods[method].fit_predict(design, design.held_out, RISKY_GRADE)
-        return materialize(judged.withColumn("method", F.lit(method)), "predictions")
 
-    return _measure(union_all(concurrently(raw.sparkSession, judge, methods)), "method")
+def _with_train_rows(scored: DataFrame, train: DataFrame) -> DataFrame:
+    unscored = train.select(ID, TARGET, "split")
+    return unscored.unionByName(scored.drop("prediction"), allowMissingColumns=True)
 
 
-def _measure(judged: DataFrame, key: str) -> DataFrame:
-    areas = roc_auc(judged, [key], RISKY_GRADE).select(key, F.col("auc").alias("roc_auc"))
-    return binary_metrics(judged, [key], RISKY_GRADE).join(areas, key)
+def _measure(judged: DataFrame, key: str, risky: Any) -> DataFrame:
+    areas = roc_auc(judged, [key], risky).select(key, F.col("auc").alias("roc_auc"))
+    return binary_metrics(judged, [key], risky).join(areas, key)

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.credit import ID, NUMERIC_COLUMNS, RISKY_GRADE, TARGET
-from riskframe.functions.scoring import credit_score
+from riskframe.functions.scoring import score_from_risk
 from riskframe.ml import tuning
 from riskframe.ml.classifier import ranked_importances
 from riskframe.ml.encoders import Standardiser
 from riskframe.ml.logistic import logistic_coefficients
 from riskframe.plans import holdout, scorecard
+from riskframe.plans.explanation import explain_deliveries, typical_values
 from riskframe.plans.preparation import processed_table
 from riskframe.plans.retraining import retrain
 from riskframe.plans.stages import CreditStore
 from riskframe.plans.study import run_study
 from riskframe.queries.ingestion import merge_feeds_into_records
+from riskframe.session import side_by_side
 from riskframe.sources import files
 from riskframe.sources.stored import write_reports
 from riskframe.sources.tables import RECORDS, read_deliveries
@@ -25,16 +27,34 @@ from riskframe.workspace import scratch_folder
 
 _TOP_SLOTS = 20
 _NEWEST_MONTH = "2026-03"
+_SCORECARD = scorecard.Scorecard(risky_class=RISKY_GRADE)
 
 
-def holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A 500-tree forest's predictions and accuracy on a held-out fifth of the processed table."""
+def _stored_processed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     processed = CreditStore(spark, scratch_folder(spark, "store")).processed
     processed.overwrite(processed_table(RECORDS.read_as_stored(spark, sf_dir)))
-    result = holdout.evaluate_holdout(processed.read())
+    return processed.read()
+
+
+def _save(spark: SparkSession, model: PipelineModel, **reports: DataFrame) -> str:
+    """Store a model beside its reports, and return the model's path."""
+    folder = scratch_folder(spark, "model")
+    path = files.join(folder, "model")
+    side_by_side(spark, lambda: model.save(path), lambda: write_reports(reports, folder))
+    return path
+
+
+def holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A 500-tree forest's predictions and accuracy on a held-out fifth of the processed table."""
+    result = holdout.evaluate_holdout(_stored_processed_table(spark, sf_dir))
     return result.outcomes.withColumn("accuracy", F.lit(result.accuracy))
 
 
+def classifier_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The held-out predictions and accuracy of a forest, boosted trees and two linear models."""
+    return holdout.compare_classifiers(_stored_processed_table(spark, sf_dir)).outcomes
+
+
 def forest_predict_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new delivery's probability of every grade, from the holdout model on all records."""
     model = holdout.train_grader(RECORDS.read(spark, sf_dir))
@@ -43,49 +63,59 @@ def forest_predict_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tuned_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole scorecard job: each labelled record's split, and the held-out ones' scores."""
-    result = scorecard.build_scorecard(RECORDS.read_as_stored(spark, sf_dir))
-    write_reports(result.reports, scratch_folder(spark, "scorecard"))
+    result = _SCORECARD.build(RECORDS.read_as_stored(spark, sf_dir))
+    _save(spark, result.model, **result.reports)
     return result.scores
 
 
+def own_label_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores for the risk of paying only the minimum, for held-out and unlabelled records."""
+    answer = F.col("payment_of_min_amount")
+    raw = RECORDS.read(spark, sf_dir).withColumn("label", F.when(answer.isin("No", "Yes"), answer))
+    result = scorecard.Scorecard(label="label", oversample=False).score_unseen(raw)
+    _save(spark, result.model, **result.reports)
+    risky_class = F.lit(result.model.stages[-1].risky_class).alias("risky_class")
+    label = F.col(TARGET).alias("label")
+    return result.scores.select(ID, label, "split", risky_class, "probability", "score")
+
+
 def randomized_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five-fold ROC AUC of twenty random forest settings, with the best one marked."""
-    _, trials = scorecard.tune_scorecard(RECORDS.read(spark, sf_dir))
+    model, trials = _SCORECARD.tune(RECORDS.read(spark, sf_dir))
+    _save(spark, model)
     return trials
 
 
 def cross_validate_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five metrics of the scorecard model on the training and validation rows of five folds."""
     table = scorecard.training_table(RECORDS.read(spark, sf_dir))
-    return tuning.cross_validate(scorecard.scorecard_classifier(table), table, RISKY_GRADE)
+    return tuning.cross_validate(_SCORECARD.classifier(table), table, RISKY_GRADE)
 
 
 def out_of_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every labelled record's credit score, from a scorecard that never saw it."""
     table = scorecard.training_table(RECORDS.read(spark, sf_dir))
-    judged = tuning.cross_predict(scorecard.scorecard_classifier(table), table, RISKY_GRADE)
-    score = credit_score(F.col("probability")).alias("score")
+    judged = tuning.cross_predict(_SCORECARD.classifier(table), table, RISKY_GRADE)
+    score = score_from_risk(F.col("probability")).alias("score")
     return judged.select(ID, TARGET, "fold", "probability", score)
 
 
 def rebalancing_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scorecard's test results when left unbalanced, weighted by class, or oversampled."""
-    measured = scorecard.compare_rebalancing(RECORDS.read(spark, sf_dir))
+    measured = _SCORECARD.compare_rebalancing(RECORDS.read(spark, sf_dir))
     n_test = F.col("n_rows").alias("n_test")
     return measured.select("method", n_test, "tp", "fp", "fn", "tn", "accuracy", "roc_auc")
 
 
 def top_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 input slots that matter most to the scorecard's forest."""
-    model = scorecard.train_scorecard(RECORDS.read(spark, sf_dir))
+    model = _SCORECARD.train(RECORDS.read(spark, sf_dir))
     return ranked_importances(model).where(F.col("importance_rank") <= _TOP_SLOTS)
 
 
 def saved_scorecard(spark: SparkSession, sf_dir: str) -> str:
     """Train the scorecard on the labelled records, save it, and return where."""
-    path = files.join(scratch_folder(spark, "scorecard"), "model")
-    scorecard.train_scorecard(RECORDS.read(spark, sf_dir)).save(path)
-    return path
+    return _save(spark, _SCORECARD.train(RECORDS.read(spark, sf_dir)))
 
 
 def score_feed_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,6 +125,15 @@ def score_feed_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_reports({"scores": scores}, scratch_folder(spark, "scores"))["scores"]
 
 
+def explain_feed_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many points each feature costs or earns a new delivery, against a typical value."""
+    records = RECORDS.read(spark, sf_dir)
+    model, typical = side_by_side(
+        spark, lambda: _SCORECARD.train(records), lambda: typical_values(records)
+    )
+    return explain_deliveries(model, read_deliveries(spark, sf_dir), typical)
+
+
 def importance_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten core features ranked by importance, stored beside profiles of the raw table."""
     reports = run_study(RECORDS.read(spark, sf_dir))
@@ -105,7 +144,7 @@ def importance_study(spark: SparkSession, sf_dir: str) -> DataFrame:
 def retrain_with_new_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest month's risks by forests from before and after the feeds, both of them saved."""
     merged = merge_feeds_into_records(spark, sf_dir)
-    result = retrain(RECORDS.read(spark, sf_dir), merged, _NEWEST_MONTH)
+    result = retrain(RECORDS.read(spark, sf_dir), merged, _NEWEST_MONTH, RISKY_GRADE)
     result.save(scratch_folder(spark, "retraining"))
     return result.probabilities
 

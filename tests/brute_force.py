@@ -30,24 +30,6 @@ def auc(judged: Iterable[tuple[bool, float]]) -> float:
     return float(np.mean((margins > 0) + (margins == 0) / 2))
 
 
-def gini_mass(counts: np.ndarray) -> float:
-    """Gini impurity times weight, for the given weight of each class."""
-    return counts.sum() * (1 - ((counts / counts.sum()) ** 2).sum())
-
-
-def lowest_impurity(values: np.ndarray, weights: np.ndarray, min_leaf: int) -> float | None:
-    """The impurity left by the best cut of one feature; ``weights`` is rows by classes."""
-    sides = [values <= cut for cut in np.unique(values)]
-    return min(
-        (
-            gini_mass(weights[left].sum(axis=0)) + gini_mass(weights[~left].sum(axis=0))
-            for left in sides
-            if min(left.sum(), (~left).sum()) >= min_leaf
-        ),
-        default=None,
-    )
-
-
 def numbers(rows: Sequence, columns: Sequence[str]) -> np.ndarray:
     """The columns of some rows as a matrix, with NaN for whatever is not finite."""
     matrix = np.array([[row[name] for name in columns] for row in rows], dtype=float)

@@ -7,10 +7,10 @@ import os
 import pytest
 
 from riskframe import workspace
-from riskframe.ml import forest, forest_layout
-from riskframe.neighbours import index
-from riskframe.operators import joins, quantiles
+from riskframe.neighbours import cells, index
+from riskframe.operators import joins, quantiles, range_join
 from riskframe.session import build_session
+from riskframe.sources import stored
 from riskframe.sources.tables import RECORDS
 from tests import made_up
 
@@ -33,6 +33,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -66,12 +68,10 @@ def as_if_huge(spark, monkeypatch):
         (quantiles, "FINAL_BAND_VALUES", 2),
         (index, "UNDIVIDED_DONORS", 0),
         (index, "CELL_DONORS", 24),
-        (index, "BLOCK_DONORS", 20),
         (index, "REQUESTS_PER_TASK", 40),
-        (forest, "JUDGED_ROWS_PER_TASK", 100),
-        (forest_layout, "BLOCK_ROWS", 150),
-        (forest_layout, "CROWN_ROWS", 600),
-        (forest_layout, "CROWN_SHARE", 1.0),
+        (cells, "ROUTED_PER_TASK", 200),
+        (range_join, "MAX_TESTED_PAIRS", 6),
+        (stored, "MAX_FILTER_KEYS", 2),
     ]:
         monkeypatch.setattr(module, limit, value)
     settings = {

@@ -29,7 +29,9 @@ def test_from_a_labelled_table_to_scores(spark, odd_dir, tmp_path):
     assert stored("reports/holdout/outcomes").where("predicted IS NOT NULL").count() > 0
 
     n_deliveries = read_deliveries(spark, odd_dir).count()
-    run("train", "scorecard")
+    with pytest.raises(ValueError, match="no risky class"):
+        run("train", "scorecard", "--risky-class", "Dreadful")
+    run("train", "scorecard", "--risky-class", "Poor", "--no-oversampling")
     run("score", "--data", odd_dir)
     assert stored("scores").count() == n_deliveries
     run("train", "preparation")

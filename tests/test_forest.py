@@ -1,5 +1,6 @@
-"""Trees make the best Gini splits, and the distributed forest learns and repeats itself."""
+"""The forest learns, repeats itself, and is bounded by its training-row parameter alone."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -8,11 +9,8 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from riskframe.ml import forest_layout
-from riskframe.ml.forest import RandomForest, RandomForestModel
-from riskframe.ml.trees import ForestSettings, TreeGrower, TreeLimits, Trees
-from tests import brute_force
-from tests.comparison import assert_same_rows
+from riskframe.ml import forest
+from riskframe.ml.forest import ForestSettings, RandomForest, RandomForestModel
 
 EXAMPLES = "id bigint, label int, features array<double>"
 SMALL_FOREST = RandomForest("label", "id", 42, ForestSettings(n_trees=24))
@@ -27,10 +25,15 @@ def examples(count, seed):
 
 
 @pytest.fixture
-def frame(table):
+def vectors(table):
+    return lambda rows: table(EXAMPLES, rows).withColumn("features", array_to_vector("features"))
+
+
+@pytest.fixture
+def frame(vectors):
     def build(count, seed):
         rows, classes = examples(count, seed)
-        return table(EXAMPLES, zip(range(count), classes.tolist(), rows.tolist(), strict=True))
+        return vectors(zip(range(count), classes.tolist(), rows.tolist(), strict=True))
 
     return build
 
@@ -39,57 +42,15 @@ def accuracy(judged):
     return judged.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
 
 
-@pytest.mark.parametrize("min_leaf", [1, 2, 7])
-@pytest.mark.parametrize("seed", range(5))
-def test_every_split_is_the_best_that_its_feature_allows(seed, min_leaf):
-    rng, weights = np.random.default_rng(seed), np.array([1.0, 2.5, 0.5])
-    rows, classes = examples(300, seed)
-    rows = np.column_stack([rows.round(2), rng.random(300) < 0.1, rng.normal(size=300)])
-    tree = TreeGrower(rows, classes, weights, min_leaf).grow([(seed,)], TreeLimits())
-    draws = np.bincount(np.random.default_rng((seed,)).integers(300, size=300), minlength=300)
-    drawn = np.eye(3)[classes] * draws[:, None]
-
-    pending = [(0, np.flatnonzero(draws))]
-    for node, members in pending:
-        assert tree.size[node] == len(members) >= min_leaf
-        assert (tree.counts[node] == drawn[members].sum(axis=0)).all()
-        weighted = drawn[members] * weights
-        lowest = [brute_force.lowest_impurity(v, weighted, min_leaf) for v in rows[members].T]
-        if tree.is_leaf[node]:
-            assert len(set(classes[members])) == 1 or lowest == [None] * 6
-            continue
-        left = rows[members, tree.feature[node]] <= tree.threshold[node]
-        reached = sum(brute_force.gini_mass(weighted[side].sum(axis=0)) for side in (left, ~left))
-        assert reached == pytest.approx(lowest[tree.feature[node]], abs=1e-9)
-        pending += [(tree.left[node], members[left]), (tree.left[node] + 1, members[~left])]
-
-    masses = np.array([brute_force.gini_mass(counts * weights) for counts in tree.counts])
-    decrease = tree.impurity_decrease(weights, 6)
-    assert decrease.sum() == pytest.approx(masses[0] - masses[tree.is_leaf].sum())
-
-
-def test_cutting_back_equals_growing_less_whatever_is_grown_alongside():
-    rows, classes = examples(500, 0)
-    grower, limits = TreeGrower(rows, classes, np.ones(3)), TreeLimits(max_depth=5, min_split=10)
-    deep = Trees.from_bytes(grower.grow([(1,), (2,), (3,)], TreeLimits()).to_bytes())
-    cut, small = deep.cut_back(limits), grower.grow([(3,)], limits)
-    assert deep.depth.max() > small.depth.max() == 5
-    reached = cut.counts[cut.descend(rows, cut.roots[2:])]
-    assert (reached == small.counts[small.descend(rows, small.roots)]).all()
-
-
-def test_gaps_in_features_are_refused():
-    with pytest.raises(ValueError, match="impute"):
-        TreeGrower(np.array([[np.nan]]), np.zeros(1), np.ones(1))
-
-
-def test_forest_is_as_accurate_as_sparks_own(frame):
+def test_a_forest_from_several_fits_is_as_accurate_as_a_single_fit(frame, monkeypatch):
+    monkeypatch.setattr(forest, "TREE_ROWS_PER_FIT", 7_500)
     training, test = frame(1500, 1), frame(1000, 2)
     model = SMALL_FOREST.fit(training)
-    vector = array_to_vector("features")
-    as_vectors = [rows.withColumn("features", vector) for rows in (training, test)]
-    builtin = RandomForestClassifier(numTrees=24, maxDepth=12, seed=42).fit(as_vectors[0])
-    assert accuracy(model.transform(test)) > accuracy(builtin.transform(as_vectors[1])) - 0.01
+    fits = model.members.stages
+    trees = [tree.toDebugString.partition("\n")[2] for fit in fits for tree in fit.trees]
+    assert len(model.members.stages) == 5 and len(set(trees)) == len(trees) == 24
+    single = RandomForestClassifier(numTrees=24, maxDepth=30, seed=42).fit(training)
+    assert accuracy(model.transform(test)) > accuracy(single.transform(test)) - 0.01
 
     first, second, noise, constant = model.importances()
     assert first + second + noise == pytest.approx(1)
@@ -97,61 +58,53 @@ def test_forest_is_as_accurate_as_sparks_own(frame):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_forest_over_many_blocks_learns_from_every_row(frame, tmp_path):
-    copied = F.when(F.col("id") % 3 == 0, F.lit([0.9, 0.9, 0.5, 1.0])).otherwise(F.col("features"))
-    training, test = frame(1500, 1).withColumn("features", copied), frame(500, 2)
-    model = SMALL_FOREST.fit(training)
+def test_a_bounded_forest_judges_every_row_and_survives_saving(frame, tmp_path):
+    training, test = frame(3000, 1), frame(500, 2)
+    bounded = replace(SMALL_FOREST, max_training_rows=600)
+    sizes = Counter(examples(3000, 1)[1].tolist())
+    assert bounded.examples(training).class_sizes == [-(-sizes[n] // 5) for n in range(3)]
 
-    stored = [Trees.from_bytes(row.trees) for row in model.subtrees.collect()]
-    draws = np.concatenate([trees.counts[trees.roots].sum(axis=1) for trees in stored])
-    assert draws.sum() == 24 * 1500 and draws.max() < 2 * forest_layout.BLOCK_ROWS
-
-    judged = model.transform(test)
+    judged = bounded.fit(training).transform(test)
     assert accuracy(judged) > 0.9
     rows = sorted(judged.collect())
-    assert [sum(row.probabilities) for row in rows] == pytest.approx([1] * 500)
+    assert [sum(row.votes) for row in rows] == pytest.approx([24] * 500)
 
-    SMALL_FOREST.fit(training.repartition(5)).save(str(tmp_path / "forest"))
+    bounded.fit(training.repartition(5)).save(str(tmp_path / "forest"))
     reloaded = RandomForestModel.load(str(tmp_path / "forest"))
     assert sorted(reloaded.transform(test.repartition(3)).collect()) == rows
 
 
-def test_shared_growing_equals_fitting_each_variant_alone(frame):
-    training, test = frame(400, 1), frame(60, 2)
-    variants = [
-        ForestSettings(n_trees=20, max_depth=3),
-        ForestSettings(n_trees=9, min_split=10),
-        ForestSettings(n_trees=3, min_leaf=4, balanced=True),
-    ]
-    alone = []
-    for number, variant in enumerate(variants):
-        model = replace(SMALL_FOREST, settings=variant).fit(training)
-        columns = ["id", F.lit(number), "prediction", model.probability_of(1)]
-        alone += model.transform(test).select(columns).collect()
-    assert_same_rows(SMALL_FOREST.fit_predict(training, test, 1, variants).collect(), alone)
+def test_prediction_needs_no_shuffle_and_no_python(spark, frame):
+    features = array_to_vector(F.array_repeat(F.col("id") / 9, 4))
+    rows = spark.range(9).withColumn("features", features)
+    judged = SMALL_FOREST.fit(frame(50, 1)).transform(rows)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Join", "Python", "Arrow"))
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_a_depth_limit_can_end_inside_the_crown(frame):
-    variants = [ForestSettings(n_trees=8, max_depth=0), ForestSettings(n_trees=8)]
-    judged = SMALL_FOREST.fit_predict(frame(900, 1), frame(100, 2), 1, variants)
-    levels = judged.groupBy("variant_no").agg(F.count_distinct("probability"))
-    stumps, deep = sorted(levels.collect())
-    assert stumps == (0, 1) and deep[1] > 1
+def test_settings_reach_sparks_learner(frame):
+    settings = ForestSettings(n_trees=3, min_split=5, min_leaf=2)
+    (member,) = replace(SMALL_FOREST, settings=settings).fit(frame(50, 1)).members.stages
+    assert (member.getNumTrees, member.getMaxDepth(), member.getMinInstancesPerNode()) == (3, 30, 3)
+    assert (member.getImpurity(), member.getFeatureSubsetStrategy()) == ("gini", "sqrt")
 
 
-def test_balanced_weights_even_out_rows_that_cannot_be_told_apart(table):
-    rows = table(EXAMPLES, [(n, int(n < 40), [1.0]) for n in range(400)])
-    variants = [ForestSettings(), ForestSettings(balanced=True)]
-    judged = SMALL_FOREST.fit_predict(rows, rows.where("id = 0"), 1, variants)
-    plain, balanced = sorted(judged.collect())
-    assert (plain.probability, balanced.probability) == pytest.approx((0.1, 0.5), abs=0.02)
+def test_balanced_weights_even_out_rows_that_cannot_be_told_apart(vectors):
+    rows = vectors([(n, int(n < 40), [1.0]) for n in range(400)])
+    models = [
+        replace(SMALL_FOREST, settings=ForestSettings(balanced=balanced)).fit(rows)
+        for balanced in (False, True)
+    ]
+    chances = [model.transform(rows).select(model.probability_of(1)).first()[0] for model in models]
+    assert chances == pytest.approx([0.1, 0.5], abs=0.02)
 
 
-def test_one_row_is_enough_but_none_is_not(table):
-    one = table(EXAMPLES, [(0, 7, [1.0]), (1, None, [2.0])])
+def test_one_row_is_enough_but_none_is_not(vectors):
+    one = vectors([(0, 7, [1.0]), (1, None, [2.0])])
     model = SMALL_FOREST.fit(one)
-    judged = model.transform(one).select("prediction", *map(model.probability_of, (7, 8)))
-    assert judged.collect() == [(7, 1.0, 0.0)] * 2
+    judged = model.transform(one).select("prediction", model.probability_of(7))
+    assert judged.collect() == [(7, 1.0)] * 2
+    with pytest.raises(ValueError, match="no training row has the class 8"):
+        model.probability_of(8)
     with pytest.raises(ValueError, match="no row has a label"):
         SMALL_FOREST.fit(one.where("id = 1"))

@@ -5,16 +5,22 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.credit import CORE_FEATURES
 from riskframe.ml import tuning
-from riskframe.ml.trees import ForestSettings
+from riskframe.ml.classifier import predict_probability, stage_of
+from riskframe.ml.forest import ForestSettings, RandomForestModel
+from riskframe.operators.sampling import stratified_folds
 from riskframe.plans import holdout, scorecard
+from riskframe.plans.explanation import typical_values
 from riskframe.plans.preparation import processed_table
 from riskframe.queries import models, sampling, streams
 from riskframe.queries.ingestion import LATEST_GRADES_SQL, MERGED_RECORDS_SQL
-from riskframe.sources.tables import RECORDS
+from riskframe.sources import files
+from riskframe.sources.stored import StoredTable
+from riskframe.sources.tables import RECORDS, read_deliveries
 from tests.brute_force import auc
 from tests.comparison import connect
 
@@ -32,6 +38,31 @@ def later_grades(small_dir):
     return dict(connect(small_dir).sql(f"SELECT delivery_id, credit_grade {graded}").fetchall())
 
 
+@pytest.fixture
+def outputs(spark, tmp_path, monkeypatch):
+    """Reads the model and the reports that a query stored."""
+    monkeypatch.setattr(models, "scratch_folder", lambda *_: str(tmp_path))
+
+    def read():
+        names = set(files.list_names(spark, str(tmp_path))) - {"model"}
+        reports = {one: StoredTable(spark, str(tmp_path / one)).read().collect() for one in names}
+        return PipelineModel.load(str(tmp_path / "model")), reports
+
+    return read
+
+
+def assert_refitted_with_the_best(model, trials):
+    trials = sorted(trials)
+    assert len(trials) == 100 and len({row[2:7] for row in trials}) == 20
+    means = np.reshape([row.fold_auc for row in trials], (20, 5)).mean(axis=1)
+    assert [row.mean_auc for row in trials[::5]] == pytest.approx(means) and means.max() > 0.7
+    best = [row for row in trials if row.is_best]
+    assert [row.candidate_no for row in best] == [means.argmax() + 1] * 5
+    forest = stage_of(model, RandomForestModel)
+    assert forest.settings == ForestSettings(*best[0][2:7])
+    assert sum(member.getNumTrees for member in forest.members.stages) == best[0].n_trees
+
+
 def commonest_share(labels):
     counts = Counter(labels)
     return max(counts.values()) / counts.total()
@@ -56,7 +87,7 @@ def test_holdout_skips_absent_features_and_can_use_a_sample(records, grades):
     processed = processed_table(records).drop("occupation", "debt_to_income")
     result = holdout.evaluate_holdout(processed, ForestSettings(n_trees=8), fraction=0.5)
     design = result.model.stages[-2]
-    assert (len(design.numerical), len(design.categories)) == (13, 3)
+    assert (len(design.numerical), len(design.coder.n_categories)) == (13, 3)
     assert result.outcomes.count() == pytest.approx(len(grades) / 2, abs=2)
 
 
@@ -76,9 +107,8 @@ def test_every_delivery_gets_one_predicted_grade(spark, small_dir, grades, later
     assert np.mean(hits) > commonest_share(filter(None, later_grades.values()))
 
 
-def test_tuned_scorecard_and_its_reports(spark, small_dir, records):
-    result = scorecard.build_scorecard(records)
-    rows = result.scores.collect()
+def test_tuned_scorecard_and_its_reports(spark, small_dir, outputs):
+    rows = models.tuned_scorecard(spark, small_dir).collect()
     split = sampling.stratified_split(spark, small_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted(split)
     assert {row[3:] for row in rows if row.split == "train"} == {(None, None)}
@@ -86,21 +116,108 @@ def test_tuned_scorecard_and_its_reports(spark, small_dir, records):
     assert_scored(tested)
     area = auc((row.target == "Poor", row.probability) for row in tested)
 
-    reports = {name: report.collect() for name, report in result.reports.items()}
+    model, reports = outputs()
     assert reports["test_metrics"][0].roc_auc == pytest.approx(area) and area > 0.7
     median = np.median([row.score for row in tested])
     assert reports["score_summary"][0].median_value == pytest.approx(median)
     assert sum(row.n_rows for row in reports["score_histogram"]) == len(tested)
     assert sum(row.importance for row in reports["importances"]) == pytest.approx(1)
     assert (len(reports["cross_validation"]), len(reports["score_density"])) == (50, 200)
+    assert_refitted_with_the_best(model, reports["search"])
+
+
+def test_search_hands_back_its_refitted_model(spark, small_dir, records, outputs):
+    trials = models.randomized_search(spark, small_dir).collect()
+    model, _ = outputs()
+    assert_refitted_with_the_best(model, trials)
+    judged = model.transform(scorecard.split_scorecard_table(records)).collect()
+    assert_scored(judged)
+    train, test = (
+        auc((row.target == "Poor", row.probability) for row in judged if row.split == side)
+        for side in ("train", "test")
+    )
+    assert train > test > 0.7
 
-    trials = sorted(reports["search"])
-    assert len(trials) == 100 and len({row[2:7] for row in trials}) == 20
-    means = np.reshape([row.fold_auc for row in trials], (20, 5)).mean(axis=1)
-    assert [row.mean_auc for row in trials[::5]] == pytest.approx(means) and means.max() > 0.7
-    best = [row for row in trials if row.is_best]
-    assert [row.candidate_no for row in best] == [means.argmax() + 1] * 5
-    assert result.model.stages[-1].settings == ForestSettings(*best[0][2:7])
+
+def test_a_trial_measures_what_its_setting_gives_when_fitted_alone(records):
+    table = scorecard.training_table(records)
+    classifier = scorecard.Scorecard(max_training_rows=300).classifier(table)
+    candidates = [
+        ForestSettings(n_trees=12, max_depth=3),
+        ForestSettings(n_trees=7, min_split=10),
+        ForestSettings(n_trees=7, max_depth=30, min_split=10, min_leaf=2, balanced=True),
+    ]
+    trials = tuning.search(classifier, table, "Poor", candidates, n_folds=2).trials
+    folded = stratified_folds(table, "target", "id", 42, n_folds=2)
+    measured = sorted(trials.where("fold = 1").collect())
+    for trial, candidate in zip(measured, candidates, strict=True):
+        alone = classifier.with_settings(candidate).fit(folded.where("fold = 0"))
+        judged = predict_probability(alone, folded.where("fold = 1"), "Poor").collect()
+        area = auc((row.target == "Poor", row.probability) for row in judged)
+        assert trial.fold_auc == pytest.approx(area)
+
+
+def test_own_label_scores_held_out_and_unlabelled_records(spark, small_dir, records, outputs):
+    rows = models.own_label_scorecard(spark, small_dir).collect()
+    answers = records.select("id", "payment_of_min_amount").collect()
+    labels = {key: answer if answer in ("No", "Yes") else None for key, answer in answers}
+    assert len(rows) == len(labels) and {row.id: row.label for row in rows} == labels
+    assert {row.risky_class for row in rows} == {"Yes"}
+    assert all((row.label is None) == (row.split == "unlabelled") for row in rows)
+    assert {row[4:] for row in rows if row.split == "train"} == {(None, None)}
+    assert_scored([row for row in rows if row.split != "train"])
+    assert auc((row.label == "Yes", row.probability) for row in rows if row.split == "test") > 0.7
+    model, reports = outputs()
+    assert_refitted_with_the_best(model, reports["search"])
+
+
+def test_other_grades_get_varied_scores_and_an_unknown_class_is_refused(spark, small_dir, records):
+    graded = records.withColumn("grade", F.when(F.col("target") == "Poor", "bad").otherwise("good"))
+    card = scorecard.Scorecard("grade", "bad", oversample=False, max_training_rows=200)
+    scores = scorecard.score_deliveries(card.train(graded), read_deliveries(spark, small_dir))
+    assert scores.select("score").distinct().count() > 20
+    with pytest.raises(ValueError, match="no training row has 'Poor'"):
+        scorecard.Scorecard("grade", "Poor").train(graded)
+    with pytest.raises(ValueError, match="a second class"):
+        scorecard.Scorecard("grade").tune(graded.where("grade = 'bad'"))
+    with pytest.raises(ValueError, match="cannot be its label"):
+        scorecard.Scorecard("credit_mix").train(records)
+
+
+def test_four_classifiers_share_a_split_and_beat_the_largest_class(spark, small_dir, grades):
+    by_model = defaultdict(list)
+    for row in models.classifier_comparison(spark, small_dir).collect():
+        by_model[row.model_name].append(row)
+    assert sorted(by_model) == ["boosting", "forest", "logistic", "svm"]
+    split = sorted(sampling.stratified_split(spark, small_dir).collect())
+    best = min(by_model, key=lambda name: (-by_model[name][0].accuracy, name))
+    for name, rows in by_model.items():
+        assert sorted((row.id, row.target, row.split) for row in rows) == split
+        assert all((row.predicted is None) == (row.split == "train") for row in rows)
+        hits = [row.predicted == row.target for row in rows if row.split == "test"]
+        assert {row[5:] for row in rows} == {(sum(hits) / len(hits), name == best)}
+        assert rows[0].accuracy > commonest_share(grades.values())
+
+
+def test_explanations_charge_for_late_payment(spark, small_dir, records):
+    reasons = defaultdict(list)
+    for row in models.explain_feed_scores(spark, small_dir).collect():
+        reasons[row.delivery_id].append(row)
+    deliveries, typical = read_deliveries(spark, small_dir).collect(), typical_values(records)
+    assert reasons.keys() == {row.delivery_id for row in deliveries} and len(typical) == 17
+
+    by_lateness = defaultdict(list)
+    for delivery in deliveries:
+        rows = sorted(reasons[delivery.delivery_id], key=lambda row: (row.points, row.feature))
+        assert [row.reason_rank for row in rows] == list(range(1, 18))
+        assert all(row.points == rows[0].score - row.score_if_typical for row in rows)
+        assert all(300 <= row.score_if_typical <= 850 for row in rows)
+        points = {row.feature: row.points for row in rows}
+        assert delivery.credit_mix != typical["credit_mix"] or points["credit_mix"] == 0
+        if delivery.delay_from_due_date is not None:
+            lateness = np.sign(delivery.delay_from_due_date - typical["delay_from_due_date"])
+            by_lateness[lateness].append(points["delay_from_due_date"])
+    assert np.mean(by_lateness[1]) < np.mean(by_lateness[-1]) and not any(by_lateness[0])
 
 
 def test_candidates_are_repeatable_and_never_exceed_the_grid():
@@ -111,7 +228,7 @@ def test_candidates_are_repeatable_and_never_exceed_the_grid():
 @pytest.mark.usefixtures("as_if_huge")
 def test_held_out_rows_do_not_influence_the_model_that_judges_them(spark, odd_dir):
     table = scorecard.training_table(RECORDS.read(spark, odd_dir))
-    classifier, is_training = scorecard.scorecard_classifier(table), F.col("id") % 3 != 0
+    classifier, is_training = scorecard.Scorecard().classifier(table), F.col("id") % 3 != 0
     garbage = {"annual_income": 1e9, "credit_mix": "Leaked", "target": "Leaked"}
     is_spoiled = F.col("id") % 6 == 0
     spoiled = table.withColumns(
@@ -120,7 +237,8 @@ def test_held_out_rows_do_not_influence_the_model_that_judges_them(spark, odd_di
 
     def judge(rows):
         design = classifier.design(rows, is_training)
-        verdicts = classifier.fit_predict(design, design.held_out, "Poor")
+        forest = classifier.fit_design(design).stages[-1]
+        verdicts = predict_probability(forest, design.held_out, "Poor").drop("features")
         return sorted(verdicts.where(~is_spoiled).collect())
 
     judged = judge(table)
