@@ -32,7 +32,7 @@ class SubsequenceKernel:
     """Compares terms by the subsequences they share, with their two ends counting as characters.
 
     A subsequence has ``shortest`` to ``longest`` characters and skips at most ``max_gaps`` others,
-    each of which multiplies its weight by ``decay``. An inserted character therefore weakens a match
+    each of which multiplies its weight by ``decay``. An inserted character thus weakens a match
     instead of breaking it. The kernel is normalised, and subsequences are known by a hash.
     """
 
@@ -44,7 +44,8 @@ class SubsequenceKernel:
     def features(self, terms: pa.Array) -> Features:
         """The vectors whose dot products are the kernel."""
         framed = pc.binary_join_element_wise("^", terms.cast(pa.string()), "$", "")
-        text = bytes_and_offsets(framed)[0].tobytes().decode() + " " * (self.longest + self.max_gaps)
+        padding = " " * (self.longest + self.max_gaps)
+        text = bytes_and_offsets(framed)[0].tobytes().decode() + padding
         characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         lengths = pc.utf8_length(framed).to_numpy()
         row_bits = np.repeat(np.arange(len(terms)) << (BUCKET_BITS + _GAP_BITS), lengths)
@@ -55,7 +56,7 @@ class SubsequenceKernel:
             for steps in combinations(range(1, size + self.max_gaps), size - 1):
                 hashes = np.uint32(size)
                 for step in (0, *steps):
-                    hashes = (hashes ^ characters[step : step + len(to_end)]) * np.uint32(0x9E3779B1)
+                    hashes = (hashes ^ characters[step : step + len(to_end)]) * 0x9E3779B1
                 gaps = steps[-1] + 1 - size
                 entry = row_bits | ((hashes >> (32 - BUCKET_BITS)) << _GAP_BITS | gaps)
                 entries.append(entry[to_end > steps[-1]])

@@ -77,14 +77,14 @@ def with_top_term(texts: DataFrame, rating: Callable[[], Rating], keep: list[str
             top = np.full(len(batch), -1)
             np.maximum.at(top, terms.rows, np.argsort(order.to_numpy())[terms.codes])
             best = rated.take(order.take(pa.array(top, mask=top < 0)))
-            yield pa.record_batch(batch.select(keep).columns + best.columns, keep + best.schema.names)
+            yield pa.record_batch(batch.select(keep).columns + best.columns, schema.names)
 
     schema = texts.select(keep).schema.add("term", "string").add("rating", "double")
     return texts.mapInArrow(rate, schema)
 
 
 def term_counts(labelled: DataFrame, spellings: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
-    """In how many toxic and clean rows each ``term`` occurs, for each of the terms' ``spellings``."""
+    """In how many toxic and clean rows each ``term`` occurs, in each of its ``spellings``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
@@ -106,7 +106,7 @@ def term_counts(labelled: DataFrame, spellings: Callable[[pa.Array], list[pa.Arr
 
 
 def suspicion(labelled: DataFrame) -> Callable[[], Rating]:
-    """Rates a term by how much commoner it, or a stem of it, is in toxic rows than in clean ones."""
+    """Rates a term by how much commoner it and its stems are in toxic rows than in clean ones."""
     odds = (F.col("n_toxic") / (F.col("n_clean") + 1)).alias("odds")
     clues = term_counts(labelled, _stems).select("term", odds).where("odds >= 1")
     strongest = clues.orderBy(F.desc("odds"), "term").limit(MAX_CLUES).toArrow()

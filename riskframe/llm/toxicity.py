@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import random_fraction
@@ -23,6 +23,7 @@ from riskframe.llm.corpus import staged, valid_text
 from riskframe.llm.string_kernel import SubsequenceKernel, fit_nystroem_svm
 from riskframe.llm.terms import Rating, suspicion, term_counts, with_top_term
 from riskframe.ml.stages import FittedStage, Stage
+from riskframe.operators.rows import first_per_key
 from riskframe.session import spread
 
 # The score of a text that lies exactly on the machine's boundary.
@@ -30,6 +31,7 @@ TOXIC_SCORE = 0.7
 
 _SCORE_SLOPE = 4.0
 _SENTENCE_END = r"(?<=\w\w[.?])\s+|\n"
+_CLUES_PER_DOCUMENT = 5
 _HARD_TERMS_PER_ROUND = 1_000
 _MAX_WITNESSES = 4_000
 
@@ -40,9 +42,9 @@ def labelled_sentences(
     """Sentences as ``text`` and ``toxic``, from ``labels`` that mark whole documents 0 or 1.
 
     About ``docs_per_label`` toxic and as many clean documents are drawn, or all if there are fewer.
-    Every sentence of a clean document is clean. Of a toxic one, the sentence with the most
-    suspicious term is toxic, and the others, which may or may not be, are left out. Null labels and
-    ids are ignored, and a document that is labelled both ways is toxic.
+    Every sentence of a clean document is clean. Of a toxic one, the few sentences with the most
+    suspicious terms are toxic, and the others, which may or may not be, are left out. Null labels
+    and ids are ignored, and a document that is labelled both ways is toxic.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = _draw(staged(marks.dropna(), "labels"), F.col("doc_id"), docs_per_label, seed)
@@ -51,8 +53,11 @@ def labelled_sentences(
 
     sentences = texts.withColumn("text", F.explode(F.split("text", _SENTENCE_END)))
     rated = with_top_term(sentences.where("toxic"), suspicion(texts), ["doc_id", "text"])
-    worst = rated.where("rating > 0").groupBy("doc_id").agg(F.max(F.struct("rating", "text")).text)
-    toxic = worst.toDF("doc_id", "text").withColumn("toxic", F.lit(True))
+    clues = rated.where("rating > 0").groupBy("doc_id", "term", "rating")
+    clues = clues.agg(F.min("text").alias("text"))
+    clues = first_per_key(clues, ["doc_id"], [F.desc("rating"), "term"], _CLUES_PER_DOCUMENT)
+    clues = clues.withColumn("strongest", F.max("rating").over(Window.partitionBy("doc_id")))
+    toxic = clues.where("2 * rating >= strongest").selectExpr("doc_id", "text", "true AS toxic")
     return staged(toxic.union(sentences.where("NOT toxic")).drop("doc_id"), "sentences")
 
 
@@ -114,7 +119,7 @@ class ToxicityClassifier(Stage):
 
 @dataclass(eq=False)
 class ToxicityModel(FittedStage):
-    """Gives every row ``doc_id``, ``score``, ``predicted`` and its ``worst_term``, without a shuffle.
+    """Gives every row ``doc_id``, ``score``, ``predicted`` and ``worst_term``, without a shuffle.
 
     The score runs from 0 to 1 and rises with the worst term's margin. ``predicted`` is 1 from 0.7
     on. A text that is null or has no term scores 0, and a model that saw no toxic sentence predicts
