@@ -16,7 +16,7 @@ SLICE_BYTES = 4 << 20
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Non-empty runs of whole rows, each with at most one value plus ``max_bytes`` in ``column``."""
+    """Non-empty runs of whole rows, with at most one value plus ``max_bytes`` in ``column``."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         starts = run_starts(np.cumsum(sizes, dtype=np.int64) // max_bytes)

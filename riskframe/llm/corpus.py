@@ -79,7 +79,7 @@ def keyed_texts(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared scratch folder, where no lost executor can harm them."""
+    """Compute ``rows`` once into the shared scratch folder, which outlives any executor."""
     return stored_at(rows, files.join(scratch_folder(rows.sparkSession, purpose), "rows"))
 
 

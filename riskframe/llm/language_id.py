@@ -81,7 +81,7 @@ class LanguageIdentifier(Stage):
 
 @dataclass(eq=False)
 class LanguageModel(FittedStage):
-    """Gives every row ``doc_id``, ``lang_pred``, ``score`` and ``proportions``, from its text alone.
+    """Gives every row ``doc_id``, ``lang_pred``, ``score`` and ``proportions``, by its text alone.
 
     ``proportions`` maps the selected languages to their shares of the letters, and ``lang_pred``
     has the largest, ties going to the smallest name. ``score`` is that share, lowered if a language
@@ -120,7 +120,7 @@ class LanguageModel(FittedStage):
 
         texts = spread(dataset.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
         return texts.mapInArrow(
-            identify, "doc_id bigint, lang_pred string, score double, proportions map<string,double>"
+            identify, "doc_id long, lang_pred string, score double, proportions map<string,double>"
         )
 
 
@@ -199,7 +199,8 @@ def _infer(
     joint = np.repeat(proportions, n_words, axis=1) * likelihoods
     letters = _per_text(joint * (lengths / joint.sum(axis=0)), n_words)
     shares[rows] = (letters / letters.sum(axis=0)).T
-    certainty[rows] *= _per_text(familiarity[codes] * lengths, n_words) / _per_text(lengths, n_words)
+    familiar_letters = _per_text(familiarity[codes] * lengths, n_words)
+    certainty[rows] *= familiar_letters / _per_text(lengths, n_words)
     return shares, certainty
 
 

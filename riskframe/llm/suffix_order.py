@@ -75,7 +75,8 @@ class SuffixOrder:
     def key(self, data: bytes, start: int, anchor: int, tie: bytes) -> bytes:
         """A suffix's place in the order. The ``tie`` lets splitters fall between equal ones."""
         nearness = (self.n_places - (anchor - start)).to_bytes(4)
-        return data[anchor : anchor + self.lead] + nearness + data[start : start + self.window] + tie
+        lead, window = data[anchor : anchor + self.lead], data[start : start + self.window]
+        return lead + nearness + window + tie
 
     def cut(
         self, data: bytes, suffixes: range, anchor: int, tie: bytes, splitters: Sequence[bytes]

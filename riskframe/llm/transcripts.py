@@ -53,7 +53,7 @@ class _Line(NamedTuple):
 class TranscriptParser(Stage):
     """Counts transitions and line features over all annotated transcripts.
 
-    A transcript is an array ``turns`` of ``role``, ``is_marked`` and the ``text`` as written, marker
+    A transcript is an array ``turns`` of ``role``, ``is_marked`` and ``text`` as written, marker
     included; line ends between the texts make the transcript. Turns whose role is null or not in
     ``ROLES`` teach nothing, nor do null arrays.
     """
@@ -65,8 +65,8 @@ class TranscriptParser(Stage):
                 for turns in batch["turns"]:
                     counts.update(_observations(turns.as_py() or []))
             if counts:
-                features, states = zip(*counts, strict=True)
-                yield pa.record_batch({"feature": features, "state": states, "n": [*counts.values()]})
+                cells = [*zip(*counts, strict=True), [*counts.values()]]
+                yield pa.record_batch(cells, ["feature", "state", "n"])
 
         partial = spread(dataset.select("turns")).mapInArrow(
             count, "feature string, state bigint, n bigint"

@@ -152,14 +152,15 @@ def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     filed = intervals.withColumns(
         {"start": start, "last": last, "bits": F.least(level * _BITS_PER_LEVEL, F.lit(63))}
     )
-    filed = filed.withColumn(
-        "cell", F.expr("explode(sequence(shiftright(start, int(bits)), shiftright(last, int(bits))))")
-    )
+    filed = filed.withColumn("cell", F.explode(F.sequence(_cell("start"), _cell("last"))))
     filed = staged(filed, "interval-cells")
     widths = staged(filed.groupBy("pattern").agg(F.collect_set("bits").alias("bits")), "widths")
 
     listed = lookup_join(probes, widths, ["pattern"], "page_id")
-    looks = listed.withColumn("bits", F.explode("bits"))
-    looks = looks.withColumn("cell", F.expr("shiftright(instant, int(bits))"))
+    looks = listed.withColumn("bits", F.explode("bits")).withColumn("cell", _cell("instant"))
     met = lookup_join(looks, filed, ["pattern", "bits", "cell"], "page_id")
     return met.where("instant BETWEEN start AND last")
+
+
+def _cell(micros: str) -> Column:
+    return F.expr(f"shiftright({micros}, int(bits))")
