@@ -44,7 +44,8 @@ def without_repeats(texts, window):
         for n in range(len(content) - window + 1):
             if starts[content[n : n + window]] > 1:
                 covered[n : n + window] = b"\1" * window
-        runs = [list(run) for gone, run in groupby(range(len(content)), covered.__getitem__) if gone]
+        stretches = groupby(range(len(content)), covered.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, covered, strict=True) if not gone)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results

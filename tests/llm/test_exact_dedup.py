@@ -38,7 +38,7 @@ def test_only_overfull_buckets_split_and_a_hot_key_overflows():
     assert (directory.depth, directory.n_pages) == (3, 6)
 
 
-def test_a_stored_index_spreads_copies_and_answers_for_new_texts(spark, documents, tmp_path, monkeypatch):
+def test_a_stored_index_spreads_copies_and_finds_new_texts(spark, documents, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "MAX_BUCKET_ROWS", 20)
     TextIndex.build(documents(enumerate(TEXTS)), str(tmp_path / "index"))
     index = TextIndex.open(spark, str(tmp_path / "index"))

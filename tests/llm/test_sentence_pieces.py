@@ -17,14 +17,15 @@ def tokenizer():
 @pytest.mark.usefixtures("any_scale")
 def test_ids_and_decoded_texts_equal_the_librarys(tokenizer, documents):
     rng, library = random.Random(0), SentencePieceProcessor(model_proto=tokenizer.model)
-    awkward = [" ", " " * 17, "▁", "\n", "\t", "\0", "the", "é", "😀", "漢", "<s>", "<0x41>", "12", "�"]
+    awkward = [*" ▁\n\t\0é😀漢�", " " * 17, "the", "<s>", "<0x41>", "12"]
     texts = [
         *[prose(rng, 40, language) for language in ("aa", "bb", "cc") * 10],
         *["".join(rng.choices(awkward, k=rng.randint(1, 12))) for _ in range(300)],
         *[None, "", "x" * 20_000, "x" * 20_000, prose(rng, 50_000)],
     ]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2]), (None, "other")]
-    expected = [(key, ids := library.encode(text or ""), library.decode(ids) or "") for key, text in rows]
+    expected = [(key, library.encode(text or "")) for key, text in rows]
+    expected = [(key, ids, library.decode(ids) or "") for key, ids in expected]
     encoded = tokenizer.encode(documents(rows), with_decoded=True).collect()
     assert sorted(map(tuple, encoded), key=repr) == sorted(expected, key=repr)
 

@@ -21,7 +21,9 @@ def assert_equals_brute_force(documents, texts, window, **settings):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 20, b" "]), max_size=80), st.integers(1, 70))
+@given(
+    st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 20, b" "]), max_size=80), st.integers(1, 70)
+)
 def test_multikey_ranks_count_the_smaller_strings(parts, length):
     content = b"".join(parts) + bytes(length)
     strings = [content[n : n + length] for n in range(len(content) - length + 1)]
@@ -51,7 +53,8 @@ def test_copies_passages_and_periodic_texts(documents):
 def test_equal_suffixes_meet_across_bucket_borders(documents, monkeypatch, window):
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_BUCKET", 2)
     rng = random.Random(window)
-    texts = ["".join(rng.choices("abc"[: 24 // window + 1], k=rng.randint(0, 90))) for _ in range(30)]
+    letters = "abc" if window == 8 else "ab"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 90))) for _ in range(30)]
     assert_equals_brute_force(documents, texts + texts[:4], window, n_passes=2)
 
 

@@ -21,7 +21,8 @@ def model(spark):
     rng = random.Random(0)
 
     def annotated():
-        names = rng.choice([("User", "Assistant"), ("Q", "A"), (prose(rng, 1), prose(rng, 1, "bb"))])
+        nicknames = prose(rng, 1), prose(rng, 1, "bb")
+        names = rng.choice([("User", "Assistant"), ("Q", "A"), nicknames])
         gap = rng.choice(["", "\n"])
         turns = [("system", True, f"System: be brief{gap}")] * (rng.random() < 0.3)
         for number in range(rng.randint(2, 6)):

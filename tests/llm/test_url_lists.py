@@ -58,8 +58,13 @@ def test_verdicts_equal_a_replay_of_the_list(table):
 
 
 def test_spellings_of_an_address_and_odd_rows(table):
-    entries = [("HTTP://Bad.test/", "Block", hour(0), None), ("bad.test/ok", "allow", hour(0), hour(9))]
-    entries += [(None, "block", hour(0), None), ("test", "block", None, None), ("test", None, hour(0), None)]
+    entries = [
+        ("HTTP://Bad.test/", "Block", hour(0), None),
+        ("bad.test/ok", "allow", hour(0), hour(9)),
+        (None, "block", hour(0), None),
+        ("test", "block", None, None),
+        ("test", None, hour(0), None),
+    ]
     verdicts = {
         " https://someone@WWW.BAD.TEST.:8080//x?y#z ": "block",
         "bad.test": "block",
