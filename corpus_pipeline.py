@@ -50,7 +50,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by five-word shingles that are 80% alike, keep the smallest id."""
-    return _without(docs, lambda rows: JaccardJoin.of(rows).groups().where("doc_id != component_id"))
+    is_follower = F.col("doc_id") != F.col("component_id")
+    return _without(docs, lambda rows: JaccardJoin.of(rows).groups().where(is_follower))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
