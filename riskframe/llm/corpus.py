@@ -68,14 +68,15 @@ def keyed_texts(docs: DataFrame, text: Column) -> DataFrame:
     costs nothing in a shuffle.
     """
     mark = F.lit(0) if has_unique_ids(docs) else F.xxhash64(text, F.isnull("doc_id"))
-    return spread(
-        docs.select(
-            F.col("doc_id").cast("bigint"),
-            F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("row_id"),
-            mark.cast("bigint").alias("row_mark"),
-            text.alias("text"),
-        )
+    keyed = docs.select(
+        F.col("doc_id").cast("bigint"),
+        F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("row_id"),
+        mark.cast("bigint").alias("row_mark"),
+        text.alias("text"),
     )
+    # A task that runs again must see its rows in the same order, which a shuffle does not promise.
+    shared_out = spread(keyed)
+    return keyed if shared_out is keyed else shared_out.sortWithinPartitions(ROW_KEY)
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
