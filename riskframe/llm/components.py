@@ -31,7 +31,7 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 def connected_components(links: DataFrame) -> DataFrame:
     """``member`` and ``root``, the smallest id it reaches, for every linked id that is no root.
 
-    ``links`` is a stored table of two id columns. Each round contracts blocks of links into stars
+    ``links`` is a stored table of two id columns. Each step contracts blocks of links into stars
     and then moves every link up to its root's root. Blocks are dealt by member and never by root,
     so a component that holds most of the ids is spread like any other.
     """

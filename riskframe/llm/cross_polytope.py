@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROTATION_ROUNDS = 3
+_ROTATION_STEPS = 3
 _MIN_WIDTH = 32
 _TRIAL_PAIRS = 1_000
 
@@ -49,7 +49,7 @@ class CrossPolytope:
         buckets, costs = np.zeros((count, 1), np.int64), np.zeros((count, 1))
         for used in range(0, self.n_bits, width.bit_length()):
             bits, rotated = min(width.bit_length(), self.n_bits - used), padded
-            for signs in random.choice([-1.0, 1.0], (_ROTATION_ROUNDS, width, 1)):
+            for signs in random.choice([-1.0, 1.0], (_ROTATION_STEPS, width, 1)):
                 rotated = hadamard(rotated * signs)
             axes = rotated[: 1 << (bits - 1)].T
             nearness = np.hstack([axes, -axes])

@@ -6,7 +6,8 @@ fragment separately, and the partial overlaps are summed per pair. No task sees
 
 Only pairs that pass the prefix and position filters (Xiao et al., 2008) are counted. The filters
 lose nothing: two sets overlap by no more than what is left of either from their first common
-shingle on.
+shingle on. A run or a document that very many others meet has few rows on the other side of its
+join, so adaptive execution can split it; where both sides can be large, the join is salted.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ _LONGEST_GRAM = 4
 _SMOOTHING = 0.01
 # No word is less likely in one language than this share of its best, so that none decides alone.
 _LIKELIHOOD_FLOOR = 1e-3
-_EM_ROUNDS = 12
+_EM_STEPS = 12
 
 
 @dataclass(eq=False)
@@ -237,7 +237,7 @@ def _maximise(
     likelihoods: np.ndarray, n_words: np.ndarray, proportions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation from ``proportions``: the new ones, and their log-likelihood."""
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_STEPS):
         joint = np.repeat(proportions, n_words, axis=1) * likelihoods
         joint /= joint.sum(axis=0)
         proportions = _per_text(joint, n_words) / n_words.astype(np.float32)

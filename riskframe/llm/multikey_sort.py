@@ -21,7 +21,7 @@ def multikey_ranks(
 
     Equal strings get equal ranks. A non-negative ``first_key`` is compared ahead of the bytes.
 
-    Each round splits every open partition three ways around a pivot's current digit, and only the
+    Each step splits every open partition three ways around a pivot's current digit, and only the
     equal part moves on to the next digit. A partition is known by the rank where it begins, so all
     are split together and no string is moved.
     """

@@ -32,7 +32,7 @@ TOXIC_SCORE = 0.7
 _SCORE_SLOPE = 4.0
 _SENTENCE_END = r"(?<=\w\w[.?])\s+|\n"
 _CLUES_PER_DOCUMENT = 5
-_HARD_TERMS_PER_ROUND = 1_000
+_HARD_TERMS_PER_STEP = 1_000
 _MAX_WITNESSES = 4_000
 
 
@@ -48,6 +48,7 @@ def labelled_sentences(
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = _draw(staged(marks.dropna(), "labels"), F.col("doc_id"), docs_per_label, seed)
+    # The draw bounds what is broadcast: two small values for each drawn document.
     texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = staged(spread(texts), "labelled-documents")
 
@@ -65,7 +66,7 @@ def labelled_sentences(
 class ToxicityClassifier(Stage):
     """Learns from sentences given as ``text`` and ``toxic``; those with a null label are ignored.
 
-    About ``sentences_per_label`` of each kind are drawn, or all if there are fewer. Each round has
+    About ``sentences_per_label`` of each kind are drawn, or all if there are fewer. Each step has
     Spark pick every toxic sentence's witness and the clean terms that the machine so far rates
     worst. The machine is then solved on those few thousand terms, with the commonest witnesses and
     the hardest clean terms as its ``n_landmarks``. ``cost`` weighs errors against the margin.
@@ -74,7 +75,7 @@ class ToxicityClassifier(Stage):
     kernel: SubsequenceKernel = SubsequenceKernel()
     sentences_per_label: int = 2_000_000
     n_landmarks: int = 768
-    n_rounds: int = 4
+    n_steps: int = 4
     cost: float = 10.0
     seed: int = 42
 
@@ -87,16 +88,16 @@ class ToxicityClassifier(Stage):
 
         model = ToxicityModel(self.kernel, [], np.zeros(0), -1.0)
         witness_rating, hard = suspicion(sentences), {}
-        for _ in range(self.n_rounds):
+        for _ in range(self.n_steps):
             found = with_top_term(toxic, witness_rating, []).dropna().groupBy("term").count()
             witnesses = _top(found, "count", _MAX_WITNESSES)
             if not witnesses:
                 break
             if not model.landmarks:
-                hard = _top(clean, "count", _HARD_TERMS_PER_ROUND)
+                hard = _top(clean, "count", _HARD_TERMS_PER_STEP)
                 model = self._solve(witnesses, hard, model)
             unused = _rated(clean, model, skip=list(hard)).where("rating > -1")
-            hard |= _top(unused, "rating", _HARD_TERMS_PER_ROUND)
+            hard |= _top(unused, "rating", _HARD_TERMS_PER_STEP)
             model = self._solve(witnesses, hard, model)
             witness_rating = model.margins
         return model
