@@ -88,7 +88,7 @@ def split_cells(
         )
         bare = Level(materialize(bare, "cell-borders"))
         moved = bare.route(donors.withColumn("parent", F.col("block")), _locate)
-        moved = materialize(moved, "donors")
+        moved = materialize(moved.sortWithinPartitions("block"), "donors")
         donors = moved.drop("parent")
 
         measured = _measure(bare.trees, moved.where("block != parent"), _SLACK * cell_donors)

@@ -15,11 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.session import task_slots
-from riskframe.workspace import fits_broadcast, materialize, side_table
+from riskframe.workspace import collect_if_small, fits_broadcast, materialize, side_table
 
 HOT_KEY_ROWS = 500_000
 
 _MAX_WAVES = 4
+_MAX_FILTER_BLOCKS = 512
 
 
 def lookup_join(
@@ -92,8 +93,9 @@ def visit_blocks(
 
     The caller bounds the residents of a block. Its visitors may be any number: a crowded block is
     copied, and each copy takes about ``visitors_per_task``, dealt out by their ``key``. Blocks that
-    nobody visits are dropped before the shuffle. If both sides are within the broadcast limit, the
-    visitors are not counted and every block gets ``min_copies``.
+    nobody visits are dropped before the shuffle, and if few are visited, a filter lets the scan
+    skip the rest. If both sides are within the broadcast limit, the visitors are not counted and
+    every block gets ``min_copies``.
     """
     sides, fewest = [visitors, residents], F.lit(min_copies).cast("bigint")
     if all(map(fits_broadcast, sides)):
@@ -102,6 +104,8 @@ def visit_blocks(
         needed = _copies_needed(visitors, ["block"], visitors_per_task)
         copies = side_table(needed.withColumn("_copies", F.greatest("_copies", fewest)))
         guests, hosts = (side.join(copies, "block") for side in sides)
+        if (visited := collect_if_small(copies, _MAX_FILTER_BLOCKS)) is not None:
+            hosts = hosts.where(F.col("block").isin(visited["block"].to_pylist()))
 
     guests = by_block(_pick_copy(guests, "key", "_copy"), n_blocks, "_copy")
     hosts = by_block(_make_copies(hosts, "_copy"), n_blocks, "_copy")
