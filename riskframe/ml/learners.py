@@ -26,7 +26,7 @@ from riskframe.operators.sampling import class_sizes, stratified_draw
 from riskframe.session import concurrently
 from riskframe.workspace import materialize
 
-MAX_TRAINING_ROWS = 8_000
+MAX_TRAINING_ROWS = 5_000
 
 _EXAMPLES_PER_TASK = 50_000
 

@@ -41,7 +41,7 @@ SEARCH_GRID = {
     "balanced": (True, False),
 }
 N_CANDIDATES = 20
-MAX_TRIAL_ROWS = 1_500
+MAX_TRIAL_ROWS = 1_000
 UNLABELLED = "unlabelled"
 
 Candidates = Sequence[ForestSettings] | None
@@ -97,8 +97,8 @@ class Scorecard:
     A score falls as the probability of ``risky_class`` rises. That defaults to the second of the
     training rows' classes in sorted order, and it is an error if no training row has it. Smaller
     classes are grown with synthetic rows if ``oversample`` is set, and a ``reach`` below 1 makes
-    neighbour searches approximate. The forest learns from a draw of ``max_training_rows``, and that
-    bound is ``max_trial_rows`` for the hundred fits of a search.
+    the neighbour searches approximate. The forest learns from a draw of ``max_training_rows``, and
+    that bound is ``max_trial_rows`` for the hundred fits of a search.
     """
 
     label: str = TARGET
