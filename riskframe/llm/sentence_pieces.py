@@ -222,8 +222,11 @@ def _is_common(table: DataFrame) -> Column:
 
 def _common_numbers(chunks: Tokens, common: pa.Table) -> np.ndarray:
     """For each use, its chunk's row in ``common`` counted from 1, or 0 if it is rare."""
-    places = pc.index_in(chunks.distinct, common["chunk"].cast(pa.string())).fill_null(-1)
-    return (places.to_numpy() + 1)[chunks.codes]
+    # In this direction the lookup builds its hash table from the smaller side.
+    places = pc.index_in(common["chunk"], chunks.distinct).fill_null(-1).to_numpy()
+    numbers, present = np.zeros(len(chunks.distinct), np.int32), np.flatnonzero(places >= 0)
+    numbers[places[present]] = present + 1
+    return numbers[chunks.codes]
 
 
 def _decode(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
