@@ -45,6 +45,7 @@ _SEGMENTS = (
     "bucket bigint, row_id bigint, row_mark bigint, start bigint, n_suffixes bigint, "
     "anchor bigint, bytes binary"
 )
+_PART = [(name, np.int64) for name in ("range", "start", "n_suffixes", "anchor", "row")]
 _FINDINGS = "row_id bigint, row_mark bigint, start bigint, stop bigint, border binary"
 
 
@@ -121,7 +122,11 @@ class _Buckets:
         return cls(order, splitters, math.ceil(n_buckets / n_ranges), n_passes)
 
     def deal(self, share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The segments of one pass. Of equal ones in a slice, only one carries its bytes on."""
+        """The segments of one pass, and with null bytes the runs already known to repeat.
+
+        Segments that are equal within a slice are repeats. Only one of them needs sorting, and
+        their runs go to any bucket, so neither copies nor periodic texts crowd a single one.
+        """
         lead_type = f"S{self.order.lead}"
         splitter_leads = np.array(self.splitters.value, lead_type)
         for batch in bounded_slices(batches):
@@ -130,52 +135,86 @@ class _Buckets:
             leads, raw = substrings(data, lead_type)[anchors], data.tobytes()
             ranges = np.searchsorted(splitter_leads, leads)
             is_cut = ranges != np.searchsorted(splitter_leads, leads, "right")
+            parts = np.rec.fromarrays([ranges, starts, counts, anchors, rows], _PART)
+            may_be_due = is_cut | (ranges % self.n_passes == share)
+            parts, is_cut = parts[may_be_due], is_cut[may_be_due]
 
-            parts = np.column_stack([ranges, starts, counts, anchors, rows])
+            firsts, has_copy = _copies(self._content(raw, parts))
             ties = scramble(scramble(batch["row_id"].to_numpy()) + offsets[:-1].astype(np.uint64))
-            pieces = [
-                (*piece, anchor, row)
-                for _, start, count, anchor, row in parts[is_cut].tolist()
-                for piece in self.order.cut(
-                    raw, range(start, start + count), anchor, ties[row].tobytes(), self.splitters.value
-                )
-            ]
-            parts = np.vstack([parts[~is_cut], np.array(pieces, np.int64).reshape(-1, 5)])
-            ranges, starts, counts, anchors, rows = parts[parts[:, 0] % self.n_passes == share].T
-
-            stops = starts + counts + self.order.window - 1
-            content = [raw[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
-            lead_ends = substrings(data, "<u8")[anchors + self.order.lead - 8]
-            lanes = scramble(lead_ends).view(np.int64) % self.n_lanes
-            segments = {
-                "bucket": ranges * self.n_lanes + lanes,
-                **{name: batch[name].take(rows) for name in ROW_KEY},
-                "start": starts - offsets[rows],
-                "n_suffixes": counts,
-                "anchor": anchors - starts,
-                "bytes": pa.array(content, pa.binary()),
-            }
-            yield from _combine_copies(pa.table(segments)).to_batches()
-
-
-def _combine_copies(segments: pa.Table) -> pa.Table:
-    """One segment per distinct content, and every copy again with null bytes: a known repeat."""
-    codes = segments["bytes"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-    values, firsts, kinds, counts = np.unique_all(codes)
-    known = segments.drop_columns("bytes").filter((counts[kinds] > 1) | (codes < 0))
-    known = known.append_column(segments.field("bytes"), pa.nulls(len(known), segments["bytes"].type))
-    return pa.concat_tables([segments.take(firsts[values >= 0]), known])
+            known = _join_runs(parts[has_copy & (parts.range % self.n_passes == share)])
+            anywhere = ties[known.row].view(np.int64) % ((len(splitter_leads) + 1) * self.n_lanes)
+            yield _shipment(batch, offsets, known, anywhere, pa.nulls(len(known), pa.binary()))
+
+            due = self._cut(raw, parts[firsts], is_cut[firsts], ties)
+            due = due[due.range % self.n_passes == share]
+            lead_ends = substrings(data, "<u8")[due.anchor + self.order.lead - 8]
+            buckets = due.range * self.n_lanes + scramble(lead_ends).view(np.int64) % self.n_lanes
+            yield _shipment(batch, offsets, due, buckets, self._content(raw, due))
+
+    def _content(self, raw: bytes, parts: np.recarray) -> pa.Array:
+        stops = parts.start + parts.n_suffixes + self.order.window - 1
+        spans = zip(parts.start.tolist(), stops.tolist(), strict=True)
+        return pa.array([raw[start:stop] for start, stop in spans], pa.binary())
+
+    def _cut(
+        self, raw: bytes, parts: np.recarray, is_cut: np.ndarray, ties: np.ndarray
+    ) -> np.recarray:
+        """``parts``, with those whose lead is a splitter's cut into a piece for each range."""
+        splitters = self.splitters.value
+        pieces = [
+            (*piece, anchor, row)
+            for _, start, count, anchor, row in parts[is_cut].tolist()
+            for piece in self.order.cut(
+                raw, range(start, start + count), anchor, ties[row].tobytes(), splitters
+            )
+        ]
+        return np.concatenate([parts[~is_cut], np.array(pieces, _PART)]).view(np.recarray)
+
+
+def _copies(content: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value first stands, and which values have a copy."""
+    _, firsts, kinds, counts = np.unique_all(content.dictionary_encode().indices.to_numpy())
+    return firsts, counts[kinds] > 1
+
+
+def _join_runs(parts: np.recarray) -> np.recarray:
+    """One part for all that follow each other without a gap, which never happens across texts."""
+    firsts = run_starts(parts.start + parts.n_suffixes - np.cumsum(parts.n_suffixes))
+    joined = parts[firsts]
+    joined.n_suffixes = np.add.reduceat(parts.n_suffixes, firsts)
+    return joined
+
+
+def _shipment(
+    texts: pa.RecordBatch,
+    offsets: np.ndarray,
+    parts: np.recarray,
+    buckets: np.ndarray,
+    content: pa.Array,
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "bucket": buckets,
+            **{name: texts[name].take(parts.row) for name in ROW_KEY},
+            "start": parts.start - offsets[parts.row],
+            "n_suffixes": parts.n_suffixes,
+            "anchor": parts.anchor - parts.start,
+            "bytes": content,
+        }
+    )
 
 
 def _sort_bucket(bucket: pa.Table, order: SuffixOrder) -> pa.Table:
     """The spans that repeat within a bucket, and its first and last suffix as ``border`` rows."""
-    bucket = _combine_copies(bucket)
-    known = bucket.filter(pc.is_null(bucket["bytes"]))
-    found = [_spans(known, 0, known["n_suffixes"].to_numpy(), order)]
     segments = bucket.filter(pc.is_valid(bucket["bytes"]))
+    distinct, has_copy = _copies(segments["bytes"].combine_chunks())
+    settled = bucket.filter(pc.is_null(bucket["bytes"]))
+    known = pa.concat_tables([settled, segments.filter(has_copy)])
+    found = [_spans(known, 0, known["n_suffixes"].to_numpy(), order)]
     if not len(segments):
         return found[0]
 
+    segments = segments.take(distinct)
     data, offsets = bytes_and_offsets(segments["bytes"])
     anchors, counts = segments["anchor"].to_numpy(), segments["n_suffixes"].to_numpy()
     by_lead = multikey_ranks(data, offsets[:-1] + anchors, order.lead)
@@ -229,5 +268,5 @@ def _merge(spans: DataFrame) -> DataFrame:
 def _without(content: Column, removed: Column) -> Column:
     begins = F.array_prepend(removed["stop"].cast("array<int>"), 0)
     ends = F.array_append(removed["start"].cast("array<int>"), F.length(content))
-    pieces = F.zip_with(begins, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
+    pieces = F.zip_with(begins, ends, lambda a, b: F.substr(content, a + 1, b - a).cast("string"))
     return F.array_join(pieces, "").cast("binary")
