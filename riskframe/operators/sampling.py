@@ -83,11 +83,11 @@ class _RandomOrder:
         return kept.select(*self._columns, "draw_no", "class_size")
 
     def cut(self, ends: DataFrame, column: str) -> DataFrame:
-        """Cut each class after every rank that ``ends`` lists for it; number the parts from 0."""
-        label, start = self._label, F.col("end") + 1
-        buckets = self._buckets.join(ends.select(label, "end"), label)
+        """Number the parts of each class from 0. ``ends`` lists class, part and its last rank."""
+        label, start = self._label, F.col("_end") + 1
+        buckets = self._buckets.join(ends.toDF(label, "_part", "_end"), label)
         buckets = buckets.where((start - F.col("_before")).between(1, F.col("_size")))
-        firsts = self._ranked_in(buckets, "end").where(F.col("draw_no") == start)
+        firsts = self._ranked_in(buckets, "_part").where(F.col("draw_no") == start)
         borders = side_table(firsts.groupBy(label).agg(F.collect_list("_place").alias("_borders")))
         passed = F.array_size(F.filter("_borders", lambda border: border <= F.col("_place")))
         bordered = lookup_join(self._rows, borders, [label], self._key, "left")
@@ -141,8 +141,8 @@ def stratified_split(
     if not 0 < test_fraction < 1:
         raise ValueError(f"the test fraction must lie between 0 and 1, got {test_fraction}")
     order = _RandomOrder(rows, label, key, seed, "split")
-    ends = holdout_quotas(order.sizes(), label, test_fraction).withColumnRenamed("quota", "end")
-    parts = order.cut(ends, column="split")
+    quotas = holdout_quotas(order.sizes(), label, test_fraction)
+    parts = order.cut(quotas.select(label, F.lit(0), "quota"), column="split")
     return parts.withColumn("split", F.when(F.col("split") == 0, TEST).otherwise(TRAIN))
 
 
@@ -164,4 +164,4 @@ def stratified_folds(
         raise ValueError(f"at least two folds are needed, got {n_folds}")
     order = _RandomOrder(rows, label, key, seed, "folds")
     end = F.sum("fold_size").over(Window.partitionBy(label).orderBy("fold"))
-    return order.cut(fold_sizes(order.sizes(), label, n_folds).withColumn("end", end), "fold")
+    return order.cut(fold_sizes(order.sizes(), label, n_folds).select(label, "fold", end), "fold")
