@@ -2,26 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
+# What a row counts besides its value, so that a slice of empty texts is bounded too.
+_ROW_BYTES = 32
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for large rows. It gives the session small batches, unless that has chosen.
+
+    By default Spark hands over ten thousand documents at a time, and both sides of the hand-over
+    hold several copies of them outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "1m")
+    return rows.mapInArrow(work, schema)
+
 
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Non-empty runs of whole rows, with at most one value plus ``max_bytes`` in ``column``."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = run_starts(np.cumsum(sizes, dtype=np.int64) // max_bytes)
-        for start, stop in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, stop - start)
+    """The rows in runs with about ``max_bytes`` in ``column``, and at most one value more."""
+    for _, parts in groupby(_numbered_parts(batches, column, max_bytes), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])
+    # The worker outlives the task, and would otherwise keep this memory while it is idle.
+    pa.default_memory_pool().release_unused()
+
+
+def _numbered_parts(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    total = 0
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
+        ends = total + np.cumsum(sizes, dtype=np.int64)
+        numbers, total = ends // max_bytes, ends[-1]
+        for start, stop in pairwise([*run_starts(numbers), len(batch)]):
+            yield numbers[start], batch.slice(start, stop - start)
 
 
 class Tokens(NamedTuple):

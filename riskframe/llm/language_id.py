@@ -22,6 +22,7 @@ from riskframe.llm.batches import (
     SLICE_BYTES,
     bounded_slices,
     bytes_and_offsets,
+    map_texts,
     split_words,
 )
 from riskframe.llm.corpus import staged, valid_text
@@ -65,8 +66,10 @@ class LanguageIdentifier(Stage):
 
         cells_each = MAX_MODEL_CELLS // max(1, sizes.count())
         bits = max(1, min(_BUCKET_BITS, cells_each.bit_length() - 1))
-        partial = spread(sample.select("lang", valid_text().alias("text"))).mapInArrow(
-            lambda batches: _count_grams(batches, bits), "lang string, bucket bigint, n double"
+        partial = map_texts(
+            spread(sample.select("lang", valid_text().alias("text"))),
+            lambda batches: _count_grams(batches, bits),
+            "lang string, bucket bigint, n double",
         )
         cells = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
 
@@ -98,7 +101,7 @@ class LanguageModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         shared = dataset.sparkSession.sparkContext.broadcast(self.log_chances)
         names, penalty = [*self.languages, UNDETERMINED], self.penalty
-        slice_bytes = min(SLICE_BYTES, 8 * SLICE_BYTES // len(names))
+        slice_bytes = min(SLICE_BYTES // 2, 4 * SLICE_BYTES // len(names))
 
         def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels = pa.array(names)
@@ -119,9 +122,8 @@ class LanguageModel(FittedStage):
                 )
 
         texts = spread(dataset.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
-        return texts.mapInArrow(
-            identify, "doc_id long, lang_pred string, score double, proportions map<string,double>"
-        )
+        schema = "doc_id bigint, lang_pred string, score double, proportions map<string, double>"
+        return map_texts(texts, identify, schema)
 
 
 def _spellings(words: pa.Array) -> tuple[pa.Array, np.ndarray]:

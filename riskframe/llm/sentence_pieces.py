@@ -32,6 +32,7 @@ from riskframe.llm.batches import (
     bounded_slices,
     bytes_and_offsets,
     cut_into_binaries,
+    map_texts,
 )
 from riskframe.llm.corpus import ROW_KEY, keyed_texts, staged, stored_at, valid_text
 from riskframe.sources import files
@@ -81,7 +82,8 @@ class PieceTokenizer:
             common = table.where(is_common).select("chunk", "ids", "n_uses").toArrow()
             common = common.sort_by([("n_uses", "descending")]).drop_columns("n_uses")
             common = spark.sparkContext.broadcast(common.combine_chunks())
-            uses = texts.mapInArrow(
+            uses = map_texts(
+                texts,
                 partial(_rare_uses, self.model, common),
                 "row_id bigint, row_mark bigint, position bigint, chunk string",
             )
@@ -90,11 +92,14 @@ class PieceTokenizer:
 
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
         rare = uses.groupBy(*ROW_KEY).agg(in_order["ids"].alias("rare"))
-        outlines = texts.mapInArrow(
+        outlines = map_texts(
+            texts,
             partial(_outlines, self.model, common),
             "doc_id bigint, row_id bigint, row_mark bigint, outline binary",
         )
-        return outlines.join(rare, ROW_KEY, "left").mapInArrow(
+        # A broadcast join would chain both Python steps in one task, with a worker for each.
+        return map_texts(
+            outlines.join(rare.hint("merge"), ROW_KEY, "left"),
             partial(_fill, self.model, common, with_decoded),
             "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else ""),
         )
@@ -107,9 +112,8 @@ class PieceTokenizer:
 
     def chunk_table(self, docs: DataFrame) -> DataFrame:
         """A stored table of every distinct ``chunk``, its ``n_uses`` and its packed ``ids``."""
-        counts = docs.select(valid_text().alias("text")).mapInArrow(
-            partial(_count_chunks, self.model), "chunk string, n_uses bigint"
-        )
+        texts = docs.select(valid_text().alias("text"))
+        counts = map_texts(texts, partial(_count_chunks, self.model), "chunk string, n_uses bigint")
         table = (
             counts.groupBy("chunk")
             .agg(F.sum("n_uses").alias("n_uses"))
@@ -168,7 +172,7 @@ def _fill(model: bytes, common: Broadcast, with_decoded: bool, batches: Batches)
     processor = SentencePieceProcessor(model_proto=model)
     id_type, expand = _id_type(processor), zstandard.ZstdDecompressor().decompress
     known = common.value["ids"].combine_chunks().cast(pa.large_binary())
-    for batch in bounded_slices(batches, "outline", SLICE_BYTES // 4):
+    for batch in bounded_slices(batches, "outline", SLICE_BYTES // 8):
         outlines = map(expand, batch["outline"].to_pylist())
         digits = [np.frombuffer(outline, np.uint8).reshape(4, -1) for outline in outlines]
         places = np.hstack(digits).T.copy().view(np.int32).ravel() - 1

@@ -25,6 +25,7 @@ from riskframe.llm.batches import (
     bounded_slices,
     bytes_and_offsets,
     cut_into_binaries,
+    map_texts,
     run_starts,
     scramble,
     split_words,
@@ -86,7 +87,7 @@ def shingle_runs(texts: DataFrame, width: int) -> DataFrame:
             yield _parcels(shards, hashes, ids[rows], holds_sizes=False)
             yield _parcels(own_shard, np.bincount(rows, minlength=len(ids)), ids, holds_sizes=True)
 
-    parcels = texts.mapInArrow(deal, "shard bigint, holds_sizes boolean, values binary, ids binary")
+    parcels = map_texts(texts, deal, "shard bigint, holds_sizes boolean, values binary, ids binary")
     parts = parcels.groupBy("shard").applyInArrow(
         lambda shard: _runs_of_shard(shard, hot.value, n_docs),
         "doc_id bigint, frequency bigint, run bigint, weight bigint",
@@ -116,7 +117,7 @@ def _hot_shingles(texts: DataFrame, width: int, n_docs: int) -> np.ndarray:
 
     hits = min(_HOT_SAMPLE_HITS, HOT_HOLDERS)
     sample = texts.where(random_fraction(0, "hot-shingles", "doc_id") < hits / HOT_HOLDERS)
-    counts = sample.mapInArrow(hashes, "shingle bigint").groupBy("shingle").count()
+    counts = map_texts(sample, hashes, "shingle bigint").groupBy("shingle").count()
     frequent = staged(counts.where(F.col("count") >= hits), "hot-shingles")
     while frequent.count() > MAX_HOT_SHINGLES:
         hits *= 2

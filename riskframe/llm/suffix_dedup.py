@@ -27,6 +27,7 @@ from riskframe.llm.batches import (
     bounded_slices,
     bytes_and_offsets,
     count_within,
+    map_texts,
     run_starts,
     scramble,
 )
@@ -67,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, n_passes: int = 3) ->
     buckets = _Buckets.from_sample(long_texts, order, n_passes)
 
     def sort_share(share: int) -> DataFrame:
-        segments = long_texts.mapInArrow(partial(buckets.deal, share), _SEGMENTS)
+        segments = map_texts(long_texts, partial(buckets.deal, share), _SEGMENTS)
         found = segments.groupBy("bucket").applyInArrow(
             lambda bucket: _sort_bucket(bucket, order), _FINDINGS
         )

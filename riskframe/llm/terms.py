@@ -16,6 +16,7 @@ from riskframe.llm.batches import (
     Tokens,
     bounded_slices,
     count_within,
+    map_texts,
     run_starts,
     split_words,
 )
@@ -80,7 +81,7 @@ def with_top_term(texts: DataFrame, rating: Callable[[], Rating], keep: list[str
             yield pa.record_batch(batch.select(keep).columns + best.columns, schema.names)
 
     schema = texts.select(keep).schema.add("term", "string").add("rating", "double")
-    return texts.mapInArrow(rate, schema)
+    return map_texts(texts, rate, schema)
 
 
 def term_counts(labelled: DataFrame, spellings: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
@@ -99,9 +100,8 @@ def term_counts(labelled: DataFrame, spellings: Callable[[pa.Array], list[pa.Arr
                 counts = {"term": encoded.dictionary, "n_toxic": n_toxic, "n_clean": n_clean}
                 yield pa.record_batch(counts).drop_null()
 
-    partial = labelled.select("text", "toxic").mapInArrow(
-        count, "term string, n_toxic bigint, n_clean bigint"
-    )
+    schema = "term string, n_toxic bigint, n_clean bigint"
+    partial = map_texts(labelled.select("text", "toxic"), count, schema)
     return partial.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("n_toxic", "n_clean")))
 
 

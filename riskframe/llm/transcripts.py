@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import bounded_slices
+from riskframe.llm.batches import bounded_slices, map_texts
 from riskframe.llm.corpus import valid_text
 from riskframe.ml.stages import FittedStage, Stage
 from riskframe.session import spread
@@ -121,7 +121,7 @@ class TranscriptModel(FittedStage):
 
         rows = spread(dataset.drop("turns").withColumn("transcript", valid_text("transcript")))
         no_turns = F.lit(None).cast("array<struct<role:string,content:string>>")
-        return rows.mapInArrow(parse, rows.withColumn("turns", no_turns).drop("transcript").schema)
+        return map_texts(rows, parse, rows.withColumn("turns", no_turns).drop("transcript").schema)
 
 
 def render_chat(turns: Column) -> Column:
