@@ -68,11 +68,14 @@ class PieceTokenizer:
             raise ValueError(f"the pieces of {path} can cross whitespace")
         return cls(model)
 
-    def encode(self, docs: DataFrame, with_decoded: bool = False) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, with_decoded: bool = False, scatter: bool = False
+    ) -> DataFrame:
         """``doc_id`` and ``ids`` of every row, and if asked the text ``decoded`` from those ids.
 
         A null or empty text has no ids, and a text of any length is encoded whole. Repeated rows
         and rows without an id each get their own result. An empty table gives an empty one.
+        The join leaves rows in order of id, copies together, unless ``scatter`` shuffles them.
         """
         spark, texts = docs.sparkSession, keyed_texts(docs, valid_text())
         folder = scratch_folder(spark, "rare-chunks")
@@ -98,8 +101,9 @@ class PieceTokenizer:
             "doc_id bigint, row_id bigint, row_mark bigint, outline binary",
         )
         # A broadcast join would chain both Python steps in one task, with a worker for each.
+        joined = outlines.join(rare.hint("merge"), ROW_KEY, "left")
         return map_texts(
-            outlines.join(rare.hint("merge"), ROW_KEY, "left"),
+            joined.hint("rebalance") if scatter else joined,
             partial(_fill, self.model, common, with_decoded),
             "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else ""),
         )

@@ -1,6 +1,7 @@
 """Each pipeline stage drops what it should, keeps the rest, and hands on its columns."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +53,6 @@ def test_a_whole_run_encodes_distinct_texts(spark, small_dir):
     assert all(row.ids == library.encode(texts[row.doc_id]) for row in rows)
     kept = {row.doc_id for row in rows}
     assert len({texts[key] for key in kept}) == len(kept) > len(texts) / 3
+    n_rises = sum(left.doc_id < right.doc_id for left, right in pairwise(rows))
+    assert n_rises == pytest.approx(len(rows) / 2, rel=0.3)
+    assert sum(left.doc_id == right.doc_id for left, right in pairwise(rows)) < len(rows) / 20
