@@ -60,8 +60,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the SentencePiece ``ids`` and ``n_tokens`` of every row, copies included."""
-    encoded = PieceTokenizer.load().encode(docs)
+    """``doc_id``, the SentencePiece ``ids`` and ``n_tokens`` of every row and copy, shuffled."""
+    encoded = PieceTokenizer.load().encode(docs, scatter=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
