@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.session import spread
+from riskframe.session import input_bytes, spread, task_slots
 from riskframe.sources import files
 from riskframe.sources.tables import InputTable
 from riskframe.workspace import scratch_folder
 
 ROW_KEY = ["row_id", "row_mark"]
 
+_SMALLEST_FILE_BYTES = 1 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -84,9 +85,16 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return stored_at(rows, files.join(scratch_folder(rows.sparkSession, purpose), "rows"))
 
 
-def stored_at(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to the new folder ``path``, free the shuffle files behind them, and reread."""
-    spark = rows.sparkSession
+def stored_at(rows: DataFrame, path: str, keep_order: bool = False) -> DataFrame:
+    """Write ``rows`` to the new folder ``path``, free the shuffle files behind them, and reread.
+
+    A session that is sized for far more data would scatter them over hundreds of tiny files. They
+    are then gathered into one per core once they are computed, unless their order is to be kept.
+    """
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    files_worth_having = max(4 * cores, input_bytes(rows) // _SMALLEST_FILE_BYTES)
+    if task_slots(spark) > files_worth_having and not keep_order:
+        rows = rows.repartition(cores)
     with _shuffles_released(spark):
         rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
