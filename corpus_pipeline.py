@@ -79,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, folder = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         with scratch_scope(spark, name):
-            docs = stored_at(stage(spark, docs, sf_dir), files.join(folder, name))
+            docs = stored_at(stage(spark, docs, sf_dir), files.join(folder, name), keep_order=True)
     return docs
 
 
