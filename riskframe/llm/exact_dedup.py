@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -44,6 +44,9 @@ class Bucket(NamedTuple):
     n_pages: int
 
 
+_ALL_KEYS = (Bucket(0, 0, 1),)
+
+
 @dataclass(frozen=True)
 class Directory:
     """Buckets that cover all keys, in key order."""
@@ -51,8 +54,14 @@ class Directory:
     buckets: list[Bucket]
 
     @classmethod
-    def grow(cls, rows_per_prefix: Mapping[int, int], max_depth: int, capacity: int) -> Directory:
-        """Start from one bucket, and double and split until none is above ``capacity``.
+    def grow(
+        cls,
+        rows_per_prefix: Mapping[int, int],
+        max_depth: int,
+        capacity: int,
+        start: Sequence[Bucket] = _ALL_KEYS,
+    ) -> Directory:
+        """From the buckets ``start``, double and split until none is above ``capacity``.
 
         ``rows_per_prefix`` counts rows by the first ``max_depth`` bits of their key.
         """
@@ -64,11 +73,11 @@ class Directory:
             return Bucket(prefix, depth, max(1, math.ceil(n_rows / capacity)))
 
         def relieve(full: Bucket) -> list[Bucket]:
-            if full.n_pages == 1:
+            if full.n_pages == 1 or full.depth == max_depth:
                 return [full]
             return [bucket(2 * full.prefix + bit, full.depth + 1) for bit in (0, 1)]
 
-        buckets = [bucket(0, 0)]
+        buckets = [bucket(one.prefix, one.depth) for one in start]
         for _ in range(max_depth):
             buckets = [half for whole in buckets for half in relieve(whole)]
         return cls(buckets)
@@ -81,17 +90,18 @@ class Directory:
     def n_pages(self) -> int:
         return sum(bucket.n_pages for bucket in self.buckets)
 
-    def pages_of(self, key: Column) -> tuple[Column, Column]:
-        """The first page of the key's bucket and its number of pages, by one directory lookup."""
-        depth, counts = self.depth, [bucket.n_pages for bucket in self.buckets]
+    def look_up(self, key: Column, per_bucket: Sequence[int]) -> Column:
+        """The number that ``per_bucket`` gives the key's bucket, found by the key's slot."""
+        depth = self.depth
         slots = [n for n, one in enumerate(self.buckets) for _ in range(1 << (depth - one.depth))]
+        listed = json.dumps([per_bucket[number] for number in slots])
         slot = F.shiftright(key, KEY_BITS - depth).cast("int")
+        return F.get(F.from_json(F.lit(listed), "array<int>"), slot)
 
-        def look_up(per_bucket: list[int]) -> Column:
-            listed = json.dumps([per_bucket[number] for number in slots])
-            return F.get(F.from_json(F.lit(listed), "array<int>"), slot)
-
-        return look_up([0, *accumulate(counts)]), look_up(counts)
+    def pages_of(self, key: Column) -> tuple[Column, Column]:
+        """The first page of the key's bucket and its number of pages."""
+        counts = [bucket.n_pages for bucket in self.buckets]
+        return self.look_up(key, [0, *accumulate(counts)]), self.look_up(key, counts)
 
 
 @dataclass(frozen=True)
@@ -108,11 +118,39 @@ class TextIndex:
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> TextIndex:
         """Index ``docs`` in a new shared ``folder``, by default one in the scratch area."""
-        spark = docs.sparkSession
-        folder = folder or scratch_folder(spark, "text-index")
         rows = _keyed(docs)
-        directory = _fit_directory(rows, docs.count())
-        entries = stored_at(_chain(rows, directory), files.join(folder, "entries"))
+        directory = _fit_directory(rows, docs.count(), _ALL_KEYS)
+        return cls._store(directory, _chain(rows, directory), folder)
+
+    def extend(self, docs: DataFrame, folder: str | None = None) -> TextIndex:
+        """This index with ``docs`` added, in a new ``folder``. The earlier texts are not needed.
+
+        Only buckets that gain a row or split go to their owners again; the others are copied
+        without a shuffle. This index stays as it is, so a job that stops loses nothing.
+        """
+        added, before, key = _keyed(docs), self.directory, F.col("key")
+        new_keys = staged(added.select(key), "new-keys")
+        all_keys = self.entries.select(key).union(new_keys)
+        directory = _fit_directory(all_keys, all_keys.count(), before.buckets)
+
+        bucket_no = before.look_up(key, range(len(before.buckets)))
+        gaining = {before.buckets[n] for (n,) in new_keys.select(bucket_no).distinct().collect()}
+        settled = set(directory.buckets) - gaining
+        is_settled = before.look_up(key, [int(one in settled) for one in before.buckets]) == 1
+
+        page = F.col("page") - before.pages_of(key)[0] + directory.pages_of(key)[0]
+        moved = {"page": page, "best": F.col("best").withField("page", page)}
+        copied = self.entries.where(is_settled).withColumns(moved)
+        bytes_of_head = F.max("bytes").over(Window.partitionBy(_LINK))
+        reopened = self.entries.where(~is_settled).withColumn("bytes", bytes_of_head)
+        chained = _chain(added.union(reopened.select(added.columns)), directory)
+        return self._store(directory, chained.unionByName(copied), folder)
+
+    @classmethod
+    def _store(cls, directory: Directory, entries: DataFrame, folder: str | None) -> TextIndex:
+        spark = entries.sparkSession
+        folder = folder or scratch_folder(spark, "text-index")
+        entries = stored_at(entries, files.join(folder, "entries"))
         listing = json.dumps(directory.buckets).encode()
         files.write_bytes(spark, files.join(folder, "directory.json"), listing)
         return cls(directory, entries)
@@ -162,11 +200,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("bytes"), 64 - KEY_BITS))
 
 
-def _fit_directory(rows: DataFrame, n_rows: int) -> Directory:
+def _fit_directory(rows: DataFrame, n_rows: int, start: Sequence[Bucket]) -> Directory:
     capacity = min(MAX_BUCKET_ROWS, 1 + 2 * n_rows // task_slots(rows.sparkSession))
     max_depth = min(MAX_DEPTH, KEY_BITS, (n_rows // capacity).bit_length() + _SPARE_DEPTH)
+    max_depth = max(max_depth, *(bucket.depth for bucket in start))
     counts = rows.groupBy(F.shiftright("key", KEY_BITS - max_depth)).count()
-    return Directory.grow(dict(counts.collect()), max_depth, capacity)
+    return Directory.grow(dict(counts.collect()), max_depth, capacity, start)
 
 
 def _chain(rows: DataFrame, directory: Directory) -> DataFrame:
@@ -198,6 +237,7 @@ def _chain(rows: DataFrame, directory: Directory) -> DataFrame:
         "key",
         F.dense_rank().over(chain).alias("chain_no"),
         "doc_id",
+        "n_code_points",
         "has_overflow",
         "is_head",
         "n_copies",

@@ -47,6 +47,33 @@ def test_a_stored_index_spreads_copies_and_finds_new_texts(spark, documents, tmp
     assert sorted(index.find(new).collect()) == [(1,), (3,)]
 
 
+def test_a_grown_directory_splits_on_and_never_merges():
+    start = [Bucket(0, 2, 1), Bucket(1, 2, 1), Bucket(1, 1, 1)]
+    directory = Directory.grow({0b00: 25, 0b10: 8, 0b11: 8}, max_depth=2, capacity=10, start=start)
+    assert directory.buckets == [Bucket(0, 2, 3), Bucket(1, 2, 1), Bucket(2, 2, 1), Bucket(3, 2, 1)]
+    assert Directory.grow({}, max_depth=2, capacity=10, start=start).buckets == start
+
+
+def test_an_index_extended_in_steps_equals_one_built_at_once(documents, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_BUCKET_ROWS", 40)
+    monkeypatch.setattr(exact_dedup, "KEY_BITS", 7)
+    first, second = list(enumerate(TEXTS))[::3], list(enumerate(TEXTS))[1::3]
+    # One text gains pages and a longer copy, which moves the pages of untouched buckets.
+    third = [(1000 + n, "text 3") for n in range(90)] + [(999, "text   3"), (None, None)]
+    small = TextIndex.build(documents(first))
+    grown = small.extend(documents(second)).extend(documents(third))
+    at_once = TextIndex.build(documents(first + second + third))
+    assert Counter(grown.duplicates().collect()) == Counter(at_once.duplicates().collect())
+    assert len(grown.directory.buckets) > len(small.directory.buckets)
+    assert small.entries.count() == len(first)
+
+
+def test_an_empty_index_and_an_empty_addition_extend(documents):
+    index = TextIndex.build(documents([])).extend(documents([(1, "a"), (2, "a ")]))
+    found = index.extend(documents([])).duplicates().collect()
+    assert sorted(row[:4] for row in found) == [(1, 2, 2, False), (2, 2, 2, True)]
+
+
 def test_one_of_repeated_rows_stays_and_null_ids_come_last(documents):
     found = TextIndex.build(documents([(None, "a"), (7, "a"), (7, "a"), (None, "b")])).duplicates()
     expected = [(None, 7, 3, False), (7, 7, 3, True), (7, 7, 3, False), (None, None, 1, True)]
