@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.columns import for_every_column, stack
+from riskframe.workspace import side_table
 
 # Partial sketches are merged in this many groups first, so no task merges one from every scan.
 _SKETCH_GROUPS = 64
+_OPENING_CHARACTERS = 64
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -40,12 +42,38 @@ def counts_by_label(rows: DataFrame, columns: Sequence[str], label: str) -> Data
 
 
 def commonest_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column with values: ``n_values`` and ``common_value``, ties going to the smallest."""
-    winner = F.min(F.struct(-F.col("n_rows"), "category"))["category"]
-    return (
-        category_counts(rows, columns)
-        .groupBy("column_name")
-        .agg(F.sum("n_rows").alias("n_values"), winner.alias("common_value"))
+    """Per column with values: ``n_values`` and ``common_value``, ties going to the smallest.
+
+    A long text is counted by its opening and its SHA-256, so the shuffle does not grow with its
+    length. Only if such a text wins does a second scan count, whole, those that open as it does.
+    """
+    cells = _cells(rows, columns)
+    if dict(cells.dtypes)["category"] != "string":
+        return _commonest(cells)
+
+    opening = F.substring("category", 1, _OPENING_CHARACTERS)
+    digest = F.when(F.col("category") != opening, F.unhex(F.sha2("category", 256)))
+    shortened = F.struct(opening.alias("opening"), digest.alias("digest"))
+    leaders = _commonest(cells.withColumn("category", shortened))
+    leaders = side_table(leaders.select("column_name", "n_values", "common_value.*"))
+    named = ["column_name", "n_values", F.col("opening").alias("common_value")]
+    short = leaders.where(F.isnull("digest")).select(named)
+    long = leaders.where(F.isnotnull("digest"))
+    if not long.take(1):
+        return short
+
+    # One short row per column.
+    long = F.broadcast(long)
+    alike = cells.withColumn("opening", opening).join(long, ["column_name", "opening"], "left_semi")
+    whole = _commonest(alike).drop("n_values").join(long, "column_name")
+    return short.union(whole.select(short.columns))
+
+
+def _commonest(cells: DataFrame) -> DataFrame:
+    winner = F.min(F.struct(-F.col("count"), "category"))["category"]
+    counts = cells.groupBy("column_name", "category").count()
+    return counts.groupBy("column_name").agg(
+        F.sum("count").alias("n_values"), winner.alias("common_value")
     )
 
 

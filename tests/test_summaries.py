@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe import credit
 from riskframe.operators import quantiles
-from riskframe.operators.categories import sketch_commonest_values
+from riskframe.operators.categories import commonest_values, sketch_commonest_values
 from riskframe.operators.columns import FeatureCatalog, finite_numbers
 from riskframe.operators.distributions import density_curve, histogram
 from riskframe.operators.summaries import box_stats, describe, upper_quantile
@@ -132,6 +132,27 @@ def test_approximate_median_fills_every_gap(spark, odd_dir, odd_tables):
         assert_near_rank(fill, present(rows, column), 0.5)
 
 
+def test_commonest_values_tell_long_texts_with_one_opening_apart(table):
+    stem = "é" * 64
+    a, b, c = (stem + "x" * 5_000 + end for end in "abc")
+    columns = {
+        "long_wins": ([c, c, a, b, "z"], c),
+        "long_ties": ([c, b, c, b, a], b),
+        "all_differ": ([c, b, a, None, None], a),
+        "opening_ties": ([a, stem, a, stem, None], stem),
+        "short_wins": ([a, b, c, "ü", "ü"], "ü"),
+        "empty_wins": (["", "", a, None, None], ""),
+        "no_values": ([None] * 5, None),
+    }
+    schema = ", ".join(f"{name} string" for name in columns)
+    rows = table(schema, zip(*(values for values, _ in columns.values()), strict=True))
+    assert sorted(commonest_values(rows, rows.columns).collect()) == sorted(
+        (name, 5 - values.count(None), winner)
+        for name, (values, winner) in columns.items()
+        if winner is not None
+    )
+
+
 def test_sketched_commonest_values_of_a_small_table_are_exact(spark, odd_dir, odd_tables):
     found = profiles.commonest_values_approx(spark, odd_dir).collect()
     assert sorted(row.column_name for row in found) == sorted(credit.TEXT_COLUMNS)
