@@ -69,10 +69,12 @@ def near_duplicate_vectors(
 
     near = found.groupBy("class_id").agg(F.sum("n_near").alias("n_near"))
     stars = connected_components(found.select("class_id", "root").dropna())
-    classes = with_component(distinct.join(near, "class_id", "left"), "class_id", stars)
-    members = lookup_join(usable, staged(classes, "vector-classes"), ["embedding"], "vec_id")
+    classes = distinct.drop("embedding").join(near, "class_id", "left")
+    classes = staged(with_component(classes, "class_id", stars), "vector-classes")
+    ids = rows.select("vec_id").join(_copies(usable, distinct), "vec_id", "left")
+    ids = ids.withColumn("class_id", F.coalesce("class_id", "vec_id"))
     component = F.coalesce("component_id", "vec_id")
-    return (rows.select("vec_id").join(members, "vec_id", "left")).select(
+    return lookup_join(ids, classes, ["class_id"], "vec_id", "left").select(
         "vec_id",
         (F.zeroifnull("n_near") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -80,6 +82,13 @@ def near_duplicate_vectors(
     )
 
 
+def _copies(usable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``vec_id`` and ``class_id`` of rows that share their vector; any other is its own class."""
+    copied = staged(distinct.where("n_copies > 1"), "copied-vectors")
+    copies = lookup_join(usable, copied, ["embedding"], "vec_id")
+    return staged(copies.select("vec_id", "class_id"), "vector-copies")
+
+
 def _visits(distinct: DataFrame, hasher: CrossPolytope, n_tables: int) -> DataFrame:
     """Each vector once for every table and bucket that it probes."""
 
