@@ -6,10 +6,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from riskframe.ml import forest
+from riskframe.ml import flat_trees, forest
 from riskframe.ml.forest import ForestSettings, RandomForest, RandomForestModel
 
 EXAMPLES = "id bigint, label int, features array<double>"
@@ -108,3 +109,30 @@ def test_one_row_is_enough_but_none_is_not(vectors):
         model.probability_of(8)
     with pytest.raises(ValueError, match="no row has a label"):
         SMALL_FOREST.fit(one.where("id = 1"))
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_votes_in_batches_equal_sparks_own_to_the_last_bit(frame, monkeypatch, tmp_path, balanced):
+    monkeypatch.setattr(forest, "TREE_ROWS_PER_FIT", 3_000)
+    monkeypatch.setattr(forest, "SMALLEST_BATCHED_BYTES", 0)
+    monkeypatch.setattr(flat_trees, "_VALUES_AT_ONCE", 100)
+    settings = ForestSettings(n_trees=24, min_leaf=3, balanced=balanced)
+    fitted = replace(SMALL_FOREST, settings=settings, in_batches=True).fit(frame(300, 1))
+    fitted.save(str(tmp_path / "forest"))
+
+    # A third of the vectors are sparse, some of them empty, and a few hold NaN.
+    slots = [f"if(id % 3 = 0 AND id % 5 != {n}, 0, point[{n}]) AS x{n}" for n in range(4)]
+    rows = frame(500, 2).withColumn("point", vector_to_array("features")).selectExpr("id", *slots)
+    rows = rows.withColumn("x1", F.expr("if(id % 7 = 0, double('nan'), x1)"))
+    assembler = VectorAssembler(inputCols=rows.columns[1:], outputCol="features")
+    rows = assembler.setHandleInvalid("keep").transform(rows)
+    batched, plain = (
+        model.transform(rows).select("id", "votes", "prediction")
+        for model in (
+            RandomForestModel.load(str(tmp_path / "forest")),
+            replace(fitted, in_batches=False),
+        )
+    )
+    plan = batched._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert sorted(batched.collect()) == sorted(plain.collect())
