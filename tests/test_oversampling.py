@@ -1,7 +1,15 @@
 """Oversampling broadcasts only small tables, and keeps its work in step with what is wanted."""
 
+import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
+
 from riskframe.ml import oversampling
+from riskframe.ml.classifier import ForestClassifier
+from riskframe.ml.encoders import DesignMatrix
+from riskframe.ml.forest import RandomForest
 from riskframe.ml.oversampling import Smote
+from riskframe.neighbours import NeighbourIndex, scan
 from riskframe.workspace import fits_broadcast
 
 
@@ -27,3 +35,26 @@ def test_many_draws_from_few_classes_are_not_taken_for_a_small_table(spark, monk
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert max(broadcast_rows) <= 3
+
+
+@pytest.mark.parametrize("is_few", [True, False], ids=["by a scan", "by an index"])
+def test_a_forest_learns_from_the_same_rows_as_if_all_were_made(spark, monkeypatch, is_few):
+    slots = [f"features[{n}] AS x{n}" for n in range(3)]
+    rows = uneven_classes(spark, 2_000).selectExpr("id", "label", *slots)
+    forest, smote = RandomForest("label", "id", 42, max_training_rows=200), Smote("label", "id", 42)
+    classifier = ForestClassifier([DesignMatrix(rows.columns[2:])], forest, smote)
+    design = classifier.design(rows)
+    whole = smote.oversample(design.rows.withColumn("features", vector_to_array("features")), 3)
+    keyed = whole.balanced.withColumns(
+        {
+            "id": F.xxhash64("is_synthetic", "id", "label", "synthetic_no"),
+            "features": array_to_vector("features"),
+        }
+    )
+    expected = forest.examples(keyed).rows.collect()
+
+    if is_few:
+        monkeypatch.setattr(NeighbourIndex, "build", None)
+    else:
+        monkeypatch.setattr(scan, "MAX_SCAN_REQUESTS", 0)
+    assert classifier.examples(design).rows.collect() == expected and len(expected) == 201
