@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,10 +12,12 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from riskframe.credit import NUMERIC_COLUMNS
+from riskframe.ml.imputers import NeighbourImputer
 from riskframe.ml.oversampling import Smote
 from riskframe.neighbours import EXACT_REACH, NeighbourIndex, block_search, cells, index
 from riskframe.neighbours.block_search import BlockSearch, Requests
 from riskframe.queries import imputation, sampling
+from riskframe.workspace import scratch_scope
 from tests import brute_force
 
 POINTS = "key bigint, group int, point array<double>"
@@ -179,3 +183,33 @@ def test_fifteen_hundred_classes_grow_within_themselves(spark):
     balanced = Smote("label", "id", 42).oversample(rows, 1).balanced.collect()
     assert Counter(row.label for row in balanced) == dict.fromkeys(range(1500), 8)
     assert all(row.features[0] // 6 == row.label for row in balanced if row.is_synthetic)
+
+
+def stored_tables(folder):
+    """How many scratch tables a folder holds for each purpose."""
+    names = (path.name for path in Path(urlparse(folder).path).iterdir())
+    return Counter(name.removeprefix("riskframe-").rpartition("-")[0] for name in names)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_row_travels_once_for_all_its_gaps_and_leaves_only_its_result(spark, table, monkeypatch):
+    rng = np.random.default_rng(2)
+    matrix = rng.random((150, 4))
+    matrix[:, 1:][rng.random((150, 3)) < 0.4] = np.nan
+    points = dict(enumerate(matrix.tolist()))
+    schema = "id long, a double, b double, c double, d double"
+    rows = table(schema, [(key, *point) for key, point in points.items()])
+    model = NeighbourImputer(list("abcd"), "id").fit(rows)
+    visits, visit = [], NeighbourIndex._visit
+    monkeypatch.setattr(
+        NeighbourIndex, "_visit", lambda *given: visits.append(given[1].count()) or visit(*given)
+    )
+    with scratch_scope(spark, "test") as folder:
+        filled = sorted(model.transform(rows).collect())
+        assert stored_tables(folder) == {"neighbour-filled": 1}
+    assert visits[0] == np.isnan(matrix).any(axis=1).sum()
+
+    for key, slot in zip(*np.nonzero(np.isnan(matrix)), strict=True):
+        donors = brute_force.nearest(points[key], points, slot, 5)
+        matrix[key, slot] = np.mean([points[donor][slot] for _, donor in donors])
+    assert np.array(filled)[:, 1:] == pytest.approx(matrix)
