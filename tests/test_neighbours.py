@@ -213,3 +213,14 @@ def test_a_row_travels_once_for_all_its_gaps_and_leaves_only_its_result(spark, t
         donors = brute_force.nearest(points[key], points, slot, 5)
         matrix[key, slot] = np.mean([points[donor][slot] for _, donor in donors])
     assert np.array(filled)[:, 1:] == pytest.approx(matrix)
+
+
+@pytest.mark.parametrize("gap_share", [0, 0.3])
+def test_one_matrix_product_rules_out_just_the_donors_beyond_the_radius(gap_share):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(80, 5)) * [100, 10, 1, 1, 1]
+    points[:, 1:][rng.random((80, 4)) < gap_share] = np.nan
+    exact = block_search.distances(points[:, None], points)
+    radii = np.sort(exact, axis=1)[:, 5]
+    is_ruled_out = block_search._excess(points, points, radii) > 0
+    assert (is_ruled_out == (exact > radii[:, None])).all()
