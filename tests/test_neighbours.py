@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from riskframe.credit import NUMERIC_COLUMNS
 from riskframe.ml.imputers import NeighbourImputer
@@ -224,3 +225,19 @@ def test_one_matrix_product_rules_out_just_the_donors_beyond_the_radius(gap_shar
     radii = np.sort(exact, axis=1)[:, 5]
     is_ruled_out = block_search._excess(points, points, radii) > 0
     assert (is_ruled_out == (exact > radii[:, None])).all()
+
+
+def test_donors_are_stored_once_and_only_copies_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(index, "UNDIVIDED_DONORS", 0)
+    monkeypatch.setattr(index, "CELL_DONORS", 100)
+    shuffled, first = [], index.first_per_key
+    monkeypatch.setattr(
+        index, "first_per_key", lambda *given: shuffled.append(given[0].count()) or first(*given)
+    )
+    with_copies = F.expr("if(key < 30, array(2, 2, 2), point)")
+    rows = gappy_points(spark, 1000).withColumn("point", with_copies)
+    with scratch_scope(spark, "test") as folder:
+        built = NeighbourIndex.build(rows, 1000, width=3, k=5)
+        assert stored_tables(folder)["donors"] == built.n_levels == 1
+        assert {row.key for row in built.donors.collect()} == {*range(5), *range(30, 1000)}
+    assert shuffled == [30]
