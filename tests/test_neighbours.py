@@ -241,3 +241,22 @@ def test_donors_are_stored_once_and_only_copies_are_shuffled(spark, monkeypatch)
         assert stored_tables(folder)["donors"] == built.n_levels == 1
         assert {row.key for row in built.donors.collect()} == {*range(5), *range(30, 1000)}
     assert shuffled == [30]
+
+
+def test_visits_to_further_cells_are_not_stored_and_share_copies(spark, monkeypatch):
+    monkeypatch.setattr(index, "UNDIVIDED_DONORS", 0)
+    monkeypatch.setattr(index, "CELL_DONORS", 20)
+    monkeypatch.setattr(index, "REQUESTS_PER_TASK", 10)
+    per_copy, visit = [], index.visit_blocks
+    monkeypatch.setattr(
+        index, "visit_blocks", lambda *given: per_copy.append(given[5]) or visit(*given)
+    )
+    rows = gappy_points(spark, 400)
+    built = NeighbourIndex.build(rows, 400, width=3, k=5)
+    with scratch_scope(spark, "test") as folder:
+        found = built.search(rows).collect()
+        assert stored_tables(folder)["visits"] == built.n_levels
+    assert min(per_copy) > index.CELL_DONORS and len(found) == 400
+    points = dict(rows.select("key", "point").collect())
+    for key, slot, neighbours in found:
+        assert [one[:2] for one in neighbours] == brute_force.nearest(points[key], points, slot, 5)
