@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.ml import flat_trees, forest
 from riskframe.ml.forest import ForestSettings, RandomForest, RandomForestModel
+from riskframe.plans.holdout import holdout_classifier
 
 EXAMPLES = "id bigint, label int, features array<double>"
 SMALL_FOREST = RandomForest("label", "id", 42, ForestSettings(n_trees=24))
@@ -136,3 +137,11 @@ def test_votes_in_batches_equal_sparks_own_to_the_last_bit(frame, monkeypatch, t
     plan = batched._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert sorted(batched.collect()) == sorted(plain.collect())
+
+
+def test_the_holdout_forest_judges_a_large_table_in_batches(spark):
+    rows = spark.range(100_000).selectExpr("id", "double(id % 2) annual_income", "id % 2 target")
+    model = holdout_classifier(rows, ForestSettings(n_trees=3)).fit(rows.where("id < 50"))
+    judged = model.transform(rows).withColumnRenamed("target", "label")
+    assert "ArrowEvalPython" in judged._jdf.queryExecution().executedPlan().toString()
+    assert accuracy(judged) == 1
