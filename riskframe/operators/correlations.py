@@ -1,21 +1,44 @@
-"""Linear and exact rank correlations of all pairs of columns, each over the rows that have both."""
+"""Linear and exact rank correlations of all pairs of columns, each over the rows that have both.
+
+A value's rank differs with the partner, whose gaps leave out other rows, so a row has as many ranks
+as there are ordered pairs. They therefore do not travel row by row. The rows are dealt into chunks,
+and every column's range is cut into segments. A chunk sends each segment its distinct values with
+their counts, and gets back the steps from one's rank to the next, which are small and pack tightly.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from riskframe.arrays import to_matrix
 from riskframe.functions.cleaning import finite
-from riskframe.operators.joins import lookup_join
-from riskframe.operators.running import running_totals
+from riskframe.functions.draws import random_below, random_fraction
+from riskframe.operators.joins import by_block
+from riskframe.operators.running import total_before
 from riskframe.session import spread
 from riskframe.workspace import local_table, materialize
 
+CHUNK_ROWS = 65_536
+SEGMENT_VALUES = 262_144
+
 # Columns with larger values are scaled down, so that sums of their squares stay finite.
 _LARGEST_VALUE = 1e140
+_MOST_SEGMENTS = 8_192
+_SAMPLE_PER_SEGMENT = 16
+
+_LEVELS = "chunk long, slot int, segment int, size int, packed binary, counts array<long>"
+_RANKS = "block long, slot int, segment int, size int, packed binary"
+_FIGURES = "struct<mean: double, squares: double, low: double, high: double>"
+_MOMENTS = f"a int, b int, is_rank boolean, n long, products double, x {_FIGURES}, y {_FIGURES}"
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -23,59 +46,150 @@ def correlations(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame
 
     Rows are unique by ``key``, and values that are not finite count as missing. Equal values share
     their mean rank. Both figures are null if either column is constant on the pair's rows.
-
-    A value's rank differs with the partner, whose gaps leave out other rows. Every column is still
-    put in order only once, with a running count for each partner.
     """
-    names = sorted(columns)
-    largest = rows.agg(*[F.max(F.abs(finite(name))) for name in names]).first()
+    names, width = sorted(columns), len(columns)
+    n_rows, *largest = rows.agg(F.count("*"), *[F.max(F.abs(finite(n))) for n in names]).first()
     scaled = [
-        finite(name) / max(1.0, (top or 0.0) / _LARGEST_VALUE)
+        F.coalesce(finite(name) / max(1.0, (top or 0.0) / _LARGEST_VALUE), F.lit(math.nan))
         for name, top in zip(names, largest, strict=True)
     ]
-    points = materialize(spread(rows.select(key, F.array(*scaled).alias("_point"))), "points")
-    cells = points.select(key, "_point", F.posexplode("_point").alias("_slot", "_value")).dropna()
-
-    ranked = lookup_join(cells.drop("_point"), _ranks(cells, len(names)), ["_slot", "_value"], key)
-    by_slot = F.map_from_entries(F.collect_list(F.struct("_slot", F.struct("_value", "_ranks"))))
-    whole = ranked.groupBy(key).agg(by_slot.alias("_cells"))
-    whole = whole.select(F.array(*[F.col("_cells")[n] for n in range(len(names))]).alias("_cells"))
-
-    pairs = list(combinations(range(len(names)), 2))
-    listed = F.expr(f"inline(array({', '.join(map(str, pairs))}))").alias("_a", "_b")
-    paired = whole.select("_cells", listed).selectExpr(
-        "_a",
-        "_b",
-        "_cells[_a]._value AS x",
-        "_cells[_b]._value AS y",
-        "_cells[_a]._ranks[_b] AS x_rank",
-        "_cells[_b]._ranks[_a] AS y_rank",
+    points = rows.select(F.col(key).alias("key"), F.array(*scaled).alias("point"))
+    points = materialize(spread(points), "points")
+    borders, n_chunks = _borders(points, n_rows, width), max(1, math.ceil(n_rows / CHUNK_ROWS))
+
+    chunk = random_below(n_chunks, 0, "chunks", "key").alias("block")
+    asking, measuring = (by_block(points.select(chunk, "point"), n_chunks) for _ in range(2))
+    levels_type, moments_type = map(to_arrow_schema, map(StructType.fromDDL, (_LEVELS, _MOMENTS)))
+    levels = asking.applyInArrow(
+        lambda own: pa.Table.from_pylist(_levels(own, borders), levels_type), _LEVELS
     )
-    measured = (paired.dropna().groupBy("_a", "_b")).agg(
-        F.count("*").alias("n_rows"),
-        _pearson("x", "y").alias("pearson"),
-        _pearson("x_rank", "y_rank").alias("spearman"),
+    ranks = by_block(_ranks(materialize(levels, "levels"), width), n_chunks)
+    moments = measuring.cogroup(ranks).applyInArrow(
+        lambda own, ranked: pa.Table.from_pylist(_moments(own, ranked, width), moments_type),
+        _MOMENTS,
     )
     wanted = local_table(
         rows.sparkSession,
-        [(a, b, names[a], names[b]) for a, b in pairs],
-        "_a int, _b int, variable_a string, variable_b string",
+        [(a, b, names[a], names[b]) for a, b in combinations(range(width), 2)],
+        "a int, b int, variable_a string, variable_b string",
     )
-    return wanted.join(measured, ["_a", "_b"], "left").drop("_a", "_b").fillna({"n_rows": 0})
+    return wanted.join(_combine(moments), ["a", "b"], "left").drop("a", "b").fillna({"n_rows": 0})
+
+
+def _borders(points: DataFrame, n_rows: int, width: int) -> np.ndarray:
+    """For each column, the values at which a bounded sample suggests cutting it into segments."""
+    size = _SAMPLE_PER_SEGMENT * min(_MOST_SEGMENTS, math.ceil(n_rows / SEGMENT_VALUES))
+    drawn = points.where(random_fraction(0, "segments", "key") * n_rows < size).toArrow()
+    ordered = np.sort(to_matrix(drawn["point"], width), axis=0)
+    return ordered[_SAMPLE_PER_SEGMENT::_SAMPLE_PER_SEGMENT].T
+
+
+def _levels(chunk: pa.Table, borders: np.ndarray) -> list[dict]:
+    """Per column and segment: the chunk's distinct values, each with its count by partner."""
+    points, parts = to_matrix(chunk["point"], len(borders)), []
+    is_known, number = ~np.isnan(points), chunk["block"][0].as_py()
+    for slot, has_value in enumerate(is_known.T):
+        values, _, counts = _tally(points[has_value, slot], is_known[has_value])
+        segments, starts = np.unique(np.searchsorted(borders[slot], values), return_index=True)
+        levels = np.split(np.column_stack([values.view(np.int64), counts]), starts)[1:]
+        for segment, own in zip(segments, levels, strict=True):
+            place = {"chunk": number, "slot": slot, "segment": segment}
+            parts.append({**place, **_pack(own), "counts": own[:, 1:].sum(axis=0)})
+    return parts
+
+
+def _ranks(levels: DataFrame, width: int) -> DataFrame:
+    """For each part of ``levels``, the steps between the doubled mean ranks of its values."""
+    segment, counts = ["slot", "segment"], [f"count_{slot}" for slot in range(width)]
+    sums = [F.sum(F.get("counts", slot)).alias(name) for slot, name in enumerate(counts)]
+    before = F.array(*[total_before(name, ["slot"], "segment") for name in counts])
+    offsets = levels.groupBy(segment).agg(*sums).select(*segment, before).toDF(*segment, "before")
+    paired = levels.drop("counts").groupBy(segment).cogroup(offsets.groupBy(segment))
+    return paired.applyInArrow(lambda parts, offset: _rank_segment(parts, offset), _RANKS)
+
+
+def _rank_segment(parts: pa.Table, offset: pa.Table) -> pa.Table:
+    before = np.array(offset["before"][0].as_py())
+    levels = np.concatenate(_unpack(parts, 1 + len(before)))
+    _, places, counts = _tally(levels[:, 0].view(float), levels[:, 1:])
+    doubled = 2 * (before + np.cumsum(counts, axis=0)) - counts + 1
+    by_part = np.split(places, np.cumsum(parts["size"].to_numpy())[:-1])
+    steps = [_pack(np.diff(doubled[own], axis=0, prepend=0))["packed"] for own in by_part]
+    same = {name: parts[name] for name in ("slot", "segment", "size")}
+    return pa.table({"block": parts["chunk"], **same, "packed": steps})
 
 
-def _ranks(cells: DataFrame, width: int) -> DataFrame:
-    """Every distinct value of every column, with its mean rank beside each partner."""
-    counts = [f"_count_{slot}" for slot in range(width)]
-    levels = cells.groupBy("_slot", "_value").agg(
-        *[F.count(F.get("_point", slot)).alias(name) for slot, name in enumerate(counts)]
+def _moments(chunk: pa.Table, ranked: pa.Table, width: int) -> list[dict]:
+    """The chunk's centred sums for every pair, of its values and of their ranks."""
+    values = np.ascontiguousarray(to_matrix(chunk["point"], width).T)
+    ranked = ranked.sort_by("segment")
+    parts = [[np.empty((0, width))] for _ in range(width)]
+    for slot, steps in zip(ranked["slot"].to_pylist(), _unpack(ranked, width), strict=True):
+        parts[slot].append(np.cumsum(steps, axis=0, out=steps))
+    ranks = [np.concatenate(own) for own in parts]
+    places = [np.unique(column, return_inverse=True)[1] for column in values]
+
+    is_known, moments = ~np.isnan(values), []
+    for a, b in combinations(range(width), 2):
+        if len(both := np.flatnonzero(is_known[a] & is_known[b])):
+            pair = {"a": a, "b": b, "n": len(both)}
+            of_ranks = _centred_sums(ranks[a][places[a][both], b], ranks[b][places[b][both], a])
+            of_values = _centred_sums(values[a][both], values[b][both])
+            moments += [pair | of_ranks | {"is_rank": True}, pair | of_values | {"is_rank": False}]
+    return moments
+
+
+def _centred_sums(x: np.ndarray, y: np.ndarray) -> dict:
+    figures, centred = {}, []
+    for name, values in {"x": x, "y": y}.items():
+        mean, low, high = values.mean(), values.min(), values.max()
+        centred.append(values - mean)
+        squares = np.square(centred[-1]).sum()
+        figures[name] = {"mean": mean, "squares": squares, "low": low, "high": high}
+    return {**figures, "products": np.multiply(*centred).sum()}
+
+
+def _combine(moments: DataFrame) -> DataFrame:
+    """Every pair's figures, from the sums within its chunks and those between them."""
+    measure, n = ["a", "b", "is_rank"], F.col("n")
+    chunks = Window.partitionBy(measure)
+
+    def shift(side: str) -> Column:
+        mean = F.col(f"{side}.mean")
+        return mean - F.sum(n * mean).over(chunks) / F.sum(n).over(chunks)
+
+    def length(side: str) -> Column:
+        squares = F.sum(F.col(f"{side}.squares") + n * F.col(f"d{side}") ** 2)
+        return F.when(F.min(f"{side}.low") < F.max(f"{side}.high"), F.sqrt(squares))
+
+    products = F.sum(F.col("products") + n * F.col("dx") * F.col("dy"))
+    ratio = F.try_divide(products, length("x") * length("y"))
+    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    shifted = moments.withColumns({"dx": shift("x"), "dy": shift("y")})
+    measured = shifted.groupBy(measure).agg(F.sum(n).alias("n"), bounded.alias("value"))
+    return measured.groupBy("a", "b").agg(
+        F.max(n).alias("n_rows"),
+        F.max(F.when(~F.col("is_rank"), F.col("value"))).alias("pearson"),
+        F.max(F.when(F.col("is_rank"), F.col("value"))).alias("spearman"),
     )
-    so_far = running_totals(levels, ["_slot"], "_value", {f"{n}_so_far": F.col(n) for n in counts})
-    ranks = [F.col(f"{name}_so_far") - (F.col(name) - 1) / 2 for name in counts]
-    return so_far.select("_slot", "_value", F.array(*ranks).alias("_ranks"))
 
 
-def _pearson(x: str, y: str) -> Column:
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies, F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
+def _tally(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, each value's place among them, and their summed counts."""
+    distinct, places = np.unique(values, return_inverse=True)
+    sums = [np.bincount(places, column, len(distinct)) for column in counts.T]
+    return distinct, places, np.array(sums, np.int64).T
+
+
+def _pack(numbers: np.ndarray) -> dict:
+    """A matrix of 64-bit integers, compressed with the bytes of like weight side by side."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).T.tobytes()
+    return {"size": len(numbers), "packed": pa.compress(planes, "zstd", asbytes=True)}
+
+
+def _unpack(parts: pa.Table, width: int) -> list[np.ndarray]:
+    matrices = []
+    for size, packed in zip(parts["size"].to_pylist(), parts["packed"].to_pylist(), strict=True):
+        planes = np.frombuffer(pa.decompress(packed, 8 * width * size, "zstd"), np.uint8)
+        matrices.append(planes.reshape(-1, size).T.copy().view(np.int64))
+    return matrices
