@@ -8,6 +8,8 @@ from riskframe.ml.imputers import NeighbourImputer
 from riskframe.operators.metrics import roc_curve
 from riskframe.operators.sampling import stratified_folds
 from riskframe.operators.summaries import describe
+from riskframe.plans import retraining
+from riskframe.plans.preparation import MODEL_INPUTS
 from riskframe.queries import evaluation
 
 
@@ -60,3 +62,11 @@ def test_results_are_the_same_when_every_scan_fails_halfway_once(spark, job):
     )
     shaky = rows.mapInArrow(fail_once, rows.schema)
     assert sorted(job(shaky).collect()) == sorted(job(rows).collect())
+
+
+def test_retraining_carries_only_the_columns_that_the_model_reads(spark):
+    inputs = [f"1 AS {name}" for name in MODEL_INPUTS]
+    new = spark.range(4).selectExpr("id", "string(id % 2) month", "'x' name", "1 target", *inputs)
+    marked = retraining._with_test_marks(new.where("id < 2"), new, "1")
+    assert marked.columns == ["id", *MODEL_INPUTS, "target", "_is_test"]
+    assert dict(marked.select("id", "_is_test").collect()) == {n: n == 3 for n in range(4)}
