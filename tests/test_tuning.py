@@ -1,12 +1,17 @@
-"""Cross-validation keeps the working tables of only one large fold on disk."""
+"""Cross-validation shares what work it can, and keeps only one large fold's tables on disk."""
 
 from pathlib import Path
 from urllib.parse import urlparse
 
-from riskframe.ml import tuning
+import numpy as np
+import pytest
+
+from riskframe.ml import imputers, tuning
 from riskframe.ml.classifier import ForestClassifier
 from riskframe.ml.encoders import DesignMatrix
 from riskframe.ml.forest import ForestSettings, RandomForest
+from riskframe.ml.imputers import MEAN, NeighbourImputer, TableImputer
+from riskframe.neighbours import NeighbourIndex, index, scan
 from riskframe.workspace import scratch_folder
 
 
@@ -25,3 +30,41 @@ def test_large_folds_are_prepared_in_turn_and_clear_their_tables(spark, monkeypa
     judged = tuning.cross_predict(ForestClassifier([Storing(["x"])], forest), rows, 1, n_folds=2)
     assert sorted(judged.select("id", "prediction").collect()) == [(n, n % 2) for n in range(60)]
     assert n_on_disk == [1, 1]
+
+
+@pytest.fixture
+def gappy(table):
+    """Points on a coarse grid, so that distances tie. Only fold 0 has any value of ``c``."""
+    rng = np.random.default_rng(4)
+    points = rng.integers(9, size=(240, 3)).astype(float)
+    points[rng.random(points.shape) < 0.25] = np.nan
+    points[np.arange(240) % 30 > 0, 2] = np.nan
+    rows = [(n, n % 2, n % 3, *point) for n, point in enumerate(points.tolist())]
+    return table("id long, label int, fold int, a double, b double, c double", rows)
+
+
+def test_folds_share_one_neighbour_search_if_their_numbers_are_the_same(gappy, monkeypatch):
+    built, build = [], NeighbourIndex.build
+    monkeypatch.setattr(NeighbourIndex, "build", lambda *given: built.append(1) or build(*given))
+    stages = [NeighbourImputer(["a", "b"], "id"), DesignMatrix(["a", "b"])]
+    forest = RandomForest("label", "id", 42, ForestSettings(n_trees=2, max_depth=2))
+    judged = tuning.cross_predict(ForestClassifier(stages, forest), gappy.drop("fold"), 1, 2)
+    assert judged.count() == 240 and len(built) == 1
+
+    prefilled = ForestClassifier([TableImputer({"a": MEAN}), *stages], forest)
+    assert prefilled.per_fold(gappy, "fold", 3) == [prefilled] * 3
+
+
+@pytest.mark.parametrize("is_few", [True, False], ids=["rest by a scan", "rest by an index"])
+def test_a_shared_search_fills_as_if_the_fold_were_absent(gappy, monkeypatch, is_few):
+    monkeypatch.setattr(imputers, "SHORT_SHARE", 0.3)
+    if is_few:
+        monkeypatch.setattr(index, "UNDIVIDED_DONORS", 0)
+        monkeypatch.setattr(index, "CELL_DONORS", 40)
+    else:
+        monkeypatch.setattr(scan, "MAX_SCAN_REQUESTS", 0)
+    imputer = NeighbourImputer(["a", "b", "c"], "id", by_distance=is_few)
+    shared, training = imputer.per_fold(gappy, "fold", 3)[0], gappy.where("fold != 0")
+    assert {row.is_short for row in shared.answers.collect()} == {True, False}
+    filled, alone = (stage.fit(training).transform(gappy).collect() for stage in (shared, imputer))
+    assert sorted(filled) == sorted(alone)
