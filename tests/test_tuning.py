@@ -1,5 +1,6 @@
 """Cross-validation shares what work it can, and keeps only one large fold's tables on disk."""
 
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -68,3 +69,23 @@ def test_a_shared_search_fills_as_if_the_fold_were_absent(gappy, monkeypatch, is
     assert {row.is_short for row in shared.answers.collect()} == {True, False}
     filled, alone = (stage.fit(training).transform(gappy).collect() for stage in (shared, imputer))
     assert sorted(filled) == sorted(alone)
+
+
+def test_depths_share_one_fit_and_vote_as_if_fitted_alone(spark, monkeypatch):
+    slots = [f"pmod(xxhash64(id, {n}), 1000) / 1e3 AS x{n}" for n in range(4)]
+    rows = spark.range(0, 400, 1, 1).selectExpr("id", *slots)
+    rows = rows.selectExpr("*", "int(x0 + x1 + id % 3 / 2) AS label")
+    variants = [ForestSettings(8, depth, min_leaf=2, balanced=True) for depth in (2, 8, 5)]
+    fitted, fit = [], RandomForest.fit_examples
+    monkeypatch.setattr(
+        RandomForest, "fit_examples", lambda *given: fitted.append(given[0]) or fit(*given)
+    )
+
+    def judge(forest):
+        classifier = ForestClassifier([DesignMatrix(rows.columns[1:5])], forest)
+        return sorted(tuning.cross_predict(classifier, rows, 1, 2, variants).collect())
+
+    forest = RandomForest("label", "id", 42, in_batches=True)
+    shared = judge(forest)
+    assert [one.settings.max_depth for one in fitted] == [8, 8]
+    assert shared == judge(replace(forest, in_batches=False)) and len(fitted) == 2 + 6
