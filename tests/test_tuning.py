@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from riskframe import workspace
 from riskframe.ml import imputers, tuning
 from riskframe.ml.classifier import ForestClassifier
 from riskframe.ml.encoders import DesignMatrix
@@ -89,3 +90,18 @@ def test_depths_share_one_fit_and_vote_as_if_fitted_alone(spark, monkeypatch):
     shared = judge(forest)
     assert [one.settings.max_depth for one in fitted] == [8, 8]
     assert shared == judge(replace(forest, in_batches=False)) and len(fitted) == 2 + 6
+
+
+def test_predictions_are_stored_once(gappy, monkeypatch):
+    n_stored, write = [], workspace.write_parquet
+
+    def watched(rows, path):
+        if "probability" in rows.columns:
+            n_stored.append(rows.count())
+        write(rows, path)
+
+    monkeypatch.setattr(workspace, "write_parquet", watched)
+    rows = gappy.selectExpr("id", "label", "double(label) AS x")
+    forest = RandomForest("label", "id", 42, ForestSettings(n_trees=2))
+    judged = tuning.cross_predict(ForestClassifier([DesignMatrix(["x"])], forest), rows, 1, 2)
+    assert judged.count() == sum(n_stored) == 240
