@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 from urllib.parse import urlparse
 
 import numpy as np
@@ -14,6 +15,7 @@ from riskframe.ml.encoders import DesignMatrix
 from riskframe.ml.forest import ForestSettings, RandomForest
 from riskframe.ml.imputers import MEAN, NeighbourImputer, TableImputer
 from riskframe.neighbours import NeighbourIndex, index, scan
+from riskframe.plans.scorecard import Scorecard
 from riskframe.workspace import scratch_folder
 
 
@@ -105,3 +107,25 @@ def test_predictions_are_stored_once(gappy, monkeypatch):
     forest = RandomForest("label", "id", 42, ForestSettings(n_trees=2))
     judged = tuning.cross_predict(ForestClassifier([DesignMatrix(["x"])], forest), rows, 1, 2)
     assert judged.count() == sum(n_stored) == 240
+
+
+def test_the_final_fit_is_prepared_while_the_search_runs(gappy, monkeypatch):
+    both_run, best = Barrier(2, timeout=30), ForestSettings(n_trees=2, max_depth=2)
+
+    class Waiting(DesignMatrix):
+        def _fit(self, dataset):
+            both_run.wait()
+            return super()._fit(dataset)
+
+    def search(*_):
+        both_run.wait()
+        return tuning.SearchResult(None, best)
+
+    rows = gappy.selectExpr("id", "label AS target", "double(label) AS x")
+    classifier = ForestClassifier([Waiting(["x"])], RandomForest("target", "id", 42))
+    monkeypatch.setattr(tuning, "search", search)
+    monkeypatch.setattr(Scorecard, "classifier", lambda *_: classifier)
+    monkeypatch.setattr(Scorecard, "_split", lambda *_: [rows, rows])
+    model, _ = Scorecard().tune(rows)
+    assert model.stages[-2].settings == best
+    assert set(model.transform(rows).select("target", "score").collect()) == {(0, 850), (1, 300)}
