@@ -260,3 +260,22 @@ def test_visits_to_further_cells_are_not_stored_and_share_copies(spark, monkeypa
     points = dict(rows.select("key", "point").collect())
     for key, slot, neighbours in found:
         assert [one[:2] for one in neighbours] == brute_force.nearest(points[key], points, slot, 5)
+
+
+def test_complete_rows_of_a_large_table_stay_out_of_the_join(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "int(id) AS a", "if(id % 30 = 9, NULL, id * 2) AS b")
+    model = NeighbourImputer(["a", "b"], "id", k=2).fit(rows)
+    joined, join = [], type(rows).join
+
+    def watched(left, *given):
+        if "b" in left.columns:
+            joined.append(left.count())
+        return join(left, *given)
+
+    monkeypatch.setattr(type(rows), "join", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filled = sorted(model.transform(rows).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert filled == [(n, n, 2 * n) for n in range(300)] and set(joined) == {10}
