@@ -27,3 +27,10 @@ def test_vectors_are_stored_only_for_rows_that_a_model_reads(spark, monkeypatch)
     tested = outcomes.where(F.isnotnull("predicted")).select("id", "predicted").collect()
     assert sorted(tested) == sorted(expected) and outcomes.count() == 1000
     assert n_vectors == [100]
+
+
+def test_picking_a_side_of_a_split_is_compiled_with_the_scan(spark):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS target")
+    train = stratified_split(rows, "target", "id", 42).where("split = 'train'")
+    assert len(train.collect()) == 80
+    assert "lambdafunction" not in train._jdf.queryExecution().optimizedPlan().toString()
