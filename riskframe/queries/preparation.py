@@ -24,8 +24,8 @@ from riskframe.sources.tables import FEED, LABELS, RECORDS
 from riskframe.workspace import local_table, scratch_folder
 
 
-def _new_store(spark: SparkSession) -> stages.CreditStore:
-    return stages.CreditStore(spark, scratch_folder(spark, "store"))
+def _new_store(spark: SparkSession, compress: bool = False) -> stages.CreditStore:
+    return stages.CreditStore(spark, scratch_folder(spark, "store"), compress)
 
 
 def prepare_credit_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ PROCESSED_COLLECTION_SQL = f"""
 
 def refresh_prepared_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored processed table, refreshed after the feeds were merged into its raw table."""
-    store = _new_store(spark)
+    store = _new_store(spark, compress=True)
     store.raw.overwrite(RECORDS.read(spark, sf_dir))
     stages.run_processing(store)
     merge_feeds(store.raw, FEED.read(spark, sf_dir), LABELS.read(spark, sf_dir))

@@ -109,3 +109,14 @@ def test_exploration_builds_only_the_chosen_sections(records):
     assert dict(figures) == {"rows": records.count(), "columns": 21}
     with pytest.raises(ValueError, match="unknown sections"):
         exploration.explore(records, ["pie"])
+
+
+def test_a_compressed_store_holds_the_same_rows_in_far_fewer_bytes(spark, records, tmp_path):
+    plain, packed = (CreditStore(spark, str(tmp_path / str(on)), on) for on in (False, True))
+    for store in (plain, packed):
+        stages.write_processed(store, records)
+    for name, share in {"processed": 0.95, "processed_csv": 0.35}.items():
+        large, small = getattr(plain, name), getattr(packed, name)
+        assert small.require().size < share * large.require().size
+        assert small.read().count() == records.count()
+        assert large.read().exceptAll(small.read()).isEmpty()
