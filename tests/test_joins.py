@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe import session
 from riskframe.operators.joins import lookup_join, visit_blocks
 from riskframe.operators.range_join import range_join
 from riskframe.operators.running import running_totals
@@ -64,3 +65,19 @@ def test_running_totals_cross_segments(spark):
         for n in ids
     ]
     assert_same_rows(totals.collect(), expected)
+
+
+def test_larger_tables_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 1_600)
+
+    def largest_tasks(count):
+        rows = spark.range(count).selectExpr("id AS key", "id DIV 10 AS block")
+        joined = lookup_join(rows, rows.select("key"), ["key"], "key")
+        hosts = spark.range(count).selectExpr("id DIV 10 AS block")
+        visited = visit_blocks(
+            rows, hosts, lambda guests, _: guests.select(["key"]), "key long", count // 10, 100
+        )
+        return [round(count * largest_share(result)) for result in (joined, visited)]
+
+    for small, large in zip(largest_tasks(1_000), largest_tasks(6_000), strict=True):
+        assert small < 150 and large < 150
